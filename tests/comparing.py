@@ -53,3 +53,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 def rows(result: DataFrame) -> list[tuple]:
     """All rows as sorted tuples, nulls first."""
     return sorted(map(tuple, result.collect()), key=lambda row: [(v is not None, v) for v in row])
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()

@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 VALID = "valid"
 
-# Longer sums than this would make generated methods too large for the JVM to compile.
-MAX_UNROLLED = 64
-
 
 def _usable(vector: str, width: int) -> str:
     # NaN sorts above infinity, and array_contains yields null when it has only met nulls.
@@ -39,13 +36,10 @@ def status(vector: str, width: int) -> Column:
     """)
 
 
-def squared_distance(left: str, right: str, width: int) -> Column:
+def squared_distance(left: str, right: str) -> Column:
     """The squared Euclidean distance between two vectors; null if either is."""
-    if width > MAX_UNROLLED:
-        squares = f"zip_with({left}, {right}, (x, y) -> (x - y) * (x - y))"
-        return F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square)")
-    differences = (f"({left}[{dim}] - {right}[{dim}])" for dim in range(width))
-    return F.expr(" + ".join(f"{difference} * {difference}" for difference in differences))
+    squares = f"zip_with({left}, {right}, (x, y) -> (x - y) * (x - y))"
+    return F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square)")
 
 
 def per_dimension(template: str, width: int) -> Column:

@@ -6,48 +6,57 @@ group is gathered in one task: a large one is spread like any other rows and mee
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordkin.functions.vectors import per_dimension, squared_distance
+from wordkin.functions.vectors import per_dimension
+from wordkin.operators.arrays import to_matrix
+from wordkin.operators.clustering.kernels import squared_norms
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.ranking import top_per_group
 
 
 def _models(centers: DataFrame, by: str) -> Lookup:
-    """One row per group with all its coordinates in cluster order, weighed by its points."""
+    """One row per group, whose ``model`` strings its centers together in cluster order."""
     ordered = "sort_array(collect_list(struct(cluster_id, center)))"
-    models = centers.groupBy(by).agg(
-        F.expr(f"flatten({ordered}.center) AS model"), F.expr("sum(n_points) AS group_size")
-    )
-    return Lookup.of(models, load="group_size").select(by, "model")
+    models = centers.groupBy(by, "group_size").agg(F.expr(f"flatten({ordered}.center) AS model"))
+    return Lookup.of(models, load="group_size")
+
+
+def _nearest_in_model(k: int, width: int) -> Column:
+    """The position of the center in each row's ``model`` that is nearest to its ``vector``."""
 
+    @F.arrow_udf("bigint")
+    def nearest(vectors: pa.Array, models: pa.Array) -> pa.Array:
+        n_centers = models.value_lengths().to_numpy() // width
+        points = np.repeat(to_matrix(vectors), n_centers, axis=0)
+        centers = models.flatten().to_numpy().reshape(-1, width)
+        distances = np.full((len(vectors), k), np.inf)
+        distances[np.arange(k) < n_centers[:, None]] = squared_norms(points - centers)
+        return pa.array(distances.argmin(axis=1))
 
-def _center(cluster_id: int | str, width: int) -> str:
-    return f"slice(model, {cluster_id} * {width} + 1, {width})"
+    return nearest("vector", "model")
 
 
 def _move(points: DataFrame, models: Lookup, by: str, k: int, width: int) -> DataFrame:
-    """One iteration for all groups."""
-    centers = {
-        f"center_{j}": F.expr(f"if(size(model) > {j * width}, {_center(j, width)}, NULL)")
-        for j in range(k)
-    }
-    distances = F.array(*(squared_distance("vector", center, width) for center in centers))
+    """One iteration for all groups. A center without points stays."""
     means = (
         models.join(points, by)
-        .withColumns(centers)
-        .withColumn("distances", distances)
-        .groupBy(by, F.expr("array_position(distances, array_min(distances)) - 1 AS cluster_id"))
+        .withColumn("cluster_id", _nearest_in_model(k, width))
+        .groupBy(by, "cluster_id")
         .agg(F.expr("count(*) AS n"), per_dimension("avg(vector[{dim}])", width).alias("mean"))
     )
+    clusters = F.explode(F.expr(f"sequence(0, size(model) DIV {width} - 1)"))
     return (
-        models.table.selectExpr("*", f"explode(sequence(0, size(model) DIV {width} - 1)) cluster_id")
+        models.table.withColumn("cluster_id", clusters)
         .join(means, [by, "cluster_id"], "left")
         .selectExpr(
             by,
+            "group_size",
             "cluster_id",
-            f"coalesce(mean, {_center('int(cluster_id)', width)}) AS center",
+            f"coalesce(mean, slice(model, int(cluster_id) * {width} + 1, {width})) AS center",
             "coalesce(n, 0) AS n_points",
         )
     )
@@ -66,10 +75,8 @@ def fit_per_group(rows: DataFrame, by: str, k: int, iterations: int, width: int)
     centers = (
         top_per_group(points, [by], ["point_id"], k)
         .join(sizes, by)
-        .selectExpr(
-            by, "rank - 1 AS cluster_id", "vector AS center", "if(rank = 1, group_size, 0) n_points"
-        )
+        .selectExpr(by, "group_size", "rank - 1 AS cluster_id", "vector AS center")
     )
     for _ in range(iterations):
         centers = _move(points, _models(centers, by), by, k, width)
-    return centers
+    return centers.drop("group_size")

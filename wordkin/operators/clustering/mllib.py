@@ -27,7 +27,9 @@ def train_model(rows: DataFrame, k: int, seed: int = DEFAULT_SEED) -> KMeansMode
     if first is None:
         return None
     check_model_size(k, first.width)
-    return KMeans(k=k, seed=seed, featuresCol=FEATURES).fit(_with_features(rows).select(FEATURES))
+    # The block solver fails when there are fewer than k different vectors.
+    estimator = KMeans(k=k, seed=seed, featuresCol=FEATURES, solver="row")
+    return estimator.fit(_with_features(rows).select(FEATURES))
 
 
 def centers_of(model: KMeansModel | None) -> Centers:
@@ -53,6 +55,6 @@ def predict(model: KMeansModel | None, rows: DataFrame) -> DataFrame:
     measured = with_centers(predicted.withColumn("cluster_id", F.col("prediction")), centers).select(
         *rows.columns,
         "prediction",
-        squared_distance("vector", "center", centers.width).alias("sq_dist"),
+        squared_distance("vector", "center").alias("sq_dist"),
     )
     return measured.union(rows.where(~is_usable("vector", centers.width)).withColumns(blanks))

@@ -1,7 +1,8 @@
-"""Communities of high modularity, by the Louvain method (Blondel et al., 2008) in joins.
+"""Communities of high modularity, after the Louvain method (Blondel et al., 2008).
 
-In a sweep, all nodes at once move to the neighboring community that raises modularity most. When
-sweeps stop paying, each community becomes one node of a smaller graph, and the sweeps start over.
+At each level, all nodes at once join the neighbor that raises modularity most, and every group
+becomes one node of a smaller graph. When that stops paying, one last sweep over the original graph
+lets nodes leave a community into which an early merge has dragged them.
 """
 
 from __future__ import annotations
@@ -12,3 +13,80 @@ from pyspark.sql import functions as F
 from wordkin.operators.graph.components import contract
 from wordkin.operators.lookup import Lookup
 from wordkin.runtime.scratch import checkpoint
+
+# Merging ends with the first level that raises modularity by less than this.
+MIN_GAIN = 0.01
+
+
+def _nodes(edges: DataFrame) -> Lookup:
+    """``(node, strength)``, measured as a partition in which every node is on its own."""
+    nodes = edges.groupBy(F.col("src").alias("node")).agg(
+        F.expr("sum(weight) AS strength"),
+        F.expr("sum(if(src = dst, weight, 0)) AS inside"),
+        F.expr("count(*) AS degree"),
+    )
+    modularity = "sum(inside) / sum(strength) - sum(pow(strength, 2)) / pow(sum(strength), 2)"
+    return Lookup.of(
+        nodes,
+        load="degree",
+        total="coalesce(sum(strength), 1)",
+        modularity=f"coalesce({modularity}, 0D)",
+    )
+
+
+def _best_moves(edges: DataFrame, members: Lookup, total: int) -> DataFrame:
+    """Each node's best ``target`` community, with that community's ``target_volume``.
+
+    ``members`` is ``(node, strength, community, volume)``; a volume sums a community's strengths.
+    """
+    targets = members.select("node AS dst", "community AS target", "volume AS target_volume")
+    staying = members.table.selectExpr("node", "community", "volume", "0")
+    links = (
+        targets.join(edges.where("src != dst"), "dst")
+        .selectExpr("src AS node", "target", "target_volume", "weight")
+        .union(staying)
+        .groupBy("node", "target", "target_volume")
+        .agg(F.expr("sum(weight) AS link"))
+    )
+    others = "(target_volume - if(target = community, strength, 0))"
+    choice = f"link - strength / {total} * {others}, target = community, target, target_volume"
+    return (
+        members.join(links, "node")
+        .groupBy("node", "strength")
+        .agg(F.expr(f"max(struct({choice})) AS best"), F.expr("count(*) AS degree"))
+        .select("node", "strength", "degree", "best.target", "best.target_volume")
+    )
+
+
+def _merges(edges: DataFrame, nodes: Lookup) -> Lookup:
+    """``(node, group)`` for one level. Only the lighter node moves, so no two trade places."""
+    alone = nodes.select("node", "strength", "node AS community", "strength AS volume")
+    group = "if(array(target_volume, target) > array(strength, node), target, node) AS group"
+    moves = _best_moves(edges, alone, nodes.measures["total"])
+    return Lookup.of(moves.selectExpr("node", group, "degree"), "degree").select("node", "group")
+
+
+def communities(edges: DataFrame) -> DataFrame:
+    """``(node, community, strength)`` for a graph with positive whole weights.
+
+    Whole weights add up the same in any order, so the result depends only on the graph. ``edges``
+    is read several times, so it should be checkpointed.
+    """
+    graph, nodes = edges, _nodes(edges)
+    labels = nodes.table.selectExpr("node", "strength", "degree", "node AS community")
+    gain = MIN_GAIN
+    while gain >= MIN_GAIN:
+        merges = _merges(graph, nodes)
+        merged = contract(graph, merges).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        graph = checkpoint(merged)
+        coarser = _nodes(graph)
+        gain = coarser.measures["modularity"] - nodes.measures["modularity"]
+        if gain > 0:
+            nodes = coarser
+            regrouped = merges.select("node AS community", "group").join(labels, "community")
+            labels = regrouped.selectExpr("node", "strength", "degree", "group AS community")
+
+    volumes = nodes.select("node AS community", "strength AS volume")
+    members = Lookup.of(volumes.join(labels, "community"), load="degree")
+    moves = _best_moves(edges, members, nodes.measures["total"])
+    return moves.selectExpr("node", "target AS community", "strength")

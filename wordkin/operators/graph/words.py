@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordkin.functions.scores import PAIR_SCORES
 from wordkin.operators.graph.centrality import page_rank
+from wordkin.operators.graph.communities import communities
 from wordkin.operators.graph.components import connected_components
 from wordkin.operators.lookup import Lookup
+from wordkin.operators.ranking import top_per_group
 from wordkin.operators.words.index import WordIndex
 from wordkin.operators.words.pairing import mirror
 from wordkin.runtime.scratch import checkpoint
 
+# A pair counts as associated if a G-test rejects chance at the 0.1% level, and if it is also at
+# least twice as frequent as chance, since in a large corpus the faintest link is significant.
+MIN_G_STATISTIC = 10.83
+MIN_LIFT = 2
+
+WEIGHT_SCALE = 1000
+WORDS_PER_THEME = 5
+
 
 def _edges(pairs: DataFrame, *columns: str) -> DataFrame:
     """Id pairs as edges in both directions, of which only one is stored."""
-    return mirror(checkpoint(pairs.selectExpr("id_a AS src", "id_b AS dst", *columns)), ("src", "dst"))
+    stored = checkpoint(pairs.selectExpr("id_a AS src", "id_b AS dst", *columns))
+    return mirror(stored, ("src", "dst"))
 
 
-def _with_words(index: WordIndex, nodes: DataFrame) -> DataFrame:
-    return index.vocabulary.select("word_id AS node", "word").join(nodes, "node")
+def _with_words(index: WordIndex, nodes: DataFrame, node: str = "word_id") -> DataFrame:
+    return index.vocabulary.select(f"{node} AS node", "word").join(nodes, "node")
 
 
 def word_families(index: WordIndex, min_jaccard: Fraction) -> DataFrame:
@@ -47,3 +60,46 @@ def word_centrality(index: WordIndex, iterations: int) -> DataFrame:
     """PageRank of the words, with each pair weighted by the units that it shares."""
     ranks = page_rank(_edges(index.pair_counts(), "n_ab AS weight"), iterations)
     return _with_words(index, ranks).select("word", "strength", "centrality")
+
+
+def _association_edges(index: WordIndex) -> DataFrame:
+    """The associated pairs, weighted by their normalized pointwise mutual information.
+
+    Nodes are hashes of the words rather than their ids, so that ties fall alike in every run.
+    """
+    associated = index.marginals().where(
+        (PAIR_SCORES.measure("pmi") >= math.log(MIN_LIFT))
+        & (2 * F.col("n_units") * PAIR_SCORES.mutual_info() >= MIN_G_STATISTIC)
+    )
+    weight = F.ceil(WEIGHT_SCALE * PAIR_SCORES.measure("npmi"))
+    hashes = {f"id_{side}": F.xxhash64(f"word_{side}") for side in "ab"}
+    return _edges(associated.withColumns({**hashes, "weight": weight}), "weight")
+
+
+def word_communities(index: WordIndex) -> DataFrame:
+    """Divide the associated words into densely linked communities.
+
+    ``strength`` sums the weights of a word's links. A ``community`` is named after its strongest
+    word, and its ``theme`` lists the strongest few.
+    """
+    found = communities(_association_edges(index))
+    members = checkpoint(_with_words(index, found, node="xxhash64(word)"))
+    leaders = top_per_group(members, ["community"], [F.desc("strength"), "word"], WORDS_PER_THEME)
+    themes = leaders.groupBy("community").agg(
+        F.expr("sort_array(collect_list(struct(rank, word))).word AS words")
+    )
+    sizes = members.groupBy("community").agg(F.expr("count(*) AS community_size"))
+    named = themes.join(sizes, "community").selectExpr(
+        "community", "words[0] AS name", "array_join(words, ' ') AS theme", "community_size"
+    )
+    return (
+        Lookup.of(named, load="community_size")
+        .join(members, "community")
+        .selectExpr(
+            "word",
+            "name AS community",
+            "theme",
+            "community_size",
+            f"strength / {WEIGHT_SCALE} AS strength",
+        )
+    )

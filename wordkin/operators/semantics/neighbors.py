@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wordkin.operators.lookup import Lookup
@@ -32,6 +32,7 @@ SHARDS_PER_VISIT = 8
 PRECISION = 1e9
 
 MATCHES = pa.schema({"slot": pa.int64(), "match": pa.int64(), "cosine": pa.float64()})
+MATCHES_DDL = "slot bigint, match bigint, cosine double"
 
 
 def _sorted_entries(entries: pa.Table, by: list[str]) -> tuple[np.ndarray, ...]:
@@ -62,18 +63,10 @@ def best_matches(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
         best = np.argpartition(order, n_kept - 1, axis=1)[:, :n_kept]
         row, place = np.nonzero(np.take_along_axis(cosines, best, axis=1) > 0)
         column = best[row, place]
-        found.append(pa.table([slots[start + row], members[column], cosines[row, column]], MATCHES))
+        found.append(pa.table([slots[start + row], members[column], cosines[row, column]], schema=MATCHES))
     return pa.concat_tables(found)
 
 
-def _search(queries: DataFrame, members: DataFrame, by: list[str], k: int, n_tasks: int) -> DataFrame:
-    left, right = (side.repartition(n_tasks, *by).groupBy(by) for side in (queries, members))
-    return left.cogroup(right).applyInArrow(
-        lambda asking, shard: best_matches(asking, shard, k),
-        "slot bigint, match bigint, cosine double",
-    )
-
-
 def _best_first(name: str) -> list[Column | str]:
     return [F.rint(F.col("cosine") * PRECISION).desc(), name]
 
@@ -99,7 +92,15 @@ def _visits(members: DataFrame, floors: DataFrame) -> DataFrame:
 def _candidates(members: DataFrame, n_shards: int, k: int) -> DataFrame:
     """``(slot, match, cosine)`` rows that include each vector's ``k`` best, itself among them."""
     n_tasks = task_count(members.sparkSession, n_shards**2, SHARDS_PER_VISIT)
-    at_home = checkpoint(_search(members, members, ["shard"], k, n_tasks))
+
+    def groups(entries: DataFrame, *by: str) -> GroupedData:
+        return entries.toDF(*entries.columns).repartition(n_tasks, *by).groupBy(*by)
+
+    def search(queries: pa.Table, shard: pa.Table) -> pa.Table:
+        return best_matches(queries, shard, k)
+
+    own_shards = groups(members, "shard")
+    at_home = checkpoint(own_shards.applyInArrow(lambda own: search(own, own), MATCHES_DDL))
     floors = at_home.groupBy("slot").agg(F.expr(f"if(count(*) = {k}, min(cosine), 0) AS floor"))
 
     visitors = checkpoint(
@@ -109,7 +110,8 @@ def _candidates(members: DataFrame, n_shards: int, k: int) -> DataFrame:
     )
     parties = Lookup.of(visitors.select("target", "party").distinct())
     hosts = parties.join(members.withColumnRenamed("shard", "target"), "target")
-    return at_home.union(_search(visitors, hosts, ["target", "party"], k, n_tasks))
+    visits = groups(visitors, "target", "party").cogroup(groups(hosts, "target", "party"))
+    return at_home.union(visits.applyInArrow(search, MATCHES_DDL))
 
 
 def nearest_neighbors(

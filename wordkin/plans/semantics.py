@@ -54,6 +54,11 @@ _RANK_STEPS = {
 WORD_GRAPH_RANK_SQL = f"{sql.with_clause(_RANK_STEPS)} SELECT * FROM ranks_10"
 
 
+def word_graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that are associated in posts, divided into however many themes the graph shows."""
+    return word_graph.word_communities(inputs.word_index(spark, data_dir, POST, MIN_SUPPORT))
+
+
 def similar_context_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each word, the ten that keep the most similar company, whether or not they ever meet."""
     index = inputs.word_index(spark, data_dir, SENTENCE, MIN_SUPPORT)

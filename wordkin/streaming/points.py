@@ -92,7 +92,7 @@ class DriftStream(MergingJob):
                 "n_points",
                 F.expr("n_points / sum(n_points) OVER (PARTITION BY observed_day) AS share"),
                 F.expr("cost / n_points AS mean_sq_dist"),
-                F.sqrt(squared_distance("mean", "center", self.width)).alias("drift"),
+                F.sqrt(squared_distance("mean", "center")).alias("drift"),
             )
         )
 
