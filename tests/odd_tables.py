@@ -69,7 +69,8 @@ def _corpus(dice: random.Random) -> list[tuple]:
     files = {}
     for number, topic in enumerate(4 * list(TOPIC_WORDS)):
         label = topic if number < 9 else "Unknown"
-        files[f"{number}.f.2{number}.{label}.Hare.xml"] = blog(*(_post(dice, topic) for _ in range(9)))
+        posts = [_post(dice, topic) for _ in range(9)]
+        files[f"{number}.f.2{number}.{label}.Hare.xml"] = blog(*posts)
     dates = [",,", "31,April,2021", "29,February,2020", "3,May,2021", "03,mai,2021", "01,May,1899"]
     files.update(
         {
@@ -115,7 +116,8 @@ def _feed(dice: random.Random) -> list[tuple]:
     rows = []
     for post_id, body in enumerate([*bodies, *ODD_TEXTS, None, *30 * ["bye for now"]]):
         posted = MONDAY + timedelta(days=dice.choice([0, 7, 21, 22]), seconds=dice.choice([-1, 0]))
-        row = (post_id, dice.choice([-(2**63), 1, 1, 2]), posted, posted + dice.choice(delays), body)
+        blog_id = dice.choice([-(2**63), 1, 1, 2])
+        row = (post_id, blog_id, posted, posted + dice.choice(delays), body)
         rows += dice.choice([1, 1, 3]) * [row if post_id % 17 else (*row[:2], None, *row[3:])]
     return rows + 100 * [rows[5]]
 
@@ -123,7 +125,8 @@ def _feed(dice: random.Random) -> list[tuple]:
 def _bad_vectors(width: int) -> list[list | None]:
     rest = (width - 2) * [1.0]
     ends = [(None, 1.0), (math.nan, None), (math.nan, 1.0), (1.0, math.inf), (-math.inf, 1.0)]
-    return [None, [], rest, [None, *rest, 1.0, 1.0], *([first, *rest, last] for first, last in ends)]
+    misshapen = [None, [], rest, [None, *rest, 1.0, 1.0]]
+    return misshapen + [[first, *rest, last] for first, last in ends]
 
 
 def _vectors(dice: random.Random, n: int, width: int) -> list[list | None]:
@@ -148,7 +151,8 @@ def _points(dice: random.Random) -> dict[str, list[tuple]]:
     guesses = [[dice.uniform(-9, 9) for _ in range(12)] for _ in range(6)]
     plane = [(dice.gauss(x, 1), dice.gauss(0, 1)) for x in 40 * [0] + 20 * [9]] + 30 * [(0.0, 0.0)]
     plane += [(None, 1.0), (1.0, math.nan), (math.inf, 1.0), (1.0, -math.inf)]
-    trials = {7: guesses[:2], 3: guesses[:2], 5: guesses[2:4], 4: [*guesses[:2], guesses[0]], 9: [[]]}
+    pair = guesses[:2]
+    trials = {7: pair, 3: pair, 5: guesses[2:4], 4: [*pair, pair[0]], 9: [[]]}
     trial_centers = [(trial, center) for trial, centers in trials.items() for center in centers]
     return {
         "feature_points": points,
@@ -177,7 +181,7 @@ def odd_rows() -> dict[str, list[tuple]]:
         "post_feed": _feed(dice),
         "pair_requests": [(number, *pair) for number, pair in enumerate(pairs)],
         "documents": [
-            (number, text, dice.choice([None, "en"]), "web") for number, text in enumerate(documents)
+            (n, text, dice.choice([None, "en"]), "web") for n, text in enumerate(documents)
         ],
         **_points(dice),
     }

@@ -137,8 +137,7 @@ def test_a_pair_whose_word_has_no_count_is_an_error(spark):
 def test_frequent_sets_equal_brute_force_and_stop_at_their_size(spark):
     # Listing all subsets of the repeated sentence would mean sixteen million of them.
     sets = skewed_sets(5, 693) + 7 * [{f"x{n}" for n in range(24)}]
-    expected = [
-        (list(words), n) for size in (2, 4) for words, n in plain_counts(sets, size).items() if n >= 7
-    ]
+    counts = plain_counts(sets, 2) + plain_counts(sets, 4)
+    expected = [(list(words), n) for words, n in counts.items() if n >= 7]
     found = frequent_sets.frequent_word_sets(word_sets_of(spark, sets), (2, 4), 0.01, min_count=2)
     assert rows(found) == sorted(expected)

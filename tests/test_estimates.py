@@ -65,11 +65,8 @@ def test_requested_counts(spark, data_dir):
 
 
 def test_the_sketch_has_one_size(spark):
-    sizes = {
-        sketches.sketch_pair_counts(word_sets_of(spark, sets)).selectExpr("sum(size(cells))").first()
-        for sets in ([], [map(str, range(500))])
-    }
-    assert len(sizes) == 1
+    built = (sketches.sketch_pair_counts(word_sets_of(spark, sets)) for sets in ([], ["abcdefgh"]))
+    assert len({sketch.selectExpr("sum(size(cells))").first() for sketch in built}) == 1
 
 
 def test_score_quantiles(spark, data_dir):

@@ -19,7 +19,8 @@ from wordkin.jobs.archive import Archive, publish_dated_posts
 from wordkin.jobs.kmeans import fit_resumably
 from wordkin.operators.clustering.centers import Centers
 from wordkin.operators.words import units
-from wordkin.plans import catalog, clustering, vectors
+from wordkin.operators.words.counts import Counts
+from wordkin.plans import catalog, clustering, runs, vectors
 from wordkin.runtime.paths import HadoopPath
 from wordkin.sources.result_files import DATASETS, ResultFolder
 from wordkin.sources.sequence_file import write_corpus
@@ -69,7 +70,8 @@ def test_single_files_hold_the_same_lines_as_the_returned_scores(spark, finished
     assert str(report) == f"sim wrote {tmp_path} from 4 units"
     assert all_lines(tmp_path) == all_lines(finished / "results")
     assert len(list(tmp_path.glob("*/part-*"))) == 4
-    assert_same_rows(similarity.read_scores(ResultFolder(spark, str(tmp_path))), report.result.scores)
+    written = similarity.read_scores(ResultFolder(spark, str(tmp_path)))
+    assert_same_rows(written, report.result.scores)
 
 
 def test_bad_runs_fail_and_write_nothing(spark, finished, tmp_path, capsys):
@@ -128,8 +130,9 @@ def test_merged_runs_equal_one_run(spark, finished, tmp_path):
 DELIVERY = {"one.xml": TWO_BLOGS["one.xml"], "two.xml": blog("hen red"), "three.xml": blog("elk")}
 
 
-def assert_archive_holds(archive: Archive, files: dict[str, str], scratch: Path) -> None:
-    recounted = Archive.create(corpus_of(archive.store.spark, files), str(scratch), "post").counts()
+def assert_archive_holds(archive: Archive, files: dict[str, str]) -> None:
+    posts = units.extract_posts(corpus_of(archive.store.spark, files))
+    recounted = Counts.of(units.word_sets(posts))
     assert rows(archive.corpus()) == sorted(files.items())
     assert archive.counts().n_units == recounted.n_units
     assert_same_rows(archive.counts().words, recounted.words)
@@ -138,29 +141,45 @@ def assert_archive_holds(archive: Archive, files: dict[str, str], scratch: Path)
 
 def test_an_archive_takes_a_delivery_once_even_across_a_stop(spark, tmp_path, monkeypatch):
     root, delivery = str(tmp_path / "archive"), corpus_of(spark, DELIVERY)
-    Archive.create(corpus_of(spark, TWO_BLOGS), root, "post")
+    Archive(spark, root).create(corpus_of(spark, TWO_BLOGS), "post")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(HadoopPath, "move_to", stop_before_publishing)
         Archive(spark, root).upsert(delivery)
     archive = Archive(spark, root)
-    assert_archive_holds(archive, TWO_BLOGS, tmp_path / "before")
+    assert_archive_holds(archive, TWO_BLOGS)
 
     outcomes = dict(archive.upsert(delivery).collect())
     assert outcomes == {"one.xml": "unchanged", "two.xml": "updated", "three.xml": "inserted"}
-    assert_archive_holds(archive, DELIVERY, tmp_path / "after")
+    assert_archive_holds(archive, DELIVERY)
     assert rows(archive.pair_changes(since=1)) == [("hen", "owl", 1, 0), ("hen", "red", 1, 2)]
 
     assert {row.outcome for row in archive.upsert(delivery).collect()} == {"unchanged"}
     assert archive.store.latest().version == 2
     with pytest.raises(FileExistsError):
-        Archive.create(delivery, root)
+        archive.create(delivery)
+
+
+def test_an_archive_built_from_deliveries_scores_like_a_combined_folder(spark, finished, tmp_path):
+    (tmp_path / "draft").mkdir()
+    (tmp_path / "draft" / "two.xml").write_text(blog("soon replaced"))
+    for folder in (tmp_path / "draft", finished / "files"):
+        assert run(spark, "deliver", folder, tmp_path / "archive") == 0
+    assert run(spark, "sim", tmp_path / "archive", tmp_path / "results", "post") == 0
+    assert all_lines(tmp_path / "results") == all_lines(finished / "results")
+
+
+def test_merging_a_delivery_again_changes_no_file(spark, odd_dir, tmp_path):
+    first, second = (runs.corpus_upsert(spark, odd_dir, str(tmp_path)) for _ in range(2))
+    assert_same_rows(first.drop("outcome"), second.drop("outcome"))
+    assert {row.outcome for row in second.collect()} == {"kept", "unchanged"}
 
 
 def test_republished_posts_replace_the_earlier_ones(spark, tmp_path):
     for _ in range(2):
         posts = publish_dated_posts(corpus_of(spark, TWO_BLOGS), str(tmp_path))
     assert rows(posts.groupBy("month").count()) == [("2020-05", 1), ("undated", 3)]
-    assert {Path(file).parent.name for file in posts.inputFiles()} == {"month=2020-05", "month=undated"}
+    folders = {Path(file).parent.name for file in posts.inputFiles()}
+    assert folders == {"month=2020-05", "month=undated"}
 
 
 def test_a_resumed_fit_equals_an_unbroken_one(spark, tmp_path, monkeypatch):
@@ -185,7 +204,8 @@ def test_a_resumed_fit_equals_an_unbroken_one(spark, tmp_path, monkeypatch):
 def test_both_kinds_of_kmeans_find_two_clear_groups(spark, tmp_path, method):
     table = points_of(spark, [[1, 1], [1, 3], [4, 2], [20, 10], [20, 14], [23, 12], [np.nan, 0]])
     table.toDF("point_id", "features").write.parquet(str(tmp_path / "points"))
-    assert run(spark, "kmeans", tmp_path / "points", tmp_path, "-k2", "--dimensions=2", *method) == 0
+    options = ["-k", 2, "--dimensions", 2, *method]
+    assert run(spark, "kmeans", tmp_path / "points", tmp_path, *options) == 0
     centers, labels, quarantine = (
         spark.read.parquet(str(tmp_path / name)) for name in ("centers", "labels", "quarantine")
     )
@@ -200,20 +220,21 @@ def test_every_row_is_either_a_vector_or_in_quarantine(spark, odd_dir, tmp_path)
         spark.read.parquet(str(tmp_path / name)).select("point_id")
         for name in ("vectors", "quarantine", "result")
     )
-    assert rows(stored.union(rejected)) == rows(read_table(spark, odd_dir, "plane_points")[["point_id"]])
+    given = read_table(spark, odd_dir, "plane_points").select("point_id")
+    assert rows(stored.union(rejected)) == rows(given)
     assert (rejected.count(), result.count()) == (4, 2 * stored.count())
 
 
 def test_the_audit_agrees_with_its_quarantine(spark, odd_dir, tmp_path):
     audit = vectors.vector_audit(spark, odd_dir, str(tmp_path)).where("status != 'valid'")
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
-    assert rows(quarantine.groupBy("source_id", "status").count()) == rows(audit.drop("first_point_id"))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).groupBy("source_id", "status")
+    assert rows(quarantine.count()) == rows(audit.drop("first_point_id"))
 
 
 def test_fits_store_their_final_centers(spark, odd_dir, tmp_path):
     trials = clustering.kmeans_best_of_trials(spark, odd_dir, str(tmp_path / "trials"))
-    stored = spark.read.parquet(str(tmp_path / "trials" / "centers"))
-    assert rows(stored.groupBy("trial_id").count()) == rows(trials.where("is_best")["trial_id", "k"])
+    stored = spark.read.parquet(str(tmp_path / "trials" / "centers")).groupBy("trial_id").count()
+    assert rows(stored) == rows(trials.where("is_best").select("trial_id", "k"))
 
     clustering.kmeans_until_converged(spark, odd_dir, str(tmp_path / "converged"))
     assert spark.read.parquet(str(tmp_path / "converged" / "centers")).count() == 5

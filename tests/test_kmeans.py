@@ -75,7 +75,11 @@ def test_a_center_without_points_stays(spark):
 
 @pytest.mark.parametrize(
     ("iterations", "before", "after"),
-    [(1, [0, 1, 1, 1], [0, 0, 1, 1]), (2, [0, 0, 1, 1], [0, 0, 0, 1]), (9, [0, 0, 0, 1], [0, 0, 0, 1])],
+    [
+        (1, [0, 1, 1, 1], [0, 0, 1, 1]),
+        (2, [0, 0, 1, 1], [0, 0, 0, 1]),
+        (9, [0, 0, 0, 1], [0, 0, 0, 1]),
+    ],
 )
 def test_labels_before_and_after_the_last_move(spark, iterations, before, after):
     points = points_of(spark, [[0], [2], [3], [10]])
@@ -107,7 +111,8 @@ def test_draws_do_not_depend_on_the_partitioning(spark):
     shuffled = points.repartition(7)
     assert seeding.sample_points(points, 5) == seeding.sample_points(shuffled, 5)
     assert seeding.sample_points(points, 5) != seeding.sample_points(points, 5, seed=1)
-    assert seeding.spread_points(PointSet(points), 5) == seeding.spread_points(PointSet(shuffled), 5)
+    first, second = (seeding.spread_points(PointSet(table), 5) for table in (points, shuffled))
+    assert first == second
 
 
 def test_spread_seeds_reach_small_far_groups(spark):
@@ -145,6 +150,13 @@ def test_a_model_has_no_more_centers_than_there_are_different_vectors(spark, n_d
     assert list(training.fit_each_k(points, (2, 4))) == [k for k in (2, 4) if k <= n_distinct]
 
 
+def test_a_model_uses_all_its_clusters_even_if_its_first_draws_missed_some(spark):
+    # Each draw goes to the one farthest point, so MLlib ends up with too few candidates.
+    points = points_of(spark, 500 * [[0]] + [[1000.0**n] for n in range(7)])
+    predicted = mllib.predict(mllib.train_model(points, k=8), points)
+    assert rows(predicted.select("prediction", "sq_dist").distinct()) == [(j, 0) for j in range(8)]
+
+
 def test_settling_refills_empty_clusters(spark):
     points = np.random.default_rng(0).normal(size=(100, 2))
     start = Centers.numbered([[0, 0], [0, 0], [500, 500]])
@@ -171,7 +183,8 @@ def test_the_plane_model_labels_every_point_by_its_nearest_center(spark, data_di
 
 
 def test_the_comparison_counts_the_points_that_clusters_share(spark, data_dir):
-    table = clustering.kmeans_compare(spark, data_dir).orderBy("cluster_id", "prediction").toPandas()
+    result = clustering.kmeans_compare(spark, data_dir)
+    table = result.orderBy("cluster_id", "prediction").toPandas()
     run = clustering.kmeans_run(spark, data_dir).orderBy("point_id").toPandas()
     predictions = assert_settled(plane(data_dir), table[["model_x", "model_y"]].to_numpy()[:2])
     expected = np.bincount(2 * run.cluster_id + predictions, minlength=4)
@@ -202,7 +215,8 @@ def test_a_reloaded_model_labels_all_embeddings(spark, data_dir, tmp_path):
 
 
 def test_a_sampled_fit_is_nearly_as_good_and_exactly_measured(spark, data_dir):
-    points, start = features(data_dir), matrix_of(sql.START_CENTERS, "center", "cluster_id", data_dir)
+    points = features(data_dir)
+    start = matrix_of(sql.START_CENTERS, "center", "cluster_id", data_dir)
     table = clustering.approx_kmeans_fit(spark, data_dir).toPandas()
     clusters = table[table.dim == 0]
     assert clusters.n_points.sum() == len(points)

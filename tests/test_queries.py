@@ -53,5 +53,6 @@ def test_query(outcomes, name, tables):
 
 
 def test_every_statement_belongs_to_a_query():
-    constants = {name for module in catalog.MODULES for name in vars(module) if name.endswith("_SQL")}
+    names = (name for module in catalog.MODULES for name in vars(module))
+    constants = {name for name in names if name.endswith("_SQL")}
     assert constants <= {f"{name.upper()}_SQL" for name in QUERIES}

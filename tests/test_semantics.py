@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.building import all_distances, word_sets_of
 from tests.comparing import rows, run_sql
-from wordkin.operators.semantics import sparse_kmeans, themes
+from wordkin.operators.semantics import classifier, sparse_kmeans, themes
 from wordkin.operators.semantics.matrix import UnitVectors
 from wordkin.operators.semantics.neighbors import nearest_neighbors
 from wordkin.plans import inputs, semantics, sql
@@ -30,8 +30,9 @@ def test_neighbors_equal_brute_force_with_a_hub_and_many_copies(spark):
     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     expected = []
     for own, cosines in enumerate(unit @ unit.T):
-        others = [j for j in np.argsort(-cosines.round(9), kind="stable") if j != own and cosines[j]]
-        expected += [(f"{own:04d}", rank, f"{j:04d}", cosines[j]) for rank, j in enumerate(others[:4], 1)]
+        order = np.argsort(-cosines.round(9), kind="stable")
+        best = [j for j in order if j != own and cosines[j]][:4]
+        expected += [(f"{own:04d}", rank, f"{j:04d}", cosines[j]) for rank, j in enumerate(best, 1)]
 
     result = nearest_neighbors(vectors_of(spark, matrix), "name", k=4, shard_size=12)
     found = rows(result.select("name", "rank", "neighbor", "cosine"))
@@ -101,10 +102,10 @@ def test_held_out_topics_are_predicted(spark, medium_dir):
     # A name with a seventh field has no topic, yet still shows what its topic was.
     hidden = "if(pmod(hash(file_name), 4) = 0, concat(file_name, '.hidden'), file_name)"
     word_sets = inputs.word_sets(spark, medium_dir, "post").withColumn("file_name", F.expr(hidden))
-    vectors = themes.blog_vectors(word_sets, inputs.corpus(spark, medium_dir).count())
+    vectors = classifier.blog_vectors(word_sets, inputs.corpus(spark, medium_dir).count())
     outcomes = [
         row.item.split(".")[3] == row.label
-        for row in themes.predict_labels(vectors).collect()
+        for row in classifier.predict_labels(vectors).collect()
         if row.item.count(".") == 6 and "Unknown" not in row.item
     ]
     assert len(outcomes) > 20

@@ -91,11 +91,12 @@ def test_exact_medians(any_spark):
 def test_correlations_with_weights_and_ties(any_spark):
     dice = np.random.default_rng(1)
     x = np.where(dice.random(400) < 0.4, 0.0, dice.normal(size=400).round(1)) + 1e6
-    cells = pd.DataFrame({"x": x, "y": (x + dice.normal(size=400)).round(), "n": dice.integers(1, 5, 400)})
+    y = (x + dice.normal(size=400)).round()
+    cells = pd.DataFrame({"x": x, "y": y, "n": dice.integers(1, 5, 400)})
     table = local_table(any_spark, cells.itertuples(index=False), "x double, y double, n bigint")
     unfolded = cells.loc[cells.index.repeat(cells.n), ["x", "y"]] - 1e6
     expected = len(unfolded), unfolded.corr().x.y, unfolded.rank().corr().x.y
-    assert tuple(ranking.correlations(table, "x", "y", "n").first()) == pytest.approx(expected, 1e-9)
+    assert rows(ranking.correlations(table, "x", "y", "n")) == [pytest.approx(expected, 1e-9)]
 
 
 def test_a_constant_column_has_no_correlation(spark):

@@ -31,7 +31,8 @@ TOP_LEVEL_FILES = {
 
 def test_a_folder_is_read_whole_and_without_its_subfolders(spark, tmp_path):
     files = {**TOP_LEVEL_FILES, "sub/a.xml": b"nested", "k=1/x": b"nested"}
-    assert write_folder(local_table(spark, files.items(), FILES_SCHEMA), str(tmp_path)) == len(files)
+    table = local_table(spark, files.items(), FILES_SCHEMA)
+    assert write_folder(table, str(tmp_path)) == len(files)
     assert {name: (tmp_path / name).read_bytes() for name in files} == files
     assert dict(read_folder(spark, str(tmp_path)).collect()) == TOP_LEVEL_FILES
 
@@ -48,7 +49,9 @@ def test_files_are_never_written_outside_their_folder_or_over_others(spark, tmp_
         write_folder(local_table(spark, [("x", b"")], FILES_SCHEMA), str(tmp_path))
 
 
-@pytest.mark.parametrize("files", [{}, {"a": "", "\xe9": "\x00\xff\r\n\U0001f426", "b": 10**5 * "x"}])
+@pytest.mark.parametrize(
+    "files", [{}, {"a": "", "\xe9": "\x00\xff\r\n\U0001f426", "b": 10**5 * "x"}]
+)
 def test_a_corpus_survives_the_sequence_file(spark, tmp_path, files):
     path = tmp_path / "corpus"
     write_corpus(corpus_of(spark, files), str(path))

@@ -68,8 +68,10 @@ def plain_words(text: str) -> list[str]:
     return [run for run in runs if run]
 
 
-FRAGMENTS = st.sampled_from(["<post>", "</post>", "<post", *"ab7  ..\n\t\x00\x7f\xa0\xe9'\U0001f426"])
-CONTENTS = st.lists(FRAGMENTS, min_size=10, max_size=40).map(lambda parts: "<post>" + "".join(parts))
+FRAGMENTS = ["<post>", "</post>", "<post", *"ab7  ..\n\t\x00\x7f\xa0\xe9'\U0001f426"]
+CONTENTS = st.lists(st.sampled_from(FRAGMENTS), min_size=10, max_size=40).map(
+    lambda parts: "<post>" + "".join(parts)
+)
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)

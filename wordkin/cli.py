@@ -22,8 +22,13 @@ def _parser() -> argparse.ArgumentParser:
     combine.add_argument("folder", help="the folder whose top-level files are read")
     combine.add_argument("target", help="the SequenceFile dataset to create")
 
+    deliver = commands.add_parser("deliver", help="merge a folder of files into an archive")
+    deliver.add_argument("folder", help="the folder whose top-level files are read")
+    deliver.add_argument("target", help="the archive, which the first delivery creates")
+    deliver.add_argument("--unit", choices=UNITS, help="have a new archive keep counts per unit")
+
     sim = commands.add_parser("sim", help="count and score the word pairs of a corpus")
-    sim.add_argument("target", help="the combined corpus")
+    sim.add_argument("target", help="the combined corpus or archive")
     sim.add_argument("output", help="the folder for the four result datasets")
     sim.add_argument("unit", choices=UNITS, help="what two words must share to count as a pair")
     sim.add_argument("--single-file", action="store_true", help="write one file per dataset")

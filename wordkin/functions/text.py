@@ -15,7 +15,8 @@ CLOSING_TAG = "</post>"
 
 # Group 1 is the text since the previous post and group 2 the body. Anchoring each match to the end
 # of the previous one keeps the search linear in files that are full of unclosed tags.
-POST = rf"(?s)\G(?>(.*?){OPENING_TAG})(.*?){CLOSING_TAG}"
+_UP_TO = "([^<]*+(?:(?!{tag})<[^<]*+)*+){tag}"
+POST = r"\G" + _UP_TO.format(tag=OPENING_TAG) + _UP_TO.format(tag=CLOSING_TAG)
 
 # A piece is what stands between spaces; its word is its leading run of ASCII letters and digits.
 PIECE = r"(?:^| )[\x00-\x1f]*+[^\x00-\x20]"

@@ -8,12 +8,13 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from wordkin.jobs import kmeans, similarity
+from wordkin.jobs import archive, kmeans, similarity
 
 log = logging.getLogger(__name__)
 
 ACTIONS = {
     "combine": similarity.combine,
+    "deliver": archive.deliver,
     "sim": similarity.score,
     "resume": similarity.resume,
     "merge": similarity.merge,

@@ -9,7 +9,8 @@ from wordkin.jobs.tables import PAIR_COUNTS, KeyedTable, commit_counts, stored_c
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.words import units
 from wordkin.operators.words.counts import Counts
-from wordkin.runtime.scratch import checkpoint_and_measure
+from wordkin.runtime.scratch import checkpoint, checkpoint_and_measure
+from wordkin.sources.folder import read_folder
 from wordkin.sources.versioned import Snapshot, VersionedStore, Write
 
 FILES = KeyedTable("files", "file_name")
@@ -49,18 +50,19 @@ class Archive:
     def __init__(self, spark: SparkSession, root: str):
         self.store = VersionedStore(spark, root)
 
-    @classmethod
-    def create(cls, corpus: DataFrame, root: str, unit: str | None = None) -> Archive:
-        archive = cls(corpus.sparkSession, root)
-        empty = archive.store.latest()
-        if empty.version:
-            raise FileExistsError(f"{root} already holds an archive")
+    def exists(self) -> bool:
+        return self.store.latest().version > 0
+
+    def create(self, corpus: DataFrame, unit: str | None = None) -> None:
+        """Store the first version, with counts per ``unit`` if one is named."""
+        if self.exists():
+            raise FileExistsError(f"{self.store.root} already holds an archive")
+        empty = self.store.at(0)
         files = FILES.put(empty, corpus.select("file_name", "content"))
         if unit is None:
             empty.commit(files)
         else:
             commit_counts(empty, Counts.of(_word_sets(corpus, unit)), files, unit=unit)
-        return archive
 
     def corpus(self) -> DataFrame:
         return FILES.read(self.store.latest())
@@ -98,6 +100,20 @@ class Archive:
         )
 
 
+def deliver(spark: SparkSession, folder: str, target: str, unit: str | None = None) -> None:
+    """Merge the files directly in ``folder`` into the archive at ``target``.
+
+    The first delivery creates the archive, with counts per ``unit`` if one is named.
+    """
+    archive = Archive(spark, target)
+    # Small files are slow to open, and a delivery is needed more than once.
+    delivery = checkpoint(units.corpus_of_files(read_folder(spark, folder)))
+    if archive.exists():
+        archive.upsert(delivery)
+    else:
+        archive.create(delivery, unit)
+
+
 def publish_dated_posts(corpus: DataFrame, root: str) -> DataFrame:
     """Store the dated posts, partitioned by ``month``, in place of any earlier version."""
     month = F.expr(f"coalesce(left(string(post_date), 7), '{UNDATED}')")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordkin.operators.clustering import lloyd, mllib, points, seeding
+from wordkin.operators.clustering import lloyd, mllib, points, seeding, training
 from wordkin.operators.clustering.centers import Centers, assign, collect_centers
 from wordkin.operators.clustering.points import PointSet
 from wordkin.sources.versioned import VersionedStore, Write
@@ -52,8 +52,7 @@ def cluster_table(
     if iterations is None:
         centers = mllib.train_centers(rows, k, seed).centers
     else:
-        start = seeding.as_centers(seeding.sample_points(rows, k, seed))
-        centers = lloyd.fit(rows, start, iterations).means
+        _, centers = training.fit_from_sample(rows, k, iterations, seed)
     store_centers(centers.to_frame(spark), output)
     assign(rows, centers).drop("vector").write.parquet(f"{output}/labels")
     return centers

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordkin.jobs.archive import Archive
 from wordkin.operators.words import units
 from wordkin.operators.words.counts import Counts
 from wordkin.operators.words.index import WordIndex
@@ -59,7 +60,10 @@ class Results:
         return self.scores if dataset == SCORES else both_orders(self.marginals)
 
     def write(
-        self, folder: ResultFolder, datasets: Sequence[Dataset] = DATASETS, single_file: bool = False
+        self,
+        folder: ResultFolder,
+        datasets: Sequence[Dataset] = DATASETS,
+        single_file: bool = False,
     ) -> None:
         for dataset in datasets:
             folder.write(dataset, self.rows(dataset), single_file)
@@ -72,9 +76,16 @@ def _unused_folder(spark: SparkSession, output: str) -> ResultFolder:
     return folder
 
 
+def read_posts(spark: SparkSession, target: str) -> DataFrame:
+    """The posts of a combined corpus, be it a SequenceFile dataset or an archive."""
+    archive = Archive(spark, target)
+    return units.extract_posts(archive.corpus() if archive.exists() else read_corpus(spark, target))
+
+
 def read_counts(folder: ResultFolder) -> Counts:
     """The counts that a run saved. A malformed line fails whichever job reads it."""
-    return Counts(folder.read_total(), folder.read(WORDS), folder.read(PAIRS).where("word_a < word_b"))
+    pairs = folder.read(PAIRS).where("word_a < word_b")
+    return Counts(folder.read_total(), folder.read(WORDS), pairs)
 
 
 def read_scores(folder: ResultFolder) -> DataFrame:
@@ -102,7 +113,7 @@ def score(
     """
     units.check_unit(unit)
     folder = _unused_folder(spark, output)
-    posts = units.extract_posts(read_corpus(spark, target))
+    posts = read_posts(spark, target)
     results = Results.of_posts(posts, unit)
     if not allow_empty and results.n_units == 0 and posts.isEmpty():
         raise ValueError(f"{target} holds no posts")
@@ -135,7 +146,7 @@ def resume(
     elif target is None or unit is None:
         raise ValueError(f"the counts in {output} are unfinished; name the corpus and the unit")
     else:
-        results = Results.of_posts(units.extract_posts(read_corpus(spark, target)), unit)
+        results = Results.of_posts(read_posts(spark, target), unit)
     for dataset in unfinished:
         folder.complete(dataset, results.rows(dataset))
     return unfinished

@@ -7,10 +7,10 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-MAX_COLLECTED_PARTIALS = 16
-PARTIALS_PER_TASK = 64
+# The most partial sums that meet in one place.
+FAN_IN = 16
 
 Summands = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 
@@ -27,30 +27,24 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _add_per_task(rows: DataFrame, summands: Summands) -> DataFrame:
+def sum_arrays(rows: DataFrame, summands: Summands, size: int) -> np.ndarray:
+    """Add up the flat arrays of length ``size`` that ``summands`` makes of each task's rows.
+
+    Every task adds its own. Unless there are only a few, the tasks' sums are then merged in a tree
+    on the executors, so what is collected does not grow with the data.
+    """
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(summands(batches))
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"partial": [total.astype(np.float64).tobytes()]})
 
-    return rows.mapInArrow(add, "partial binary")
-
+    def decode(row: Row) -> np.ndarray:
+        return np.frombuffer(row.partial)
 
-def _partials(batches: Iterator[pa.RecordBatch]) -> Iterable[np.ndarray]:
-    return (np.frombuffer(value.as_buffer()) for batch in batches for value in batch["partial"])
-
-
-def sum_arrays(
-    rows: DataFrame, summands: Summands, size: int, n_partitions: int | None = None
-) -> np.ndarray:
-    """Add up the flat arrays of length ``size`` that ``summands`` makes of a task's rows.
-
-    Every task adds its own, and the tasks' sums are merged in a tree, so what is collected does not
-    grow with the data. Pass ``n_partitions`` to save planning ``rows`` once more.
-    """
-    n_partials = rows.rdd.getNumPartitions() if n_partitions is None else n_partitions
-    partials = _add_per_task(rows, summands)
-    while n_partials > MAX_COLLECTED_PARTIALS:
-        n_partials = math.ceil(n_partials / PARTIALS_PER_TASK)
-        partials = _add_per_task(partials.repartition(n_partials), _partials)
-    return sum((np.frombuffer(row.partial) for row in partials.collect()), np.zeros(size))
+    partials = rows.mapInArrow(add, "partial binary")
+    n_partials = partials.rdd.getNumPartitions()
+    if n_partials <= FAN_IN:
+        return sum(map(decode, partials.collect()), np.zeros(size))
+    depth = math.ceil(math.log(n_partials, FAN_IN))
+    return np.zeros(size) + partials.rdd.map(decode).treeAggregate(0.0, np.add, np.add, depth)

@@ -42,8 +42,3 @@ def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.nda
         chunks = np.array_split(points, n_chunks)
         positions = np.concatenate([_nearest_in_chunk(chunk, centers) for chunk in chunks])
         return positions, squared_norms(points - centers[positions])
-
-
-def sums_by_position(positions: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
-    """Add up the rows of ``values`` that share a position from 0 to ``k`` - 1."""
-    return np.column_stack([np.bincount(positions, column, minlength=k) for column in values.T])

@@ -83,8 +83,9 @@ def assign_all(
         parts = []
         for model in filter(len, models):
             positions, distances = kernels.nearest(coordinates, model.coordinates)
-            values = np.vstack([np.ones(len(weights)), distances, positions != before, coordinates.T])
-            parts.append(kernels.sums_by_position(positions, (values * weights).T, len(model)))
+            figures = np.ones(len(weights)), distances, positions != before, *coordinates.T
+            sums = [np.bincount(positions, weights * figure, len(model)) for figure in figures]
+            parts.append(np.column_stack(sums))
         return np.concatenate(parts)
 
     ends = np.cumsum([k * n_columns for k, n_columns in shapes], dtype=int)

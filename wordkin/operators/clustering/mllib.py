@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from typing import Any
+
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.functions.vectors import is_usable, squared_distance
@@ -21,14 +24,9 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn(FEATURES, array_to_vector("vector"))
 
 
-def train_model(rows: DataFrame, k: int, seed: int = DEFAULT_SEED) -> KMeansModel | None:
-    """Fit MLlib's k-means to a table of points; None if it is empty."""
-    first = rows.select(F.size("vector").alias("width")).first()
-    if first is None:
-        return None
-    check_model_size(k, first.width)
+def _fit(rows: DataFrame, **settings: Any) -> KMeansModel:
     # The block solver fails when there are fewer than k different vectors.
-    estimator = KMeans(k=k, seed=seed, featuresCol=FEATURES, solver="row")
+    estimator = KMeans(featuresCol=FEATURES, solver="row", **settings)
     return estimator.fit(_with_features(rows).select(FEATURES))
 
 
@@ -36,13 +34,39 @@ def centers_of(model: KMeansModel | None) -> Centers:
     return Centers.numbered([] if model is None else model.clusterCenters())
 
 
-def train_centers(rows: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Assignment:
-    """MLlib's centers with their sizes and costs.
+def model_of(spark: SparkSession, centers: Centers) -> KMeansModel:
+    """An MLlib model with the given centers, though perhaps numbered otherwise.
+
+    MLlib has no constructor for that, but fitting k clusters to k points yields those points.
+    """
+    rows = centers.to_frame(spark).selectExpr("center AS vector").coalesce(1)
+    return _fit(rows, k=max(len(centers), 2), initMode="random", maxIter=1, seed=DEFAULT_SEED)
+
+
+def _train(rows: DataFrame, k: int, seed: int) -> tuple[KMeansModel | None, Assignment]:
+    """MLlib's own model, None without points, and the settled fit that follows from it.
 
     MLlib may stop early or leave a cluster empty. The pass that measures the clusters notices both,
     and iterates further in that rare case.
     """
-    return settle(PointSet(rows), {k: centers_of(train_model(rows, k, seed))}, seed)[k]
+    first = rows.select(F.size("vector").alias("width")).first()
+    model = None
+    if first is not None:
+        check_model_size(k, first.width)
+        model = _fit(rows, k=k, seed=seed)
+    return model, settle(PointSet(rows), {k: centers_of(model)}, seed)[k]
+
+
+def train_centers(rows: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Assignment:
+    """Settled centers for a table of points, with their sizes and costs."""
+    return _train(rows, k, seed)[1]
+
+
+def train_model(rows: DataFrame, k: int, seed: int = DEFAULT_SEED) -> KMeansModel | None:
+    """A settled model for a table of points; None if it is empty."""
+    model, settled = _train(rows, k, seed)
+    is_unchanged = np.array_equal(settled.centers.coordinates, centers_of(model).coordinates)
+    return model if is_unchanged else model_of(rows.sparkSession, settled.centers)
 
 
 def predict(model: KMeansModel | None, rows: DataFrame) -> DataFrame:
@@ -52,9 +76,7 @@ def predict(model: KMeansModel | None, rows: DataFrame) -> DataFrame:
         return rows.withColumns(blanks)
     centers = centers_of(model)
     predicted = model.transform(_with_features(usable(rows, centers.width)))
-    measured = with_centers(predicted.withColumn("cluster_id", F.col("prediction")), centers).select(
-        *rows.columns,
-        "prediction",
-        squared_distance("vector", "center").alias("sq_dist"),
-    )
+    centered = with_centers(predicted.withColumn("cluster_id", F.col("prediction")), centers)
+    sq_dist = squared_distance("vector", "center").alias("sq_dist")
+    measured = centered.select(*rows.columns, "prediction", sq_dist)
     return measured.union(rows.where(~is_usable("vector", centers.width)).withColumns(blanks))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,7 @@ from wordkin.operators.arrays import sum_arrays, to_matrix
 
 # A block's coordinates, one row per point, and the points' weights.
 Block = tuple[np.ndarray, np.ndarray]
+BlockFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def with_vector(rows: DataFrame, columns: str | Sequence[str]) -> DataFrame:
@@ -92,11 +92,7 @@ class PointSet:
         finally:
             points._source.unpersist()
 
-    @cached_property
-    def _n_partitions(self) -> int:
-        return self._source.rdd.getNumPartitions()
-
-    def sum(self, of_block: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    def sum(self, of_block: BlockFunction, size: int) -> np.ndarray:
         """The sum over all blocks of ``of_block(coordinates, weights)``, ``size`` numbers each."""
         read_blocks = self._read_blocks
 
@@ -105,4 +101,4 @@ class PointSet:
 
         if size == 0:
             return np.zeros(0)
-        return sum_arrays(self._source, summands, size, self._n_partitions)
+        return sum_arrays(self._source, summands, size)

@@ -34,7 +34,8 @@ def profile(rows: DataFrame, centers: Centers) -> DataFrame:
 
     Distances are rounded when choosing the typical point, so that near ties go to the lowest id.
     """
-    members = assign(rows, centers).groupBy("cluster_id").agg(
+    labelled = assign(rows, centers)
+    members = labelled.groupBy("cluster_id").agg(
         F.expr("count(*) AS n_points"),
         F.expr("sum(sq_dist) AS cost"),
         F.expr("sqrt(max(sq_dist)) AS radius"),
@@ -44,7 +45,7 @@ def profile(rows: DataFrame, centers: Centers) -> DataFrame:
         centers.to_frame(rows.sparkSession, **_neighbors(centers))
         .join(members, "cluster_id", "left")
         .fillna({"n_points": 0, "cost": 0.0})
-        .select("cluster_id", "n_points", "cost", "radius", "typical_point_id", "neighbor_id", "gap")
+        .select(*members.columns, "neighbor_id", "gap")
     )
 
 
@@ -116,8 +117,8 @@ def cross_tabulate(rows: DataFrame, first: Centers, second: Centers) -> DataFram
     check_model_size(shape[0] * shape[1], first.width)
 
     def shared(coordinates: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        positions = [kernels.nearest(coordinates, model.coordinates)[0] for model in (first, second)]
-        return np.bincount(np.ravel_multi_index(positions, shape), weights, shape[0] * shape[1])
+        cells = [kernels.nearest(coordinates, model.coordinates)[0] for model in (first, second)]
+        return np.bincount(np.ravel_multi_index(cells, shape), weights, shape[0] * shape[1])
 
     counts = PointSet(rows).sum(shared, shape[0] * shape[1]).astype(np.int64)
     own, other = (positions.ravel() for positions in np.indices(shape))

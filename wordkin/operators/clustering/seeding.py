@@ -71,9 +71,9 @@ def spread_points(points: PointSet, k: int, seed: int = DEFAULT_SEED) -> list[Ro
     leading part of the result is itself well spread.
     """
     candidates = sample_points(points.rows, 1, seed)
-    n_passes = 0
+    n_passes, per_pass = 0, CANDIDATES_PER_CENTER * k
     while candidates and (n_passes < OVERSAMPLING_PASSES or len(candidates) < k):
-        far = sample_far_points(points.rows, as_centers(candidates), CANDIDATES_PER_CENTER * k, seed)
+        far = sample_far_points(points.rows, as_centers(candidates), per_pass, seed)
         if not far:
             break
         candidates += {tuple(row.vector): row for row in far}.values()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.operators.clustering import lloyd, seeding
@@ -22,6 +22,14 @@ MAX_SETTLING_PASSES = 200
 TIED_COSTS = 1e-9
 
 
+def fit_from_sample(
+    rows: DataFrame, k: int, iterations: int, seed: int = seeding.DEFAULT_SEED
+) -> tuple[list[Row], Centers]:
+    """``k`` randomly drawn points, and the centers after exactly ``iterations`` from them."""
+    seeds = seeding.sample_points(rows, k, seed)
+    return seeds, lloyd.fit(rows, seeding.as_centers(seeds), iterations).means
+
+
 def _refill(points: PointSet, assignment: Assignment, k: int, seed: int) -> Centers:
     """The centers that have points, and far points in place of the others as long as any exist."""
     kept = Centers.numbered(assignment.centers.coordinates[assignment.sizes > 0])

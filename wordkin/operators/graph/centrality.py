@@ -15,13 +15,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     should be checkpointed.
     """
     totals = F.expr("sum(weight) AS strength"), F.expr("count(*) AS degree")
-    nodes = Lookup.of(edges.groupBy(F.col("dst").alias("node")).agg(*totals), load="degree")
+    node = F.col("src").alias("node")
+    nodes = Lookup.of(edges.groupBy(node).agg(*totals), load="degree")
     uniform = 1 / max(nodes.n_rows, 1)
     received = F.lit((1 - damping) * uniform) + damping * F.expr("sum(weight * share)")
 
     ranks = nodes.select("node", "strength", F.lit(uniform).alias("centrality"))
     for _ in range(iterations):
-        flows = ranks.select("node AS src", "centrality / strength AS share").join(edges, "src")
-        updated = flows.groupBy(F.col("dst").alias("node")).agg(received.alias("centrality"), *totals)
-        ranks = Lookup.of(updated, load="degree")
+        flows = ranks.select("node AS dst", "centrality / strength AS share").join(edges, "dst")
+        ranks = Lookup.of(flows.groupBy(node).agg(received.alias("centrality"), *totals), "degree")
     return ranks.table.select("node", "strength", "centrality")

@@ -19,9 +19,8 @@ from wordkin.runtime.scratch import checkpoint_and_measure
 def contract(edges: DataFrame, merges: Lookup) -> DataFrame:
     """Rename both ends of every edge by a table of ``(node, group)``."""
     for end in ("src", "dst"):
-        groups = merges.select(f"node AS {end}", "group")
-        edges = groups.join(edges, end).withColumn(end, F.col("group")).drop("group")
-    return edges
+        edges = merges.select(f"node AS {end}", f"group AS new_{end}").join(edges, end)
+    return edges.drop("src", "dst").withColumnsRenamed({"new_src": "src", "new_dst": "dst"})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

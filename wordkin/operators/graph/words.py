@@ -16,7 +16,7 @@ from wordkin.operators.lookup import Lookup
 from wordkin.operators.ranking import top_per_group
 from wordkin.operators.words.index import WordIndex
 from wordkin.operators.words.pairing import mirror
-from wordkin.runtime.scratch import checkpoint
+from wordkin.runtime.scratch import checkpoint, checkpoint_by
 
 # A pair counts as associated if a G-test rejects chance at the 0.1% level, and if it is also at
 # least twice as frequent as chance, since in a large corpus the faintest link is significant.
@@ -28,9 +28,9 @@ WORDS_PER_THEME = 5
 
 
 def _edges(pairs: DataFrame, *columns: str) -> DataFrame:
-    """Id pairs as edges in both directions, of which only one is stored."""
-    stored = checkpoint(pairs.selectExpr("id_a AS src", "id_b AS dst", *columns))
-    return mirror(stored, ("src", "dst"))
+    """Id pairs as checkpointed edges in both directions."""
+    one_way = pairs.selectExpr("id_a AS src", "id_b AS dst", *columns)
+    return checkpoint_by(mirror(one_way, ("src", "dst")), "src")
 
 
 def _with_words(index: WordIndex, nodes: DataFrame, node: str = "word_id") -> DataFrame:

@@ -92,7 +92,8 @@ class Lookup:
     ) -> DataFrame:
         """Join ``facts`` with this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-        In the key columns named by ``match_nulls``, null is a value like any other.
+        In the key columns named by ``match_nulls``, null is a value like any other. Rows are spread
+        by a hash of all their columns, which is safe under retries but keeps equal rows together.
         """
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
@@ -109,7 +110,7 @@ class Lookup:
             return marked.selectExpr(*rows.columns, f"{salt} AS _salt")
 
         copies = salted(self.table, "explode(sequence(0L, coalesce(_parts, 1) - 1))")
-        dealt = salted(facts, f"pmod(xxhash64({', '.join(facts.columns)}), coalesce(_parts, 1))")
+        dealt = salted(facts, f"coalesce(pmod(xxhash64({', '.join(facts.columns)}), _parts), 0)")
         joined = equi_join(dealt, copies.hint("merge"), [*keys, "_salt"], how, match_nulls)
         return joined.drop("_salt")
 

@@ -12,7 +12,7 @@ from wordkin.functions.vectors import per_dimension
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.words.index import PAIR_IDS, WordIndex
 from wordkin.operators.words.pairing import both_orders
-from wordkin.runtime.scratch import checkpoint
+from wordkin.runtime.scratch import checkpoint, checkpoint_by
 
 
 def context_matrix(index: WordIndex) -> DataFrame:
@@ -40,13 +40,13 @@ class UnitVectors:
     @classmethod
     def of(cls, entries: DataFrame) -> UnitVectors:
         """Scale each item's weights to length 1. Items with only zeros are left out."""
-        saved = checkpoint(entries.where("weight != 0"))
+        saved = checkpoint_by(entries.where("weight != 0"), "item")
         described = [name for name in entries.columns if name not in ("feature", "weight")]
         lengths = saved.groupBy(described).agg(
             F.expr("sqrt(sum(weight * weight)) AS length"), F.expr("count(*) AS n_entries")
         )
         items = Lookup.of(lengths, load="n_entries")
-        scaled = items.select("item", "length").join(saved.select("item", "feature", "weight"), "item")
+        scaled = items.select("item", "length").join(saved, "item")
         return cls(
             checkpoint(scaled.selectExpr("item", "feature", "weight / length AS weight")),
             items.select(*described, "n_entries"),

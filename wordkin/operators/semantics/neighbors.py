@@ -11,6 +11,8 @@ Instead, the search works on *shards* of bounded size, and only winners ever bec
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -22,48 +24,83 @@ from wordkin.operators.semantics.matrix import UnitVectors
 from wordkin.runtime.scratch import checkpoint
 from wordkin.runtime.session import cores, task_count
 
-VECTORS_PER_SHARD = 2048
-QUERIES_AT_ONCE = 64
+# A shard has this many places. A vector takes one, and one more for every so many entries.
+PLACES_PER_SHARD = 4096
+ENTRIES_PER_PLACE = 128
+N_PLACES = f"1 + n_entries DIV {ENTRIES_PER_PLACE}"
+
+QUERIES_AT_ONCE = 128
+
+# Features that this share of a shard's vectors hold are multiplied as a dense matrix.
+DENSE_SHARE = 1 / 8
 
 # Visitors from this many shards search a shard together, which saves sending it again for each.
-SHARDS_PER_VISIT = 8
+SHARDS_PER_VISIT = 4
 
 # Cosines are compared at nine decimals, so that the order of summation cannot decide a tie.
 PRECISION = 1e9
 
-MATCHES = pa.schema({"slot": pa.int64(), "match": pa.int64(), "cosine": pa.float64()})
-MATCHES_DDL = "slot bigint, match bigint, cosine double"
+MATCHES = "slot bigint, match bigint, cosine double"
+
+
+class _Entries(NamedTuple):
+    """The entries of some vectors, each with the position of its vector."""
+
+    positions: np.ndarray
+    features: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table, order: str) -> tuple[np.ndarray, _Entries]:
+        """The distinct slots of a table, and its entries sorted by one column."""
+        ordered = table.sort_by(order)
+        slots, positions = np.unique(ordered["slot"].to_numpy(), return_inverse=True)
+        return slots, cls(positions, ordered["feature"].to_numpy(), ordered["weight"].to_numpy())
 
+    def take(self, which: np.ndarray | slice) -> _Entries:
+        return _Entries(*(column[which] for column in self))
 
-def _sorted_entries(entries: pa.Table, by: list[str]) -> tuple[np.ndarray, ...]:
-    """The distinct slots, then per entry: its slot's position, its feature and its weight."""
-    ordered = entries.sort_by([(name, "ascending") for name in by])
-    slots, positions = np.unique(ordered["slot"].to_numpy(), return_inverse=True)
-    return slots, positions, ordered["feature"].to_numpy(), ordered["weight"].to_numpy()
+    def split(self, common: np.ndarray, n_vectors: int) -> tuple[np.ndarray, _Entries]:
+        """A dense matrix of the ``common`` features, and the entries of all others."""
+        is_common = np.isin(self.features, common)
+        positions, features, weights = self.take(is_common)
+        dense = np.zeros((n_vectors, len(common)))
+        dense[positions, np.searchsorted(common, features)] = weights
+        return dense, self.take(~is_common)
+
+
+def _add_products(cosines: np.ndarray, queries: _Entries, shard: _Entries) -> None:
+    """Add the product of every two entries with the same feature; ``shard`` is sorted by it."""
+    firsts = np.searchsorted(shard.features, queries.features)
+    n = np.searchsorted(shard.features, queries.features, side="right") - firsts
+    hits = shard.take(np.arange(n.sum()) + np.repeat(firsts - (n.cumsum() - n), n))
+    cells = np.repeat(queries.positions, n) * cosines.shape[1] + hits.positions
+    np.add.at(cosines.ravel(), cells, np.repeat(queries.weights, n) * hits.weights)
 
 
 def best_matches(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    """For each query vector, the ``k`` best positive cosines in a shard; ties to the lowest slot."""
-    slots, rows, features, weights = _sorted_entries(queries, ["slot", "feature"])
-    members, columns, shard_features, shard_weights = _sorted_entries(shard, ["feature"])
-    firsts = np.searchsorted(shard_features, features)
-    counts = np.searchsorted(shard_features, features, side="right") - firsts
+    """Each query vector's ``k`` best positive cosines in a shard, with ties to the lowest slot."""
+    slots, asking = _Entries.of(queries, "slot")
+    members, held = _Entries.of(shard, "feature")
     size, n_kept = len(members), min(k, len(members))
-
-    found = [MATCHES.empty_table()]
-    for start in range(0, len(slots) if size else 0, QUERIES_AT_ONCE):
-        part = slice(*np.searchsorted(rows, [start, start + QUERIES_AT_ONCE]))
-        n = counts[part]
-        hits = np.arange(n.sum()) + np.repeat(firsts[part] - (n.cumsum() - n), n)
-        cells = np.repeat((rows[part] - start) * size, n) + columns[hits]
-        products = np.repeat(weights[part], n) * shard_weights[hits]
-        cosines = np.bincount(cells, products, QUERIES_AT_ONCE * size).reshape(-1, size)
+    features, counts = np.unique(held.features, return_counts=True)
+    common = features[counts >= DENSE_SHARE * size]
+    held_dense, held_sparse = held.split(common, size)
+
+    found = []
+    for start in range(0, len(slots), QUERIES_AT_ONCE):
+        part = asking.take(slice(*asking.positions.searchsorted([start, start + QUERIES_AT_ONCE])))
+        part = part._replace(positions=part.positions - start)
+        dense, sparse = part.split(common, QUERIES_AT_ONCE)
+        cosines = dense @ held_dense.T
+        _add_products(cosines, sparse, held_sparse)
 
         order = np.arange(size) - np.rint(cosines * PRECISION) * size
         best = np.argpartition(order, n_kept - 1, axis=1)[:, :n_kept]
         row, place = np.nonzero(np.take_along_axis(cosines, best, axis=1) > 0)
         column = best[row, place]
-        found.append(pa.table([slots[start + row], members[column], cosines[row, column]], schema=MATCHES))
+        matches = slots[start + row], members[column], cosines[row, column]
+        found.append(pa.table(matches, names=["slot", "match", "cosine"]))
     return pa.concat_tables(found)
 
 
@@ -91,7 +128,7 @@ def _visits(members: DataFrame, floors: DataFrame) -> DataFrame:
 
 def _candidates(members: DataFrame, n_shards: int, k: int) -> DataFrame:
     """``(slot, match, cosine)`` rows that include each vector's ``k`` best, itself among them."""
-    n_tasks = task_count(members.sparkSession, n_shards**2, SHARDS_PER_VISIT)
+    n_tasks = task_count(members.sparkSession, 2 * n_shards**2, SHARDS_PER_VISIT)
 
     def groups(entries: DataFrame, *by: str) -> GroupedData:
         return entries.toDF(*entries.columns).repartition(n_tasks, *by).groupBy(*by)
@@ -100,7 +137,7 @@ def _candidates(members: DataFrame, n_shards: int, k: int) -> DataFrame:
         return best_matches(queries, shard, k)
 
     own_shards = groups(members, "shard")
-    at_home = checkpoint(own_shards.applyInArrow(lambda own: search(own, own), MATCHES_DDL))
+    at_home = checkpoint(own_shards.applyInArrow(lambda own: search(own, own), MATCHES))
     floors = at_home.groupBy("slot").agg(F.expr(f"if(count(*) = {k}, min(cosine), 0) AS floor"))
 
     visitors = checkpoint(
@@ -111,41 +148,53 @@ def _candidates(members: DataFrame, n_shards: int, k: int) -> DataFrame:
     parties = Lookup.of(visitors.select("target", "party").distinct())
     hosts = parties.join(members.withColumnRenamed("shard", "target"), "target")
     visits = groups(visitors, "target", "party").cogroup(groups(hosts, "target", "party"))
-    return at_home.union(visits.applyInArrow(search, MATCHES_DDL))
-
+    return at_home.union(visits.applyInArrow(search, MATCHES))
 
-def nearest_neighbors(
-    vectors: UnitVectors, name: str, k: int, shard_size: int = VECTORS_PER_SHARD
-) -> DataFrame:
-    """``(name, neighbor, rank, cosine)`` for each item's ``k`` most similar other items.
 
-    ``name`` is a unique column of ``vectors.items``, which also breaks ties.
-    """
-    # Two independent 64-bit hashes identify a vector.
+def _with_shapes(vectors: UnitVectors) -> DataFrame:
+    """The items with their strongest feature, and a ``shape`` that equal vectors share."""
     hashes = (f"hex(bit_xor(xxhash64({salt}, feature, weight)))" for salt in (0, 1))
     shapes = vectors.entries.groupBy("item").agg(
         F.expr(f"concat_ws(':', {', '.join(hashes)}) AS shape"),
         F.expr("max_by(feature, weight) AS peak_feature"),
         F.expr("max(weight) AS peak"),
     )
-    items = checkpoint(vectors.items.join(shapes, "item").withColumnRenamed(name, "name"))
-    # An item's own name may be among the best, so one more than k is kept throughout.
-    namesakes = Lookup.of(top_per_group(items, ["shape"], ["name"], k + 1), n="count_if(rank = 1)")
+    return vectors.items.join(shapes, "item")
+
 
-    n_shards = max(cores(items.sparkSession), namesakes.measures["n"] // shard_size)
-    slots = Lookup.of(
-        namesakes.table.where("rank = 1")
-        .repartitionByRange(n_shards, "peak_feature", "peak", "name")
+def _place(distinct: DataFrame, n_shards: int) -> Lookup:
+    """Give each vector a ``shard``, and a ``slot`` that rises with its name within that shard."""
+    # Ranges hold equally many rows, so a long vector is repeated to make it count for more.
+    places = distinct.selectExpr("*", f"explode(sequence(1, {N_PLACES})) AS place")
+    numbered = (
+        places.repartitionByRange(n_shards, "peak_feature", "peak", "name")
         .sortWithinPartitions("name")
-        .selectExpr("*", "spark_partition_id() AS shard", "monotonically_increasing_id() AS slot"),
-        load="n_entries",
+        .selectExpr("*", "spark_partition_id() AS shard", "monotonically_increasing_id() AS slot")
+    )
+    return Lookup.of(numbered.where("place = 1"), load="n_entries")
+
+
+def nearest_neighbors(
+    vectors: UnitVectors, name: str, k: int, shard_size: int = PLACES_PER_SHARD
+) -> DataFrame:
+    """``(name, neighbor, rank, cosine)`` for each item's ``k`` most similar other items.
+
+    ``name`` is a unique column of ``vectors.items``, which also breaks ties.
+    """
+    items = checkpoint(_with_shapes(vectors).withColumnRenamed(name, "name"))
+    # An item's own name may be among the best, so one more than k is kept throughout.
+    first_names = Lookup.of(
+        top_per_group(items, ["shape"], ["name"], k + 1),
+        n_places=f"coalesce(sum(if(rank = 1, {N_PLACES}, 0)), 0)",
     )
-    placed = slots.select("item", "shard", "slot").join(vectors.entries, "item")
-    candidates = _candidates(checkpoint(placed.drop("item")), n_shards, k + 1)
+    n_shards = max(cores(items.sparkSession), first_names.measures["n_places"] // shard_size)
+    slots = _place(first_names.table.where("rank = 1"), n_shards)
+    members = slots.select("item", "shard", "slot").join(vectors.entries, "item").drop("item")
+    candidates = _candidates(checkpoint(members), n_shards, k + 1)
 
     matched = slots.select("slot AS match", "shape", "name").join(candidates, "match")
     best_shapes = top_per_group(matched, ["slot"], _best_first("name"), k + 1)
-    spelled = namesakes.select("shape", "name AS neighbor").join(best_shapes, "shape")
+    spelled = first_names.select("shape", "name AS neighbor").join(best_shapes, "shape")
     best = top_per_group(spelled, ["slot"], _best_first("neighbor"), k + 1)
 
     sizes = items.groupBy("shape").agg(F.expr("count(*) AS n_items"))

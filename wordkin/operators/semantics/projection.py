@@ -1,7 +1,7 @@
 """Short dense vectors from a symmetric sparse matrix, by randomized subspace iteration.
 
 This is algorithm 4.4 of Halko, Martinsson and Tropp (2011). The basis has a row per item and stays
-in a table; only its small Gram matrix is collected. MLlib's SVD would hold the basis in one process.
+in a table; only its small Gram matrix is collected. MLlib's SVD would collect the whole basis.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from wordkin.operators.arrays import sum_arrays, to_matrix, to_vectors
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.semantics.matrix import context_matrix, multiply
 from wordkin.operators.words.index import WordIndex
-from wordkin.runtime.scratch import checkpoint
+from wordkin.runtime.scratch import checkpoint_by
 
 OVERSAMPLING = 2
 MAX_STEPS = 30
@@ -58,7 +58,7 @@ def project(entries: DataFrame, names: Lookup, dimensions: int) -> DataFrame:
     depend on how ids were handed out. Coordinates are 0 where the matrix has too few directions.
     """
     width = OVERSAMPLING * dimensions
-    matrix = checkpoint(entries.select("item", "feature", "weight"))
+    matrix = checkpoint_by(entries.select("item", "feature", "weight"), "item")
     features = matrix.groupBy("feature").agg(F.expr("count(*) AS n_entries"))
     noise = per_dimension(f"xxhash64(name, {{dim}}) / {2**63}D", width).alias("vector")
     start = names.join(features, "feature").select("feature", noise, "n_entries")

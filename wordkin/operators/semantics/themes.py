@@ -1,18 +1,15 @@
-"""Grouping and classifying words, posts and blogs by the words they go with."""
+"""Grouping words and posts by the words they go with."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordkin.functions.blogs import known_topic
 from wordkin.operators.clustering.seeding import DEFAULT_SEED
 from wordkin.operators.lookup import Lookup
-from wordkin.operators.ranking import top_per_group
 from wordkin.operators.semantics import sparse_kmeans
 from wordkin.operators.semantics.matrix import UnitVectors, context_matrix
 from wordkin.operators.words.index import SavedUnits, WordIndex
-from wordkin.runtime.scratch import checkpoint
 
 
 def cluster_words(index: WordIndex, k: int, iterations: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -40,59 +37,11 @@ def cluster_units(word_sets: DataFrame, k: int, max_misplaced: float = 0.04) ->
     entries = WordIndex(saved).vocabulary.join(
         distinct.selectExpr(*described, "explode(words) AS word"), "word"
     )
-    vectors = UnitVectors.of(
-        entries.selectExpr(*described, "word_id AS feature", f"ln({saved.n_units} / n_word) AS weight")
-    )
+    rarity = f"ln({saved.n_units} / n_word) AS weight"
+    vectors = UnitVectors.of(entries.selectExpr(*described, "word_id AS feature", rarity))
     labels = sparse_kmeans.cluster_until_stable(vectors, k, F.col("fingerprint"), max_misplaced)
     return (
         Lookup.of(vectors.items.join(labels, "item"), load="copies")
         .join(saved.rows.select(*keys, "fingerprint"), "fingerprint")
         .select(*keys, "cluster_id", "sq_dist")
     )
-
-
-def blog_vectors(word_sets: DataFrame, n_files: int) -> UnitVectors:
-    """Each file by its words: the posts that hold a word, times the word's rarity among files."""
-    counts = checkpoint(
-        word_sets.select(F.col("file_name").alias("item"), F.explode_outer("words").alias("feature"))
-        .where("feature IS NOT NULL")
-        .groupBy("item", "feature")
-        .agg(F.expr("count(*) AS n_posts"))
-    )
-    spread = Lookup.of(counts.groupBy("feature").agg(F.expr("count(*) AS n_files")), "n_files")
-    weight = F.expr(f"n_posts * ln({n_files} / n_files) AS weight")
-    return UnitVectors.of(
-        spread.join(counts, "feature").select(
-            "item", known_topic("item").alias("label"), "feature", weight
-        )
-    )
-
-
-def predict_labels(vectors: UnitVectors) -> DataFrame:
-    """``(item, label, cosine)``: for each item without a ``label``, the one with the closest center.
-
-    A label's center is the mean of its items. Cosines are compared at nine decimals, and ties go to
-    the lowest label.
-    """
-    entries = vectors.items.select("item", "label").join(vectors.entries, "item")
-    unlabelled = entries.where("label IS NULL").drop("label")
-    sums = entries.where("label IS NOT NULL").groupBy(F.col("label").alias("item"), "feature")
-    centers = UnitVectors.of(sums.agg(F.expr("sum(weight) AS weight")))
-
-    demand = unlabelled.groupBy("feature").agg(F.expr("count(*) AS n_items"))
-    coordinates = Lookup.of(centers.entries.join(demand, "feature"), load="n_items")
-    products = (
-        coordinates.select("feature", "item AS label", "weight AS coordinate")
-        .join(unlabelled, "feature")
-        .selectExpr("item", "label", "weight * coordinate AS product")
-    )
-    # An item that shares no feature with any center is tied with all of them at 0.
-    lowest = F.lit(centers.items.table.agg(F.min("item")).first()[0]).cast("string")
-    zeros = vectors.items.table.where("label IS NULL").select("item", lowest, F.lit(0.0))
-    cosines = (
-        products.union(zeros)
-        .where("label IS NOT NULL")
-        .groupBy("item", "label")
-        .agg(F.expr("sum(product) AS cosine"))
-    )
-    return top_per_group(cosines, ["item"], [F.round("cosine", 9).desc(), "label"], 1).drop("rank")

@@ -42,7 +42,7 @@ def _extend(occurrences: DataFrame, size: int) -> DataFrame:
     """Grow each occurrence to ``size`` words by each of the ``later`` words of its unit."""
     *earlier, newest = _ids(size)
     return occurrences.selectExpr("*", f"posexplode(later) AS (position, {newest})").selectExpr(
-        *earlier, newest, "copies", "slice(later, position + 2, size(later)) AS later"
+        *earlier, newest, "unit_id", "copies", "slice(later, position + 2, size(later)) AS later"
     )
 
 
@@ -54,8 +54,9 @@ def _among(sets: Lookup, occurrences: DataFrame, columns: Sequence[str]) -> Data
 
 def _levels(index: WordIndex, max_size: int) -> Iterator[tuple[int, DataFrame]]:
     """The frequent sets of each size from 2 on, as rising word ids with ``n_units``."""
-    distinct = index.encoded_units().toDF("later").groupBy("later").agg(F.expr("count(*) AS copies"))
-    units = checkpoint(distinct.repartition(shuffle_width(distinct.sparkSession)))
+    distinct = index.encoded_units().groupBy("word_ids").count().toDF("later", "copies")
+    spread = distinct.repartition(shuffle_width(distinct.sparkSession))
+    units = checkpoint(spread.withColumn("unit_id", F.monotonically_increasing_id()))
     occurrences = _extend(_extend(units, 1), 2)
     frequent = Lookup.of(index.pair_counts().toDF(*_ids(2), "n_units"), load="n_units")
     yield 2, frequent.table

@@ -29,7 +29,9 @@ from wordkin.runtime.session import task_count
 PAIR_IDS = ("id_a", "id_b")
 PAIRS_OF_UNIT = "(bigint(size(words)) * (size(words) - 1) DIV 2)"
 
-PAIRS_PER_TASK = 400_000
+# Tasks that form pairs combine more the larger they are; tasks that count them need the memory.
+PAIRS_FORMED_PER_TASK = 16_000_000
+PAIRS_COUNTED_PER_TASK = 1_000_000
 
 # A word is common once it holds about this share of one task's stripes.
 COMMON_SHARE = 1 / 32
@@ -85,7 +87,6 @@ class WordIndex:
         self.units = units
         self.by = list(by)
         self.min_count = min_count
-        self._n_tasks = task_count(units.rows.sparkSession, units.n_pair_occurrences, PAIRS_PER_TASK)
 
         counted = units.entries(*by).groupBy(*by, "word").agg(F.expr("count(*) AS n_word"))
         frequent = counted.where(f"n_word >= {min_count}")
@@ -124,13 +125,17 @@ class WordIndex:
         ``reduce`` gets rows of ``id_a``, ``id_b`` and the named columns of the unit. It is applied
         to two disjoint sets of pairs, so it must treat every pair on its own.
         """
-        common_count = int(COMMON_SHARE * self.units.n_entries / self._n_tasks)
+        spark, n_pairs = self.units.rows.sparkSession, self.units.n_pair_occurrences
+        n_forming = task_count(spark, n_pairs, PAIRS_FORMED_PER_TASK)
+        n_counting = task_count(spark, n_pairs, PAIRS_COUNTED_PER_TASK)
+        common_count = int(COMMON_SHARE * self.units.n_entries / n_counting)
         is_common = F.expr(f"shiftright(id_a, {SERIAL_BITS}) > {common_count.bit_length()}")
-        tiles = pairing.tiles(self.encoded_units(*columns), "word_ids", self._n_tasks)
+
+        tiles = pairing.tiles(self.encoded_units(*columns), "word_ids", n_forming)
         stripes = pairing.stripes(tiles, "id_a")
-        ordinary = stripes.where(~is_common).repartition(self._n_tasks, "id_a")
-        common = stripes.where(is_common)
-        return reduce(pairing.unfold(ordinary, "id_b")).union(reduce(pairing.unfold(common, "id_b")))
+        ordinary = pairing.unfold(stripes.where(~is_common).repartition(n_counting, "id_a"), "id_b")
+        common = pairing.unfold(stripes.where(is_common), "id_b")
+        return reduce(ordinary).union(reduce(common))
 
     def pair_counts(self, among: Lookup | None = None) -> DataFrame:
         """``(id_a, id_b, n_ab)`` for each unordered pair in at least ``min_count`` units.

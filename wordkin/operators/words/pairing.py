@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions import text
+from wordkin.functions.evaluation import once
 from wordkin.runtime.session import shuffle_width
 
 TILE_SIDE = 256
@@ -98,7 +99,7 @@ def nearby_pairs(units: DataFrame, reach: int) -> DataFrame:
     The work is linear in the length of a unit. ``weight`` sums one over the distance.
     """
     return (
-        units.select(F.explode(F.array(text.words("text"))).alias("words"))
+        units.select(once(text.words("text")).alias("words"))
         .selectExpr("words", "posexplode(words) AS (position, earlier)")
         .selectExpr("earlier", f"posexplode(slice(words, position + 2, {reach})) AS (gap, later)")
         .where("earlier != later")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions import text
+from wordkin.functions.evaluation import once
 from wordkin.operators.words import units
 from wordkin.operators.words.index import PAIRS_OF_UNIT, WordIndex
 
 
 def audit_files(corpus: DataFrame) -> DataFrame:
     """Per file, how its tags pair up and how much of its text yields words. Needs no shuffle."""
-    # A generator keeps the optimizer from extracting the posts anew for every column below.
-    posts = F.explode(F.array(text.post_bodies("content"))).alias("posts")
+    posts = once(text.post_bodies("content")).alias("posts")
     all_posts = F.array_join("posts", " ")
     counts = {
         "n_open": F.regexp_count("content", F.lit(text.OPENING_TAG)),
@@ -74,6 +74,21 @@ def summarize(posts: DataFrame) -> DataFrame:
     )
 
 
+def length_classes(posts: DataFrame) -> DataFrame:
+    """The units and their ordered pair occurrences, by kind and by size in powers of two.
+
+    A class holds the units with up to ``max_words`` distinct words that fit no smaller class.
+    """
+    max_words = "if(size(words) < 2, size(words), shiftleft(1L, length(bin(size(words) - 1))))"
+    share = "try_divide(n_pair_occurrences, sum(n_pair_occurrences) OVER (PARTITION BY unit))"
+    return (
+        units.word_sets(units.split_both_units(posts))
+        .groupBy("unit", F.expr(f"{max_words} AS max_words"))
+        .agg(F.expr("count(*) AS n_units"), F.expr(f"2 * sum({PAIRS_OF_UNIT}) n_pair_occurrences"))
+        .withColumn("share", F.expr(share))
+    )
+
+
 def file_counts(files: DataFrame, posts: DataFrame) -> DataFrame:
     """Per file, the numbers of posts, sentences, words and ordered pairs that share a post.
 

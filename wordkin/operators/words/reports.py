@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordkin.functions import text
 from wordkin.functions.dates import utc_week_start
+from wordkin.functions.evaluation import once
 from wordkin.functions.scores import PAIR_SCORES, Scores
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.ranking import top_per_group
@@ -43,11 +44,11 @@ def strongest_pairs(sentences: DataFrame, k: int) -> DataFrame:
     """
     order = [_strongest_first(), *PAIR]
     best = _attracting_pairs(units.word_sets(sentences), min_count=1).orderBy(*order).limit(k)
-    winners = Lookup.of(best.withColumn("rank", F.row_number().over(Window.orderBy(*order))), "n_ab")
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    winners = Lookup.of(ranked, load="n_ab")
 
-    mentions = sentences.select("*", F.explode(F.array(text.words("text"))).alias("words")).select(
-        "*", F.explode(F.array_distinct("words")).alias("word_a")
-    )
+    worded = sentences.withColumn("words", once(F.array_distinct(text.words("text"))))
+    mentions = worded.withColumn("word_a", F.explode("words"))
     columns = [*PAIR, "rank", "n_ab", "mutual_info"]
     return (
         winners.join(mentions, "word_a")
@@ -141,19 +142,19 @@ def blogger_support(word_sets: DataFrame, min_count: int) -> DataFrame:
     index = WordIndex.of(word_sets, min_count=min_count, keep=["blog_id"])
 
     def support(pairs: DataFrame) -> DataFrame:
-        # The bitwise complement reverses the order of ids without overflowing.
-        return (
-            pairs.groupBy(*PAIR_IDS, "blog_id")
-            .agg(F.expr("count(*) AS n"))
-            .groupBy(*PAIR_IDS)
-            .agg(
-                F.expr("sum(n) AS n_ab"),
-                F.expr("count(*) AS n_bloggers"),
-                F.expr("max(struct(n, ~blog_id AS reversed_id)) AS top"),
-            )
-            .where(f"n_ab >= {min_count}")
+        per_blogger = pairs.groupBy(*PAIR_IDS, "blog_id").agg(F.expr("count(*) AS n"))
+        # Most bloggers use a pair once. Merging equal counts first leaves few rows for the maximum
+        # of a struct, which Spark can only find by sorting.
+        per_count = per_blogger.groupBy(*PAIR_IDS, "n").agg(
+            F.expr("count(*) AS n_bloggers"), F.expr("min(blog_id) AS blog_id")
+        )
+        totals = per_count.groupBy(*PAIR_IDS).agg(
+            F.expr("sum(n * n_bloggers) AS n_ab"),
+            F.expr("sum(n_bloggers) AS n_bloggers"),
+            F.expr("max(struct(n, blog_id)) AS top"),
         )
+        return totals.where(f"n_ab >= {min_count}")
 
     return index.describe(index.reduce_pairs(support, "blog_id")).selectExpr(
-        *PAIR, "n_ab", "n_bloggers", "~top.reversed_id AS top_blog_id", "top.n / n_ab AS top_share"
+        *PAIR, "n_ab", "n_bloggers", "top.blog_id AS top_blog_id", "top.n / n_ab AS top_share"
     )

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from wordkin.functions.scores import PAIR_SCORES
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.words.index import PAIR_IDS, SavedUnits, WordIndex
+from wordkin.runtime.scratch import checkpoint
+
+UNKNOWN_ID = -1
 
 
 def answer_requests(word_sets: DataFrame, requests: DataFrame) -> DataFrame:
@@ -16,21 +19,19 @@ def answer_requests(word_sets: DataFrame, requests: DataFrame) -> DataFrame:
     Only requested words are paired, and only requested pairs are counted, once each however often
     they were asked for. Null and unknown words count 0, as does a word paired with itself.
     """
-    asked = Lookup.of(
+    asked = checkpoint(
         requests.selectExpr("explode(array(word_a, word_b)) AS word")
         .groupBy("word")
         .agg(F.expr("count(*) AS n_requests"))
-    ).table
+    )
     index = WordIndex(SavedUnits.of(word_sets.select("words")), only=asked)
     words = Lookup.of(index.vocabulary.join(asked, "word", "left"), load="n_requests")
 
     resolved = requests
     for side in "ab":
         key = f"word_{side}"
-        known = words.select(
-            f"word AS {key}", f"coalesce(n_word, 0) AS n_{side}", f"coalesce(word_id, -1) AS _{side}"
-        )
-        resolved = known.join(resolved, key, match_nulls=[key])
+        columns = f"coalesce(n_word, 0) AS n_{side}", f"coalesce(word_id, {UNKNOWN_ID}) AS _{side}"
+        resolved = words.select(f"word AS {key}", *columns).join(resolved, key, match_nulls=[key])
     resolved = resolved.selectExpr("*", "least(_a, _b) AS id_a", "greatest(_a, _b) AS id_b")
 
     wanted = Lookup.of(
@@ -45,5 +46,6 @@ def answer_requests(word_sets: DataFrame, requests: DataFrame) -> DataFrame:
         answers.select(*PAIR_IDS, "coalesce(n_ab, 0) AS n_ab")
         .join(resolved, PAIR_IDS)
         .withColumn("n_units", F.lit(index.units.n_units))
-        .select(*requests.columns, "n_a", "n_b", "n_ab", PAIR_SCORES.similarity().alias("similarity"))
+        .withColumn("similarity", PAIR_SCORES.similarity())
+        .select(*requests.columns, "n_a", "n_b", "n_ab", "similarity")
     )

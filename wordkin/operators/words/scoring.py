@@ -27,7 +27,8 @@ def ordered_marginals(marginals: DataFrame) -> DataFrame:
 
 def similarities(marginals: DataFrame) -> DataFrame:
     """``(word_a, word_b, n_ab, similarity)`` in both orders."""
-    return both_orders(marginals.select(*PAIR, "n_ab", PAIR_SCORES.similarity().alias("similarity")))
+    scored = marginals.select(*PAIR, "n_ab", PAIR_SCORES.similarity().alias("similarity"))
+    return both_orders(scored)
 
 
 def similarity_terms(marginals: DataFrame) -> DataFrame:

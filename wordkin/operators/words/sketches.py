@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.operators.arrays import sum_arrays, to_vectors
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.words import units
 from wordkin.operators.words.index import PAIRS_OF_UNIT, SavedUnits
-from wordkin.operators.words.pairing import pairs_within
+from wordkin.operators.words.pairing import TILE_SIDE, pairs_within, stripes, tiles
 from wordkin.operators.words.profile import gather_figures, unit_kinds
+from wordkin.runtime.session import task_count
 
 # HyperLogLog sizes, as powers of two. Their standard errors are 0.8% and 1.6%.
 TOTAL_PRECISION = 14
@@ -28,43 +30,58 @@ MIN_SAMPLED_PAIRS = 65_536
 COUNT_MIN_DEPTH = 3
 COUNT_MIN_WIDTH_BITS = 19
 CELLS_PER_PAGE = 1024
+PAIRS_SKETCHED_PER_TASK = 500_000_000
 
 HASHED_WORDS = "transform(words, word -> xxhash64(word))"
 
+Fingerprints = TypeVar("Fingerprints", Column, np.ndarray)
 
-def _distinct(value: str) -> str:
-    return f"hll_sketch_estimate(hll_sketch_agg({value}, {TOTAL_PRECISION}))"
+
+def _distinct(value: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, TOTAL_PRECISION))
+
+
+def _pairs_of_one_colour(sets: DataFrame) -> DataFrame:
+    """The ``fingerprint`` of each pair whose hashed words agree in the bits of ``colour_mask``.
+
+    Long units are first split by colour, so that their other pairs are never looked at.
+    """
+    is_long = F.size("words") > TILE_SIDE
+    columns = ("unit", "colour_mask", "unit_id")
+    split = (
+        sets.where(is_long)
+        .selectExpr(*columns, "explode(words) AS word")
+        .groupBy(*columns, F.expr("word & colour_mask"))
+        .agg(F.collect_list("word").alias("words"))
+    )
+    pieces = sets.where(~is_long).select(*columns, "words").union(split.select(*columns, "words"))
+    return (
+        pairs_within(pieces, "words", "first", "second")
+        .selectExpr("unit", "colour_mask", "first ^ second AS fingerprint")
+        .where("(fingerprint & colour_mask) = 0")
+    )
 
 
 def estimate_summary(posts: DataFrame) -> DataFrame:
     """The number of units, and estimates of distinct words and ordered pairs, for both units.
 
-    Words are hashed to c colours and only words of one colour are paired. That keeps each distinct
-    pair with probability 1/c, pairwise independently (Pagh and Tsourakakis, 2012), for a c-th of
-    the work. The longest unit alone has enough distinct pairs to show how large c may be.
+    Words are hashed to c colours, and only pairs of one colour are counted. That keeps each
+    distinct pair with probability 1/c, pairwise independently (Pagh and Tsourakakis, 2012). The
+    longest unit alone has enough distinct pairs to show how large c may be.
     """
     sets = units.word_sets(units.split_both_units(posts))
     saved = SavedUnits.of(sets.selectExpr("unit", f"{HASHED_WORDS} AS words"))
-    kinds = Lookup.of(
-        saved.rows.groupBy("unit").agg(
-            F.expr("count(*) AS n_units"),
-            F.expr(f"greatest(max({PAIRS_OF_UNIT}) DIV {MIN_SAMPLED_PAIRS}, 1) AS n_colours"),
-        ),
-        load="n_units",
-    )
-    alike = (
-        kinds.join(saved.entries("unit", "unit_id"), "unit")
-        .groupBy("unit", "n_colours", "unit_id", F.pmod("word", "n_colours"))
-        .agg(F.collect_list("word").alias("words"))
-        .select("unit", "n_colours", "words")
-    )
-    pairs = (
-        pairs_within(alike, "words", "first", "second")
-        .groupBy("unit")
-        .agg(F.expr(f"2 * max(n_colours) * {_distinct('first ^ second')} AS approx_pairs"))
+    colour_bits = f"int(log2(greatest(max({PAIRS_OF_UNIT}) / {MIN_SAMPLED_PAIRS}, 1)))"
+    sizes = saved.rows.groupBy("unit").agg(
+        F.expr("count(*) AS n_units"), F.expr(f"shiftleft(1L, {colour_bits}) - 1 AS colour_mask")
     )
-    words = saved.entries("unit").groupBy("unit").agg(F.expr(f"{_distinct('word')} AS approx_words"))
-    return gather_figures("unit", unit_kinds(posts), kinds.table.drop("n_colours"), words, pairs)
+    kinds = Lookup.of(sizes, load="n_units")
+
+    words = saved.entries("unit").groupBy("unit").agg(_distinct("word").alias("approx_words"))
+    scaled_up = 2 * (F.max("colour_mask") + 1) * _distinct("fingerprint")
+    sampled = _pairs_of_one_colour(kinds.join(saved.rows, "unit"))
+    pairs = sampled.groupBy("unit").agg(scaled_up.alias("approx_pairs"))
+    return gather_figures("unit", unit_kinds(posts), kinds.table.drop("colour_mask"), words, pairs)
 
 
 def estimate_partner_counts(word_sets: DataFrame) -> DataFrame:
@@ -89,13 +106,15 @@ def estimate_partner_counts(word_sets: DataFrame) -> DataFrame:
     )
 
 
-def _count_min_cells(fingerprint: str) -> list[str]:
-    """SQL for a pair's cell in each row of the sketch. Each row takes its own bits."""
+def _cells(fingerprints: Fingerprints, shift_right: Callable) -> Iterator[Fingerprints]:
+    """A pair's cell in each row of the sketch. Each row takes its own bits of the fingerprint.
+
+    A fingerprint is the exclusive or of the two words' hashes, so their order does not matter.
+    """
     width = 1 << COUNT_MIN_WIDTH_BITS
-    return [
-        f"({row * width} + (shiftright({fingerprint}, {row * COUNT_MIN_WIDTH_BITS}) & {width - 1}))"
-        for row in range(COUNT_MIN_DEPTH)
-    ]
+    for row in range(COUNT_MIN_DEPTH):
+        bits = shift_right(fingerprints, row * COUNT_MIN_WIDTH_BITS)
+        yield row * width + (bits - shift_right(bits, COUNT_MIN_WIDTH_BITS) * width)
 
 
 def sketch_pair_counts(word_sets: DataFrame) -> DataFrame:
@@ -105,35 +124,38 @@ def sketch_pair_counts(word_sets: DataFrame) -> DataFrame:
     value of Spark's ``count_min_sketch``, it can be queried with a join.
     """
     n_cells = COUNT_MIN_DEPTH << COUNT_MIN_WIDTH_BITS
-    hashed = word_sets.selectExpr(f"{HASHED_WORDS} AS words")
-    hits = pairs_within(hashed, "words", "first", "second").selectExpr(
-        *(f"int({cell}) AS cell_{row}" for row, cell in enumerate(_count_min_cells("first ^ second")))
-    )
+    hashed = SavedUnits.of(word_sets.selectExpr(f"{HASHED_WORDS} AS words"))
+    n_tasks = task_count(word_sets.sparkSession, hashed.n_pair_occurrences, PAIRS_SKETCHED_PER_TASK)
+    striped = stripes(tiles(hashed.rows.select("words"), "words", n_tasks), "owner")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        cells = np.zeros(n_cells)
+        counts = np.zeros(n_cells, dtype=np.int64)
         for batch in batches:
-            for column in batch.columns:
-                np.add.at(cells, column.to_numpy(), 1.0)
-        yield cells
+            owners = np.repeat(batch["owner"].to_numpy(), batch["partners"].value_lengths())
+            for cells in _cells(owners ^ batch["partners"].flatten().to_numpy(), np.right_shift):
+                np.add.at(counts, cells, 1)
+        yield counts
 
-    pages = sum_arrays(hits, tally, n_cells).astype(np.int64).reshape(-1, CELLS_PER_PAGE)
+    pages = sum_arrays(striped, tally, n_cells).astype(np.int64).reshape(-1, CELLS_PER_PAGE)
     table = pa.table({"page": np.arange(len(pages)), "cells": to_vectors(pages)})
     return word_sets.sparkSession.createDataFrame(table)
 
 
 def estimate_requested_counts(sketch: DataFrame, requests: DataFrame) -> DataFrame:
     """Add ``approx_count``, which is never too low, to each ``(word_a, word_b)`` request."""
-    # A null word or a word paired with itself has no fingerprint, and so keeps the answer 0.
-    fingerprint = "if(word_a != word_b, xxhash64(word_a) ^ xxhash64(word_b), NULL)"
+    # A null word or a word paired with itself has no fingerprint, and so gets the answer 0.
+    fingerprint = F.expr("if(word_a != word_b, xxhash64(word_a) ^ xxhash64(word_b), NULL)")
     # The sketch's size is fixed by the constants above.
     pages = F.broadcast(sketch)
     answers = requests.withColumn("approx_count", F.expr("bigint(NULL)"))
-    for cell in _count_min_cells(fingerprint):
-        found = f"cells[int({cell} % {CELLS_PER_PAGE})]"
+    for cell in _cells(fingerprint, F.shiftright):
         answers = (
-            answers.withColumn("page", F.expr(f"{cell} DIV {CELLS_PER_PAGE}"))
+            answers.withColumn("cell", cell)
+            .withColumn("page", F.expr(f"cell DIV {CELLS_PER_PAGE}"))
             .join(pages, "page", "left")
-            .selectExpr(*requests.columns, f"least(approx_count, {found}) AS approx_count")
+            .selectExpr(
+                *requests.columns,
+                f"least(approx_count, cells[int(cell % {CELLS_PER_PAGE})]) AS approx_count",
+            )
         )
     return answers.fillna({"approx_count": 0})

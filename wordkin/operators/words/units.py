@@ -33,10 +33,19 @@ def corpus_of_files(files: DataFrame) -> DataFrame:
     )
 
 
+def cut_posts(corpus: DataFrame) -> DataFrame:
+    """One row per tagged post in ``content``, with its ``post_idx`` and untrimmed ``text``."""
+    bodies = F.posexplode(text.post_bodies("content")).alias("post_idx", "text")
+    return _replace(corpus, "content", bodies)
+
+
+def trim_posts(posts: DataFrame) -> DataFrame:
+    return posts.withColumn("text", text.trim_blanks("text"))
+
+
 def extract_posts(corpus: DataFrame) -> DataFrame:
     """One row per tagged post in ``content``, with its ``post_idx`` and trimmed ``text``."""
-    bodies = F.posexplode(text.post_bodies("content")).alias("post_idx", "text")
-    return _replace(corpus, "content", bodies).withColumn("text", text.trim_blanks("text"))
+    return trim_posts(cut_posts(corpus))
 
 
 def extract_dated_posts(corpus: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordkin.functions import blogs, text
+from wordkin.functions import blogs
 from wordkin.operators.words import frequent_sets, pairing, reports, requests, scoring, units
 from wordkin.operators.words.index import WordIndex
 from wordkin.operators.words.units import POST, SENTENCE
@@ -69,7 +69,7 @@ PAIR_ASSOCIATION_MEASURES_SQL = f"""
 def document_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentence-level similarity of frequent pairs in plain documents, each taken as a post."""
     documents = inputs.spread_table(spark, data_dir, "documents").where("text IS NOT NULL")
-    sentences = units.split_sentences(documents.select(text.trim_blanks("text").alias("text")))
+    sentences = units.split_sentences(units.trim_posts(documents))
     index = WordIndex.of(units.word_sets(sentences), min_count=MIN_SUPPORT)
     return scoring.similarities(index.marginals())
 
@@ -111,6 +111,22 @@ TOPIC_PAIR_MUTUAL_INFO_SQL = f"""
 """
 
 
+def monthly_pair_mutual_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mutual information of frequent pairs per month of writing; null for undated posts."""
+    posts = units.extract_dated_posts(inputs.spread_table(spark, data_dir, "blog_corpus"))
+    sentences = units.split_sentences(posts.withColumn("month", F.trunc("post_date", "month")))
+    index = WordIndex.of(units.word_sets(sentences), by=["month"], min_count=MIN_SUPPORT)
+    return scoring.mutual_information(index.marginals(), by=["month"])
+
+
+_DATED_SETS = sql.word_sets_of(sql.sentences_of(sql.DATED_POSTS))
+MONTHLY_PAIR_MUTUAL_INFO_SQL = f"""
+    SELECT grp AS month, word_a, word_b, n_ab, {sql.MUTUAL_INFO} AS mutual_info
+    FROM {sql.marginals_of(_DATED_SETS, "date_trunc('month', post_date)::DATE")}
+    WHERE word_a < word_b AND c >= 5
+"""
+
+
 def requested_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post-level counts and similarity of each pair that users have asked about."""
     asked = read_table(spark, data_dir, "pair_requests")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeansModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.jobs.kmeans import store_centers
@@ -48,24 +48,27 @@ KMEANS_LABELS_SQL = f"""
 """
 
 
-def _fit_plane(rows: DataFrame) -> tuple[Centers, str]:
-    """Two centers after two iterations from drawn points, and the ids of those points."""
-    seeds = seeding.sample_points(rows, k=2)
-    centers = lloyd.fit(rows, seeding.as_centers(seeds), iterations=2).means
-    return centers, ",".join(str(row.point_id) for row in seeds)
+def _seed_ids(seeds: list[Row]) -> Column:
+    return F.lit(",".join(str(row.point_id) for row in seeds))
 
 
-def _label_plane(rows: DataFrame, centers: Centers, label: str) -> DataFrame:
+def _deliver_plane(rows: DataFrame, centers: Centers, label: str, output: str | None) -> DataFrame:
+    """Store all centers, even those without points, and return the labelled points."""
+    spark = rows.sparkSession
+    store_centers(centers.to_frame(spark), output or scratch_folder(spark, "kmeans"))
     return with_centers(assign(rows, centers), centers).selectExpr(
         "point_id", *PLANE_COLUMNS, label, "center[0] AS center_x", "center[1] AS center_y"
     )
 
 
-def kmeans_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points in the plane split in two from a random start, each with its cluster and center."""
+def kmeans_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 2, iterations: int = 2
+) -> DataFrame:
+    """Points in the plane clustered from a random start, each with its cluster and center."""
     rows = inputs.plane_points(spark, data_dir)
-    centers, seed_ids = _fit_plane(rows)
-    return _label_plane(rows, centers, "cluster_id").withColumn("seed_ids", F.lit(seed_ids))
+    seeds, centers = training.fit_from_sample(rows, k, iterations)
+    labelled = _deliver_plane(rows, centers, "cluster_id", output)
+    return labelled.withColumn("seed_ids", _seed_ids(seeds))
 
 
 _PLANE_POINTS = """(
@@ -79,22 +82,24 @@ KMEANS_RUN_SQL = f"""
 """
 
 
-def kmeans_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points in the plane split in two by a trained model, each with its cluster and center."""
+def kmeans_model_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 2
+) -> DataFrame:
+    """Points in the plane clustered by a trained model, each with its cluster and center."""
     rows = inputs.plane_points(spark, data_dir)
-    centers = mllib.train_centers(rows, k=2).centers
-    return _label_plane(rows, centers, "int(cluster_id) AS prediction")
+    centers = mllib.train_centers(rows, k).centers
+    return _deliver_plane(rows, centers, "int(cluster_id) AS prediction", output)
 
 
 def kmeans_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short fit and a trained model on the same points, cross-tabulated to see if they agree."""
     rows = inputs.plane_points(spark, data_dir)
-    fitted, seed_ids = _fit_plane(rows)
+    seeds, fitted = training.fit_from_sample(rows, k=2, iterations=2)
     trained = mllib.train_centers(rows, k=2).centers
     # If all points are equal, the model's one center stands in for both. A lone point leaves
     # nothing to compare.
     padded = Centers.numbered(trained.coordinates[[0, -1]] if len(fitted) == 2 else [])
-    return quality.cross_tabulate(rows, fitted, padded).selectExpr(
+    table = quality.cross_tabulate(rows, fitted, padded).selectExpr(
         "cluster_id",
         "int(other_id) AS prediction",
         "n_points",
@@ -102,8 +107,8 @@ def kmeans_compare(spark: SparkSession, data_dir: str) -> DataFrame:
         "center[1] AS center_y",
         "other_center[0] AS model_x",
         "other_center[1] AS model_y",
-        f"'{seed_ids}' AS seed_ids",
     )
+    return table.withColumn("seed_ids", _seed_ids(seeds))
 
 
 def _measured_centers(spark: SparkSession, assignment: Assignment) -> DataFrame:

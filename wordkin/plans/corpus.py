@@ -119,6 +119,19 @@ CORPUS_SUMMARY_SQL = f"""
 """
 
 
+def unit_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the pairing work that comes from units of each size, without doing that work."""
+    return profile.length_classes(inputs.posts(spark, data_dir))
+
+
+UNIT_LENGTH_PROFILE_SQL = f"""
+    SELECT unit, (CASE WHEN m = 0 THEN 0 ELSE 2 ** ceil(log2(m)) END)::BIGINT AS max_words,
+           count(*) AS n_units, sum(m * (m - 1))::BIGINT AS n_pair_occurrences,
+           n_pair_occurrences / nullif(sum(n_pair_occurrences) OVER (PARTITION BY unit), 0) AS share
+    FROM (SELECT unit, len(words) AS m FROM {sql.UNIT_SETS}) GROUP BY unit, max_words
+"""
+
+
 def word_marginals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts and how many sentences hold each word, and how many lack it."""
     word_sets = units.word_sets(units.split_both_units(inputs.posts(spark, data_dir)))

@@ -34,7 +34,8 @@ def delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts of the corpus. Posts are spread rather than files, as one file may have most."""
-    return spread_if_small(units.extract_posts(corpus(spark, data_dir)), data_dir, "blog_corpus")
+    bodies = units.cut_posts(corpus(spark, data_dir))
+    return units.trim_posts(spread_if_small(bodies, data_dir, "blog_corpus"))
 
 
 def word_sets(spark: SparkSession, data_dir: str, unit: str) -> DataFrame:

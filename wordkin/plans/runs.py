@@ -67,7 +67,7 @@ SIMILARITY_BY_SENTENCE_SQL = sql.similarities_of(sql.SENTENCES)
 def similarity_single_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The lines of the sentence-level datasets, written as one file each for use off the cluster."""
+    """The lines of the sentence-level datasets, written as one file each for outside readers."""
     output = output or scratch_folder(spark, "sim")
     _score_corpus(spark, data_dir, output, SENTENCE, single_file=True)
     return reduce(DataFrame.union, map(ResultFolder(spark, output).read_items, DATASETS))
@@ -139,9 +139,13 @@ SAVED_RESULTS_MERGE_SQL = sql.similarities_of(
 
 
 def corpus_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stored corpus after a delivery was merged in, with what happened to each file."""
-    root = output or scratch_folder(spark, "archive")
-    archive = Archive.create(inputs.corpus(spark, data_dir), root)
+    """The stored corpus after a delivery was merged in, with what happened to each file.
+
+    The merge becomes visible all at once. Run again on the same ``output``, it changes nothing.
+    """
+    archive = Archive(spark, output or scratch_folder(spark, "archive"))
+    if not archive.exists():
+        archive.create(inputs.corpus(spark, data_dir))
     outcomes = Lookup.of(archive.upsert(inputs.delivery(spark, data_dir)))
     return outcomes.join(archive.corpus(), "file_name", "left").fillna({"outcome": "kept"})
 
@@ -155,9 +159,13 @@ CORPUS_UPSERT_SQL = f"""
 
 
 def pair_counts_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stored sentence-level pair counts that a delivery changed, found without a recount."""
-    root = output or scratch_folder(spark, "archive")
-    archive = Archive.create(inputs.spread_table(spark, data_dir, "blog_corpus"), root, SENTENCE)
+    """The stored sentence-level pair counts that a delivery changed, found without a recount.
+
+    Run again on the same ``output``, it finds that the delivery changes nothing.
+    """
+    archive = Archive(spark, output or scratch_folder(spark, "archive"))
+    if not archive.exists():
+        archive.create(inputs.spread_table(spark, data_dir, "blog_corpus"), SENTENCE)
     before = archive.store.latest().version
     archive.upsert(inputs.delivery(spark, data_dir))
     return archive.pair_changes(since=before)
@@ -178,17 +186,4 @@ def dated_posts_table(spark: SparkSession, data_dir: str, output: str | None = N
     return publish_dated_posts(corpus, output or scratch_folder(spark, "posts")).drop("month")
 
 
-DATED_POSTS_TABLE_SQL = f"""
-    WITH gaps AS (
-        SELECT file_name, generate_subscripts(gaps, 1) - 1 AS post_idx,
-               regexp_extract_all(unnest(gaps), '<date>([^<]*)</date>', 1)[-1] AS written,
-               CASE WHEN len({sql.FIELDS}) = 6 THEN {sql.FIELDS} END AS fields
-        FROM (SELECT *, regexp_split_to_array(content, '(?s)<post>.*?</post>') AS gaps
-              FROM blog_corpus)),
-    parsed AS (SELECT *, try_strptime(written, '%d,%B,%Y')::DATE AS day FROM gaps)
-    SELECT file_name, p.post_idx, text, fields[2] AS gender, fields[4] AS topic, fields[5] AS sign,
-           CASE WHEN regexp_full_match(fields[3], '[0-9]{{1,3}}') THEN fields[3]::INT END AS age,
-           CASE WHEN strftime(day, '%d,%B,%Y') = written AND year(day) BETWEEN 1900 AND 2099
-                THEN day END AS post_date
-    FROM {sql.POSTS} p JOIN parsed USING (file_name, post_idx)
-"""
+DATED_POSTS_TABLE_SQL = f"SELECT * FROM {sql.DATED_POSTS}"

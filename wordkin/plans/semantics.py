@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from wordkin.operators.graph import words as word_graph
-from wordkin.operators.semantics import neighbors, projection, themes
+from wordkin.operators.semantics import classifier, neighbors, projection, themes
 from wordkin.operators.semantics.matrix import UnitVectors, context_matrix
 from wordkin.operators.words.units import POST, SENTENCE
 from wordkin.plans import inputs, sql
@@ -122,14 +122,12 @@ def post_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return themes.cluster_units(inputs.word_sets(spark, data_dir, POST), k=16)
 
 
-def blogger_topic_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likeliest topic of each blog that names none, learned from the blogs that do."""
+def _blog_vectors(spark: SparkSession, data_dir: str) -> UnitVectors:
     n_files = inputs.corpus(spark, data_dir).count()
-    vectors = themes.blog_vectors(inputs.word_sets(spark, data_dir, POST), n_files)
-    return themes.predict_labels(vectors).toDF("file_name", "topic", "cosine")
+    return classifier.blog_vectors(inputs.word_sets(spark, data_dir, POST), n_files)
 
 
-BLOGGER_TOPIC_PREDICTION_SQL = f"""
+_BLOG_VECTORS = f"""
     WITH weights AS (
         SELECT file_name, word, count(*) * ln(
                    (SELECT count(*) FROM blog_corpus) / count(*) OVER (PARTITION BY word)) AS w
@@ -138,7 +136,18 @@ BLOGGER_TOPIC_PREDICTION_SQL = f"""
     vectors AS MATERIALIZED (
         SELECT file_name, {sql.TOPIC} AS topic, word,
                w / sqrt(sum(w * w) OVER (PARTITION BY file_name)) AS w
-        FROM weights WHERE w != 0),
+        FROM weights WHERE w != 0)
+"""
+
+
+def blogger_topic_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest topic of each blog that names none, learned from the blogs that do."""
+    predicted = classifier.predict_labels(_blog_vectors(spark, data_dir))
+    return predicted.toDF("file_name", "topic", "cosine")
+
+
+BLOGGER_TOPIC_PREDICTION_SQL = f"""
+    {_BLOG_VECTORS},
     centers AS MATERIALIZED (
         SELECT topic, word, sum(w) / sqrt(sum(sum(w) ** 2) OVER (PARTITION BY topic)) AS x
         FROM vectors WHERE topic != 'Unknown' GROUP BY topic, word)
@@ -147,3 +156,26 @@ BLOGGER_TOPIC_PREDICTION_SQL = f"""
     LEFT JOIN centers c ON c.topic = t.topic AND c.word = v.word GROUP BY file_name, t.topic
     QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY round(cosine, 9) DESC, t.topic) = 1
 """
+
+
+def topic_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stated against predicted topics with each blog held out in turn, to see what to trust."""
+    confusion = classifier.confusion_matrix(_blog_vectors(spark, data_dir))
+    return confusion.toDF("topic", "predicted_topic", "n_files")
+
+
+TOPIC_PREDICTION_ACCURACY_SQL = f"""
+    {_BLOG_VECTORS},
+    labelled AS MATERIALIZED (FROM vectors WHERE topic != 'Unknown'),
+    centers AS (
+        SELECT held.*, rest.topic AS candidate, word, sum(w) AS x
+        FROM (SELECT DISTINCT file_name, topic FROM labelled) held
+        JOIN labelled rest ON rest.file_name != held.file_name GROUP BY ALL),
+    best AS (
+        SELECT file_name, candidate, round(sum(w * x) / sqrt(sum(x * x)), 9) AS cosine
+        FROM centers LEFT JOIN labelled USING (file_name, word)
+        GROUP BY file_name, candidate HAVING cosine > 0
+        QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY cosine DESC, candidate) = 1)
+    SELECT topic, candidate AS predicted_topic, count(DISTINCT file_name) AS n_files
+    FROM labelled LEFT JOIN best USING (file_name) GROUP BY ALL
+"""

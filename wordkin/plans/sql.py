@@ -113,6 +113,20 @@ SENTENCE_SETS = word_sets_of(SENTENCES)
 UNIT_SETS = both_units_of(POSTS)
 POST_MARGINALS = marginals_of(POST_SETS)
 SENTENCE_MARGINALS = marginals_of(SENTENCE_SETS)
+DATED_POSTS = f"""(
+    WITH gaps AS (
+        SELECT file_name, generate_subscripts(gaps, 1) - 1 AS post_idx,
+               regexp_extract_all(unnest(gaps), '<date>([^<]*)</date>', 1)[-1] AS written,
+               CASE WHEN len({FIELDS}) = 6 THEN {FIELDS} END AS fields
+        FROM (SELECT *, regexp_split_to_array(content, '(?s)<post>.*?</post>') AS gaps
+              FROM blog_corpus)),
+    parsed AS (SELECT *, try_strptime(written, '%d,%B,%Y')::DATE AS day FROM gaps)
+    SELECT file_name, p.post_idx, text, fields[2] AS gender, fields[4] AS topic, fields[5] AS sign,
+           CASE WHEN regexp_full_match(fields[3], '[0-9]{{1,3}}') THEN fields[3]::INT END AS age,
+           CASE WHEN strftime(day, '%d,%B,%Y') = written AND year(day) BETWEEN 1900 AND 2099
+                THEN day END AS post_date
+    FROM {POSTS} p JOIN parsed USING (file_name, post_idx)
+)"""
 CONTEXT_VECTORS = f"""(
     SELECT word, feature, pmi, pmi / sqrt(sum(pmi * pmi) OVER (PARTITION BY word)) AS weight
     FROM (SELECT word_a AS word, word_b AS feature, ln(c * n / (a * b)) AS pmi

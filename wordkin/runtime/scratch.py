@@ -44,6 +44,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_by(rows: DataFrame, key: str) -> DataFrame:
+    """Checkpoint ``rows`` with equal keys together, for an iteration that keeps summing by them.
+
+    Those sums then all but finish before their shuffle. Spark splits a key too large for one task.
+    """
+    return checkpoint(rows.hint("rebalance", key))
+
+
 def checkpoint_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate SQL aggregates over them in the same pass.
 

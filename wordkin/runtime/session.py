@@ -50,5 +50,5 @@ def task_count(spark: SparkSession, work: float, per_task: float) -> int:
     Spark sizes a stage by the bytes that it reads, which misjudges stages that multiply their
     input. Past a few dozen tasks per slot, the tasks grow instead and spill if they must.
     """
-    wanted = max(cores(spark), math.ceil(work / per_task))
-    return min(wanted, MAX_TASKS_PER_SLOT * shuffle_width(spark))
+    waves = max(1, math.ceil(work / per_task / cores(spark)))
+    return min(waves * cores(spark), MAX_TASKS_PER_SLOT * shuffle_width(spark))

@@ -57,9 +57,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     listing = pa.table({"file_path": pa.array([file.base_name for file in files], pa.string())})
     tasks = task_count(spark, sum(file.size + OPEN_COST_BYTES for file in files), BYTES_PER_TASK)
-    return (
-        spark.createDataFrame(listing).repartition(tasks, "file_path").mapInArrow(load, FILES_SCHEMA)
-    )
+    shares = spark.createDataFrame(listing).repartition(tasks, "file_path")
+    return shares.mapInArrow(load, FILES_SCHEMA)
 
 
 def write_folder(files: DataFrame, folder: str) -> int:

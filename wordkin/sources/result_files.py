@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordkin.functions.evaluation import once
 from wordkin.runtime.paths import HadoopPath
 
 FINISHED_MARKER = "_SUCCESS"
@@ -48,8 +48,7 @@ class Dataset:
                split(replace(replace(value, '('), ')'), ','),
                raise_error(concat('malformed line in {self.name}: ', value)))
         """
-        # As a generator's input, the check runs once per line whichever fields are used later.
-        return lines.selectExpr(f"explode(array({checked})) AS fields").selectExpr(
+        return lines.select(once(F.expr(checked)).alias("fields")).selectExpr(
             *(f"fields[{position}] AS {word}" for position, word in enumerate(self.words)),
             f"cast(fields[{len(self.words)}] AS {self.value_type}) AS {self.value}",
         )
@@ -104,7 +103,7 @@ class ResultFolder:
         folder = self._folder(dataset)
         present = dataset.parse(self.spark.read.text(str(folder)))
         missing = rows.join(present, list(dataset.words) or dataset.value, "left_anti")
-        staging = folder.make_temporary_subfolder("_completing") / uuid.uuid4().hex
+        staging = folder.make_temporary_subfolder("_completing") / "parts"
         _write_lines(dataset.format(missing), str(staging))
         for name in staging.names():
             if name != FINISHED_MARKER:

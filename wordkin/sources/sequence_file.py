@@ -1,6 +1,6 @@
 """The combined corpus: a Hadoop SequenceFile of file name and content, both as ``Text``.
 
-Spark has no DataFrame source for this format, so this is the one place that uses RDDs.
+Spark has no DataFrame source for this format, so the records pass through an RDD.
 """
 
 from __future__ import annotations
