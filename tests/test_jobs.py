@@ -84,6 +84,8 @@ def test_bad_runs_fail_and_write_nothing(spark, finished, tmp_path, capsys):
     output = tmp_path / "output"
     write_corpus(corpus_of(spark, {"a": "<Blog></Blog>"}), str(tmp_path / "postless"))
     assert run(spark, "sim", tmp_path / "postless", output, "post") == 1
+    assert run(spark, "sim", tmp_path / "nowhere", output, "post") == 1
+    assert "is missing or unfinished" in capsys.readouterr().out
     arguments = {"target": str(finished / "corpus"), "output": str(output)}
     assert not run_action(spark, "sim", unit="paragraph", **arguments).succeeded
     assert not output.exists()
@@ -214,6 +216,13 @@ def test_both_kinds_of_kmeans_find_two_clear_groups(spark, tmp_path, method):
     assert rows(quarantine.select("point_id", "status")) == [(6, "not_finite")]
 
 
+@pytest.mark.parametrize(("k", "dimensions"), [(0, 12), (2, 3)])
+def test_kmeans_without_any_center_fails(spark, odd_dir, tmp_path, k, dimensions):
+    options = ["-k", k, "--dimensions", dimensions, "--iterations", 1]
+    assert run(spark, "kmeans", f"{odd_dir}/feature_points.parquet", tmp_path, *options) == 1
+    assert not list(tmp_path.iterdir())
+
+
 def test_every_row_is_either_a_vector_or_in_quarantine(spark, odd_dir, tmp_path):
     assert run(spark, "query", "vector_table", odd_dir, tmp_path) == 0
     stored, rejected, result = (

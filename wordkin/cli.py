@@ -11,6 +11,7 @@ from wordkin.jobs.actions import run_action
 from wordkin.operators.clustering.seeding import DEFAULT_SEED
 from wordkin.operators.words.units import UNITS
 from wordkin.plans import catalog
+from wordkin.runtime.scratch import discard_checkpoints_at_exit
 from wordkin.runtime.session import create_session
 
 
@@ -75,7 +76,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name:30}{catalog.purpose(query)}")
         return 0
 
-    spark = spark or create_session()
+    if spark is None:
+        spark = create_session()
+        discard_checkpoints_at_exit(spark)
     if command == "query":
         print(_store_query(spark, **arguments))
         return 0

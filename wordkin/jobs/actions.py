@@ -58,5 +58,5 @@ def run_action(spark: SparkSession, action: str, **arguments: Any) -> Report:
         report = Report(action, location, result=ACTIONS[action](spark, **arguments))
     except Exception as error:
         report = Report(action, location, error=error)
-    log.log(logging.INFO if report.succeeded else logging.WARNING, "%s", report)
+    log.info("%s", report, exc_info=report.error)
     return report

@@ -46,14 +46,18 @@ def cluster_table(
     With ``iterations``, exactly that many run from randomly drawn points; otherwise MLlib trains a
     model. Rows with unusable vectors go to ``quarantine``.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
     table = points.with_vector(spark.read.parquet(source), "features")
     rows = points.usable(table, dimensions)
-    points.rejected(table, dimensions).drop("vector").write.parquet(f"{output}/quarantine")
     if iterations is None:
         centers = mllib.train_centers(rows, k, seed).centers
     else:
         _, centers = training.fit_from_sample(rows, k, iterations, seed)
+    if not centers:
+        raise ValueError(f"{source} has no vector of {dimensions} finite coordinates")
     store_centers(centers.to_frame(spark), output)
+    points.rejected(table, dimensions).drop("vector").write.parquet(f"{output}/quarantine")
     assign(rows, centers).drop("vector").write.parquet(f"{output}/labels")
     return centers
 

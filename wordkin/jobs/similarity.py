@@ -144,7 +144,7 @@ def resume(
     if unfinished == [SCORES]:
         results = Results.of_counts(read_counts(folder))
     elif target is None or unit is None:
-        raise ValueError(f"the counts in {output} are unfinished; name the corpus and the unit")
+        raise ValueError(f"{output} holds no finished counts; name the corpus and the unit")
     else:
         results = Results.of_posts(read_posts(spark, target), unit)
     for dataset in unfinished:

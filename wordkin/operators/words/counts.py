@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.operators.lookup import Lookup
-from wordkin.operators.words.index import PAIR_IDS, WordIndex
-from wordkin.runtime.scratch import checkpoint
+from wordkin.operators.words.index import WordIndex
+from wordkin.operators.words.pairing import count_pairs
+from wordkin.runtime.scratch import checkpoint, checkpoint_and_measure
 
 
 @dataclass(frozen=True)
@@ -34,27 +35,29 @@ class Counts:
             index.describe(index.pair_counts()).select("word_a", "word_b", "n_ab"),
         )
 
+    @classmethod
+    def of_increment(cls, word_sets: DataFrame, copies: str = "1") -> Counts:
+        """The counts of a few word sets, each taken ``copies`` times, which may be negative."""
+        saved, totals = checkpoint_and_measure(
+            word_sets.selectExpr("words", f"{copies} AS copies"), n_units="coalesce(sum(copies), 0)"
+        )
+        entries = saved.selectExpr("explode(words) AS word", "copies")
+        return cls(
+            totals["n_units"],
+            entries.groupBy("word").agg(F.expr("sum(copies) AS n_word")).where("n_word != 0"),
+            count_pairs(saved, weight="copies").where("n_ab != 0"),
+        )
+
     @classmethod
     def of_change(cls, removed: DataFrame, added: DataFrame) -> Counts:
         """By how much the counts change when some word sets give way to others.
 
         Sets on both sides cancel before any pair is formed, so an edited file costs only its edits.
         """
-        signed = [
-            sets.selectExpr("sort_array(words) AS words", f"{sign} AS copies")
-            for sets, sign in ((removed, -1), (added, 1))
-        ]
-
-        def net(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-            return rows.groupBy(*keys).agg(F.expr(f"sum(copies) AS {name}")).where(f"{name} != 0")
-
-        index = WordIndex.of(net(signed[0].union(signed[1]), ["words"], "copies"), keep=["copies"])
-        pairs = index.reduce_pairs(lambda pairs: net(pairs, PAIR_IDS, "n_ab"), "copies")
-        return cls(
-            index.units.rows.agg(F.sum("copies")).first()[0] or 0,
-            net(index.units.entries("copies"), ["word"], "n_word"),
-            index.describe(pairs).select("word_a", "word_b", "n_ab"),
-        )
+        minus = removed.selectExpr("sort_array(words) AS words", "-1 AS sign")
+        plus = added.selectExpr("sort_array(words) AS words", "1 AS sign")
+        net = minus.union(plus).groupBy("words").agg(F.expr("sum(sign) AS net"))
+        return cls.of_increment(net.where("net != 0"), copies="net")
 
     @classmethod
     def sum(cls, parts: Sequence[Counts]) -> Counts:

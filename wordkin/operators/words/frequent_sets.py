@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.words.index import SavedUnits, WordIndex
 from wordkin.runtime.scratch import checkpoint
-from wordkin.runtime.session import shuffle_width
+from wordkin.runtime.session import task_count
+
+ENTRIES_PER_TASK = 500_000
 
 
 def _index_frequent_words(word_sets: DataFrame, min_share: float, min_count: int) -> WordIndex:
@@ -55,7 +57,8 @@ def _among(sets: Lookup, occurrences: DataFrame, columns: Sequence[str]) -> Data
 def _levels(index: WordIndex, max_size: int) -> Iterator[tuple[int, DataFrame]]:
     """The frequent sets of each size from 2 on, as rising word ids with ``n_units``."""
     distinct = index.encoded_units().groupBy("word_ids").count().toDF("later", "copies")
-    spread = distinct.repartition(shuffle_width(distinct.sparkSession))
+    n_tasks = task_count(distinct.sparkSession, index.units.n_entries, ENTRIES_PER_TASK)
+    spread = distinct.repartition(n_tasks)
     units = checkpoint(spread.withColumn("unit_id", F.monotonically_increasing_id()))
     occurrences = _extend(_extend(units, 1), 2)
     frequent = Lookup.of(index.pair_counts().toDF(*_ids(2), "n_units"), load="n_units")

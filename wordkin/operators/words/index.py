@@ -65,6 +65,10 @@ class SavedUnits:
         """One row per unit and ``word``, with the named columns of the unit."""
         return self.rows.selectExpr(*columns, "explode(words) AS word")
 
+    def word_counts(self, *by: str) -> DataFrame:
+        """``n_word``, the number of units that hold each ``word``, per group."""
+        return self.entries(*by).groupBy(*by, "word").agg(F.expr("count(*) AS n_word"))
+
 
 class WordIndex:
     """The vocabulary of some units, and the means to count the pairs in them.
@@ -88,8 +92,7 @@ class WordIndex:
         self.by = list(by)
         self.min_count = min_count
 
-        counted = units.entries(*by).groupBy(*by, "word").agg(F.expr("count(*) AS n_word"))
-        frequent = counted.where(f"n_word >= {min_count}")
+        frequent = units.word_counts(*by).where(f"n_word >= {min_count}")
         wanted = frequent if only is None else frequent.join(only, "word", "left_semi")
         magnitude = f"shiftleft(bigint(length(bin(n_word))), {SERIAL_BITS})"
         self.vocabulary = Lookup.of(

@@ -3,10 +3,15 @@
 A unit of m words has m(m-1)/2 pairs, so a single long post can outweigh thousands of others. Its
 triangle of pairs is therefore cut into square *tiles*, which are dealt out to all tasks. A tile
 unfolds into *stripes*, each one item with its later partners, and stripes unfold into pairs.
+
+Tiles and stripes are never empty. They are unfolded by the outer generators only because the plain
+ones make the optimizer cut every array a second time, to test it for emptiness.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +55,7 @@ def stripes(tiled: DataFrame, owner: str) -> DataFrame:
     """One row per ``owner`` in each tile, with the ``partners`` that follow it."""
     kept = _others(tiled, "owners", "partners")
     return (
-        tiled.selectExpr("*", f"posexplode(owners) AS (_position, {owner})")
+        tiled.selectExpr("*", f"posexplode_outer(owners) AS (_position, {owner})")
         .where("partners IS NOT NULL OR _position + 1 < size(owners)")
         .selectExpr(
             *kept,
@@ -62,7 +67,8 @@ def stripes(tiled: DataFrame, owner: str) -> DataFrame:
 
 def unfold(striped: DataFrame, partner: str) -> DataFrame:
     """One row per ``partner`` of each stripe."""
-    return striped.selectExpr(*_others(striped, "partners"), f"explode(partners) AS {partner}")
+    kept = _others(striped, "partners")
+    return striped.selectExpr(*kept, f"explode_outer(partners) AS {partner}")
 
 
 def pairs_within(units: DataFrame, items: str, first: str, second: str) -> DataFrame:
@@ -93,6 +99,17 @@ def unit_pairs(word_sets: DataFrame) -> DataFrame:
     return both_orders(pairs_within(word_sets, "words", "word_a", "word_b"))
 
 
+def count_pairs(word_sets: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
+    """``n_ab``, the summed ``weight`` of the units with each pair word_a < word_b, per group.
+
+    This plain method starts at once, which suits increments such as a stream's batches. For a whole
+    corpus, :class:`wordkin.operators.words.index.WordIndex` is about twice as fast.
+    """
+    units = word_sets.selectExpr(*by, f"{weight} AS weight", "sort_array(words) AS words")
+    pairs = pairs_within(units, "words", "word_a", "word_b")
+    return pairs.groupBy(*by, "word_a", "word_b").agg(F.expr("sum(weight) AS n_ab"))
+
+
 def nearby_pairs(units: DataFrame, reach: int) -> DataFrame:
     """Count the meetings of different words at most ``reach`` positions apart.
 

@@ -38,6 +38,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(HadoopPath(spark, shared_root(spark)).make_temporary_subfolder(purpose))
 
 
+def discard_checkpoints_at_exit(spark: SparkSession) -> None:
+    """Send all further checkpoints to a scratch folder, since Spark leaves its own behind.
+
+    This affects the whole application, so it is for the code that owns the session to call.
+    """
+    spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and cut their lineage."""
     shared_root(rows.sparkSession)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_TASKS_PER_SLOT = 32
 
 
@@ -41,7 +43,7 @@ def cores(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks for a stage of unknown size."""
-    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(cores(spark), int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def task_count(spark: SparkSession, work: float, per_task: float) -> int:
@@ -52,3 +54,14 @@ def task_count(spark: SparkSession, work: float, per_task: float) -> int:
     """
     waves = max(1, math.ceil(work / per_task / cores(spark)))
     return min(waves * cores(spark), MAX_TASKS_PER_SLOT * shuffle_width(spark))
+
+
+@contextmanager
+def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the session's number of shuffle partitions to ``limit`` for the length of a block."""
+    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)

@@ -14,7 +14,8 @@ from wordkin.jobs.tables import WORD_COUNTS, SummedTable, commit_counts, stored_
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.words import units
 from wordkin.operators.words.counts import Counts
-from wordkin.operators.words.index import SavedUnits, WordIndex
+from wordkin.operators.words.index import SavedUnits
+from wordkin.operators.words.pairing import count_pairs
 from wordkin.operators.words.scoring import similarities
 from wordkin.runtime.scratch import checkpoint
 from wordkin.sources.versioned import Snapshot, Write
@@ -38,9 +39,8 @@ class WordCountStream(MergingJob):
 
     def merge(self, batch: DataFrame, snapshot: Snapshot) -> None:
         posts = SavedUnits.of(batch)
-        words = posts.entries().groupBy("word").agg(F.expr("count(*) AS n_word"))
         n_units = stored_total(snapshot) + posts.n_units
-        snapshot.commit(WORD_COUNTS.add(snapshot, words), n_units=n_units)
+        snapshot.commit(WORD_COUNTS.add(snapshot, posts.word_counts()), n_units=n_units)
 
     def word_marginals(self) -> DataFrame:
         """``(word, n_word, n_not_word)`` as of the last batch."""
@@ -60,7 +60,7 @@ class PairCountStream(MergingJob):
         return units.word_sets(units.split_units(units.feed_posts(stream), self.unit))
 
     def merge(self, batch: DataFrame, snapshot: Snapshot) -> None:
-        commit_counts(snapshot, Counts.of(batch))
+        commit_counts(snapshot, Counts.of_increment(batch))
 
     def similarities(self) -> DataFrame:
         """The scores as of the last batch, from the stored counts alone."""
@@ -93,11 +93,9 @@ class DailyPairStream(MergingJob):
     def merge(self, batch: DataFrame, snapshot: Snapshot) -> None:
         posts = checkpoint(batch)
         timely = posts.where("reason IS NULL").withColumn("post_day", utc_day("posted_at"))
-        index = WordIndex.of(units.word_sets(timely), by=["post_day"])
-        pairs = index.describe(index.pair_counts()).select(*self.PAIRS.keys, "n_ab")
         snapshot.commit(
             self.DAYS.add(snapshot, timely.groupBy("post_day").agg(F.expr("count(*) AS n_posts"))),
-            self.PAIRS.add(snapshot, pairs),
+            self.PAIRS.add(snapshot, count_pairs(units.word_sets(timely), by=["post_day"])),
             Write(self.SET_ASIDE, posts.where("reason IS NOT NULL")),
         )
 

@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.runtime.paths import HadoopPath
+from wordkin.runtime.session import at_most_partitions, task_count
 from wordkin.streaming.base import StreamJob
 
+BYTES_PER_PARTITION = 16 << 20
+
 
 def random_deliveries(n: int) -> Column:
     """Deal the rows out to ``n`` deliveries, so that they arrive out of order and copies apart."""
@@ -36,13 +39,16 @@ def replay(rows: DataFrame, job: StreamJob, delivery: Column, runs: int = 2) ->
     spark = rows.sparkSession
     folder = HadoopPath(spark, job.folder)
     deliveries = list(enumerate(_stage(rows, delivery, folder / "staging")))
+    n_partitions = task_count(spark, (folder / "staging").size(), BYTES_PER_PARTITION)
     inbox = folder / "inbox"
     inbox.make_folder()
     stream = spark.readStream.schema(rows.schema).parquet(str(inbox), recursiveFileLookup=True)
 
     per_run = math.ceil(len(deliveries) / runs)
     for first in range(0, len(deliveries), per_run):
-        query = job.writer(stream).start()
+        # Spark never coalesces the partitions of a query's state, so they are sized when it starts.
+        with at_most_partitions(spark, n_partitions):
+            query = job.writer(stream).start()
         try:
             for number, staged in deliveries[first : first + per_run]:
                 staged.move_to(inbox / f"delivery-{number}")
