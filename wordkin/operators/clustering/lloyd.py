@@ -17,6 +17,9 @@ from wordkin.operators.clustering import kernels
 from wordkin.operators.clustering.centers import Centers
 from wordkin.operators.clustering.points import PointSet
 
+# For fewer passes, reading the table again costs less than copying it to the executors.
+MIN_PASSES_TO_CACHE = 3
+
 
 @dataclass(frozen=True, eq=False)
 class Assignment:
@@ -123,6 +126,8 @@ def fit_all(points: PointSet, starts: Sequence[Centers], iterations: int) -> lis
 
 def fit(rows: DataFrame, start: Centers, iterations: int) -> Assignment:
     """:func:`fit_all` for one start and a table of points."""
+    if iterations < MIN_PASSES_TO_CACHE:
+        return fit_all(PointSet(rows), [start], iterations)[0]
     with PointSet.cached(rows) as points:
         return fit_all(points, [start], iterations)[0]
 

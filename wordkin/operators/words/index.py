@@ -122,21 +122,27 @@ class WordIndex:
             .drop("unit_id")
         )
 
+    def _n_tasks(self, pairs_per_task: int) -> int:
+        spark = self.units.rows.sparkSession
+        return task_count(spark, self.units.n_pair_occurrences, pairs_per_task)
+
+    def _stripes(self, *columns: str) -> DataFrame:
+        n_tasks = self._n_tasks(PAIRS_FORMED_PER_TASK)
+        tiles = pairing.tiles(self.encoded_units(*columns), "word_ids", n_tasks)
+        return pairing.stripes(tiles, "id_a")
+
     def reduce_pairs(self, reduce: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
         """Aggregate the occurrences of each unordered pair.
 
         ``reduce`` gets rows of ``id_a``, ``id_b`` and the named columns of the unit. It is applied
         to two disjoint sets of pairs, so it must treat every pair on its own.
         """
-        spark, n_pairs = self.units.rows.sparkSession, self.units.n_pair_occurrences
-        n_forming = task_count(spark, n_pairs, PAIRS_FORMED_PER_TASK)
-        n_counting = task_count(spark, n_pairs, PAIRS_COUNTED_PER_TASK)
-        common_count = int(COMMON_SHARE * self.units.n_entries / n_counting)
+        n_tasks = self._n_tasks(PAIRS_COUNTED_PER_TASK)
+        common_count = int(COMMON_SHARE * self.units.n_entries / n_tasks)
         is_common = F.expr(f"shiftright(id_a, {SERIAL_BITS}) > {common_count.bit_length()}")
 
-        tiles = pairing.tiles(self.encoded_units(*columns), "word_ids", n_forming)
-        stripes = pairing.stripes(tiles, "id_a")
-        ordinary = pairing.unfold(stripes.where(~is_common).repartition(n_counting, "id_a"), "id_b")
+        stripes = self._stripes(*columns)
+        ordinary = pairing.unfold(stripes.where(~is_common).repartition(n_tasks, "id_a"), "id_b")
         common = pairing.unfold(stripes.where(is_common), "id_b")
         return reduce(ordinary).union(reduce(common))
 
@@ -144,19 +150,19 @@ class WordIndex:
         """``(id_a, id_b, n_ab)`` for each unordered pair in at least ``min_count`` units.
 
         ``among`` restricts the result to given pairs with id_a < id_b. If it is small enough to be
-        broadcast, other pairs are dropped before they are counted.
+        broadcast, all other pairs are dropped as they are formed and never reach a shuffle.
         """
 
         def count(pairs: DataFrame) -> DataFrame:
             return pairs.groupBy(*PAIR_IDS).agg(F.expr("count(*) AS n_ab"))
 
-        def restrict(pairs: DataFrame) -> DataFrame:
-            return pairs if among is None else among.join(pairs, PAIR_IDS, "left_semi")
-
-        if among is None or among.is_small:
-            counts = self.reduce_pairs(lambda pairs: count(restrict(pairs)))
+        if among is None:
+            counts = self.reduce_pairs(count)
+        elif among.is_small:
+            formed = pairing.unfold(self._stripes(), "id_b")
+            counts = count(among.join(formed, PAIR_IDS, "left_semi"))
         else:
-            counts = restrict(self.reduce_pairs(count))
+            counts = among.join(self.reduce_pairs(count), PAIR_IDS, "left_semi")
         return counts.where(f"n_ab >= {self.min_count}")
 
     def sum_over_pairs(self, term: str, name: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """A folder of many small files, as a table of ``(file_path, content)``.
 
 Spark's own file sources skip empty files and names that start with ``.`` or ``_``. A delivery must
-be taken whole, so tasks open the files through Arrow's file systems instead. As with any Spark file
-source, the application lists the names and only executors touch the contents.
+be taken whole, so tasks open the files through Arrow's file systems instead.
 """
 
 from __future__ import annotations
 
+import os
 import posixpath
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.runtime.paths import HadoopPath
+from wordkin.runtime.scratch import checkpoint_and_measure
 from wordkin.runtime.session import task_count
 
 FILES_SCHEMA = "file_path string, content binary"
@@ -23,6 +25,7 @@ FILES_SCHEMA = "file_path string, content binary"
 # Hadoop's names for the file systems that Arrow knows under another one.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+NAMES_PER_BATCH = 10_000
 BYTES_PER_TASK = 128 << 20
 BYTES_PER_BATCH = 16 << 20
 OPEN_COST_BYTES = 64 << 10
@@ -36,12 +39,29 @@ def _locate(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + path
 
 
+def _top_level_files(system: fs.FileSystem, root: str) -> Iterator[tuple[str, int]]:
+    """The name and size of each file directly in ``root``."""
+    if system.get_file_info(root).type != fs.FileType.Directory:
+        return iter(())
+    if isinstance(system, fs.LocalFileSystem):
+        # Arrow returns a listing all at once, which a mounted folder can avoid.
+        return ((entry.name, entry.stat().st_size) for entry in os.scandir(root) if entry.is_file())
+    entries = system.get_file_info(fs.FileSelector(root))
+    return ((entry.base_name, entry.size) for entry in entries if entry.is_file)
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file directly in ``folder``, with its bytes. A missing folder has no files."""
+    """Every file directly in ``folder``, with its bytes. A missing folder has no files.
+
+    A folder can only be listed from start to end, so one task does that. The names are
+    checkpointed, so that retries see the same files, and dealt out to the tasks that read them.
+    """
     system, root = _locate(spark, folder)
-    is_folder = system.get_file_info(root).type == fs.FileType.Directory
-    entries = system.get_file_info(fs.FileSelector(root)) if is_folder else []
-    files = [entry for entry in entries if entry.is_file]
+
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = _top_level_files(system, root)
+        while page := list(islice(files, NAMES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*page)), names=["file_path", "size"])
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,10 +75,12 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.record_batch({"file_path": names[start:end], "content": contents})
                     start, contents, n_bytes = end, [], 0
 
-    listing = pa.table({"file_path": pa.array([file.base_name for file in files], pa.string())})
-    tasks = task_count(spark, sum(file.size + OPEN_COST_BYTES for file in files), BYTES_PER_TASK)
-    shares = spark.createDataFrame(listing).repartition(tasks, "file_path")
-    return shares.mapInArrow(load, FILES_SCHEMA)
+    listing, measured = checkpoint_and_measure(
+        spark.range(1, numPartitions=1).mapInArrow(list_names, "file_path string, size bigint"),
+        cost=f"coalesce(sum(size + {OPEN_COST_BYTES}), 0)",
+    )
+    n_tasks = task_count(spark, measured["cost"], BYTES_PER_TASK)
+    return listing.repartition(n_tasks, "file_path").mapInArrow(load, FILES_SCHEMA)
 
 
 def write_folder(files: DataFrame, folder: str) -> int:
