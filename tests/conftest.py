@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
+from wordkin.operators.lookup import BROADCAST_SETTING
 from wordkin.runtime.session import create_session
 
 TEST_SETTINGS = {
     "spark.master": "local[4]",
     "spark.driver.memory": "4g",
-    # The tests are over before the JVM's optimizing compiler would pay off.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "OFF",
@@ -40,6 +41,14 @@ def shuffling_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def cramped_spark(spark: SparkSession) -> SparkSession:
+    """A session that may broadcast a few dozen rows at most."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, 4000)
+    return session
+
+
 @pytest.fixture(params=["spark", "shuffling_spark"])
 def any_spark(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)

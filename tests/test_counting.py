@@ -89,7 +89,9 @@ def test_counts_in_the_trillions_neither_overflow_nor_blur(spark):
 
 
 @pytest.mark.parametrize("min_count", [1, 4])
-def test_pair_counts_equal_brute_force(any_spark, min_count):
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark", "cramped_spark"])
+def test_pair_counts_equal_brute_force(request, session, min_count):
+    spark = request.getfixturevalue(session)
     long_unit = {f"w{n}" for n in range(2 * pairing.TILE_SIDE + 1)}
     sets = [*skewed_sets(1, 1500), long_unit, *700 * [{"same", "again"}]]
     words = plain_counts(sets, 1)
@@ -98,7 +100,7 @@ def test_pair_counts_equal_brute_force(any_spark, min_count):
         for (a, b), n in plain_counts(sets, 2).items()
         if n >= min_count
     ]
-    marginals = WordIndex.of(word_sets_of(any_spark, sets), min_count=min_count).marginals()
+    marginals = WordIndex.of(word_sets_of(spark, sets), min_count=min_count).marginals()
     found = marginals.select("word_a", "word_b", "n_a", "n_b", "n_ab", "n_units")
     assert rows(found) == sorted(expected)
 

@@ -43,14 +43,23 @@ def test_a_lookup_over_the_limit_is_not_broadcast_and_spreads_its_hot_key(spark)
     lookup = sizes(facts)
 
     session.conf.set(BROADCAST_SETTING, lookup.n_bytes)
-    assert "SortMergeJoin" not in physical_plan(lookup.join(facts, "key"))
+    assert "ShuffledHashJoin" not in physical_plan(lookup.join(facts, "key"))
     session.conf.set(BROADCAST_SETTING, lookup.n_bytes - 1)
     joined = lookup.join(facts, "key")
-    assert "SortMergeJoin" in physical_plan(joined)
+    assert "ShuffledHashJoin" in physical_plan(joined)
     loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"))
     assert max(row.n for row in loads.collect()) < 0.2 * facts.count()
 
 
+def test_only_the_facts_with_rare_keys_are_shuffled(cramped_spark):
+    facts = cramped_spark.range(6000).selectExpr("id", "if(id < 5000, nullif(id % 4, 0), id) key")
+    lookup = sizes(facts)
+    joined = lookup.join_stored(facts, "key", match_nulls=["key"])
+    assert not lookup.is_small
+    assert "LeftAnti" in physical_plan(joined).split("ShuffledHashJoin")[1]
+    assert_same_rows(joined, lookup.join(facts, "key", match_nulls=["key"]))
+
+
 def test_a_lookup_counts_the_bytes_of_long_values(spark):
     table = spark.range(10).selectExpr("id", "repeat('x', 1000) AS text", "sequence(1L, 500L) AS v")
     assert 50_000 < Lookup.of(table).n_bytes < 52_000

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,7 @@ from wordkin.runtime.session import create_session
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wordkin", description=__doc__)
+    parser.add_argument("-v", "--verbose", action="store_true", help="log progress and tracebacks")
     commands = parser.add_subparsers(dest="command", required=True)
 
     combine = commands.add_parser("combine", help="compact a folder of files into a corpus")
@@ -71,6 +73,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, in a session of its own unless given one, and return the exit status."""
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
+    if arguments.pop("verbose"):
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("wordkin").setLevel(logging.INFO)
     if command == "list":
         for name, query in catalog.all_queries().items():
             print(f"{name:30}{catalog.purpose(query)}")

@@ -6,6 +6,7 @@ nearest center, and only those sums travel. Several models can share the same pa
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -17,6 +18,8 @@ from wordkin.operators.clustering import kernels
 from wordkin.operators.clustering.centers import Centers
 from wordkin.operators.clustering.points import PointSet
 
+log = logging.getLogger(__name__)
+
 # For fewer passes, reading the table again costs less than copying it to the executors.
 MIN_PASSES_TO_CACHE = 3
 
@@ -94,9 +97,11 @@ def assign_all(
     ends = np.cumsum([k * n_columns for k, n_columns in shapes], dtype=int)
     flat = points.sum(totals, ends.max(initial=0))
     tables = (part.reshape(shape) for part, shape in zip(np.split(flat, ends), shapes))
-    return [
+    assignments = [
         Assignment(model, *table[:, :3].T, table[:, 3:]) for model, table in zip(models, tables)
     ]
+    log.info("k-means pass with costs %s", [assignment.cost for assignment in assignments])
+    return assignments
 
 
 def assign_once(points: PointSet, centers: Centers) -> Assignment:

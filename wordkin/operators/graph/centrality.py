@@ -22,6 +22,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
     ranks = nodes.select("node", "strength", F.lit(uniform).alias("centrality"))
     for _ in range(iterations):
-        flows = ranks.select("node AS dst", "centrality / strength AS share").join(edges, "dst")
+        shares = ranks.select("node AS dst", "centrality / strength AS share")
+        flows = shares.join_stored(edges, "dst")
         ranks = Lookup.of(flows.groupBy(node).agg(received.alias("centrality"), *totals), "degree")
     return ranks.table.select("node", "strength", "centrality")

@@ -7,13 +7,17 @@ lets nodes leave a community into which an early merge has dragged them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordkin.operators.graph.components import contract
+from wordkin.operators.graph.components import merge_nodes
 from wordkin.operators.lookup import Lookup
 from wordkin.runtime.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 # Merging ends with the first level that raises modularity by less than this.
 MIN_GAIN = 0.01
 
@@ -77,10 +81,11 @@ def communities(edges: DataFrame) -> DataFrame:
     gain = MIN_GAIN
     while gain >= MIN_GAIN:
         merges = _merges(graph, nodes)
-        merged = contract(graph, merges).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        graph = checkpoint(merged)
+        merged = merge_nodes(graph, merges).groupBy("src", "dst")
+        graph = checkpoint(merged.agg(F.expr("sum(weight) AS weight")))
         coarser = _nodes(graph)
         gain = coarser.measures["modularity"] - nodes.measures["modularity"]
+        log.info("merging into %d communities gains %.4f in modularity", coarser.n_rows, gain)
         if gain > 0:
             nodes = coarser
             regrouped = merges.select("node AS community", "group").join(labels, "community")

@@ -7,6 +7,7 @@ the table of edges never grows.
 
 from __future__ import annotations
 
+import logging
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 from wordkin.operators.lookup import Lookup
 from wordkin.runtime.scratch import checkpoint_and_measure
 
+log = logging.getLogger(__name__)
 
-def contract(edges: DataFrame, merges: Lookup) -> DataFrame:
+
+def merge_nodes(edges: DataFrame, merges: Lookup) -> DataFrame:
     """Rename both ends of every edge by a table of ``(node, group)``."""
     for end in ("src", "dst"):
         edges = merges.select(f"node AS {end}", f"group AS new_{end}").join(edges, end)
@@ -42,7 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(labels, "component", "left")
             .selectExpr("node", f"coalesce(group, xxhash64({step}, component)) AS component")
         )
-        between_groups = contract(remaining, merges).where("src != dst").distinct()
+        between_groups = merge_nodes(remaining, merges).where("src != dst").distinct()
         remaining, measured = checkpoint_and_measure(between_groups, n_edges="count(*)")
+        log.info("%d edges remain after step %d", measured["n_edges"], step + 1)
         if not measured["n_edges"]:
             return labels

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StringType, StructField
 
 from wordkin.runtime.scratch import checkpoint_and_measure
-from wordkin.runtime.session import shuffle_width
+from wordkin.runtime.session import SHUFFLE_PARTITIONS, shuffle_width
+
+log = logging.getLogger(__name__)
 
 BROADCAST_SETTING = "spark.wordkin.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 
 # A key is split until each part is at most a quarter of an average task.
 PARTS_PER_TASK = 4
+MAX_HASHED_BYTES_PER_TASK = 32 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -61,7 +65,7 @@ class Lookup:
         """
         row_bytes = " + ".join(["24L", *map(_field_bytes, table.schema)])
         rows, found = checkpoint_and_measure(
-            table.selectExpr("*", f"double({load}) AS _load"),
+            table.withColumn("_load", F.expr(f"double({load})")),
             _n_rows="count(*)",
             _n_bytes=f"coalesce(sum({row_bytes}), 0)",
             _total_load="coalesce(sum(_load), 0)",
@@ -98,9 +102,38 @@ class Lookup:
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
             return equi_join(facts, F.broadcast(self.table), keys, how, match_nulls)
+        log.info("joining on %s by shuffle, as the table has %d bytes", keys, self.n_bytes)
+        return self._join_salted(facts, keys, how, match_nulls)
+
+    def join_stored(
+        self, facts: DataFrame, on: str | Sequence[str], match_nulls: Sequence[str] = ()
+    ) -> DataFrame:
+        """An inner :meth:`join` on unique keys, for ``facts`` that are cheap to read twice.
 
+        If the table is too large to broadcast but its most used rows match most facts, as the top
+        of a vocabulary does, those rows are broadcast and only the other facts are shuffled.
+        """
+        limit = broadcast_limit(facts.sparkSession)
+        if self.is_small or limit <= 0:
+            return self.join(facts, on, "inner", match_nulls)
+        # Rows above this load would fill half the limit at most, if they are of average size.
+        is_head = F.col("_load") > self.total_load / (self.n_rows * limit / self.n_bytes / 2)
+        head = Lookup.of(self._rows.where(is_head), load="_load")
+        if not head.is_small or head.total_load < self.total_load / 2:
+            return self.join(facts, on, "inner", match_nulls)
+
+        tail_load = self.total_load - head.total_load
+        tail = replace(self, _rows=self._rows.where(~is_head), total_load=tail_load)
+        others = head.join(facts, on, "left_anti", match_nulls)
+        matched = head.join(facts, on, "inner", match_nulls)
+        return matched.unionByName(tail.join(others, on, "inner", match_nulls))
+
+    def _join_salted(
+        self, facts: DataFrame, keys: list[str], how: str, match_nulls: Sequence[str]
+    ) -> DataFrame:
+        spark = facts.sparkSession
         # Fewer than n_parts keys can exceed one part's load, which bounds this broadcast.
-        n_parts = PARTS_PER_TASK * shuffle_width(facts.sparkSession)
+        n_parts = PARTS_PER_TASK * shuffle_width(spark)
         part_load = max(self.total_load / n_parts, 1.0)
         parts = self._rows.groupBy(keys).agg(F.expr(f"ceil(sum(_load) / {part_load}D) AS _parts"))
         heavy = F.broadcast(parts.where("_parts > 1"))
@@ -111,7 +144,10 @@ class Lookup:
 
         copies = salted(self.table, "explode(sequence(0L, coalesce(_parts, 1) - 1))")
         dealt = salted(facts, f"coalesce(pmod(xxhash64({', '.join(facts.columns)}), _parts), 0)")
-        joined = equi_join(dealt, copies.hint("merge"), [*keys, "_salt"], how, match_nulls)
+        # Hashing spares sorting the facts, but cannot spill.
+        fits = self.n_bytes <= MAX_HASHED_BYTES_PER_TASK * int(spark.conf.get(SHUFFLE_PARTITIONS))
+        strategy = "shuffle_hash" if fits else "merge"
+        joined = equi_join(dealt, copies.hint(strategy), [*keys, "_salt"], how, match_nulls)
         return joined.drop("_salt")
 
 

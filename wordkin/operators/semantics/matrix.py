@@ -54,9 +54,9 @@ class UnitVectors:
 
 
 def multiply(entries: DataFrame, dense: Lookup, width: int) -> DataFrame:
-    """A sparse matrix times a table of ``(feature, vector)``, as ``(item, vector, n_entries)``."""
+    """A stored matrix times a table of ``(feature, vector)``, as ``(item, vector, n_entries)``."""
     return (
-        dense.join(entries, "feature")
+        dense.join_stored(entries, "feature")
         .groupBy("item")
         .agg(
             per_dimension("sum(weight * vector[{dim}])", width).alias("vector"),

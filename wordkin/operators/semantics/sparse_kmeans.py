@@ -6,6 +6,7 @@ one array element per cluster. An iteration is two joins, each followed by a sum
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from wordkin.operators.lookup import Lookup
 from wordkin.operators.ranking import top_per_group
 from wordkin.operators.semantics.matrix import UnitVectors, multiply
 
+log = logging.getLogger(__name__)
+
 # Distances are compared at nine decimals, so that the order of summation cannot decide a tie.
 PRECISION = 1e9
 MAX_ITERATIONS = 100
@@ -140,6 +143,7 @@ def cluster_until_stable(
             len(centers.sizes),
             share="coalesce(sum(if(NOT misplaced, 0, copies)) / sum(copies), 0D)",
         )
+        log.info("%.1f%% of the items are misplaced", 100 * assigned.measures["share"])
         if assigned.measures["share"] <= max_misplaced:
             return assigned.table.selectExpr("item", "old_id AS cluster_id", "sq_dist")
         labels = _fill_empty_clusters(assigned)

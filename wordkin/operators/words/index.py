@@ -15,6 +15,7 @@ MapReduce* (2010), section 3.2.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from wordkin.operators.words import pairing
 from wordkin.runtime.scratch import checkpoint_and_measure
 from wordkin.runtime.session import task_count
 
+log = logging.getLogger(__name__)
+
 PAIR_IDS = ("id_a", "id_b")
 PAIRS_OF_UNIT = "(bigint(size(words)) * (size(words) - 1) DIV 2)"
 
@@ -59,6 +62,7 @@ class SavedUnits:
             n_pair_occurrences=f"coalesce(sum({PAIRS_OF_UNIT}), 0)",
             max_words="coalesce(max(size(words)), 0)",
         )
+        log.info("saved word sets: %s", totals)
         return cls(rows, **totals)
 
     def entries(self, *columns: str) -> DataFrame:
@@ -116,7 +120,7 @@ class WordIndex:
         entries = self.units.entries(*self.by, *columns, "unit_id")
         ids = self.vocabulary.select(*self.by, "word", "word_id")
         return (
-            ids.join(entries, [*self.by, "word"], match_nulls=self.by)
+            ids.join_stored(entries, [*self.by, "word"], match_nulls=self.by)
             .groupBy("unit_id", *columns)
             .agg(F.expr("sort_array(collect_list(word_id)) AS word_ids"))
             .drop("unit_id")

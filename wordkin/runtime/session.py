@@ -27,7 +27,10 @@ SETTINGS = {
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# A shuffle has a block for every two tasks, so their number must level off.
 MAX_TASKS_PER_SLOT = 32
+MAX_TASKS = 100_000
 
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -53,7 +56,8 @@ def task_count(spark: SparkSession, work: float, per_task: float) -> int:
     input. Past a few dozen tasks per slot, the tasks grow instead and spill if they must.
     """
     waves = max(1, math.ceil(work / per_task / cores(spark)))
-    return min(waves * cores(spark), MAX_TASKS_PER_SLOT * shuffle_width(spark))
+    width = shuffle_width(spark)
+    return min(waves * cores(spark), MAX_TASKS_PER_SLOT * width, max(MAX_TASKS, width))
 
 
 @contextmanager
