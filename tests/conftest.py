@@ -69,6 +69,12 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_tables.write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.odd_rows())
 
 
+@pytest.fixture(scope="session")
+def undefined_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("undefined")
+    return odd_tables.write_tables(folder, **odd_tables.undefined_rows())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_tables.write_tables(tmp_path_factory.mktemp("empty"))

@@ -185,3 +185,14 @@ def odd_rows() -> dict[str, list[tuple]]:
         ],
         **_points(dice),
     }
+
+
+def undefined_rows() -> dict[str, list[tuple]]:
+    """Points without any usable center, and a corpus with words that are in every unit."""
+    posts = [f"all every w{n % 3} v{n % 2}" for n in range(24)]
+    return {
+        **odd_rows(),
+        "blog_corpus": [("same.xml", blog(*posts))],
+        "pair_requests": [(1, "all", "every"), (2, "w0", "all"), (3, "w0", "w1")],
+        "start_centers": [(1, [1.0])],
+    }

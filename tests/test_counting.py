@@ -105,6 +105,14 @@ def test_pair_counts_equal_brute_force(request, session, min_count):
     assert rows(found) == sorted(expected)
 
 
+def test_counts_are_the_same_after_all_shuffle_output_is_lost(spark):
+    marginals = WordIndex.of(word_sets_of(spark, skewed_sets(2, 500)).repartition(5)).marginals()
+    before = rows(marginals)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows(marginals) == before
+
+
 @pytest.mark.parametrize("length", [0, 1, 2, 256, 257, 512, 700])
 def test_tiles_cover_every_pair_once(spark, length):
     unit = local_table(spark, [(list(range(length)),)], "items array<int>")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import product
 
 import pytest
 from pyspark.sql import SparkSession
@@ -15,7 +16,21 @@ from tests.comparing import assert_same_table, physical_plan, run_sql
 from wordkin.plans import catalog
 
 QUERIES = catalog.all_queries()
-SESSIONS = {"small_dir": "spark", "odd_dir": "shuffling_spark", "empty_dir": "spark"}
+WITH_UNDEFINED_RESULTS = (
+    "similarity_single_files",
+    "pair_similarity_terms",
+    "pair_association_measures",
+    "requested_pair_scores",
+    "score_rank_agreement",
+    "center_distances",
+    "kmeans_labels",
+    "stream_nearest_center",
+    "stream_cluster_drift",
+)
+CASES = [
+    *product(["small_dir", "odd_dir", "empty_dir"], QUERIES),
+    *product(["undefined_dir"], WITH_UNDEFINED_RESULTS),
+]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -39,14 +54,14 @@ def outcomes(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], F
     futures = {}
     for item in selected:
         name, tables = item.callspec.params["name"], item.callspec.params["tables"]
-        spark, data_dir = map(request.getfixturevalue, (SESSIONS[tables], tables))
+        session = "shuffling_spark" if tables == "odd_dir" else "spark"
+        spark, data_dir = map(request.getfixturevalue, (session, tables))
         futures[name, tables] = pool.submit(check, spark, name, data_dir)
     yield futures
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", SESSIONS)
+@pytest.mark.parametrize(("tables", "name"), CASES)
 def test_query(outcomes, name, tables):
     n_rows = outcomes[name, tables].result()
     assert n_rows > 0 or tables != "odd_dir", "the odd tables should give every query some work"

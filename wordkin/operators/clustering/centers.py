@@ -107,8 +107,8 @@ def assign(points: DataFrame, centers: Centers) -> DataFrame:
 
     # Marked as nondeterministic so that a later filter on the result does not evaluate it again.
     found = nearest.asNondeterministic()("vector").alias("_nearest")
-    labelled = points.select("*", found).select(*points.columns, "_nearest.*")
-    return labelled.where(F.lit(len(centers) > 0))
+    labelled = points.where(F.lit(len(centers) > 0)).select("*", found)
+    return labelled.select(*points.columns, "_nearest.*")
 
 
 def ranked_distances(points: DataFrame, centers: Centers) -> DataFrame:
