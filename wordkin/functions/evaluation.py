@@ -1,4 +1,4 @@
-"""Control over how often a costly expression is evaluated."""
+"""Control over how often, and how finely, an expression is evaluated."""
 
 from __future__ import annotations
 
@@ -14,3 +14,12 @@ def once(value: Column) -> Column:
     input of a generator.
     """
     return F.explode(F.array(value))
+
+
+def rounded(value: Column | str, decimals: int) -> Column:
+    """A double at so many decimals, so that values tie which differ only by rounding error.
+
+    Spark's ``round`` would take every value through a decimal string.
+    """
+    scale = 10.0**decimals
+    return F.rint((F.col(value) if isinstance(value, str) else value) * scale) / scale

@@ -24,6 +24,7 @@ WORD = r"(?:^| )[\x00-\x1f]*+([a-zA-Z0-9]+)"
 
 UNICODE_WORD = r"[\p{L}\p{M}\p{N}]+"
 SENTENCE_MARKS = "[.!?]"
+CAPITAL_SIGMA = "\N{GREEK CAPITAL LETTER SIGMA}"
 
 
 def decode_file(content: Column | str) -> Column:
@@ -61,7 +62,16 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 1)
 
 
-def folded_words(text: Column | str) -> Column:
-    """Whole words of any script, each lower-cased on its own."""
-    found = F.regexp_extract_all(text, F.lit(UNICODE_WORD), 0)
-    return F.array_remove(F.split(F.lower(F.array_join(found, " ")), " "), "")
+def folded_words(text: str) -> Column:
+    """Whole words of any script, each lower-cased as if it stood alone.
+
+    Only the capital sigma has a lower case that depends on its surroundings, so only texts with
+    one need their words set apart first.
+    """
+
+    def words_of(value: Column) -> Column:
+        return F.regexp_extract_all(value, F.lit(UNICODE_WORD), 0)
+
+    given = F.col(text)
+    apart = F.when(given.contains(CAPITAL_SIGMA), F.array_join(words_of(given), " "))
+    return words_of(F.lower(apart.otherwise(given)))

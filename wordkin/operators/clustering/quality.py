@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordkin.functions.evaluation import rounded
 from wordkin.operators.clustering import kernels
 from wordkin.operators.clustering.centers import Centers, assign, check_model_size
 from wordkin.operators.clustering.lloyd import assign_once
@@ -34,12 +35,12 @@ def profile(rows: DataFrame, centers: Centers) -> DataFrame:
 
     Distances are rounded when choosing the typical point, so that near ties go to the lowest id.
     """
-    labelled = assign(rows, centers)
+    labelled = assign(rows, centers).withColumn("distance", rounded(F.sqrt("sq_dist"), 6))
     members = labelled.groupBy("cluster_id").agg(
         F.expr("count(*) AS n_points"),
         F.expr("sum(sq_dist) AS cost"),
         F.expr("sqrt(max(sq_dist)) AS radius"),
-        F.expr("min(struct(round(sqrt(sq_dist), 6), point_id)).point_id AS typical_point_id"),
+        F.expr("min(struct(distance, point_id)).point_id AS typical_point_id"),
     )
     return (
         centers.to_frame(rows.sparkSession, **_neighbors(centers))

@@ -101,7 +101,7 @@ class Lookup:
         """
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
-            return equi_join(facts, F.broadcast(self.table), keys, how, match_nulls)
+            return _equi_join(facts, F.broadcast(self.table), keys, how, match_nulls)
         log.info("joining on %s by shuffle, as the table has %d bytes", keys, self.n_bytes)
         return self._join_salted(facts, keys, how, match_nulls)
 
@@ -139,7 +139,7 @@ class Lookup:
         heavy = F.broadcast(parts.where("_parts > 1"))
 
         def salted(rows: DataFrame, salt: str) -> DataFrame:
-            marked = equi_join(rows, heavy, keys, "left", match_nulls)
+            marked = _equi_join(rows, heavy, keys, "left", match_nulls)
             return marked.selectExpr(*rows.columns, f"{salt} AS _salt")
 
         copies = salted(self.table, "explode(sequence(0L, coalesce(_parts, 1) - 1))")
@@ -147,11 +147,11 @@ class Lookup:
         # Hashing spares sorting the facts, but cannot spill.
         fits = self.n_bytes <= MAX_HASHED_BYTES_PER_TASK * int(spark.conf.get(SHUFFLE_PARTITIONS))
         strategy = "shuffle_hash" if fits else "merge"
-        joined = equi_join(dealt, copies.hint(strategy), [*keys, "_salt"], how, match_nulls)
+        joined = _equi_join(dealt, copies.hint(strategy), [*keys, "_salt"], how, match_nulls)
         return joined.drop("_salt")
 
 
-def equi_join(
+def _equi_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],

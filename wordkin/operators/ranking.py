@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordkin.operators.lookup import Lookup, equi_join
-from wordkin.runtime.scratch import checkpoint
+from wordkin.operators.lookup import Lookup
+from wordkin.runtime.scratch import checkpoint, checkpoint_and_measure
 from wordkin.runtime.session import shuffle_width
 
 # Sketched quantiles are off by at most one rank in SKETCH_ACCURACY, so these enclose the median.
@@ -50,11 +50,13 @@ def value_positions(rows: DataFrame, by: str, value: str, weight: str = "1") ->
     offsets = subtotals.selectExpr(
         by,
         "_range",
+        "n",
         f"sum(n) OVER (PARTITION BY {by} ORDER BY _range) - n AS _offset",
         f"sum(n) OVER (PARTITION BY {by}) AS n_total",
     )
     running = f"sum(n_equal) OVER (PARTITION BY {by}, _range ORDER BY {value})"
-    return equi_join(ranged, offsets, [by, "_range"], match_nulls=[by]).selectExpr(
+    located = Lookup.of(offsets, load="n").join(ranged, [by, "_range"], match_nulls=[by])
+    return located.selectExpr(
         by, value, "n_equal", f"_offset + {running} - n_equal AS n_below", "n_total"
     )
 
@@ -96,25 +98,23 @@ def correlations(rows: DataFrame, x: str, y: str, weight: str = "1") -> DataFram
 
     Each row counts ``weight`` times, and tied values share their mean rank.
     """
-    cells = Lookup.of(
+    cells, means = checkpoint_and_measure(
         rows.selectExpr(f"{x} AS x", f"{y} AS y", f"bigint({weight}) AS n"),
-        mean_x="coalesce(sum(n * x) / sum(n), 0D)",
-        mean_y="coalesce(sum(n * y) / sum(n), 0D)",
+        x="coalesce(sum(n * x) / sum(n), 0D)",
+        y="coalesce(sum(n * y) / sum(n), 0D)",
     )
-    stacked = cells.table.selectExpr("stack(2, 0, x, 1, y) AS (axis, value)", "n")
+    stacked = cells.selectExpr("stack(2, 0, x, 1, y) AS (axis, value)", "n")
     ranks = Lookup.of(
         value_positions(stacked, "axis", "value", "n").selectExpr(
             "axis", "value", "n_equal", "n_below + (n_equal - n_total) / 2 AS rank"
         ),
         load="n_equal",
     )
-    ranked = cells.table
+    ranked = cells
     for axis, name in enumerate("xy"):
         side = ranks.select("axis", f"value AS {name}", f"rank AS rank_{name}")
         ranked = side.join(ranked.withColumn("axis", F.lit(axis)), ["axis", name])
-    centered = ranked.withColumns(
-        {name: F.col(name) - cells.measures[f"mean_{name}"] for name in "xy"}
-    )
+    centered = ranked.withColumns({name: F.col(name) - means[name] for name in "xy"})
     return _weighted_correlation(
         centered, {"pearson": ("x", "y"), "spearman": ("rank_x", "rank_y")}
     )

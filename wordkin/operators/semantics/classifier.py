@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions.blogs import known_topic
-from wordkin.functions.evaluation import once
+from wordkin.functions.evaluation import once, rounded
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.ranking import top_per_group
 from wordkin.operators.semantics.matrix import UnitVectors
 from wordkin.runtime.scratch import checkpoint
 
+DECIMALS = 9
+
 
 def blog_vectors(word_sets: DataFrame, n_files: int) -> UnitVectors:
     """Each file, labelled by its topic: the posts with a word times the word's rarity in files."""
@@ -62,7 +64,7 @@ def _products(vectors: UnitVectors, wanted: str) -> DataFrame:
 
 
 def _closest(cosines: DataFrame) -> DataFrame:
-    return top_per_group(cosines, ["item"], [F.round("cosine", 9).desc(), "candidate"], 1)
+    return top_per_group(cosines, ["item"], [rounded("cosine", DECIMALS).desc(), "candidate"], 1)
 
 
 def predict_labels(vectors: UnitVectors) -> DataFrame:
@@ -83,6 +85,6 @@ def confusion_matrix(vectors: UnitVectors) -> DataFrame:
         if(candidate = label, (dot - 1) / sqrt(greatest(square - 2 * dot + 1, 1)),
            dot / sqrt(square)) AS cosine
     """
-    predicted = F.expr("if(round(cosine, 9) > 0, candidate, NULL) AS predicted")
+    predicted = F.when(rounded("cosine", DECIMALS) > 0, F.col("candidate")).alias("predicted")
     closest = _closest(_products(vectors, "label IS NOT NULL").selectExpr("*", cosine))
     return closest.groupBy("label", predicted).agg(F.expr("count(*) AS n_items"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordkin.functions import text
 from wordkin.functions.dates import utc_week_start
-from wordkin.functions.evaluation import once
+from wordkin.functions.evaluation import once, rounded
 from wordkin.functions.scores import PAIR_SCORES, Scores
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.ranking import top_per_group
@@ -19,8 +19,7 @@ from wordkin.runtime.scratch import checkpoint
 
 
 def _strongest_first() -> Column:
-    """Falling mutual information, with values that differ only by rounding error tied."""
-    return F.round("mutual_info", 12).desc()
+    return rounded("mutual_info", 12).desc()
 
 
 def _attracting_pairs(word_sets: DataFrame, min_count: int) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordkin.functions.evaluation import rounded
 from wordkin.functions.scores import MEASURES, PAIR_SCORES
 from wordkin.operators.ranking import correlations
 from wordkin.operators.words.pairing import both_orders
@@ -53,14 +54,14 @@ def score_agreement(marginals: DataFrame, decimals: int = 9) -> DataFrame:
     """One row with the correlations between similarity and mutual information over all pairs.
 
     Both scores depend only on a pair's counts, so pairs with equal counts are scored and ranked
-    once. Rounding lets scores tie that differ only by floating-point error.
+    once.
     """
     profiles = marginals.groupBy(
         F.least("n_a", "n_b").alias("n_a"), F.greatest("n_a", "n_b").alias("n_b"), "n_ab", "n_units"
     ).agg(F.expr("count(*) AS n_pairs"))
     scores = profiles.where("n_b < n_units").select(
-        F.round(PAIR_SCORES.similarity(), decimals).alias("similarity"),
-        F.round(PAIR_SCORES.mutual_info(), decimals).alias("mutual_info"),
+        rounded(PAIR_SCORES.similarity(), decimals).alias("similarity"),
+        rounded(PAIR_SCORES.mutual_info(), decimals).alias("mutual_info"),
         "n_pairs",
     )
     agreement = correlations(scores, "similarity", "mutual_info", weight="n_pairs")

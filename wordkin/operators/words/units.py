@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions import blogs, text
+from wordkin.functions.evaluation import once
 
 POST = "post"
 SENTENCE = "sentence"
@@ -105,5 +106,5 @@ def word_sets(units: DataFrame) -> DataFrame:
 def folded_word_sets(documents: DataFrame) -> DataFrame:
     """The distinct lower-cased ``words`` of each sentence of free text in any script."""
     cut = F.explode(F.split("text", text.SENTENCE_MARKS)).alias("text")
-    pieces = _replace(documents, "text", cut).where(F.col("text").rlike(text.UNICODE_WORD))
-    return _replace(pieces, "text", F.array_distinct(text.folded_words("text")).alias("words"))
+    words = once(F.array_distinct(text.folded_words("text"))).alias("words")
+    return _replace(_replace(documents, "text", cut), "text", words).where("size(words) > 0")
