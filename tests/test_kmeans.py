@@ -10,12 +10,21 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tests.building import all_distances, matrix_of, plain_cost, plain_lloyd, points_of
-from tests.comparing import assert_same_rows, physical_plan, rows
+from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, rows
 from tests.odd_tables import write_tables
-from wordkin.operators.clustering import kernels, lloyd, mllib, quality, seeding, training, variants
+from wordkin.operators.clustering import (
+    center_table,
+    kernels,
+    lloyd,
+    mllib,
+    quality,
+    seeding,
+    training,
+    variants,
+)
 from wordkin.operators.clustering.centers import MAX_COORDINATES, Centers, assign
 from wordkin.operators.clustering.points import PointSet
-from wordkin.plans import clustering, sql, vectors
+from wordkin.plans import catalog, clustering, inputs, sql, vectors
 
 SETTLED = 0.02
 
@@ -100,6 +109,20 @@ def test_impossible_requests_are_refused(spark):
         Centers(np.arange(2), np.zeros((2, MAX_COORDINATES)))
 
 
+def test_centers_too_many_to_share_give_the_same_results(spark, odd_dir, monkeypatch):
+    points, start = inputs.feature_points(spark, odd_dir), inputs.start_table(spark, odd_dir)
+    shared = center_table.fit(points, start, 12, iterations=2)
+
+    monkeypatch.setattr("wordkin.operators.clustering.centers.MAX_COORDINATES", 24)
+    monkeypatch.setattr(center_table, "COORDINATES_PER_PART", 12)
+    sharded = center_table.fit(points, start, 12, iterations=2)
+    columns = "cluster_id", "n_points", "cost", "posexplode(concat(center, mean, coord_sums))"
+    assert_same_rows(sharded.selectExpr(*columns), shared.selectExpr(*columns))
+    labelled = vectors.nearest_center(spark, odd_dir)
+    assert "FlatMapCoGroupsInArrow" in physical_plan(labelled)
+    assert_matches_sql(labelled, catalog.statement(vectors.nearest_center), odd_dir)
+
+
 def test_a_lone_cluster_has_no_neighbor_and_no_silhouette(spark):
     points, center = points_of(spark, [[1], [3]]), Centers.numbered([[2]])
     assert rows(quality.profile(points, center)) == [(0, 2, 2.0, 1.0, 0, None, None)]

@@ -1,0 +1,101 @@
+"""K-means from a table of ``(cluster_id, center)`` of any size.
+
+Centers that are few enough are sent to every task, and no point is shuffled. Any more stay in their
+table: it is cut into shards and the points into buckets, and each task searches one shard for one
+bucket. Unusable centers are ignored either way.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from wordkin.functions.vectors import is_usable, per_dimension
+from wordkin.operators.arrays import to_matrix
+from wordkin.operators.clustering import kernels, lloyd
+from wordkin.operators.clustering.centers import TooManyCenters, assign, collect_centers
+from wordkin.runtime.scratch import checkpoint
+
+COORDINATES_PER_PART = 1 << 22
+
+
+def _search(points: pa.Table, centers: pa.Table) -> pa.Table:
+    """Each point's nearest center within one shard."""
+    if not points.num_rows or not centers.num_rows:
+        return pa.table({})
+    centers = centers.sort_by("cluster_id")
+    positions, distances = kernels.nearest(
+        to_matrix(points["vector"].combine_chunks()), to_matrix(centers["center"].combine_chunks())
+    )
+    found = {"cluster_id": centers["cluster_id"].take(positions), "sq_dist": distances}
+    return pa.table({"point_id": points["point_id"], **found})
+
+
+def _assign_by_shards(rows: DataFrame, centers: DataFrame, width: int) -> DataFrame:
+    n_buckets, n_shards = (
+        math.ceil(max(table.count(), 1) * width / COORDINATES_PER_PART) for table in (rows, centers)
+    )
+
+    def groups(table: DataFrame, bucket: str, shard: str) -> GroupedData:
+        placed = table.selectExpr("*", f"{bucket} AS bucket", f"{shard} AS shard")
+        return placed.groupBy("bucket", "shard")
+
+    buckets = groups(
+        rows.select("point_id", "vector"),
+        bucket=f"pmod(xxhash64(point_id), {n_buckets})",
+        shard=f"explode(sequence(0L, {n_shards - 1}))",
+    )
+    shards = groups(
+        centers,
+        bucket=f"explode(sequence(0L, {n_buckets - 1}))",
+        shard=f"pmod(xxhash64(cluster_id), {n_shards})",
+    )
+    nearest = (
+        buckets.cogroup(shards)
+        .applyInArrow(_search, "point_id bigint, cluster_id bigint, sq_dist double")
+        .groupBy("point_id")
+        .agg(F.expr("min(struct(sq_dist, cluster_id)) AS best"))
+    )
+    return rows.join(nearest, "point_id").select(*rows.columns, "best.cluster_id", "best.sq_dist")
+
+
+def _step_by_shards(rows: DataFrame, centers: DataFrame, width: int) -> DataFrame:
+    labelled = _assign_by_shards(rows, centers, width)
+    totals = labelled.groupBy("cluster_id").agg(
+        per_dimension("sum(vector[{dim}])", width).alias("sums"),
+        F.expr("count(*) AS n"),
+        F.expr("sum(sq_dist) AS cost"),
+    )
+    return centers.join(totals, "cluster_id", "left").selectExpr(
+        "cluster_id",
+        "center",
+        "coalesce(transform(sums, total -> total / n), center) AS mean",
+        f"coalesce(sums, array_repeat(0D, {width})) AS coord_sums",
+        "coalesce(n, 0) AS n_points",
+        "coalesce(cost, 0D) AS cost",
+    )
+
+
+def label(rows: DataFrame, centers: DataFrame, width: int) -> DataFrame:
+    """Add each point's nearest ``cluster_id`` and ``sq_dist``."""
+    try:
+        return assign(rows, collect_centers(centers, width))
+    except TooManyCenters:
+        return _assign_by_shards(rows, centers.where(is_usable("center", width)), width)
+
+
+def fit(rows: DataFrame, start: DataFrame, width: int, iterations: int) -> DataFrame:
+    """The last of ``iterations`` assignments, in the columns of ``Assignment.to_frame``."""
+    lloyd.check_iterations(iterations)
+    try:
+        shared = collect_centers(start, width)
+        return lloyd.fit(rows, shared, iterations).to_frame(rows.sparkSession)
+    except TooManyCenters:
+        centers = start.where(is_usable("center", width))
+    for _ in range(iterations):
+        step = checkpoint(_step_by_shards(rows, centers, width))
+        centers = step.selectExpr("cluster_id", "mean AS center")
+    return step

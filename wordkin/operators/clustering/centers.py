@@ -20,12 +20,13 @@ from wordkin.operators.clustering import kernels
 MAX_COORDINATES = 1 << 22
 
 
+class TooManyCenters(ValueError):
+    """A model is too large to share; :mod:`.center_table` can still label and fit with it."""
+
+
 def check_model_size(k: int, width: int) -> None:
     if k * width > MAX_COORDINATES:
-        raise ValueError(
-            f"{k} centers of {width} coordinates exceed the {MAX_COORDINATES} that a shared model "
-            "may hold; divide the points into groups and use wordkin.operators.clustering.grouped"
-        )
+        raise TooManyCenters(f"{k} centers of {width} coordinates exceed {MAX_COORDINATES} numbers")
 
 
 @dataclass(frozen=True, eq=False)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wordkin.functions.vectors import per_dimension
 from wordkin.operators.arrays import to_matrix
 from wordkin.operators.clustering.kernels import squared_norms
+from wordkin.operators.clustering.lloyd import check_iterations
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.ranking import top_per_group
 
@@ -68,8 +69,7 @@ def fit_per_group(rows: DataFrame, by: str, k: int, iterations: int, width: int)
     A group with fewer than ``k`` points has one cluster per point. Rows without a group are
     left out.
     """
-    if iterations < 1:
-        raise ValueError("k-means needs at least one iteration")
+    check_iterations(iterations)
     points = rows.where(f"{by} IS NOT NULL").select(by, "point_id", "vector")
     sizes = points.groupBy(by).agg(F.expr("count(*) AS group_size"))
     centers = (

@@ -116,13 +116,17 @@ def iterate(points: PointSet, models: Sequence[Centers]) -> Iterator[list[Assign
         models = [assignment.means for assignment in assignments]
 
 
+def check_iterations(iterations: int) -> None:
+    if iterations < 1:
+        raise ValueError("k-means needs at least one iteration")
+
+
 def fit_all(points: PointSet, starts: Sequence[Centers], iterations: int) -> list[Assignment]:
     """The last of ``iterations`` assignments from each start. Its ``means`` are the final centers.
 
     Once no center moves, further iterations would repeat the last one, and are skipped.
     """
-    if iterations < 1:
-        raise ValueError("k-means needs at least one iteration")
+    check_iterations(iterations)
     for assignments in islice(iterate(points, starts), iterations):
         if all(assignment.max_shift == 0 for assignment in assignments):
             break

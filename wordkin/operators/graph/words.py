@@ -40,10 +40,12 @@ def _with_words(index: WordIndex, nodes: DataFrame, node: str = "word_id") -> Da
 def word_families(index: WordIndex, min_jaccard: Fraction) -> DataFrame:
     """Group the words that are joined by chains of links, naming each family by its lowest word.
 
-    Two words are linked if they share at least ``min_jaccard`` of the units that hold either.
+    Two words are linked if they share at least ``min_jaccard`` of the units that hold either,
+    which words of very different frequency cannot.
     """
     linked = f"{min_jaccard.denominator} * n_ab >= {min_jaccard.numerator} * (n_a + n_b - n_ab)"
-    edges = _edges(index.marginals().where(linked))
+    candidates = index.pair_counts_of_peers(max_ratio=1 / min_jaccard)
+    edges = _edges(index.marginals(candidates).where(linked))
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.expr("count(*) AS n_links"))
     members = checkpoint(_with_words(index, connected_components(edges).join(degrees, "node")))
     families = members.groupBy("component").agg(

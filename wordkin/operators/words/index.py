@@ -16,6 +16,7 @@ MapReduce* (2010), section 3.2.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -150,24 +151,32 @@ class WordIndex:
         common = pairing.unfold(stripes.where(is_common), "id_b")
         return reduce(ordinary).union(reduce(common))
 
-    def pair_counts(self, among: Lookup | None = None) -> DataFrame:
-        """``(id_a, id_b, n_ab)`` for each unordered pair in at least ``min_count`` units.
+    def _count(self, pairs: DataFrame) -> DataFrame:
+        counts = pairs.groupBy(*PAIR_IDS).agg(F.expr("count(*) AS n_ab"))
+        return counts.where(f"n_ab >= {self.min_count}")
+
+    def pair_counts(self) -> DataFrame:
+        """``(id_a, id_b, n_ab)`` with id_a < id_b, for pairs in at least ``min_count`` units."""
+        return self.reduce_pairs(self._count)
+
+    def pair_counts_among(self, wanted: Lookup) -> DataFrame:
+        """:meth:`pair_counts` for the pairs in a table of ``(id_a, id_b)``.
 
-        ``among`` restricts the result to given pairs with id_a < id_b. If it is small enough to be
-        broadcast, all other pairs are dropped as they are formed and never reach a shuffle.
+        If that is small, all other pairs are dropped as they are formed and never reach a shuffle.
         """
+        if not wanted.is_small:
+            return wanted.join(self.pair_counts(), PAIR_IDS, "left_semi")
+        formed = pairing.unfold(self._stripes(), "id_b")
+        return self._count(wanted.join(formed, PAIR_IDS, "left_semi"))
 
-        def count(pairs: DataFrame) -> DataFrame:
-            return pairs.groupBy(*PAIR_IDS).agg(F.expr("count(*) AS n_ab"))
+    def pair_counts_of_peers(self, max_ratio: float) -> DataFrame:
+        """:meth:`pair_counts` without most pairs whose word counts differ by over ``max_ratio``.
 
-        if among is None:
-            counts = self.reduce_pairs(count)
-        elif among.is_small:
-            formed = pairing.unfold(self._stripes(), "id_b")
-            counts = count(among.join(formed, PAIR_IDS, "left_semi"))
-        else:
-            counts = among.join(self.reduce_pairs(count), PAIR_IDS, "left_semi")
-        return counts.where(f"n_ab >= {self.min_count}")
+        The ids show the counts to within a factor of two, so such pairs are dropped uncounted.
+        """
+        gap = f"shiftright(id_b, {SERIAL_BITS}) - shiftright(id_a, {SERIAL_BITS})"
+        are_peers = f"{gap} <= {math.ceil(math.log2(max_ratio))}"
+        return self.reduce_pairs(lambda pairs: self._count(pairs.where(are_peers)))
 
     def sum_over_pairs(self, term: str, name: str) -> DataFrame:
         """Per group, the sum of a SQL ``term`` in ``n_ab`` over its pairs, as column ``name``."""

@@ -40,7 +40,7 @@ def answer_requests(word_sets: DataFrame, requests: DataFrame) -> DataFrame:
         ),
         load="most_units",
     )
-    counts = index.pair_counts(among=wanted.select(*PAIR_IDS))
+    counts = index.pair_counts_among(wanted.select(*PAIR_IDS))
     answers = Lookup.of(wanted.table.join(counts, list(PAIR_IDS), "left"), load="n_requests")
     return (
         answers.select(*PAIR_IDS, "coalesce(n_ab, 0) AS n_ab")

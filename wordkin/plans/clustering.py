@@ -7,7 +7,16 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.jobs.kmeans import store_centers
-from wordkin.operators.clustering import grouped, lloyd, mllib, quality, seeding, training, variants
+from wordkin.operators.clustering import (
+    center_table,
+    grouped,
+    lloyd,
+    mllib,
+    quality,
+    seeding,
+    training,
+    variants,
+)
 from wordkin.operators.clustering.centers import (
     Centers,
     assign,
@@ -24,8 +33,8 @@ from wordkin.sources.tables import local_table, read_table
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centers after ten k-means iterations from the given start centers."""
-    rows, start = inputs.feature_points(spark, data_dir), inputs.start_centers(spark, data_dir)
-    last = lloyd.fit(rows, start, iterations=10).to_frame(spark)
+    rows, start = inputs.feature_points(spark, data_dir), inputs.start_table(spark, data_dir)
+    last = center_table.fit(rows, start, FEATURE_WIDTH, iterations=10)
     return by_dimension(last.select("cluster_id", "mean", "n_points"), "mean")
 
 

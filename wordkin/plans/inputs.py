@@ -72,5 +72,10 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.usable(raw_embeddings(spark, data_dir), EMBEDDING_WIDTH)
 
 
+def start_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "start_centers")
+
+
 def start_centers(spark: SparkSession, data_dir: str) -> Centers:
-    return collect_centers(read_table(spark, data_dir, "start_centers"), FEATURE_WIDTH)
+    """The usable start centers, collected after a check of their size."""
+    return collect_centers(start_table(spark, data_dir), FEATURE_WIDTH)

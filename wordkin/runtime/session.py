@@ -34,7 +34,10 @@ MAX_TASKS = 100_000
 
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``."""
+    """Return a session with the recommended settings, overridden by ``settings``.
+
+    Both take precedence over ``spark-submit``. The library also works in any other session.
+    """
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("wordkin").config(map=chosen).getOrCreate()
 
