@@ -57,3 +57,8 @@ def rows(result: DataFrame) -> list[tuple]:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def lines_of(folder: Path) -> list[str]:
+    """The sorted lines of a text dataset."""
+    return sorted(line for part in folder.glob("part-*") for line in part.read_text().splitlines())

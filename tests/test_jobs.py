@@ -9,9 +9,8 @@ import numpy as np
 import pytest
 
 from tests.building import TWO_BLOGS, corpus_of, points_of
-from tests.comparing import assert_same_rows, rows
+from tests.comparing import assert_same_rows, lines_of, rows
 from tests.odd_tables import blog
-from tests.test_sources import lines_of
 from wordkin.cli import main
 from wordkin.jobs import similarity
 from wordkin.jobs.actions import run_action

@@ -54,6 +54,13 @@ def test_a_stable_clustering_leaves_no_cluster_empty(spark):
     assert sorted(cluster_id for _, cluster_id, _ in rows(labels)) == [0, 0, 0, 1, 2]
 
 
+def test_every_item_gets_a_cluster_even_if_the_seeds_hold_nearly_all_copies(spark):
+    entries = [(0, 1000, 0, 1.0), (1, 1000, 1, 1.0), (2, 1, 1, 2.0), (2, 1, 2, 1.0)]
+    table = local_table(spark, entries, "item bigint, copies bigint, feature bigint, weight double")
+    labels = sparse_kmeans.cluster_until_stable(UnitVectors.of(table), 2, F.col("item"), 0.04)
+    assert [cluster_id for _, cluster_id, _ in rows(labels)] == [0, 1, 1]
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "small_dir", "medium_dir"])
 def test_word_vectors_are_a_nearly_best_orthonormal_projection(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

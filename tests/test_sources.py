@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.building import corpus_of
-from tests.comparing import assert_same_rows, rows
+from tests.comparing import assert_same_rows, lines_of, rows
 from wordkin.jobs.tables import KeyedTable, SummedTable
 from wordkin.runtime import scratch
 from wordkin.runtime.paths import HadoopPath
@@ -62,10 +62,6 @@ def test_a_corpus_survives_the_sequence_file(spark, tmp_path, files):
         write_corpus(corpus_of(spark, files), str(path))
 
 
-def lines_of(folder: Path) -> list[str]:
-    return sorted(line for part in folder.glob("part-*") for line in part.read_text().splitlines())
-
-
 def test_scores_survive_their_lines_to_the_last_bit(spark, tmp_path):
     scores = [("007", "1e5", 1e-4), ("NaN", "null", math.nan), ("a", "b", -1 / 3)]
     table = local_table(spark, scores, "word_a string, word_b string, similarity double")

@@ -42,12 +42,17 @@ def squared_distance(left: str, right: str) -> Column:
     return F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square)")
 
 
+def array_sql(template: str, width: int) -> str:
+    """SQL for an array with ``template`` filled in for every ``{dim}``."""
+    return f"array({', '.join(template.format(dim=dim) for dim in range(width))})"
+
+
 def per_dimension(template: str, width: int) -> Column:
-    """An array with the SQL ``template`` filled in for every ``{dim}``.
+    """:func:`array_sql` as a column.
 
     ``per_dimension("sum(vector[{dim}])", 3)`` sums vectors in an ordinary hash aggregate.
     """
-    return F.expr(f"array({', '.join(template.format(dim=dim) for dim in range(width))})")
+    return F.expr(array_sql(template, width))
 
 
 def uniform_hash(*columns: str | int) -> Column:

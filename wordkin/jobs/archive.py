@@ -65,9 +65,11 @@ class Archive:
             commit_counts(empty, Counts.of(_word_sets(corpus, unit)), files, unit=unit)
 
     def corpus(self) -> DataFrame:
+        """The latest ``(file_name, content)`` of every file."""
         return FILES.read(self.store.latest())
 
     def counts(self) -> Counts:
+        """The counts of :meth:`corpus`, if the archive was created with a unit."""
         return stored_counts(self.store.latest())
 
     def upsert(self, delivery: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from wordkin.operators.words.index import WordIndex
 from wordkin.operators.words.pairing import both_orders
 from wordkin.operators.words.scoring import similarities
 from wordkin.runtime.scratch import checkpoint
+from wordkin.runtime.threads import side_by_side
 from wordkin.sources.folder import read_folder
 from wordkin.sources.result_files import (
     COUNT_DATASETS,
@@ -53,21 +54,24 @@ class Results:
         return similarities(self.marginals)
 
     def rows(self, dataset: Dataset) -> DataFrame:
+        """The typed rows that a dataset's lines are made of."""
         if dataset == TOTAL:
             return self.words.sparkSession.sql(f"SELECT {self.n_units}L AS n_units")
         if dataset == WORDS:
             return self.words
         return self.scores if dataset == SCORES else both_orders(self.marginals)
 
-    def write(
-        self,
-        folder: ResultFolder,
-        datasets: Sequence[Dataset] = DATASETS,
-        single_file: bool = False,
-    ) -> None:
-        for dataset in datasets:
+    def write_counts(self, folder: ResultFolder, single_file: bool = False) -> None:
+        def write(dataset: Dataset) -> None:
             folder.write(dataset, self.rows(dataset), single_file)
 
+        side_by_side(folder.spark, write, COUNT_DATASETS)
+
+    def write(self, folder: ResultFolder, single_file: bool = False) -> None:
+        """Write all four datasets. The counts go first, so that a stopped run can be resumed."""
+        self.write_counts(folder, single_file)
+        folder.write(SCORES, self.scores, single_file)
+
 
 def _unused_folder(spark: SparkSession, output: str) -> ResultFolder:
     folder = ResultFolder(spark, output)
@@ -117,7 +121,7 @@ def score(
     results = Results.of_posts(posts, unit)
     if not allow_empty and results.n_units == 0 and posts.isEmpty():
         raise ValueError(f"{target} holds no posts")
-    results.write(folder, single_file=single_file)
+    results.write(folder, single_file)
     return results
 
 
@@ -125,7 +129,7 @@ def save_counts(posts: DataFrame, unit: str, output: str) -> Results:
     """Write the three count datasets only, for :func:`resume` or :func:`merge` to score later."""
     folder = _unused_folder(posts.sparkSession, output)
     results = Results.of_posts(posts, unit)
-    results.write(folder, COUNT_DATASETS)
+    results.write_counts(folder)
     return results
 
 

@@ -83,6 +83,7 @@ PAIR_COUNTS = SummedTable("pair_counts", ("word_a", "word_b"), "n_ab")
 
 
 def stored_total(snapshot: Snapshot) -> int:
+    """The number of units counted so far, which is kept in the store's notes."""
     return snapshot.notes.get("n_units", 0)
 
 

@@ -105,6 +105,7 @@ def assign_all(
 
 
 def assign_once(points: PointSet, centers: Centers) -> Assignment:
+    """:func:`assign_all` for a single model."""
     return assign_all(points, [centers])[0]
 
 

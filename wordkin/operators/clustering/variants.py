@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +11,7 @@ from wordkin.operators.clustering import lloyd, seeding
 from wordkin.operators.clustering.centers import Centers, assign, with_centers
 from wordkin.operators.clustering.lloyd import Assignment
 from wordkin.operators.clustering.points import PointSet
+from wordkin.runtime.session import task_count
 
 SAMPLED_POINTS_PER_TASK = 250_000
 
@@ -92,7 +91,7 @@ def fit_on_sample(
         with_centers(assign(rows, start), start, n=first.sizes)
         .selectExpr("point_id", "vector", f"least({size} * ({importance}) / 2, 1D) AS chance")
         .where(uniform_hash(seed, "point_id") < F.col("chance"))
-        .repartition(math.ceil(size / SAMPLED_POINTS_PER_TASK), "point_id")
+        .repartition(task_count(rows.sparkSession, size, SAMPLED_POINTS_PER_TASK), "point_id")
         .sortWithinPartitions("point_id")
     )
     centers = first.means

@@ -80,6 +80,7 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
+        """Whether the table will be broadcast."""
         return self.n_bytes <= broadcast_limit(self._rows.sparkSession)
 
     def select(self, *columns: Column | str) -> Lookup:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordkin.functions.vectors import per_dimension
+from wordkin.functions.vectors import array_sql, per_dimension
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.ranking import top_per_group
 from wordkin.operators.semantics.matrix import UnitVectors, multiply
@@ -25,12 +25,9 @@ PRECISION = 1e9
 MAX_ITERATIONS = 100
 
 
-def _per_cluster(template: str, k: int) -> str:
-    return f"array({', '.join(template.format(j=j) for j in range(k))})"
-
-
 def _doubles(values: Iterable[float]) -> str:
-    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
+    listed = ", ".join(f"{float(value)!r}D" for value in values)
+    return f"array({listed})"
 
 
 def _relabel(items: list[int], cluster_ids: Iterable[int], otherwise: str) -> Column:
@@ -41,7 +38,7 @@ def _relabel(items: list[int], cluster_ids: Iterable[int], otherwise: str) -> Co
 
 def _save_labels(labels: DataFrame, k: int, **measures: str) -> Lookup:
     """Checkpoint ``(item, copies, cluster_id)`` and measure the clusters' ``sizes``."""
-    sizes = _per_cluster("coalesce(sum(if(cluster_id = {j}, copies, 0)), 0)", k)
+    sizes = array_sql("coalesce(sum(if(cluster_id = {dim}, copies, 0)), 0)", k)
     return Lookup.of(labels, load="n_entries", sizes=sizes, **measures)
 
 
@@ -74,7 +71,7 @@ class _Centers:
             sums = earlier.sums.select("feature", "vector AS old").join(sums, "feature")
             sums = sums.selectExpr("feature", f"array({', '.join(kept)}) AS vector", "n_entries")
             sizes = [size or old_size for size, old_size in zip(sizes, earlier.sizes)]
-        squares = _per_cluster("coalesce(sum(vector[{j}] * vector[{j}]), 0D)", k)
+        squares = array_sql("coalesce(sum(vector[{dim}] * vector[{dim}]), 0D)", k)
         return cls(Lookup.of(sums, "n_entries", squares=squares), [size or 1 for size in sizes])
 
     def assign(self, entries: DataFrame, labels: Lookup) -> DataFrame:
@@ -141,10 +138,11 @@ def cluster_until_stable(
         assigned = _save_labels(
             centers.assign(vectors.entries, labels),
             len(centers.sizes),
-            share="coalesce(sum(if(NOT misplaced, 0, copies)) / sum(copies), 0D)",
+            share="coalesce(sum(if(misplaced, copies, 0)) / sum(copies), 0D)",
+            n_unplaced="count_if(old_id IS NULL)",
         )
         log.info("%.1f%% of the items are misplaced", 100 * assigned.measures["share"])
-        if assigned.measures["share"] <= max_misplaced:
+        if assigned.measures["share"] <= max_misplaced and not assigned.measures["n_unplaced"]:
             return assigned.table.selectExpr("item", "old_id AS cluster_id", "sq_dist")
         labels = _fill_empty_clusters(assigned)
     raise RuntimeError(f"k-means did not become stable within {MAX_ITERATIONS} iterations")

@@ -28,6 +28,7 @@ class Counts:
 
     @classmethod
     def of(cls, word_sets: DataFrame) -> Counts:
+        """The counts of a whole corpus."""
         index = WordIndex.of(word_sets)
         return cls(
             index.units.n_units,

@@ -13,6 +13,15 @@ from wordkin.runtime.scratch import checkpoint
 UNKNOWN_ID = -1
 
 
+def _resolve(requests: DataFrame, words: Lookup) -> DataFrame:
+    """Add both words' counts to each request, and their ids as the index orders them."""
+    for side in "ab":
+        key = f"word_{side}"
+        columns = f"coalesce(n_word, 0) AS n_{side}", f"coalesce(word_id, {UNKNOWN_ID}) AS _{side}"
+        requests = words.select(f"word AS {key}", *columns).join(requests, key, match_nulls=[key])
+    return requests.selectExpr("*", "least(_a, _b) AS id_a", "greatest(_a, _b) AS id_b")
+
+
 def answer_requests(word_sets: DataFrame, requests: DataFrame) -> DataFrame:
     """Add ``n_a``, ``n_b``, ``n_ab`` and ``similarity`` to each ``(word_a, word_b)`` request.
 
@@ -26,13 +35,7 @@ def answer_requests(word_sets: DataFrame, requests: DataFrame) -> DataFrame:
     )
     index = WordIndex(SavedUnits.of(word_sets.select("words")), only=asked)
     words = Lookup.of(index.vocabulary.join(asked, "word", "left"), load="n_requests")
-
-    resolved = requests
-    for side in "ab":
-        key = f"word_{side}"
-        columns = f"coalesce(n_word, 0) AS n_{side}", f"coalesce(word_id, {UNKNOWN_ID}) AS _{side}"
-        resolved = words.select(f"word AS {key}", *columns).join(resolved, key, match_nulls=[key])
-    resolved = resolved.selectExpr("*", "least(_a, _b) AS id_a", "greatest(_a, _b) AS id_b")
+    resolved = _resolve(requests, words)
 
     wanted = Lookup.of(
         resolved.groupBy(*PAIR_IDS).agg(

@@ -41,6 +41,7 @@ def cut_posts(corpus: DataFrame) -> DataFrame:
 
 
 def trim_posts(posts: DataFrame) -> DataFrame:
+    """Remove spaces and control characters from both ends of ``text``."""
     return posts.withColumn("text", text.trim_blanks("text"))
 
 
@@ -82,6 +83,7 @@ def split_sentences(posts: DataFrame) -> DataFrame:
 
 
 def split_units(posts: DataFrame, unit: str) -> DataFrame:
+    """The posts themselves or their sentences, as ``unit`` says."""
     check_unit(unit)
     return split_sentences(posts) if unit == SENTENCE else posts
 

@@ -51,6 +51,7 @@ def feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_feature_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All feature points, including those with unusable vectors."""
     return read_table(spark, data_dir, "feature_points").withColumnRenamed("features", "vector")
 
 
@@ -64,6 +65,7 @@ def plane_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings as points, including those with unusable vectors."""
     table = points.with_vector(read_table(spark, data_dir, "embeddings"), "embedding")
     return table.selectExpr("vec_id AS point_id", "label", "vector")
 

@@ -14,6 +14,7 @@ from wordkin.operators.lookup import Lookup
 from wordkin.operators.words.units import POST, SENTENCE
 from wordkin.plans import inputs, sql
 from wordkin.runtime.scratch import scratch_folder
+from wordkin.runtime.threads import side_by_side
 from wordkin.sources.folder import write_folder
 from wordkin.sources.result_files import DATASETS, ResultFolder
 from wordkin.sources.sequence_file import read_corpus, write_corpus
@@ -95,13 +96,15 @@ def combine_then_similarity(
     """
     output = output or scratch_folder(spark, "combine-and-sim")
     target = _combine_delivery(spark, data_dir, output)
-    rows = []
-    for unit in units:
+
+    def run(unit: str) -> tuple:
         report = run_action(spark, "sim", target=target, output=f"{output}/{unit}", unit=unit)
         sizes = ResultFolder(spark, report.location).sizes() if report.succeeded else {}
-        rows.append((unit, report.succeeded, *map(sizes.get, DATASETS)))
+        return unit, report.succeeded, *map(sizes.get, DATASETS)
+
     counts = "n_units bigint, n_words bigint, n_pairs bigint, n_scores bigint"
-    return local_table(spark, rows, f"unit string, succeeded boolean, {counts}")
+    schema = f"unit string, succeeded boolean, {counts}"
+    return local_table(spark, side_by_side(spark, run, units), schema)
 
 
 COMBINE_THEN_SIMILARITY_SQL = f"""
@@ -128,8 +131,7 @@ def saved_results_merge(spark: SparkSession, data_dir: str, output: str | None =
         f"{output}/corpus": inputs.posts(spark, data_dir),
         f"{output}/feed": inputs.feed_posts(spark, data_dir),
     }
-    for run, posts in runs.items():
-        similarity.save_counts(posts, SENTENCE, run)
+    side_by_side(spark, lambda run: similarity.save_counts(runs[run], SENTENCE, run), list(runs))
     return run_action(spark, "merge", runs=list(runs), output=f"{output}/merged").or_raise().scores
 
 

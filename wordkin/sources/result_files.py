@@ -111,6 +111,7 @@ class ResultFolder:
         (folder / FINISHED_MARKER).publish_text("")
 
     def read(self, dataset: Dataset) -> DataFrame:
+        """The typed rows of a finished dataset."""
         if not self.is_finished(dataset):
             raise FileNotFoundError(f"{self._folder(dataset)} is missing or unfinished")
         return dataset.parse(self.spark.read.text(str(self._folder(dataset))))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wordkin.runtime.paths import HadoopPath
+from wordkin.runtime.threads import side_by_side
 
 
 def _manifest(spark: SparkSession, root: str, version: int) -> HadoopPath:
@@ -60,10 +61,14 @@ class Snapshot:
         Raises ``FileExistsError`` if this is no longer the latest version.
         """
         version = self.version + 1
-        tables = dict(self.tables)
-        for write in writes:
+
+        def store(write: Write) -> str:
             folder = f"data/{write.table}-{version}-{uuid.uuid4().hex}"
             write.rows.write.partitionBy(*write.partition_by).parquet(f"{self.root}/{folder}")
+            return folder
+
+        tables = dict(self.tables)
+        for write, folder in zip(writes, side_by_side(self.spark, store, writes)):
             earlier = [] if write.replace else self.folders(write.table)
             schema = write.rows.schema.jsonValue()
             tables[write.table] = {"schema": schema, "folders": [*earlier, folder]}

@@ -44,6 +44,7 @@ class AppendingJob(StreamJob):
         return writer.partitionBy(*self.partition_by)
 
     def table(self) -> DataFrame:
+        """The rows of all finished batches."""
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/table")
 
 
@@ -63,6 +64,7 @@ class MergingJob(StreamJob):
         """Commit the one version that follows from ``snapshot`` and ``batch``."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge a batch unless the store already holds it."""
         snapshot = self.store.latest()
         if batch_id > snapshot.notes.get("batch_id", -1):
             self.merge(batch, replace(snapshot, notes={**snapshot.notes, "batch_id": batch_id}))

@@ -124,6 +124,7 @@ class KMeansStream(StreamJob):
         return self.start.moved_to(coordinates), np.array(snapshot.notes["weights"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply the batch's new days in order, saving the model after each."""
         snapshot = self.store.latest()
         days = sorted(row.day for row in batch.select("day").distinct().collect())
         closed = [day for day in days if day <= snapshot.notes.get("day", -np.inf)]
