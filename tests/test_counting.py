@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.building import TWO_BLOGS, corpus_of, word_sets_of
 from tests.comparing import assert_same_rows, rows
 from wordkin.functions.scores import PAIR_SCORES
-from wordkin.operators.words import frequent_sets, pairing, units
+from wordkin.operators.words import frequent_sets, pairing, reports, scoring, units
 from wordkin.operators.words.counts import Counts
 from wordkin.operators.words.index import WordIndex
 from wordkin.sources.tables import local_table
@@ -144,6 +144,21 @@ def test_a_pair_whose_word_has_no_count_is_an_error(spark):
         Counts(1, counts.words.where("word = 'a'"), counts.pairs).marginals().collect()
 
 
+@pytest.mark.parametrize("k", [1, 3, 5000])
+def test_skipping_rare_pairs_does_not_change_the_most_informative_ones(spark, k):
+    # The second best pair is too rare for the first pass, which starts at eight units.
+    dice = random.Random(9)
+    sets = [{f"w{n}" for n in range(8) if dice.random() < 0.3} for _ in range(8000)]
+    sets += 400 * [{"x", "y"}] + 7 * [{"rare", "twin"}]
+    word_sets = word_sets_of(spark, sets)
+    attracting = WordIndex.of(word_sets).marginals().where(PAIR_SCORES.above_chance())
+    order = F.round("mutual_info", 12).desc(), "word_a", "word_b"
+    expected = scoring.mutual_information(attracting).orderBy(*order).limit(k)
+    found = reports.most_informative_pairs(word_sets, k).table.drop("rank")
+    assert_same_rows(found, expected)
+    assert found.where("word_a = 'rare'").count() == (k > 1)
+
+
 def test_frequent_sets_equal_brute_force_and_stop_at_their_size(spark):
     # Listing all subsets of the repeated sentence would mean sixteen million of them.
     sets = skewed_sets(5, 693) + 7 * [{f"x{n}" for n in range(24)}]

@@ -198,6 +198,19 @@ def test_costs_fall_with_k(spark, data_dir):
     assert costs[2] >= costs[4] >= costs[8] >= costs[16]
 
 
+def test_a_larger_k_that_got_stuck_is_grown_from_the_smaller_one(spark, monkeypatch):
+    settle = training.settle
+
+    def settle_from_poor_start(points, starts, seed):
+        stuck = Centers.numbered([[50, 0], [50, 1], [50, 2]])
+        return settle(points, {**starts, 3: stuck} if 2 in starts else starts, seed)
+
+    monkeypatch.setattr(training, "settle", settle_from_poor_start)
+    points = points_of(spark, [[x, y] for x in (0, 100) for y in (0, 1, 2)])
+    costs = {k: fit.cost for k, fit in training.fit_each_k(points, (2, 3)).items()}
+    assert costs == {2: 4.0, 3: 2.5}
+
+
 def test_the_plane_model_labels_every_point_by_its_nearest_center(spark, data_dir):
     table = clustering.kmeans_model_run(spark, data_dir).toPandas().sort_values("point_id")
     centers = table[["prediction", "center_x", "center_y"]].drop_duplicates()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -51,6 +53,14 @@ def test_a_lookup_over_the_limit_is_not_broadcast_and_spreads_its_hot_key(spark)
     assert max(row.n for row in loads.collect()) < 0.2 * facts.count()
 
 
+def test_a_lookup_too_large_to_hash_is_merged(shuffling_spark):
+    facts = skewed_facts(shuffling_spark)
+    lookup = sizes(facts)
+    joined = replace(lookup, n_bytes=10**12).join(facts, "key")
+    assert "SortMergeJoin" in physical_plan(joined)
+    assert_same_rows(joined, lookup.join(facts, "key"))
+
+
 def test_only_the_facts_with_rare_keys_are_shuffled(cramped_spark):
     facts = cramped_spark.range(6000).selectExpr("id", "if(id < 5000, nullif(id % 4, 0), id) key")
     lookup = sizes(facts)

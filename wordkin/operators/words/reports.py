@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,35 +20,60 @@ from wordkin.operators.words.pairing import both_orders
 from wordkin.operators.words.scoring import PAIR, mutual_information
 from wordkin.runtime.scratch import checkpoint
 
+DECIMALS = 12
+FIRST_PASS_SHARE = 0.001
+
 
 def _strongest_first() -> Column:
-    return rounded("mutual_info", 12).desc()
+    return rounded("mutual_info", DECIMALS).desc()
 
 
-def _attracting_pairs(word_sets: DataFrame, min_count: int) -> DataFrame:
-    marginals = WordIndex.of(word_sets, min_count=min_count).marginals()
-    return mutual_information(marginals.where(PAIR_SCORES.above_chance()))
+def _attracting_pairs(index: WordIndex) -> DataFrame:
+    return mutual_information(index.marginals().where(PAIR_SCORES.above_chance()))
 
 
 def related_words(word_sets: DataFrame, k: int, min_count: int) -> DataFrame:
     """Each word's ``k`` most informative partners among those it meets more often than chance."""
-    partners = both_orders(_attracting_pairs(word_sets, min_count)).withColumnsRenamed(
-        {"word_a": "word", "word_b": "partner"}
-    )
+    pairs = both_orders(_attracting_pairs(WordIndex.of(word_sets, min_count=min_count)))
+    partners = pairs.withColumnsRenamed({"word_a": "word", "word_b": "partner"})
     ranked = top_per_group(partners, ["word"], [_strongest_first(), "partner"], k)
     return ranked.select("word", "partner", "rank", "n_ab", "mutual_info")
 
 
-def strongest_pairs(sentences: DataFrame, k: int) -> DataFrame:
-    """The ``k`` most informative pairs, each with the first sentence of the corpus that shows it.
+def _most_information(n_ab: int, n_units: int) -> float:
+    """The mutual information of words that never occur apart: the most for a pair above chance."""
+    share = n_ab / n_units
+    return -share * math.log(share) - (1 - share) * math.log1p(-share)
+
+
+def most_informative_pairs(word_sets: DataFrame, k: int) -> Lookup:
+    """The ``k`` pairs above chance with the most mutual information, with their ``rank``.
 
-    Examples are looked up in a second pass, for the winners only.
+    A rare pair cannot carry much information, so frequent pairs are ranked first. Rarer ones are
+    counted in a second pass only as far as they could still displace the last of those.
     """
+    saved = SavedUnits.of(word_sets.select("words"))
     order = [_strongest_first(), *PAIR]
-    best = _attracting_pairs(units.word_sets(sentences), min_count=1).orderBy(*order).limit(k)
-    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    winners = Lookup.of(ranked, load="n_ab")
 
+    def best_from(min_count: int) -> Lookup:
+        best = _attracting_pairs(WordIndex(saved, min_count=min_count)).orderBy(*order).limit(k)
+        ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+        return Lookup.of(ranked, load="n_ab", floor=f"if(count(*) = {k}, min(mutual_info), 0D)")
+
+    frequent = max(1, int(FIRST_PASS_SHARE * saved.n_units))
+    winners = best_from(frequent)
+    floor = winners.measures["floor"] - 2 * 10**-DECIMALS
+    rarer = range(1, frequent)
+    n_hopeless = bisect_left(rarer, floor, key=lambda n_ab: _most_information(n_ab, saved.n_units))
+    return winners if n_hopeless == len(rarer) else best_from(rarer[n_hopeless])
+
+
+def strongest_pairs(sentences: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most informative pairs, each with the first sentence of the corpus that shows it.
+
+    Examples are looked up afterwards, for the winners only.
+    """
+    winners = most_informative_pairs(units.word_sets(sentences), k)
     worded = sentences.withColumn("words", once(F.array_distinct(text.words("text"))))
     mentions = worded.withColumn("word_a", F.explode("words"))
     columns = [*PAIR, "rank", "n_ab", "mutual_info"]
