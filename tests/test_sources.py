@@ -62,6 +62,14 @@ def test_a_corpus_survives_the_sequence_file(spark, tmp_path, files):
         write_corpus(corpus_of(spark, files), str(path))
 
 
+def test_a_half_written_corpus_is_refused(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        read_corpus(spark, str(tmp_path))
+    (tmp_path / "_SUCCESS").touch()
+    assert rows(read_corpus(spark, str(tmp_path))) == []
+
+
 def test_scores_survive_their_lines_to_the_last_bit(spark, tmp_path):
     scores = [("007", "1e5", 1e-4), ("NaN", "null", math.nan), ("a", "b", -1 / 3)]
     table = local_table(spark, scores, "word_a string, word_b string, similarity double")

@@ -27,7 +27,9 @@ def write_corpus(corpus: DataFrame, path: str) -> None:
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Read a combined corpus, refusing one whose write is still under way or was stopped."""
     location = HadoopPath(spark, path)
-    if not location.exists() or (location / "_temporary").exists():
+    # A straggling task may leave its temporary folder behind even after the job has succeeded.
+    is_unfinished = (location / "_temporary").exists() and not (location / "_SUCCESS").exists()
+    if is_unfinished or not location.exists():
         raise FileNotFoundError(f"{path} is missing or unfinished")
     records = spark.sparkContext.sequenceFile(path, TEXT, TEXT, minSplits=cores(spark))
     return spark.createDataFrame(records, CORPUS_SCHEMA, verifySchema=False)
