@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
 
 from wordkin.runtime.scratch import checkpoint_and_measure
 from wordkin.runtime.session import SHUFFLE_PARTITIONS, shuffle_width
@@ -18,26 +18,37 @@ log = logging.getLogger(__name__)
 
 BROADCAST_SETTING = "spark.wordkin.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
+# Building a broadcast takes several times its size, and several may be built at once.
+HEAP_PER_BROADCAST_BYTE = 24
 
 # A key is split until each part is at most a quarter of an average task.
 PARTS_PER_TASK = 4
 MAX_HASHED_BYTES_PER_TASK = 32 << 20
 
 
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes to send to every executor: as configured, or what the heap can well afford."""
+    configured = spark.conf.get(BROADCAST_SETTING, None)
+    if configured is not None:
+        return int(configured)
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return min(DEFAULT_BROADCAST_BYTES, heap // HEAP_PER_BROADCAST_BYTE)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest table to broadcast, in bytes; negative if the session forbids broadcast joins."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return broadcast_budget(spark)
 
 
 def _field_bytes(field: StructField) -> str:
     kind = field.dataType
-    if isinstance(kind, StringType):
+    if isinstance(kind, (StringType, BinaryType)):
         return f"16 + coalesce(octet_length({field.name}), 0)"
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         return f"24 + 8L * coalesce(array_size({field.name}), 0)"
-    if kind.typeName() in ("array", "binary", "map", "struct"):
+    if kind.typeName() in ("array", "map", "struct"):
         raise TypeError(f"cannot measure the column {field.simpleString()}")
     return "8"
 
@@ -94,17 +105,19 @@ class Lookup:
         on: str | Sequence[str],
         how: str = "inner",
         match_nulls: Sequence[str] = (),
+        spread_by: Sequence[str] = (),
     ) -> DataFrame:
         """Join ``facts`` with this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
         In the key columns named by ``match_nulls``, null is a value like any other. Rows are spread
-        by a hash of all their columns, which is safe under retries but keeps equal rows together.
+        by a hash of the columns ``spread_by``, or else of all. That is safe under retries but keeps
+        equal rows together.
         """
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
             return _equi_join(facts, F.broadcast(self.table), keys, how, match_nulls)
         log.info("joining on %s by shuffle, as the table has %d bytes", keys, self.n_bytes)
-        return self._join_salted(facts, keys, how, match_nulls)
+        return self._join_salted(facts, keys, how, match_nulls, spread_by or facts.columns)
 
     def join_stored(
         self, facts: DataFrame, on: str | Sequence[str], match_nulls: Sequence[str] = ()
@@ -130,7 +143,12 @@ class Lookup:
         return matched.unionByName(tail.join(others, on, "inner", match_nulls))
 
     def _join_salted(
-        self, facts: DataFrame, keys: list[str], how: str, match_nulls: Sequence[str]
+        self,
+        facts: DataFrame,
+        keys: list[str],
+        how: str,
+        match_nulls: Sequence[str],
+        spread_by: Sequence[str],
     ) -> DataFrame:
         spark = facts.sparkSession
         # Fewer than n_parts keys can exceed one part's load, which bounds this broadcast.
@@ -144,7 +162,7 @@ class Lookup:
             return marked.selectExpr(*rows.columns, f"{salt} AS _salt")
 
         copies = salted(self.table, "explode(sequence(0L, coalesce(_parts, 1) - 1))")
-        dealt = salted(facts, f"coalesce(pmod(xxhash64({', '.join(facts.columns)}), _parts), 0)")
+        dealt = salted(facts, f"coalesce(pmod(xxhash64({', '.join(spread_by)}), _parts), 0)")
         # Hashing spares sorting the facts, but cannot spill.
         fits = self.n_bytes <= MAX_HASHED_BYTES_PER_TASK * int(spark.conf.get(SHUFFLE_PARTITIONS))
         strategy = "shuffle_hash" if fits else "merge"

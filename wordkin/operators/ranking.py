@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,26 @@ def top_per_group(
     return first(rows, by)
 
 
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the column ``name`` that counts the rows from 0 in ``order``. Reads ``rows`` twice.
+
+    Every range of the order is numbered by its own task; only the ranges' sizes are collected.
+    """
+    ranged = checkpoint(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    ranges = sorted(ranged.groupBy("_range").agg(F.min(name), F.count("*")).collect())
+    shifts = np.zeros(ranges[-1][0] + 1 if ranges else 1, np.int64)
+    before = 0
+    for index, first, size in ranges:
+        shifts[index] = before - first
+        before += size
+    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_range]")
+    return ranged.withColumn(name, F.col(name) + shift).drop("_range")
+
+
 def value_positions(rows: DataFrame, by: str, value: str, weight: str = "1") -> DataFrame:
     """Where each distinct value stands in the sorted order of its group.
 

@@ -34,6 +34,10 @@ class HadoopPath:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def n_files(self) -> int:
+        """The number of files below this folder; 1 for a file."""
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is missing."""
         if not self.exists():

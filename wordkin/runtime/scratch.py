@@ -5,14 +5,19 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import threading
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.runtime.paths import HadoopPath
+from wordkin.runtime.session import setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_cleanup_lock = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,9 +52,15 @@ def discard_checkpoints_at_exit(spark: SparkSession) -> None:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage and cut their lineage."""
+    """Compute ``rows`` once into shared storage and cut their lineage.
+
+    Nothing can need the shuffles behind them after that, so Spark is asked to free those at once
+    rather than at some later garbage collection. A DataFrame reads that setting when it is made.
+    """
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    with _cleanup_lock, setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        self_cleaning = rows.selectExpr("*")
+    return self_cleaning.checkpoint()
 
 
 def checkpoint_by(rows: DataFrame, key: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,11 +64,16 @@ def task_count(spark: SparkSession, work: float, per_task: float) -> int:
 
 
 @contextmanager
-def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Lower the session's number of shuffle partitions to ``limit`` for the length of a block."""
-    configured = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), limit))
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    configured = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+        spark.conf.set(key, configured)
+
+
+def at_most_partitions(spark: SparkSession, limit: int) -> AbstractContextManager[None]:
+    """Lower the session's number of shuffle partitions to ``limit`` for the length of a block."""
+    return setting(spark, SHUFFLE_PARTITIONS, min(int(spark.conf.get(SHUFFLE_PARTITIONS)), limit))

@@ -47,8 +47,9 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Deal ``rows`` out to all cores if the table behind them has too few row groups for that.
 
-    Large tables are parallel as they are read, and are not shuffled.
+    Other tables are parallel as they are read, and are not shuffled.
     """
     spark = rows.sparkSession
-    size = HadoopPath(spark, f"{data_dir}/{name}.parquet").size()
-    return rows.repartition(cores(spark)) if size < cores(spark) * ROW_GROUP_BYTES else rows
+    table = HadoopPath(spark, f"{data_dir}/{name}.parquet")
+    row_groups = max(table.n_files(), table.size() // ROW_GROUP_BYTES)
+    return rows.repartition(cores(spark)) if row_groups < cores(spark) else rows
