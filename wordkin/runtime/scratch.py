@@ -5,7 +5,6 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-import threading
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,8 +16,6 @@ from wordkin.runtime.session import setting
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_cleanup_lock = threading.Lock()
-
 
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``."""
@@ -57,8 +54,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     Nothing can need the shuffles behind them after that, so Spark is asked to free those at once
     rather than at some later garbage collection. A DataFrame reads that setting when it is made.
     """
-    shared_root(rows.sparkSession)
-    with _cleanup_lock, setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+    spark = rows.sparkSession
+    shared_root(spark)
+    with spark.sparkContext._lock, setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         self_cleaning = rows.selectExpr("*")
     return self_cleaning.checkpoint()
 
@@ -71,13 +69,16 @@ def checkpoint_by(rows: DataFrame, key: str) -> DataFrame:
     return checkpoint(rows.hint("rebalance", key))
 
 
-def checkpoint_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_and_measure(
+    rows: DataFrame, keep: str = "true", **measures: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate SQL aggregates over them in the same pass.
 
     The measures are taken in the job's final stage, where Spark counts every partition exactly
-    once, however often its task is retried.
+    once, however often its task is retried. They cover all rows, even if the condition ``keep`` lets
+    only some be saved.
     """
     observation = Observation()
     columns = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
-    saved = checkpoint(rows.observe(observation, *columns))
+    saved = checkpoint(rows.observe(observation, *columns).where(keep))
     return saved, observation.get
