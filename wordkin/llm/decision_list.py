@@ -69,18 +69,19 @@ def _bad_and_all(examples: Examples) -> np.ndarray:
 
 
 def _best_condition(examples: Examples) -> Condition | None:
-    """The condition with the highest FOIL gain, if any gains."""
+    """The condition with the highest FOIL gain, if any gains. The widest margin wins ties."""
     amounts = _bad_and_all(examples)
     total = amounts.sum(axis=0)
-    best, best_gain = None, 0.0
+    rated = {}
     for name in FEATURES:
         thresholds, below = examples.cuts(name, amounts)
         for above, (bad, covered) in ((True, (total - below).T), (False, below.T)):
             gains = bad * np.log(np.maximum(bad, 1) / covered * total[1] / total[0])
-            if gains.max(initial=0) > best_gain:
-                best = Condition(name, above, float(thresholds[gains.argmax()]))
-                best_gain = gains.max()
-    return best
+            if gains.max(initial=0) > 0:
+                threshold, values = float(thresholds[gains.argmax()]), examples.column(name)
+                margin = np.abs(values - threshold).min() / values.std()
+                rated[Condition(name, above, threshold)] = gains.max(), margin
+    return max(rated, key=rated.get, default=None)
 
 
 def _grow(examples: Examples) -> list[Condition]:

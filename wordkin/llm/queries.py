@@ -14,16 +14,22 @@ from pyspark.sql import functions as F
 from wordkin.llm import (
     decision_list,
     decontamination,
+    language_model,
+    mixing,
+    near_duplicates,
     pii,
     pii_labels,
+    quotations,
     rule_ensemble,
     secret_scan,
     toxicity,
 )
+from wordkin.llm.minhash import Similarity
 from wordkin.llm.pii_patterns import NOTATIONS
 from wordkin.sources.tables import spread_if_small
 
 DECISION_THRESHOLD = 0.7
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,3 +111,42 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other parameters."""
     return decontamination.flag(read_documents(spark, data_dir), read(spark, data_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability under a model of all but a held-out tenth."""
+    scores = language_model.score(read_documents(spark, data_dir), trains=~_in_fold(0, 10))
+    counts = "n_tokens", "n_known", "train_tokens"
+    return scores.selectExpr(
+        "doc_id", "NOT trained AS held_out", *counts, "base_score", "score", "perplexity"
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix takes of each document, with sources weighing 5, 2 and 1 in turn."""
+    docs = read_documents(spark, data_dir)
+    report = mixing.plan(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS)).report(docs)
+    sizes = "size", "source_size", "target", "size * copies AS taken"
+    return report.selectExpr("doc_id", *sizes, "source", "rate", "copies")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, linking those that share 80% of their word pairs."""
+    groups = near_duplicates.find_groups(read_documents(spark, data_dir), Similarity(width=2))
+    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
+
+
+def chats_of(turns: DataFrame) -> DataFrame:
+    """A row per conversation, or part of a long one, with its messages in reply order as JSON."""
+    return quotations.to_chats(quotations.link(turns)).selectExpr(
+        "conv_id",
+        "part",
+        "size(messages) AS n_messages",
+        "size(array_compact(messages.reply_to)) AS n_replies",
+        "to_json(messages) AS messages",
+    )
+
+
+def quote_free_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations in reply order and without quotations."""
+    return chats_of(read(spark, data_dir, "conversations"))

@@ -11,6 +11,7 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,12 @@ from wordkin.runtime.scratch import checkpoint_and_measure
 
 # The places of a gram's further words after its first: a word, a bigram and a skip-gram.
 GRAMS = ((), (1,), (2,))
+# A word also counts under its first letters, which its inflected forms share.
+STEM_LENGTH = 6
 FEATURE_BITS = 32
 INTERCEPT = -1
+# Rarer features get no coordinate.
+MIN_DOCUMENTS = 3
 
 SLICE_BYTES = 1 << 20
 SHARD_BYTES = 16 << 20
@@ -38,24 +43,26 @@ SIEVE_SIZE = 1 << 20
 class Ftrl:
     """A coordinate learns at the rate ``alpha / (beta + sqrt(its summed squared gradients))``.
 
-    Only features found in ``min_documents`` examples of a shard get a coordinate. A shard is gone
-    through ``epochs`` times, and a small one as often as it takes to make ``min_updates``.
+    The examples are gone through ``epochs`` times, and few as often as ``min_updates`` takes.
     """
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 1.5
     l2: float = 0.0
     epochs: int = 4
-    min_updates: int = 8_000
-    min_documents: int = 3
+    min_updates: int = 10_000
 
-    def fit(self, rows: list[np.ndarray], labels: np.ndarray, n_features: int) -> np.ndarray:
-        """The weights for rows of distinct feature numbers. Feature 0 is not penalized."""
-        pulls, squares = np.zeros(n_features), np.zeros(n_features)
+    def fit(self, rows: list[np.ndarray], labels: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The weights for rows of distinct feature numbers, each present with its fixed value.
+
+        Every row starts with feature 0, the intercept. The other weights are penalized and never
+        negative, since no amount of harmless text makes up for an insult.
+        """
+        pulls, squares = np.zeros(len(values)), np.zeros(len(values))
 
         def weights_of(pull: np.ndarray, root: np.ndarray) -> np.ndarray:
-            excess = np.clip(pull, -self.l1, self.l1) - pull
+            excess = np.maximum(-pull - self.l1, 0)
             excess[0] = -pull[0]
             return excess / ((self.beta + root) / self.alpha + self.l2)
 
@@ -63,10 +70,10 @@ class Ftrl:
         for _ in range(max(self.epochs, math.ceil(self.min_updates / len(rows)))):
             for row in random.permutation(len(rows)):
                 present = rows[row]
-                pull, square = pulls[present], squares[present]
+                pull, square, value = pulls[present], squares[present], values[present]
                 root = np.sqrt(square)
                 weights = weights_of(pull, root)
-                gradient = _logistic(weights.sum()) - labels[row]
+                gradient = (_logistic(weights @ value) - labels[row]) * value
                 square += gradient**2
                 squares[present] = square
                 pulls[present] = pull + gradient - (np.sqrt(square) - root) / self.alpha * weights
@@ -85,7 +92,8 @@ def hashed_grams(texts: pa.Array) -> np.ndarray:
     words = Words.of(texts)
     bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), string.punctuation)
     hashes, rows = hash_strings(bare)[words.codes], owners_of(words.lengths)
-    found = []
+    stems = hash_strings(pc.utf8_slice_codeunits(bare, 0, STEM_LENGTH))[words.codes]
+    found = [rows << FEATURE_BITS | stems.astype(np.uint32)]
     for number, places in enumerate(GRAMS):
         n = max(len(rows) - max(places, default=0), 0)
         grams = hashes[:n] + np.uint64(number)
@@ -103,21 +111,38 @@ def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct >> FEATURE_BITS, distinct.astype(np.uint32)
 
 
+def feature_values(per_text: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that speak for label 1, and how strongly (after Wang and Manning, 2012).
+
+    A feature's value is its log odds ratio less that ratio's standard error. Were all values 1, the
+    hundreds of common words of a text would soak up the gradient of its few telling ones.
+    """
+    features, n_all = np.unique(np.concatenate(per_text), return_counts=True)
+    features, n_all = features[n_all >= MIN_DOCUMENTS], n_all[n_all >= MIN_DOCUMENTS]
+    marked = np.sort(np.concatenate([features[:0], *compress(per_text, labels)]))
+    n_marked = np.searchsorted(marked, features, side="right") - np.searchsorted(marked, features)
+    share = (labels.sum() + 1) / (len(labels) + 2)
+    ones, zeros = n_marked + share, n_all - n_marked + 1 - share
+    values = np.log(ones / zeros * (1 - share) / share)
+    values -= (n_all * share * (1 - share)) ** -0.5
+    return features[values > 0], values[values > 0]
+
+
 def fit_shard(examples: pa.Table, learner: Ftrl) -> pa.Table:
     """The non-zero weights that ``learner`` finds for ``(text, label)``."""
     examples = examples.sort_by([("text", "ascending"), ("label", "ascending")])
-    per_text = []
+    labels, per_text = examples["label"].to_numpy(), []
     for piece in text_slices(examples.to_batches(), SLICE_BYTES):
         rows, features = _distinct(hashed_grams(piece["text"]))
         per_text += np.split(features, np.searchsorted(rows, np.arange(1, len(piece))))
-    features, counts = np.unique(np.concatenate(per_text), return_counts=True)
-    known = np.append(INTERCEPT, features[counts >= learner.min_documents])
+    features, values = feature_values(per_text, labels)
+    known, values = np.append(INTERCEPT, features), np.append(1.0, values)
 
     def coordinates(own: np.ndarray) -> np.ndarray:
         places = np.searchsorted(known, own, side="right") - 1
         return np.append(0, places[known[places] == own])
 
-    weights = learner.fit(list(map(coordinates, per_text)), examples["label"].to_numpy(), len(known))
+    weights = values * learner.fit(list(map(coordinates, per_text)), labels, values)
     return pa.table({"feature": known[weights != 0], "weight": weights[weights != 0]})
 
 
