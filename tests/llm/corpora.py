@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from wordkin.sources.tables import local_table
 
 # Names that the operators use for columns of their own.
-CLASHING = (
-    *("document", "text_hash", "size", "label", "counts", "score", "spans", "block", "node", "key"),
-    *("count", "tokens", "rank", "weight", "target", "copies", "is_first", "seed", "trains", "draw"),
-)
+CLASHING = """
+    document text_hash size label counts score spans block node key count tokens rank weight target
+    copies is_first seed trains draw
+""".split()
 
 
 def prose(seed: int, n_words: int = 60) -> str:

@@ -30,8 +30,12 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
     mixed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
     outputs = [spark.read.parquet(f"{tmp_path}/out/{name}") for name in STAGES]
-    assert {tuple(out.columns) for out in outputs} == {("doc_id", "text", "lang", "source", "n_chars")}
-    assert [rows(out) for out in outputs[:3]] == [made[:30] + made[first:] for first in (40, 42, 43)]
+    assert {tuple(out.columns) for out in outputs} == {
+        ("doc_id", "text", "lang", "source", "n_chars")
+    }
+    assert [rows(out) for out in outputs[:3]] == [
+        made[:30] + made[first:] for first in (40, 42, 43)
+    ]
     masked = f"{prose(41)} [EMAIL]"
     assert rows(outputs[3]) == [*made[:30], (43, masked, "en", "s1", len(masked))]
     assert set(rows(mixed)) <= set(rows(outputs[3]))

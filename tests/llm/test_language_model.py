@@ -38,7 +38,9 @@ def test_table_counts_follow_their_conditional(customers, appeal):
     chances = np.exp(logs - np.logaddexp.reduce(logs))
     mean = chances @ tables
     spread = math.sqrt(chances @ (tables - mean) ** 2)
-    drawn = seating.table_counts(np.full(len(KEYS), customers), np.full(len(KEYS), appeal), 0.8, KEYS)
+    drawn = seating.table_counts(
+        np.full(len(KEYS), customers), np.full(len(KEYS), appeal), 0.8, KEYS
+    )
     slack = 0.05 if customers <= seating.MAX_EXACT_CUSTOMERS else 0.005 * customers
     assert (drawn.mean(), drawn.std()) == pytest.approx((mean, spread), abs=slack)
 
@@ -72,7 +74,9 @@ def test_probabilities_of_all_texts_add_up_to_one(spark):
 
 def test_word_order_is_learned_whatever_the_partitioning(spark, monkeypatch):
     chance = random.Random(0)
-    runs = [[f"w{(start + i) % 50}" for i in range(30)] for start in chance.choices(range(50), k=99)]
+    runs = [
+        [f"w{(start + i) % 50}" for i in range(30)] for start in chance.choices(range(50), k=99)
+    ]
     texts = [" ".join(words) for words in [*runs, chance.sample(runs[-1], 30)]]
     docs, trains = documents_of(spark, texts), F.col("doc_id") < 98
     scores = language_model.score(docs, trains)

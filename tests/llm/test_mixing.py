@@ -60,7 +60,9 @@ def test_unreachable_moments_are_refused(spark, monkeypatch):
         mixing.plan(docs, mixing.cyclic_weights(docs, [1]), mixing.Recipe(moments=[("merit", 3)]))
 
 
-def test_the_query_misses_no_target_by_more_than_half_a_document(spark, shuffling_spark, medium_dir):
+def test_the_query_misses_no_target_by_more_than_half_a_document(
+    spark, shuffling_spark, medium_dir
+):
     result = queries.source_mix(spark, medium_dir)
     report = result.toPandas()
     assert (report["taken"] <= 2 * report["size"]).all()

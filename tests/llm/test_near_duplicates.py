@@ -60,7 +60,9 @@ def test_signature_distance_estimates_similarity():
 
 
 @pytest.mark.parametrize("tile_size", [4096, 8])
-def test_the_join_returns_exactly_the_unconnected_pairs_in_the_radius(spark, monkeypatch, tile_size):
+def test_the_join_returns_exactly_the_unconnected_pairs_in_the_radius(
+    spark, monkeypatch, tile_size
+):
     monkeypatch.setattr(hamming_join, "MAX_TILE_SIZE", tile_size)
     random = np.random.default_rng(1)
     centers = random.integers(256, size=(3, SIGNATURE_LENGTH), dtype=np.uint8).repeat(30, axis=0)
@@ -72,7 +74,9 @@ def test_the_join_returns_exactly_the_unconnected_pairs_in_the_radius(spark, mon
     connected = local_table(spark, [(node, 0) for node in range(20)], "node long, component long")
 
     pairs = combinations(range(90), 2)
-    near = [(a, b) for a, b in pairs if b >= 20 and (signatures[a] != signatures[b]).sum() <= RADIUS]
+    near = [
+        (a, b) for a, b in pairs if b >= 20 and (signatures[a] != signatures[b]).sum() <= RADIUS
+    ]
     assert 300 < len(near) < 900
     assert rows(hamming_join.HammingIndex.of(nodes, 90).crossing_pairs(connected, 80)) == near
 
@@ -103,7 +107,9 @@ def test_a_crowd_is_confirmed_with_few_pairs(spark, monkeypatch):
 
 
 def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
-    texts = [prose(0, 11), prose(0, 9).upper(), prose(1, 15), prose(1, 12), "a", "A\n", "É", "é", "", ""]
+    texts = [
+        prose(0, 11), prose(0, 9).upper(), prose(1, 15), prose(1, 12), "a", "A\n", "É", "é", "", ""
+    ]
     found = near_duplicates.find_groups(documents_of(spark, texts), Similarity(2))
     assert by_id(found, "n_shingles") == [10, 8, 14, 11, 1, 1, 1, 1, 0, 0]
     assert by_id(found, "component_id") == [0, 0, 2, 3, 4, 4, 6, 7, 8, 9]

@@ -19,8 +19,8 @@ def test_a_mail_thread_is_linked_cleaned_and_reordered(spark):
     texts = [
         "Shall we meet at the old harbour on Friday? Bring the maps with you.",
         "Does anybody have a spare tent for two?",
-        "On Monday, Ann wrote:\r\n> SHALL we meet at the old\r\n> harbour on Friday?\r\n\r\nGladly.",
-        "> Does anybody have a spare tent for two?\nI do.\n> Nobody ever said this.\nIt is 2 > 1 m.",
+        "Today, Ann wrote:\r\n> SHALL we meet at the old\r\n> harbour on Friday?\r\n\r\nGladly.",
+        "> Does anybody have a spare tent for two?\nI do.\n> Nobody said this.\nIt is 2 > 1 m.",
         "> > Shall we meet at the old harbour on Friday?\n> Gladly.\nThen so do I.",
         ">> Bring the maps with you.\nWhich maps?",
         "> A line from some book that is not in the thread.\nWise words.",
@@ -53,7 +53,9 @@ def test_random_reply_trees_survive_quoting(shuffling_spark):
         for turn, parent in enumerate(parents):
             paths.append((*(() if parent is None else paths[parent]), turn))
         for position, (*above, turn) in enumerate(sorted(paths)):
-            expected.append((conv_id, position, len(above), turn, parents[turn], "user", said[turn]))
+            expected.append(
+                (conv_id, position, len(above), turn, parents[turn], "user", said[turn])
+            )
     assert rows(quotations.link(local_table(shuffling_spark, turns, SCHEMA))) == expected
 
 

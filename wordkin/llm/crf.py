@@ -123,7 +123,8 @@ def expectations(
     lattice: Lattice, scores: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Every word's tag probabilities and the expected count of every transition."""
-    local, moves = np.exp(scores - scores.max(axis=0), dtype=float), np.exp(transitions, dtype=float)
+    local = np.exp(scores - scores.max(axis=0), dtype=float)
+    moves = np.exp(transitions, dtype=float)
     forward, backward = local / local.sum(axis=0), np.ones_like(local)
     for before, step in lattice.links():
         reached = moves.T @ forward[:, before]
@@ -162,7 +163,7 @@ class Crf:
         rate: float = 0.5,
         l2: float = 0.3,
     ) -> Crf:
-        """Maximize the penalized likelihood of labelled texts with RMSProp."""
+        """Maximize the penalized likelihood of labelled texts with RMSProp at a falling rate."""
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
         n_tags = 2 * len(kinds) + 1
         lattice = Lattice.of(pa.array([text for text, _ in examples], pa.string()))
@@ -180,13 +181,13 @@ class Crf:
         parameters = model.weights, model.transitions
         histories = [np.full_like(values, 1.0) for values in parameters]
         features = model._features_of(lattice)
-        for _ in range(steps):
+        for pace in np.linspace(rate, 0, steps, endpoint=False):
             gradients = model._gradients(lattice, features, truth)
             for values, gradient, history in zip(parameters, gradients, histories):
                 gradient += l2 * values
                 history *= 0.8
                 history += gradient**2
-                values -= rate * gradient / np.sqrt(history + 1)
+                values -= pace * gradient / np.sqrt(history + 1)
         return model
 
     def _features_of(self, lattice: Lattice) -> np.ndarray:

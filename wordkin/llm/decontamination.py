@@ -99,14 +99,20 @@ def _windows(rows: DataFrame, keep: Sequence[str], widths: Column, matching: Mat
     pattern, passage = F.concat_ws(" ", *parts), F.lower(F.concat_ws(" ", *tokens))
     key = F.xxhash64(F.when(n_literals >= matching.min_literals, pattern).otherwise(passage))
     return spelled.select(
-        *keep, "start", "width", key.alias("key"), pattern.alias("pattern"), passage.alias("passage")
+        *keep,
+        "start",
+        "width",
+        key.alias("key"),
+        pattern.alias("pattern"),
+        passage.alias("passage"),
     )
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> Lookup:
-    """The windows of all items as written, and without capitals for copies that lost theirs."""
+    """The windows of all items as written, and in the two cases that would hide their names."""
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    spellings = F.array(tokens_of(F.col("text")), tokens_of(F.lower("text")))
+    written = F.array_join(tokens_of(F.col("text")), " ")
+    spellings = F.array(*map(tokens_of, (written, F.lower(written), F.initcap(written))))
     tokenized = items.select(
         "item_id", F.xxhash64("text").alias("item_hash"), F.explode(spellings).alias("tokens")
     ).withColumn("item_tokens", F.size("tokens"))

@@ -117,7 +117,9 @@ def _compare_tiles(members: pa.Table, percent: int) -> pa.Table:
     """Compare the members of each tile across components; a pair counts in its first bucket."""
     sketches, nodes = Sketches.of(members), members["node"].to_numpy()
     row = owners_of(list_lengths(members["tiles"]))
-    tile, place = (field.to_numpy() for field in members["tiles"].combine_chunks().flatten().flatten())
+    tile, place = (
+        field.to_numpy() for field in members["tiles"].combine_chunks().flatten().flatten()
+    )
     component = members["component"].to_numpy()[row]
     order = np.lexsort((component, tile))
     row, tile, place, component = (column[order] for column in (row, tile, place, component))
@@ -180,7 +182,9 @@ class HammingIndex:
             f"array_max(filter({led}, b -> b.leader = node).size) AS followers",
         ).where("followers IS NOT NULL")
         followers = self.nodes.selectExpr(
-            "node AS b", f"{sketch} AS own", f"explode(array_except({led}.leader, array(node))) AS a"
+            "node AS b",
+            f"{sketch} AS own",
+            f"explode(array_except({led}.leader, array(node))) AS a",
         )
         lookup = Lookup.of(leaders.select("a", "leading.*", "followers"), load="followers")
         paired = lookup.select("a", f"{sketch} AS leading").join(followers, "a", spread_by=["b"])

@@ -2,8 +2,8 @@
 
 Every word and bigram of the training documents is counted, under a 64-bit hash; neither table is
 pruned or gathered anywhere. Documents are tokenized once, into blocks. A block sends its own counts
-of its distinct n-grams to their shards and gets the corpus's counts back, so that one shuffle of the
-n-grams serves both training and scoring.
+of its distinct n-grams to their shards and gets the corpus's counts back, so that one shuffle of
+the n-grams serves both training and scoring.
 """
 
 from __future__ import annotations

@@ -2,9 +2,10 @@
 
 Of all sampling rates that give every source its share of the words, those closest in relative
 entropy to a prior are ``prior * exp(multiplier of the source + tilt . features)``, cut off at the
-most copies allowed. Newton's method finds the multipliers from the convex dual, with one aggregation
-per step. Sources stay in a table throughout, so there may be any number of them: the Hessian is
-diagonal in their multipliers, and only its small Schur complement for the tilt is collected.
+most copies allowed. Newton's method finds the multipliers from the convex dual, with one
+aggregation per step. Sources stay in a table throughout, so there may be any number of them: the
+Hessian is diagonal in their multipliers, and only its small Schur complement for the tilt is
+collected.
 """
 
 from __future__ import annotations
@@ -104,8 +105,9 @@ def _targets(cells: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _derivatives(cells: DataFrame, sources: Lookup, recipe: Recipe, tilt: np.ndarray) -> DataFrame:
     """Each source's part of the dual's gradient and Hessian. Capped documents have no curvature."""
+    rate = recipe.rate(tilt)
     rated = sources.join(cells, "source", match_nulls=["source"]).withColumns(
-        {"mass": F.col("size") * recipe.rate(tilt), "is_free": recipe.rate(tilt) < recipe.max_copies}
+        {"mass": F.col("size") * rate, "is_free": rate < recipe.max_copies}
     )
     free, axes = "if(is_free, mass, 0D)", range(len(tilt))
     sums = [
@@ -124,7 +126,9 @@ def _balance(cells: DataFrame, targets: DataFrame, recipe: Recipe) -> tuple[Look
         "CASE WHEN target = 0 THEN double('-inf') "
         f"WHEN target = source_size * {recipe.max_copies} THEN double('inf') ELSE 0D END"
     )
-    table = targets.selectExpr("source", "source_size", "n_docs", "target", f"{start} AS multiplier")
+    table = targets.selectExpr(
+        "source", "source_size", "n_docs", "target", f"{start} AS multiplier"
+    )
     axes, tilt = range(len(recipe.moments)), np.zeros(len(recipe.moments))
     per_h = "/ nullif(h, 0)"
     for _ in range(MAX_STEPS):
@@ -142,7 +146,8 @@ def _balance(cells: DataFrame, targets: DataFrame, recipe: Recipe) -> tuple[Look
         gradient = np.array([sums[f"g{i}"] for i in axes]) / sums["words"]
         hessian = np.array([sums[f"h{i}_{j}"] for i, j in product(axes, axes)]) / sums["words"]
         hessian = hessian.reshape(len(tilt), len(tilt))
-        if sums["error"] <= TOLERANCE and all(gradient**2 <= TOLERANCE**2 * (1 + hessian.diagonal())):
+        meets_moments = all(gradient**2 <= TOLERANCE**2 * (1 + hessian.diagonal()))
+        if sums["error"] <= TOLERANCE and meets_moments:
             return sources, tilt
 
         step = -np.linalg.pinv(hessian, hermitian=True) @ gradient if len(tilt) else tilt
@@ -179,7 +184,9 @@ def _cutoffs(ranked: DataFrame, n_docs: int) -> DataFrame:
         .join(banded, ["source", "band"], match_nulls=["source"])
         .groupBy("source", "band", "missing", "priority")
         .agg(F.sum("size").alias("size"))
-        .selectExpr("source", f"if({halfway} > missing, priority, (band + 1) / {per_unit}) AS bound")
+        .selectExpr(
+            "source", f"if({halfway} > missing, priority, (band + 1) / {per_unit}) AS bound"
+        )
         .groupBy("source")
         .agg(F.min("bound").alias("cutoff"))
     )
@@ -213,9 +220,10 @@ class Mix:
 def plan(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     """Plan a mix of documents that have a ``source``, given ``weights(source, weight)``.
 
-    A null source is a source like any other. Sources without a positive weight and documents without
-    words get no copies. Each source misses its target by half of one document at most. Rows with
-    equal ids and texts count as one document there, since they get the same copies, in every run.
+    A null source is a source like any other. Sources without a positive weight and documents
+    without words get no copies. Each source misses its target by half of one document at most. Rows
+    with equal ids and texts count as one document there, since they get the same copies, in every
+    run.
     """
     if recipe.scale < 0 or recipe.max_copies < 1:
         raise ValueError("scale must not be negative, and max_copies must be 1 at least")

@@ -40,12 +40,12 @@ def learn(labelled: DataFrame, max_examples: int = 5_000) -> Crf:
     return Crf.fit(sorted(examples))
 
 
-def _with_additions(base: list[Span], predicted: list[Span]) -> list[Span]:
-    """The pattern spans and the predicted spans that touch none of them, by kind and start."""
+def with_additions(base: list[Span], others: list[Span]) -> list[Span]:
+    """The ``base`` spans and the ``others`` that overlap none of them, by kind and start."""
     taken = bytearray(max((span.end for span in base), default=0))
     for span in base:
         taken[span.start : span.end] = b"\1" * (span.end - span.start)
-    added = [span for span in predicted if not any(taken[span.start : span.end])]
+    added = [span for span in others if not any(taken[span.start : span.end])]
     ranks = {kind: rank for rank, kind in enumerate(NOTATIONS)}
     return sorted(base + added, key=lambda span: (ranks.get(span.kind, len(ranks)), span))
 
@@ -54,7 +54,7 @@ def _detect(texts: pa.Array, model: Crf) -> Iterator[tuple[list[Span], list[Span
     """The pattern spans and all spans of each text."""
     for piece in text_slices([pa.record_batch({"text": texts})], SLICE_BYTES):
         for base, predicted in zip(pattern_spans(piece["text"]), model.spans(piece["text"])):
-            yield base, _with_additions(base, predicted) if predicted else base
+            yield base, with_additions(base, predicted) if predicted else base
 
 
 def find(docs: DataFrame, model: Crf) -> DataFrame:

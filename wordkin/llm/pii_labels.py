@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wordkin.llm.crf import Span
 from wordkin.llm.documents import whole_text
-from wordkin.llm.pii import SPANS_SCHEMA, to_span_lists
+from wordkin.llm.pii import SPANS_SCHEMA, to_span_lists, with_additions
 from wordkin.llm.pii_patterns import pattern_spans
 from wordkin.llm.sampling import draw
 
@@ -70,7 +70,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         made = [_example(row["excerpt"], random.Random(row["seed"])) for row in batch.to_pylist()]
         texts = pa.array([text for text, _ in made], pa.string())
-        spans = [planted + found for (_, planted), found in zip(made, pattern_spans(texts))]
+        spans = [with_additions(own, found) for (_, own), found in zip(made, pattern_spans(texts))]
         yield pa.record_batch({"text": texts, "spans": to_span_lists(spans)})
 
 

@@ -69,7 +69,9 @@ class Sweep:
         discount = self.prior.parent_discount
         return seating.table_counts(customers, appeal, discount, self._keys(words, 0))
 
-    def popularity(self, words: np.ndarray, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    def popularity(
+        self, words: np.ndarray, customers: np.ndarray, tables: np.ndarray
+    ) -> np.ndarray:
         """Unnormalized draws from the parent, whose unseen tables enter with their mean weight."""
         shapes = np.maximum(customers - self.prior.parent_discount * tables, 1e-3)
         return seating.gammas(shapes, self._keys(words, 1)) + self.parent_appeal
@@ -123,10 +125,16 @@ def _reseat_bigrams(bigrams: DataFrame, drawn: DataFrame, sweep: Sweep) -> DataF
             joined = n - sweep.reseat(bigram_keys(context, word), n, weight)
             ends = np.stack([context, word])[:, joined > 0]
             words, places = np.unique(ends, return_inverse=True)
-            sums = (np.bincount(side, joined[joined > 0], len(words)).astype(int) for side in places)
-            yield pa.record_batch([words, 0 * words, *sums], ["word", "n", "joined_in", "joined_for"])
-
-    weights = Lookup.of(drawn.selectExpr("word", "n AS uses", "openness", "popularity"), load="uses")
+            sums = (
+                np.bincount(side, joined[joined > 0], len(words)).astype(int) for side in places
+            )
+            yield pa.record_batch(
+                [words, 0 * words, *sums], ["word", "n", "joined_in", "joined_for"]
+            )
+
+    weights = Lookup.of(
+        drawn.selectExpr("word", "n AS uses", "openness", "popularity"), load="uses"
+    )
     weighted = weights.select("word AS context", "openness").join(bigrams, "context")
     weighted = weights.select("word", "popularity").join(weighted, "word")
     columns = "context", "word", "n", "openness * popularity"
@@ -167,7 +175,8 @@ def predict(
     """The probability of each bigram's word after its context, averaged over ``sweeps[1:]``.
 
     ``bigrams`` has two rows of places in ``words``. ``joined[sweep]`` has the words' ``joined_in``
-    and ``joined_for``. The first sweep serves only to repeat the seating that the second starts with.
+    and ``joined_for``. The first sweep serves only to repeat the seating that the second starts
+    with.
     """
     context, word = bigrams
     keys = bigram_keys(words[context], words[word])

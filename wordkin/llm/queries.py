@@ -51,7 +51,9 @@ def _in_fold(fold: int, n_folds: int) -> Column:
 
 def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def _span_report(found: DataFrame, base: Column, kinds: Iterable[str]) -> DataFrame:
@@ -133,7 +135,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group, linking those that share 80% of their word pairs."""
     groups = near_duplicates.find_groups(read_documents(spark, data_dir), Similarity(width=2))
-    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
+    return groups.selectExpr(
+        "doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept"
+    )
 
 
 def chats_of(turns: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Turning threads in which people quote each other into chats without quotations.
 
-Lines that start with ``>`` are quotations, as deeply nested as they have such marks. Their sentences
-and lines are normalized, hashed and joined to the message that first said them. That tells what each
-message replies to, even if the quotation was shortened, wrapped anew or changed in case.
+Lines that start with ``>`` are quotations, as deeply nested as they have such marks. Their
+sentences and lines are normalized, hashed and joined to the message that first said them. That
+tells what each message replies to, even if the quotation was shortened, wrapped anew or changed in
+case.
 """
 
 from __future__ import annotations
@@ -81,8 +82,8 @@ def _parents(messages: DataFrame, min_chars: int) -> DataFrame:
 def link(turns: DataFrame, min_chars: int = 20) -> DataFrame:
     """Put ``turns(conv_id, turn, role, text)`` in reply order and remove their quotations.
 
-    Returns those columns with ``reply_to``, the turn that a message quotes, and its ``position`` and
-    ``depth`` in its conversation's reply trees. A link takes ``min_chars`` matching letters and
+    Returns those columns with ``reply_to``, the turn that a message quotes, and its ``position``
+    and ``depth`` in its conversation's reply trees. A link takes ``min_chars`` matching letters and
     digits, or all of a shorter quotation. A message without a link starts a thread of its own.
 
     Equal rows are one message. Rows without ``conv_id`` form one conversation. Messages without a
@@ -90,7 +91,9 @@ def link(turns: DataFrame, min_chars: int = 20) -> DataFrame:
     quotes, gives an empty message. Other columns are left out.
     """
     distinct = turns.select("conv_id", "turn", "role", whole_text().alias("text")).distinct()
-    numbered = number_rows(distinct, ["conv_id", F.asc_nulls_last("turn"), "role", "text"], "message")
+    numbered = number_rows(
+        distinct, ["conv_id", F.asc_nulls_last("turn"), "role", "text"], "message"
+    )
     messages = numbered.select("*", once(parse_lines(F.col("text"))).alias("lines"))
     parent_turns = numbered.selectExpr("message AS parent", "turn AS reply_to")
     links = _parents(messages, min_chars).join(parent_turns, "parent")
@@ -102,7 +105,7 @@ def link(turns: DataFrame, min_chars: int = 20) -> DataFrame:
 
 
 def to_chats(linked: DataFrame, max_messages: int = 64) -> DataFrame:
-    """``(conv_id, part, messages)``: each conversation in reply order, in parts of bounded length."""
+    """``(conv_id, part, messages)``: each conversation in reply order, in bounded parts."""
     fields = "position", "turn", "reply_to", "role", "text"
     return linked.groupBy("conv_id", F.expr(f"position div {max_messages}").alias("part")).agg(
         F.sort_array(F.collect_list(F.struct(*fields))).alias("messages")

@@ -30,7 +30,7 @@ def _events(tree: DataFrame) -> DataFrame:
 
 
 def depth_first(tree: DataFrame) -> DataFrame:
-    """``(message, position, depth)``, both from 0, for a checkpointed ``(conv_id, message, parent)``.
+    """``(message, position, depth)``, both from 0, for a stored ``(conv_id, message, parent)``.
 
     A message is followed by the replies to it. Replies to one message, and the messages of a
     conversation that have no parent, are ordered by their distinct, non-negative numbers.
@@ -40,7 +40,9 @@ def depth_first(tree: DataFrame) -> DataFrame:
         events, counted = checkpoint_and_measure(events, n_open="count(before)")
         if not counted["n_open"]:
             return events.where("event % 2 = 0").selectExpr(
-                "event div 2 AS message", "n_entered - 1 AS position", "n_entered - n_left - 1 depth"
+                "event div 2 AS message",
+                "n_entered - 1 AS position",
+                "n_entered - n_left - 1 depth",
             )
         earlier = events.selectExpr("event AS key", "struct(*) AS earlier")
         # Finished events get keys that match nothing, as their nulls would all meet in one task.
@@ -48,5 +50,6 @@ def depth_first(tree: DataFrame) -> DataFrame:
         events = keyed.join(earlier, "key", "left").selectExpr(
             "event",
             "earlier.before",
-            *(f"{name} + coalesce(earlier.{name}, 0) AS {name}" for name in ("n_entered", "n_left")),
+            "n_entered + coalesce(earlier.n_entered, 0) AS n_entered",
+            "n_left + coalesce(earlier.n_left, 0) AS n_left",
         )
