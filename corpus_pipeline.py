@@ -21,7 +21,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of every group whose five-word shingles overlap by 80%: that of the lowest id."""
+    """Keep the lowest id of every group whose five-word shingles overlap by 80%, as one row."""
     return near_duplicates.keep_one(docs)
 
 
