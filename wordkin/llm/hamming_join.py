@@ -30,7 +30,7 @@ from wordkin.llm.batches import (
 from wordkin.llm.minhash import SIGNATURE_LENGTH, SKETCH_SCHEMA, Sketches
 from wordkin.operators.lookup import Lookup
 from wordkin.runtime.scratch import checkpoint_and_measure
-from wordkin.runtime.session import shuffle_width
+from wordkin.runtime.session import cores
 
 SKETCH = ("n_shingles", "signature", "parity")
 # A bucket's size, its lowest node, and the sum of the hashes of its other nodes.
@@ -155,7 +155,7 @@ class HammingIndex:
     @classmethod
     def of(cls, nodes: DataFrame, n_nodes: int) -> HammingIndex:
         """Index a checkpointed table of distinct ``node`` ids and their sketches."""
-        n_parts = max(n_nodes // NODES_PER_BLOCK, shuffle_width(nodes.sparkSession))
+        n_parts = max(n_nodes // NODES_PER_BLOCK, cores(nodes.sparkSession))
         blocks = nodes.select("node", *SKETCH, F.pmod(F.xxhash64("node"), n_parts).alias("block"))
         answers = (
             blocks.select("block", "node", "signature")
@@ -204,8 +204,8 @@ class HammingIndex:
             split, n_split = _split_large_buckets(members)
             tiled, n_members = tiled.unionByName(split), n_members + n_split
 
-        # A sketch travels once to each shard that has any of its tiles.
-        n_shards = max(n_members // MEMBERS_PER_SHARD, shuffle_width(members.sparkSession))
+        # A sketch travels once to each shard that has any of its tiles, so fewer shards are better.
+        n_shards = max(n_members // MEMBERS_PER_SHARD, cores(members.sparkSession))
         shard = f"pmod(t.tile, {n_shards})"
         return (
             tiled.selectExpr("*", f"explode(array_distinct(transform(tiles, t -> {shard}))) shard")
