@@ -51,8 +51,10 @@ def _confirm(
     if not counted["n"]:
         return pairs
     uses = pairs.selectExpr("explode(array(a, b)) AS node").groupBy("node").count()
-    wanted = Lookup.of(nodes.select("node", *DOCUMENT_KEY).join(uses, "node"))
-    fetched = wanted.join(texts, DOCUMENT_KEY, match_nulls=["doc_id"])
+    # A single integer makes a far smaller hash table than a key of two columns.
+    key = F.xxhash64(F.col("doc_id").cast("long"), "text_hash").alias("key")
+    wanted = Lookup.of(nodes.select("node", key).join(uses, "node"))
+    fetched = wanted.join(texts.select(key, "text"), "key", spread_by=["key"])
     bodies = Lookup.of(fetched.select("node", "text", "count").distinct(), load="count")
     for end, other in ("ba", "ab"):
         side = bodies.select(f"node AS {end}", f"binary(text) AS text_{end}")
