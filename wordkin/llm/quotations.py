@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wordkin.functions.evaluation import once
 from wordkin.llm.documents import whole_text
 from wordkin.llm.reply_order import depth_first
+from wordkin.operators.lookup import Lookup
 from wordkin.operators.ranking import number_rows
 from wordkin.runtime.scratch import checkpoint
 
@@ -66,10 +67,13 @@ def _passages(messages: DataFrame) -> DataFrame:
 def _parents(messages: DataFrame, min_chars: int) -> DataFrame:
     """``(message, parent)``: the message quoted least deeply, then most, then latest."""
     passages = checkpoint(_passages(messages))
-    originals = passages.where("level = 0").groupBy("key").agg(F.min("message").alias("parent"))
+    uses = passages.groupBy("key").agg(
+        F.expr("min(message) FILTER (WHERE level = 0) AS parent"),
+        F.expr("count_if(level > 0) AS n_quotes"),
+    )
+    originals = Lookup.of(uses.where("parent IS NOT NULL AND n_quotes > 0"), load="n_quotes")
     return (
-        passages.where("level > 0")
-        .join(originals, "key")
+        originals.join(passages.where("level > 0"), "key")
         .where("parent < message")
         .groupBy("message", "level", "level_length", "parent")
         .agg(F.sum("length").alias("matched"))
