@@ -10,21 +10,13 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tests.building import all_distances, matrix_of, plain_cost, plain_lloyd, points_of
-from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, rows
+from tests.comparing import assert_same_rows, physical_plan, rows
 from tests.odd_tables import write_tables
-from wordkin.operators.clustering import (
-    center_table,
-    kernels,
-    lloyd,
-    mllib,
-    quality,
-    seeding,
-    training,
-    variants,
-)
-from wordkin.operators.clustering.centers import MAX_COORDINATES, Centers, assign
+from wordkin.operators.clustering import kernels, lloyd, mllib, quality, seeding, training, variants
+from wordkin.operators.clustering.centers import Centers, assign, ranked_distances
 from wordkin.operators.clustering.points import PointSet
-from wordkin.plans import catalog, clustering, inputs, sql, vectors
+from wordkin.operators.lookup import BROADCAST_SETTING
+from wordkin.plans import clustering, sql, vectors
 
 SETTLED = 0.02
 
@@ -97,30 +89,66 @@ def test_labels_before_and_after_the_last_move(spark, iterations, before, after)
         assert [row[2] for row in rows(assign(points, centers))] == labels
 
 
-def test_a_fit_releases_its_cache(spark):
-    lloyd.fit(points_of(spark, [[1], [3]]), Centers.numbered([[0]]), iterations=2)
-    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+def test_a_long_fit_caches_its_points_and_releases_them(spark, monkeypatch):
+    cache = spark._jsparkSession.sharedState().cacheManager()
+    assign_all, states = lloyd.assign_all, []
+
+    def watched(*arguments):
+        states.append(cache.isEmpty())
+        return assign_all(*arguments)
+
+    monkeypatch.setattr(lloyd, "assign_all", watched)
+    lloyd.fit(points_of(spark, [[1], [3]]), Centers.numbered([[0]]), lloyd.MIN_PASSES_TO_CACHE)
+    assert [*states, cache.isEmpty()] == [False, False, True]
 
 
 def test_impossible_requests_are_refused(spark):
     with pytest.raises(ValueError, match="at least one iteration"):
         lloyd.fit(points_of(spark, [[1]]), Centers.numbered([[0]]), iterations=0)
+
+
+@pytest.mark.parametrize(
+    "query", [vectors.nearest_center, vectors.center_distances, clustering.kmeans_fit]
+)
+def test_one_setting_limits_the_centers_of_every_query(spark, small_dir, query):
+    session, n_bytes = spark.newSession(), 10 * 13 * 8
+    session.conf.set(BROADCAST_SETTING, n_bytes)
+    assert query(session, small_dir).count() > 0
+    session.conf.set(BROADCAST_SETTING, n_bytes - 1)
+    with pytest.raises(ValueError, match=f"exceed {BROADCAST_SETTING}"):
+        query(session, small_dir)
+
+
+def test_too_many_seeds_are_refused_before_they_are_collected(cramped_spark):
     with pytest.raises(ValueError, match="exceed"):
-        Centers(np.arange(2), np.zeros((2, MAX_COORDINATES)))
+        seeding.sample_points(points_of(cramped_spark, [[1, 2]]), k=1000)
+
+
+def test_distances_in_small_chunks_are_the_same(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    points = points_of(spark, random.random((90, 2)))
+    centers = Centers.numbered(random.random((9, 2)))
+
+    def reports():
+        silhouettes = quality.silhouettes(PointSet(points), centers)
+        return ranked_distances(points, centers), quality.profile(points, centers), silhouettes
+
+    whole, squared_distances = reports(), kernels.squared_distances
+
+    def bounded(rows, columns):
+        assert len(rows) * len(columns) <= 20
+        return squared_distances(rows, columns)
 
+    monkeypatch.setattr(kernels, "MAX_SCORES_AT_ONCE", 20)
+    monkeypatch.setattr(kernels, "squared_distances", bounded)
+    for chunked, expected in zip(reports(), whole):
+        assert_same_rows(chunked, expected)
 
-def test_centers_too_many_to_share_give_the_same_results(spark, odd_dir, monkeypatch):
-    points, start = inputs.feature_points(spark, odd_dir), inputs.start_table(spark, odd_dir)
-    shared = center_table.fit(points, start, 12, iterations=2)
 
-    monkeypatch.setattr("wordkin.operators.clustering.centers.MAX_COORDINATES", 24)
-    monkeypatch.setattr(center_table, "COORDINATES_PER_PART", 12)
-    sharded = center_table.fit(points, start, 12, iterations=2)
-    columns = "cluster_id", "n_points", "cost", "posexplode(concat(center, mean, coord_sums))"
-    assert_same_rows(sharded.selectExpr(*columns), shared.selectExpr(*columns))
-    labelled = vectors.nearest_center(spark, odd_dir)
-    assert "FlatMapCoGroupsInArrow" in physical_plan(labelled)
-    assert_matches_sql(labelled, catalog.statement(vectors.nearest_center), odd_dir)
+def test_a_trained_model_does_not_depend_on_the_partitioning(spark):
+    points = points_of(spark, np.random.default_rng(0).random((500, 3)))
+    first, second = (mllib.train_centers(points.repartition(n), k=8).centers for n in (1, 5))
+    np.testing.assert_allclose(first.coordinates, second.coordinates)
 
 
 def test_a_lone_cluster_has_no_neighbor_and_no_silhouette(spark):

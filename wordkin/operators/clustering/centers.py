@@ -2,31 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.functions.vectors import is_usable
 from wordkin.operators.arrays import to_matrix, to_vectors
 from wordkin.operators.clustering import kernels
+from wordkin.operators.lookup import BROADCAST_SETTING, broadcast_budget
 
-# Centers are sent to every task, so a model may hold at most this many numbers (32 MB).
-MAX_COORDINATES = 1 << 22
 
+def _max_centers(spark: SparkSession, width: int) -> int:
+    return broadcast_budget(spark) // (8 * (width + 1))
 
-class TooManyCenters(ValueError):
-    """A model is too large to share; :mod:`.center_table` can still label and fit with it."""
 
-
-def check_model_size(k: int, width: int) -> None:
-    if k * width > MAX_COORDINATES:
-        raise TooManyCenters(f"{k} centers of {width} coordinates exceed {MAX_COORDINATES} numbers")
+def check_model_size(spark: SparkSession, k: int, width: int) -> None:
+    """Refuse a model that is too large to send to every executor."""
+    if k > _max_centers(spark, width):
+        raise ValueError(f"{k} centers of {width} coordinates exceed {BROADCAST_SETTING}")
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,9 +36,6 @@ class Centers:
     ids: np.ndarray
     coordinates: np.ndarray
 
-    def __post_init__(self) -> None:
-        check_model_size(*self.coordinates.shape)
-
     def __len__(self) -> int:
         return len(self.ids)
 
@@ -62,6 +59,11 @@ class Centers:
     def moved_to(self, coordinates: np.ndarray) -> Centers:
         return Centers(self.ids, coordinates)
 
+    def broadcast(self, spark: SparkSession) -> Broadcast[np.ndarray]:
+        """The coordinates, sent once to every executor after a check of their size."""
+        check_model_size(spark, *self.coordinates.shape)
+        return spark.sparkContext.broadcast(self.coordinates)
+
     def to_frame(self, spark: SparkSession, **columns: np.ndarray) -> DataFrame:
         """One row per center: ``cluster_id``, ``center`` and the given numbers or vectors."""
         arrays = {"cluster_id": self.ids, "center": self.coordinates, **columns}
@@ -76,9 +78,9 @@ def by_dimension(centers: DataFrame, vector: str = "center") -> DataFrame:
 
 
 def _collect_usable(table: DataFrame, width: int, *keys: str) -> list[Row]:
-    most = MAX_COORDINATES // width
+    most = _max_centers(table.sparkSession, width)
     rows = table.where(is_usable("center", width)).select(*keys, "center").take(most + 1)
-    check_model_size(len(rows), width)
+    check_model_size(table.sparkSession, len(rows), width)
     return rows
 
 
@@ -99,11 +101,12 @@ def assign(points: DataFrame, centers: Centers) -> DataFrame:
 
     Only the vectors leave the JVM and nothing is shuffled, so this works on streams too.
     """
+    ids, shared = centers.ids, centers.broadcast(points.sparkSession)
 
     @F.arrow_udf("cluster_id bigint, sq_dist double")
     def nearest(vectors: pa.Array) -> pa.Array:
-        positions, distances = kernels.nearest(to_matrix(vectors), centers.coordinates)
-        fields = [centers.ids[positions], distances]
+        positions, distances = kernels.nearest(to_matrix(vectors), shared.value)
+        fields = [ids[positions], distances]
         return pa.StructArray.from_arrays(fields, names=["cluster_id", "sq_dist"])
 
     # Marked as nondeterministic so that a later filter on the result does not evaluate it again.
@@ -114,26 +117,27 @@ def assign(points: DataFrame, centers: Centers) -> DataFrame:
 
 def ranked_distances(points: DataFrame, centers: Centers) -> DataFrame:
     """``(point_id, cluster_id, sq_dist, rank)`` for each point's centers, nearest first."""
+    ids, shared = centers.ids, centers.broadcast(points.sparkSession)
 
-    @F.arrow_udf("cluster_ids array<bigint>, sq_dists array<double>")
-    def ranked(vectors: pa.Array) -> pa.Array:
-        distances = kernels.squared_distances(to_matrix(vectors), centers.coordinates)
-        order = distances.argsort(axis=1, kind="stable")
-        fields = [centers.ids[order], np.take_along_axis(distances, order, axis=1)]
-        return pa.StructArray.from_arrays(map(to_vectors, fields), ["cluster_ids", "sq_dists"])
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (batch[rows] for batch in batches for rows in kernels.chunks(len(batch), len(ids)))
+        for chunk in chunks:
+            distances = kernels.squared_distances(to_matrix(chunk["vector"]), shared.value)
+            order = distances.argsort(axis=1, kind="stable")
+            lists = map(to_vectors, [ids[order], np.take_along_axis(distances, order, axis=1)])
+            yield pa.record_batch([chunk["point_id"], *lists], ["point_id", "ids", "distances"])
 
     return (
         points.where(F.lit(len(centers) > 0))
-        .select("point_id", ranked.asNondeterministic()("vector").alias("ranked"))
-        .selectExpr("*", "posexplode(ranked.cluster_ids) AS (position, cluster_id)")
-        .selectExpr(
-            "point_id", "cluster_id", "ranked.sq_dists[position] AS sq_dist", "position + 1 AS rank"
-        )
+        .selectExpr("bigint(point_id) AS point_id", "vector")
+        .mapInArrow(rank, "point_id bigint, ids array<bigint>, distances array<double>")
+        .selectExpr("*", "posexplode(ids) AS (place, cluster_id)")
+        .selectExpr("point_id", "cluster_id", "distances[place] AS sq_dist", "place + 1 AS rank")
     )
 
 
 def with_centers(labelled: DataFrame, centers: Centers, **columns: np.ndarray) -> DataFrame:
     """Add the ``center`` of each row's ``cluster_id``, and any further values per center."""
-    # Centers checks its own size, which bounds this broadcast.
+    check_model_size(labelled.sparkSession, *centers.coordinates.shape)
     model = F.broadcast(centers.to_frame(labelled.sparkSession, **columns))
     return labelled.join(model, "cluster_id")

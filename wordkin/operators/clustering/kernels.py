@@ -11,6 +11,12 @@ import numpy as np
 MAX_SCORES_AT_ONCE = 1 << 20
 
 
+def chunks(n_points: int, n_centers: int) -> list[slice]:
+    """Ranges of the points whose distances to all centers fit into memory together."""
+    step = max(1, MAX_SCORES_AT_ONCE // max(n_centers, 1))
+    return [slice(start, start + step) for start in range(0, n_points, step)]
+
+
 def squared_norms(rows: np.ndarray) -> np.ndarray:
     """Squared lengths, summed from left to right so that equal rows give equal bits."""
     return np.cumsum(rows * rows, axis=1)[:, -1]
@@ -18,6 +24,8 @@ def squared_norms(rows: np.ndarray) -> np.ndarray:
 
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The squared distance from each point (a row) to each center (a column)."""
+    if 0 < len(points) < len(centers):
+        return squared_distances(centers, points).T
     return np.column_stack([squared_norms(points - center) for center in centers])
 
 
@@ -37,8 +45,8 @@ def _nearest_in_chunk(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the position of the first nearest center and the squared distance to it."""
-    n_chunks = 1 + len(points) * len(centers) // MAX_SCORES_AT_ONCE
+    positions = np.zeros(len(points), np.int64)
     with np.errstate(over="ignore", invalid="ignore"):
-        chunks = np.array_split(points, n_chunks)
-        positions = np.concatenate([_nearest_in_chunk(chunk, centers) for chunk in chunks])
+        for rows in chunks(len(points), len(centers)):
+            positions[rows] = _nearest_in_chunk(points[rows], centers)
         return positions, squared_norms(points - centers[positions])

@@ -83,12 +83,15 @@ def assign_all(
     Changes are counted against the ``earlier`` centers; without them, every point has changed.
     """
     shapes = [(len(model), 3 + model.width) for model in models]
+    spark = points.rows.sparkSession
+    shared = [model.broadcast(spark) for model in filter(len, models)]
+    former = earlier.broadcast(spark) if earlier else None
 
     def totals(coordinates: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        before = kernels.nearest(coordinates, earlier.coordinates)[0] if earlier else -1
+        before = kernels.nearest(coordinates, former.value)[0] if former else -1
         parts = []
-        for model in filter(len, models):
-            positions, distances = kernels.nearest(coordinates, model.coordinates)
+        for model in (broadcast.value for broadcast in shared):
+            positions, distances = kernels.nearest(coordinates, model)
             figures = np.ones(len(weights)), distances, positions != before, *coordinates.T
             sums = [np.bincount(positions, weights * figure, len(model)) for figure in figures]
             parts.append(np.column_stack(sums))

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from wordkin.functions.vectors import is_usable, squared_distance
 from wordkin.operators.clustering.centers import Centers, check_model_size, with_centers
-from wordkin.operators.clustering.lloyd import Assignment
+from wordkin.operators.clustering.lloyd import Assignment, assign_once
 from wordkin.operators.clustering.points import PointSet, usable
 from wordkin.operators.clustering.seeding import DEFAULT_SEED
 from wordkin.operators.clustering.training import settle
 
 FEATURES = "ml_features"
 
+COORDINATES_PER_PARTITION = 4_000_000
+MIN_PARTITIONS = 4
+
 
 def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn(FEATURES, array_to_vector("vector"))
@@ -43,18 +46,30 @@ def model_of(spark: SparkSession, centers: Centers) -> KMeansModel:
     return _fit(rows, k=max(len(centers), 2), initMode="random", maxIter=1, seed=DEFAULT_SEED)
 
 
+def _canonical_layout(rows: DataFrame, n_coordinates: int) -> DataFrame:
+    """Partition and order the points by their values alone, as MLlib's draws follow the layout."""
+    n_partitions = max(MIN_PARTITIONS, n_coordinates // COORDINATES_PER_PARTITION)
+    points = rows.select(F.xxhash64("point_id", "vector").alias("place"), "vector")
+    return points.repartition(n_partitions, "place").sortWithinPartitions("place")
+
+
 def _train(rows: DataFrame, k: int, seed: int) -> tuple[KMeansModel | None, Assignment]:
-    """MLlib's own model, None without points, and the settled fit that follows from it.
+    """MLlib's own model, None without points or for k = 1, and the settled fit that follows.
 
     MLlib may stop early or leave a cluster empty. The pass that measures the clusters notices both,
     and iterates further in that rare case.
     """
-    first = rows.select(F.size("vector").alias("width")).first()
-    model = None
-    if first is not None:
-        check_model_size(k, first.width)
-        model = _fit(rows, k=k, seed=seed)
-    return model, settle(PointSet(rows), {k: centers_of(model)}, seed)[k]
+    points, model = PointSet(rows), None
+    n_points, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if not n_points:
+        start = Centers.numbered([])
+    elif k == 1:
+        start = assign_once(points, Centers.numbered([[0.0] * width])).means
+    else:
+        check_model_size(rows.sparkSession, k, width)
+        model = _fit(_canonical_layout(rows, n_points * width), k=k, seed=seed)
+        start = centers_of(model)
+    return model, settle(points, {k: start}, seed)[k]
 
 
 def train_centers(rows: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Assignment:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.functions.evaluation import rounded
@@ -16,18 +19,21 @@ from wordkin.operators.ranking import exact_medians
 from wordkin.runtime.scratch import checkpoint
 
 
-def _neighbors(centers: Centers) -> dict[str, np.ndarray]:
-    """Each center's nearest other center and the distance to it; masked if it is alone."""
-    positions, gaps = np.zeros(len(centers), dtype=int), np.zeros(len(centers))
-    for own, center in enumerate(centers.coordinates):
-        distances = kernels.squared_norms(centers.coordinates - center)
-        distances[own] = np.inf
-        positions[own], gaps[own] = distances.argmin(), np.sqrt(distances.min())
-    alone = len(centers) == 1
-    return {
-        "neighbor_id": np.ma.masked_array(centers.ids[positions], alone),
-        "gap": np.ma.masked_array(gaps, alone),
-    }
+def _neighbors(spark: SparkSession, centers: Centers) -> DataFrame:
+    """Each center's nearest other center and the distance to it; null if it is alone."""
+    ids, shared = centers.ids, centers.broadcast(spark)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (batch[rows] for batch in batches for rows in kernels.chunks(len(batch), len(ids)))
+        for own in (chunk["id"].to_numpy() for chunk in chunks):
+            distances = kernels.squared_distances(shared.value[own], shared.value)
+            distances[np.arange(len(own)), own] = np.inf
+            found = ids[distances.argmin(axis=1)], np.sqrt(distances.min(axis=1))
+            masked = (pa.array(column, mask=np.full(len(own), len(ids) == 1)) for column in found)
+            yield pa.record_batch([ids[own], *masked], ["cluster_id", "neighbor_id", "gap"])
+
+    schema = "cluster_id bigint, neighbor_id bigint, gap double"
+    return spark.range(len(centers)).mapInArrow(search, schema)
 
 
 def profile(rows: DataFrame, centers: Centers) -> DataFrame:
@@ -43,7 +49,7 @@ def profile(rows: DataFrame, centers: Centers) -> DataFrame:
         F.expr("min(struct(distance, point_id)).point_id AS typical_point_id"),
     )
     return (
-        centers.to_frame(rows.sparkSession, **_neighbors(centers))
+        _neighbors(rows.sparkSession, centers)
         .join(members, "cluster_id", "left")
         .fillna({"n_points": 0, "cost": 0.0})
         .select(*members.columns, "neighbor_id", "gap")
@@ -57,13 +63,14 @@ def silhouettes(points: PointSet, centers: Centers) -> DataFrame:
     the cluster's variance, so two passes give the exact value without pairing any points.
     """
     found = assign_once(points, centers)
-    sizes, means = found.sizes, found.means.coordinates
+    spark, sizes = points.rows.sparkSession, found.sizes
+    shared, means = centers.broadcast(spark), found.means.broadcast(spark)
     variances = np.maximum(found.costs / np.maximum(sizes, 1) - found.squared_shifts, 0.0)
     variances[sizes == 0] = np.inf
 
-    def scores(coordinates: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        own = kernels.nearest(coordinates, centers.coordinates)[0]
-        to_clusters = kernels.squared_distances(coordinates, means) + variances
+    def chunk_scores(coordinates: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        own = kernels.nearest(coordinates, shared.value)[0]
+        to_clusters = kernels.squared_distances(coordinates, means.value) + variances
         at_own = (np.arange(len(own)), own)
         inside = to_clusters[at_own] * sizes[own] / np.maximum(sizes[own] - 1, 1)
         to_clusters[at_own] = np.inf
@@ -71,10 +78,13 @@ def silhouettes(points: PointSet, centers: Centers) -> DataFrame:
         larger = np.maximum(inside, outside)
         defined = (sizes[own] > 1) & np.isfinite(outside) & (larger > 0)
         score = np.divide(outside - inside, larger, out=np.zeros(len(own)), where=defined)
-        return np.bincount(own, score * weights, minlength=len(centers))
+        return np.bincount(own, score * weights, minlength=len(sizes))
+
+    def scores(coordinates: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        chunks = kernels.chunks(len(weights), len(sizes))
+        return sum(chunk_scores(coordinates[rows], weights[rows]) for rows in chunks)
 
     mean_scores = points.sum(scores, len(centers)) / np.maximum(sizes, 1)
-    spark = points.rows.sparkSession
     clusters = centers.to_frame(spark, n_points=sizes.astype(np.int64), silhouette=mean_scores)
     return clusters.where("n_points > 0").drop("center")
 
@@ -115,10 +125,11 @@ def cross_tabulate(rows: DataFrame, first: Centers, second: Centers) -> DataFram
     The columns are ``cluster_id``, ``center``, ``other_id``, ``other_center`` and ``n_points``.
     """
     shape = len(first), len(second)
-    check_model_size(shape[0] * shape[1], first.width)
+    check_model_size(rows.sparkSession, shape[0] * shape[1], first.width)
+    models = [model.broadcast(rows.sparkSession) for model in (first, second)]
 
     def shared(coordinates: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        cells = [kernels.nearest(coordinates, model.coordinates)[0] for model in (first, second)]
+        cells = [kernels.nearest(coordinates, model.value)[0] for model in models]
         return np.bincount(np.ravel_multi_index(cells, shape), weights, shape[0] * shape[1])
 
     counts = PointSet(rows).sum(shared, shape[0] * shape[1]).astype(np.int64)

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from wordkin.functions.vectors import uniform_hash
 from wordkin.operators.clustering import kernels
-from wordkin.operators.clustering.centers import Centers, assign
+from wordkin.operators.clustering.centers import Centers, assign, check_model_size
 from wordkin.operators.clustering.lloyd import assign_once
 from wordkin.operators.clustering.points import PointSet
 
 DEFAULT_SEED = 42
+# Collecting this many vectors costs less than a job that measures one.
+MAX_UNMEASURED_POINTS = 64
 
 OVERSAMPLING_PASSES = 3
 CANDIDATES_PER_CENTER = 2
@@ -28,7 +30,10 @@ def as_centers(seeds: list[Row]) -> Centers:
 
 
 def first_points(rows: DataFrame, k: int, *order: Column) -> list[Row]:
-    """The first ``k`` points by ``order`` and then by id."""
+    """The first ``k`` points by ``order`` and then by id. The size of many is checked first."""
+    if k > MAX_UNMEASURED_POINTS:
+        for (width,) in rows.select(F.size("vector")).take(1):
+            check_model_size(rows.sparkSession, k, width)
     return rows.orderBy(*order, "point_id").limit(k).select("point_id", "vector").collect()
 
 

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from wordkin.functions import blogs, text
 from wordkin.functions.evaluation import once
+from wordkin.runtime.session import shuffle_width
 
 POST = "post"
 SENTENCE = "sentence"
 UNITS = (POST, SENTENCE)
 
+LARGE_FILE_BYTES = 4 << 20
+
 
 def _replace(rows: DataFrame, column: str, *new: Column) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name != column), *new)
@@ -50,6 +53,19 @@ def extract_posts(corpus: DataFrame) -> DataFrame:
     return trim_posts(cut_posts(corpus))
 
 
+def spread_posts(corpus: DataFrame, min_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """:func:`extract_posts`, with the posts of large files dealt out to all tasks.
+
+    Unless every file counts as large, the corpus is read twice so that only those are shuffled.
+    """
+    width = shuffle_width(corpus.sparkSession)
+    if min_file_bytes == 0:
+        return trim_posts(cut_posts(corpus).repartition(width))
+    is_large = F.octet_length("content") >= min_file_bytes
+    dealt = cut_posts(corpus.where(is_large)).repartition(width)
+    return trim_posts(cut_posts(corpus.where(~is_large)).union(dealt))
+
+
 def extract_dated_posts(corpus: DataFrame) -> DataFrame:
     """The posts with the date that precedes each, and the attributes in their file's name."""
     parts = F.arrays_zip(

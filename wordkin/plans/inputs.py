@@ -8,7 +8,7 @@ from wordkin.operators.clustering import points
 from wordkin.operators.clustering.centers import Centers, collect_centers
 from wordkin.operators.words import units
 from wordkin.operators.words.index import WordIndex
-from wordkin.sources.tables import read_table, spread_if_small
+from wordkin.sources.tables import has_few_row_groups, read_table, spread_if_small
 
 FEATURE_WIDTH = 12
 EMBEDDING_WIDTH = 64
@@ -33,9 +33,9 @@ def delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts of the corpus. Posts are spread rather than files, as one file may have most."""
-    bodies = units.cut_posts(corpus(spark, data_dir))
-    return units.trim_posts(spread_if_small(bodies, data_dir, "blog_corpus"))
+    """The posts of the corpus. Those of large files are spread, and all of a small table's."""
+    is_small = has_few_row_groups(spark, data_dir, "blog_corpus")
+    return units.spread_posts(corpus(spark, data_dir), 0 if is_small else units.LARGE_FILE_BYTES)
 
 
 def word_sets(spark: SparkSession, data_dir: str, unit: str) -> DataFrame:
@@ -74,10 +74,6 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.usable(raw_embeddings(spark, data_dir), EMBEDDING_WIDTH)
 
 
-def start_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "start_centers")
-
-
 def start_centers(spark: SparkSession, data_dir: str) -> Centers:
     """The usable start centers, collected after a check of their size."""
-    return collect_centers(start_table(spark, data_dir), FEATURE_WIDTH)
+    return collect_centers(read_table(spark, data_dir, "start_centers"), FEATURE_WIDTH)

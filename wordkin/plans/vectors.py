@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from wordkin.jobs.kmeans import store_vectors
-from wordkin.operators.clustering import center_table, points, seeding
-from wordkin.operators.clustering.centers import by_dimension, ranked_distances
+from wordkin.operators.clustering import lloyd, points, seeding
+from wordkin.operators.clustering.centers import assign, by_dimension, ranked_distances
 from wordkin.operators.clustering.points import PointSet
 from wordkin.plans import inputs, sql
 from wordkin.plans.inputs import FEATURE_WIDTH, PLANE_COLUMNS
@@ -83,8 +83,7 @@ CENTER_DISTANCES_SQL = f"""
 
 def nearest_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point labelled with the closest of the given centers."""
-    rows, centers = inputs.feature_points(spark, data_dir), inputs.start_table(spark, data_dir)
-    labelled = center_table.label(rows, centers, FEATURE_WIDTH)
+    labelled = assign(inputs.feature_points(spark, data_dir), inputs.start_centers(spark, data_dir))
     return labelled.select("point_id", "cluster_id", "sq_dist")
 
 
@@ -95,8 +94,8 @@ NEAREST_CENTER_SQL = f"""
 
 def center_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """One k-means step laid open: each cluster's size and sums, and the mean it moves to."""
-    rows, start = inputs.feature_points(spark, data_dir), inputs.start_table(spark, data_dir)
-    step = center_table.fit(rows, start, FEATURE_WIDTH, iterations=1)
+    rows, start = inputs.feature_points(spark, data_dir), inputs.start_centers(spark, data_dir)
+    step = lloyd.fit(rows, start, iterations=1).to_frame(spark)
     return by_dimension(step, "mean").selectExpr(
         "cluster_id", "dim", "n_points", "coord_sums[dim] AS coord_sum", "value"
     )

@@ -44,12 +44,16 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def has_few_row_groups(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether reading a table would leave cores idle."""
+    table = HadoopPath(spark, f"{data_dir}/{name}.parquet")
+    return max(table.n_files(), table.size() // ROW_GROUP_BYTES) < cores(spark)
+
+
 def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Deal ``rows`` out to all cores if the table behind them has too few row groups for that.
 
     Other tables are parallel as they are read, and are not shuffled.
     """
     spark = rows.sparkSession
-    table = HadoopPath(spark, f"{data_dir}/{name}.parquet")
-    row_groups = max(table.n_files(), table.size() // ROW_GROUP_BYTES)
-    return rows.repartition(cores(spark)) if row_groups < cores(spark) else rows
+    return rows.repartition(cores(spark)) if has_few_row_groups(spark, data_dir, name) else rows
