@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 
 from tests.building import TWO_BLOGS, corpus_of, points_of
-from tests.comparing import assert_same_rows, lines_of, rows
-from tests.odd_tables import blog
+from tests.comparing import assert_same_rows, lines_of, physical_plan, rows
+from tests.odd_tables import MONDAY, blog, write_tables
 from wordkin.cli import main
 from wordkin.jobs import similarity
 from wordkin.jobs.actions import run_action
@@ -19,7 +19,7 @@ from wordkin.jobs.kmeans import fit_resumably
 from wordkin.operators.clustering.centers import Centers
 from wordkin.operators.words import units
 from wordkin.operators.words.counts import Counts
-from wordkin.plans import catalog, clustering, runs, vectors
+from wordkin.plans import catalog, clustering, inputs, runs, streams, vectors
 from wordkin.runtime.paths import HadoopPath
 from wordkin.sources.result_files import DATASETS, ResultFolder
 from wordkin.sources.sequence_file import write_corpus
@@ -66,7 +66,7 @@ def test_a_run_writes_four_datasets(finished):
 def test_single_files_hold_the_same_lines_as_the_returned_scores(spark, finished, tmp_path):
     arguments = {"target": str(finished / "corpus"), "output": str(tmp_path), "unit": "post"}
     report = run_action(spark, "sim", single_file=True, **arguments)
-    assert str(report) == f"sim wrote {tmp_path} from 4 units"
+    assert str(report) == f"sim wrote {tmp_path} from 4 units, 4 words and 8 pairs"
     assert all_lines(tmp_path) == all_lines(finished / "results")
     assert len(list(tmp_path.glob("*/part-*"))) == 4
     written = similarity.read_scores(ResultFolder(spark, str(tmp_path)))
@@ -109,7 +109,7 @@ def test_resuming_completes_the_scores_from_the_saved_counts(spark, finished, tm
     assert run(spark, "resume", output) == 0
     assert all_lines(output) == all_lines(finished / "results")
     assert before.items() <= stamps(output).items()
-    assert similarity.resume(spark, str(output)) == []
+    assert similarity.resume(spark, str(output)) is None
 
 
 def test_resuming_unfinished_counts_needs_the_corpus(spark, finished, tmp_path):
@@ -120,6 +120,57 @@ def test_resuming_unfinished_counts_needs_the_corpus(spark, finished, tmp_path):
     assert all_lines(output) == all_lines(finished / "results")
 
 
+def test_a_run_cannot_be_resumed_with_another_unit_or_corpus(spark, finished, tmp_path):
+    output, other = tmp_path / "output", tmp_path / "other"
+    stopped_copy(finished / "results", output, "pairs.dat", "similarities.dat")
+    write_corpus(corpus_of(spark, {"a": blog("elk owl")}), str(other))
+    before = stamps(output)
+    assert run(spark, "resume", output, "--target", finished / "corpus", "--unit", "sentence") == 1
+    assert run(spark, "resume", output, "--target", other, "--unit", "post") == 1
+    assert stamps(output) == before
+
+
+def test_a_resumed_run_still_writes_single_files(spark, finished, tmp_path):
+    whole, stopped = tmp_path / "whole", tmp_path / "stopped"
+    assert run(spark, "sim", finished / "corpus", whole, "post", "--single-file") == 0
+    shutil.copytree(whole, stopped, ignore=shutil.ignore_patterns("*_SUCCESS*", "similarities.dat"))
+    assert run(spark, "resume", stopped, "--target", finished / "corpus") == 0
+    assert all_lines(stopped) == all_lines(whole)
+    assert len(list(stopped.glob("*/part-*"))) == 4
+
+
+def test_runs_with_different_units_are_not_merged(spark, finished, tmp_path, caplog):
+    assert run(spark, "sim", finished / "corpus", tmp_path / "sentences", "sentence") == 0
+    assert run(spark, "merge", finished / "results", tmp_path / "sentences", tmp_path / "both") == 1
+    assert not (tmp_path / "both").exists()
+    assert [r.levelname for r in caplog.records if "different units" in r.getMessage()] == ["ERROR"]
+
+
+def test_a_delivery_neither_hides_a_combined_corpus_nor_changes_the_unit(spark, finished, tmp_path):
+    assert run(spark, "deliver", finished / "files", tmp_path, "--unit", "post") == 0
+    before = stamps(finished) | stamps(tmp_path)
+    assert run(spark, "deliver", finished / "files", finished / "corpus") == 1
+    assert run(spark, "deliver", finished / "files", tmp_path, "--unit", "sentence") == 1
+    assert stamps(finished) | stamps(tmp_path) == before
+
+
+def test_a_streamed_corpus_scores_like_a_combined_one(spark, finished, tmp_path):
+    files = [(name, MONDAY, content.encode("latin-1")) for name, content in TWO_BLOGS.items()]
+    data_dir = write_tables(tmp_path / "tables", blog_files=files)
+    streams.stream_combine_files(spark, data_dir, str(tmp_path / "stream"))
+    assert run(spark, "sim", tmp_path / "stream", tmp_path / "results", "post") == 0
+    assert all_lines(tmp_path / "results") == all_lines(finished / "results")
+
+
+def test_a_large_vocabulary_is_joined_once_for_all_datasets(spark, cramped_spark, odd_dir):
+    roomy, cramped = (
+        similarity.Results.of_posts(inputs.posts(session, odd_dir), "sentence")
+        for session in (spark, cramped_spark)
+    )
+    assert "Join" not in physical_plan(cramped.scores)
+    assert_same_rows(cramped.scores, roomy.scores)
+
+
 def test_merged_runs_equal_one_run(spark, finished, tmp_path):
     for name, content in TWO_BLOGS.items():
         posts = units.extract_posts(corpus_of(spark, {name: content}))
@@ -152,7 +203,11 @@ def test_an_archive_takes_a_delivery_once_even_across_a_stop(spark, tmp_path, mo
     outcomes = dict(archive.upsert(delivery).collect())
     assert outcomes == {"one.xml": "unchanged", "two.xml": "updated", "three.xml": "inserted"}
     assert_archive_holds(archive, DELIVERY)
-    assert rows(archive.pair_changes(since=1)) == [("hen", "owl", 1, 0), ("hen", "red", 1, 2)]
+    changes = archive.pair_changes(since=1)
+    plan = physical_plan(changes)
+    assert plan.count("FileScan") == 1
+    assert "Exchange" not in plan.split("FileScan")[0].split("Join")[1]
+    assert rows(changes) == [("hen", "owl", 1, 0), ("hen", "red", 1, 2)]
 
     assert {row.outcome for row in archive.upsert(delivery).collect()} == {"unchanged"}
     assert archive.store.latest().version == 2
@@ -215,6 +270,16 @@ def test_both_kinds_of_kmeans_find_two_clear_groups(spark, tmp_path, method):
     assert rows(quarantine.select("point_id", "status")) == [(6, "not_finite")]
 
 
+@pytest.mark.parametrize("method", [["--iterations", 3], []])
+@pytest.mark.parametrize(("k", "costs"), [(1, [9, 9, 36]), (2, [0, 0, 0])])
+def test_kmeans_labels_bare_vectors(spark, tmp_path, method, k, costs):
+    bare = points_of(spark, [[1], [1], [10]]).selectExpr("vector AS features")
+    bare.write.parquet(str(tmp_path / "in"))
+    assert run(spark, "kmeans", tmp_path / "in", tmp_path, "-k", k, "--dimensions", 1, *method) == 0
+    labels = spark.read.parquet(str(tmp_path / "labels")).select("features", "sq_dist")
+    assert rows(labels) == list(zip([[1], [1], [10]], costs))
+
+
 @pytest.mark.parametrize(("k", "dimensions"), [(0, 12), (2, 3)])
 def test_kmeans_without_any_center_fails(spark, odd_dir, tmp_path, k, dimensions):
     options = ["-k", k, "--dimensions", dimensions, "--iterations", 1]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,12 +12,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests.building import all_distances, matrix_of
-from tests.comparing import assert_matches_sql, rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows
 from tests.odd_tables import MONDAY
 from wordkin.operators.clustering.centers import Centers
-from wordkin.plans import inputs, sql, streams
+from wordkin.plans import catalog, inputs, sql, streams
 from wordkin.runtime.paths import HadoopPath
 from wordkin.sources.tables import local_table, read_table
+from wordkin.sources.versioned import VersionedStore
 from wordkin.streaming.base import StreamJob
 from wordkin.streaming.points import KMeansStream, LabelStream
 from wordkin.streaming.posts import DailyPairStream, WordCountStream
@@ -114,3 +116,30 @@ def test_no_day_is_applied_twice_and_points_of_closed_days_are_kept_apart(spark,
     deliver(job, points((0, 99.0), (2, 8.0)))
     assert rows(job.centers()) == [(0, [6.0], 2.0)]
     assert rows(job.store.latest().read(job.TOO_LATE).select("point_id")) == [(99,)]
+
+
+@pytest.mark.parametrize("name", [name for name in catalog.all_queries() if "stream" in name])
+def test_nothing_is_lost_where_folders_move_file_by_file(
+    spark, odd_dir, tmp_path, monkeypatch, name
+):
+    query, move, replay = catalog.all_queries()[name], HadoopPath.move_to, streams.replay
+
+    def move_slowly(source: HadoopPath, target: HadoopPath) -> None:
+        if "/inbox/" not in str(target):
+            return move(source, target)
+        target.make_folder()
+        for file_name in source.names():
+            move(source / file_name, target / file_name)
+            time.sleep(0.3)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(HadoopPath, "move_to", move_slowly)
+        patch.setattr(
+            streams, "replay", lambda table, *a, **b: replay(table.repartition(3), *a, **b)
+        )
+        result = query(spark, odd_dir, str(tmp_path))
+    if statement := catalog.statement(query):
+        assert_matches_sql(result, statement, odd_dir)
+    else:
+        assert_same_rows(result, query(spark, odd_dir))
+    assert KMeansStream.TOO_LATE not in VersionedStore(spark, f"{tmp_path}/store").latest().tables

@@ -31,7 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     deliver.add_argument("--unit", choices=UNITS, help="have a new archive keep counts per unit")
 
     sim = commands.add_parser("sim", help="count and score the word pairs of a corpus")
-    sim.add_argument("target", help="the combined corpus or archive")
+    sim.add_argument("target", help="the combined corpus, archive or streamed corpus")
     sim.add_argument("output", help="the folder for the four result datasets")
     sim.add_argument("unit", choices=UNITS, help="what two words must share to count as a pair")
     sim.add_argument("--single-file", action="store_true", help="write one file per dataset")
@@ -39,14 +39,14 @@ def _parser() -> argparse.ArgumentParser:
     resume = commands.add_parser("resume", help="finish a sim run that was stopped")
     resume.add_argument("output", help="the folder of the stopped run")
     resume.add_argument("--target", help="its corpus, needed only if its counts are unfinished")
-    resume.add_argument("--unit", choices=UNITS, help="its unit, needed along with --target")
+    resume.add_argument("--unit", choices=UNITS, help="its unit, if the run did not record it")
 
     merge = commands.add_parser("merge", help="score the summed counts of earlier runs")
     merge.add_argument("runs", nargs="+", help="the output folders of those runs")
     merge.add_argument("output", help="the folder for the four merged datasets")
 
     kmeans = commands.add_parser("kmeans", help="cluster a Parquet table of vectors")
-    kmeans.add_argument("source", help="a table with the columns point_id and features")
+    kmeans.add_argument("source", help="a table with the column features, and perhaps point_id")
     kmeans.add_argument("output", help="the folder for centers, labels and quarantine")
     kmeans.add_argument("-k", type=int, required=True, help="the number of clusters")
     kmeans.add_argument("--dimensions", type=int, required=True, help="the length of a vector")

@@ -38,9 +38,10 @@ class Report:
     def __str__(self) -> str:
         if not self.succeeded:
             return f"{self.action} failed to write {self.location}: {self.error}"
-        is_scored = isinstance(self.result, similarity.Results)
-        total = f" from {self.result.n_units} units" if is_scored else ""
-        return f"{self.action} wrote {self.location}{total}"
+        if not isinstance(self.result, similarity.Results):
+            return f"{self.action} wrote {self.location}"
+        totals = f"{self.result.n_words} words and {self.result.n_pairs} pairs"
+        return f"{self.action} wrote {self.location} from {self.result.n_units} units, {totals}"
 
     def or_raise(self) -> Any:
         """The job's result, for callers that cannot go on without it."""
@@ -58,5 +59,7 @@ def run_action(spark: SparkSession, action: str, **arguments: Any) -> Report:
         report = Report(action, location, result=ACTIONS[action](spark, **arguments))
     except Exception as error:
         report = Report(action, location, error=error)
-    log.info("%s", report, exc_info=report.error)
+        log.error("%s", report, exc_info=log.isEnabledFor(logging.INFO))
+    else:
+        log.info("%s", report)
     return report

@@ -57,6 +57,10 @@ class Archive:
         """Store the first version, with counts per ``unit`` if one is named."""
         if self.exists():
             raise FileExistsError(f"{self.store.root} already holds an archive")
+        if self.store.foreign_names():
+            raise FileExistsError(
+                f"{self.store.root} holds other files, which an archive would hide"
+            )
         empty = self.store.at(0)
         files = FILES.put(empty, corpus.select("file_name", "content"))
         if unit is None:
@@ -90,24 +94,44 @@ class Archive:
         return compared.select("file_name", "outcome")
 
     def pair_changes(self, since: int) -> DataFrame:
-        """``n_before`` and ``n_after`` of the pairs whose count is not what it was at a version."""
-        before = self.store.at(since).read(PAIR_COUNTS.name)
-        after = self.store.latest().read(PAIR_COUNTS.name)
+        """``n_before`` and ``n_after`` of the pairs whose count is not what it was at a version.
+
+        Only the layers that differ are added up. The changed pairs are then looked up in one scan.
+        """
+        name, pair = PAIR_COUNTS.name, PAIR_COUNTS.keys
+        before, after = self.store.at(since), self.store.latest()
+
+        def only_in(one: Snapshot, other: Snapshot) -> DataFrame:
+            return one.read(name, sorted({*one.folders(name)} - {*other.folders(name)}))
+
+        changes = Lookup.of(
+            only_in(after, before)
+            .unionByName(only_in(before, after).withColumn("n_ab", -F.col("n_ab")))
+            .groupBy(*pair)
+            .agg(F.expr("sum(n_ab) AS gain"))
+            .where("gain != 0")
+        )
         return (
-            before.selectExpr("word_a", "word_b", "n_ab AS n_before", "0L AS n_after")
-            .union(after.selectExpr("word_a", "word_b", "0L", "n_ab"))
-            .groupBy("word_a", "word_b")
-            .agg(F.expr("sum(n_before) AS n_before"), F.expr("sum(n_after) AS n_after"))
-            .where("n_before != n_after")
+            changes.join(before.read(name), pair, "left_semi")
+            .selectExpr(*pair, "n_ab", "0L AS gain")
+            .union(changes.table.selectExpr(*pair, "0L", "gain"))
+            .groupBy(*pair)
+            .agg(F.expr("sum(n_ab) AS n_before"), F.expr("sum(n_ab + gain) AS n_after"))
         )
 
 
 def deliver(spark: SparkSession, folder: str, target: str, unit: str | None = None) -> None:
     """Merge the files directly in ``folder`` into the archive at ``target``.
 
-    The first delivery creates the archive, with counts per ``unit`` if one is named.
+    The first delivery creates the archive, with counts per ``unit`` if one is named. A target that
+    holds anything else, such as a combined corpus, is refused, and so is another unit later on.
     """
     archive = Archive(spark, target)
+    counted = archive.store.latest().notes.get("unit")
+    if archive.exists() and unit not in (None, counted):
+        raise ValueError(
+            f"{target} counts {f'per {counted}' if counted else 'nothing'}, not {unit}s"
+        )
     # Small files are slow to open, and a delivery is needed more than once.
     delivery = checkpoint(units.corpus_of_files(read_folder(spark, folder)))
     if archive.exists():

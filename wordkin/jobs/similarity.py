@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordkin.jobs.archive import Archive
 from wordkin.operators.words import units
@@ -13,7 +15,8 @@ from wordkin.operators.words.counts import Counts
 from wordkin.operators.words.index import WordIndex
 from wordkin.operators.words.pairing import both_orders
 from wordkin.operators.words.scoring import similarities
-from wordkin.runtime.scratch import checkpoint
+from wordkin.runtime.paths import HadoopPath
+from wordkin.runtime.scratch import checkpoint_and_measure
 from wordkin.runtime.threads import side_by_side
 from wordkin.sources.folder import read_folder
 from wordkin.sources.result_files import (
@@ -24,29 +27,44 @@ from wordkin.sources.result_files import (
     TOTAL,
     WORDS,
     Dataset,
+    Origin,
     ResultFolder,
 )
 from wordkin.sources.sequence_file import read_corpus, write_corpus
+from wordkin.streaming.posts import CorpusStream
 
 
 @dataclass(frozen=True)
 class Results:
-    """The unit total, the word counts, and the pairs with all the counts that scoring needs."""
+    """The unit total, the word counts, and the pairs with all the counts that scoring needs.
+
+    The pairs are joined with their words once, and checkpointed for the datasets that share them.
+    ``n_pairs`` counts them in both orders.
+    """
 
     n_units: int
     words: DataFrame
     marginals: DataFrame
+    n_pairs: int
+
+    @classmethod
+    def _saving(cls, n_units: int, words: DataFrame, marginals: DataFrame) -> Results:
+        columns = "word_a", "word_b", "n_a", "n_b", "n_ab"
+        saved, measured = checkpoint_and_measure(marginals.select(*columns), n_pairs="2 * count(*)")
+        return cls(n_units, words, saved.withColumn("n_units", F.expr(f"{n_units}L")), **measured)
 
     @classmethod
     def of_posts(cls, posts: DataFrame, unit: str) -> Results:
-        """Count once; the pair counts are checkpointed for the datasets that share them."""
         index = WordIndex.of(units.word_sets(units.split_units(posts, unit)))
-        marginals = index.marginals(checkpoint(index.pair_counts()))
-        return cls(index.units.n_units, index.vocabulary.table, marginals)
+        return cls._saving(index.units.n_units, index.vocabulary.table, index.marginals())
 
     @classmethod
     def of_counts(cls, counts: Counts) -> Results:
-        return cls(counts.n_units, counts.words, counts.marginals())
+        return cls._saving(counts.n_units, counts.words, counts.marginals())
+
+    @cached_property
+    def n_words(self) -> int:
+        return self.words.count()
 
     @property
     def scores(self) -> DataFrame:
@@ -81,9 +99,17 @@ def _unused_folder(spark: SparkSession, output: str) -> ResultFolder:
 
 
 def read_posts(spark: SparkSession, target: str) -> DataFrame:
-    """The posts of a combined corpus, be it a SequenceFile dataset or an archive."""
-    archive = Archive(spark, target)
-    return units.extract_posts(archive.corpus() if archive.exists() else read_corpus(spark, target))
+    """The posts of a combined corpus: a SequenceFile dataset, an archive or a stream's folder."""
+    archive, stream = Archive(spark, target), CorpusStream(spark, target)
+    if archive.exists():
+        return units.spread_posts(archive.corpus())
+    return units.spread_posts(stream.table() if stream.exists() else read_corpus(spark, target))
+
+
+def _describe_corpus(spark: SparkSession, target: str) -> str:
+    """A corpus's path and size, which no later delivery leaves as it is."""
+    location = HadoopPath(spark, target)
+    return f"{location} with {location.size()} bytes"
 
 
 def read_counts(folder: ResultFolder) -> Counts:
@@ -118,9 +144,11 @@ def score(
     units.check_unit(unit)
     folder = _unused_folder(spark, output)
     posts = read_posts(spark, target)
+    origin = Origin(unit, _describe_corpus(spark, target), single_file)
     results = Results.of_posts(posts, unit)
     if not allow_empty and results.n_units == 0 and posts.isEmpty():
         raise ValueError(f"{target} holds no posts")
+    folder.begin(origin)
     results.write(folder, single_file)
     return results
 
@@ -129,37 +157,49 @@ def save_counts(posts: DataFrame, unit: str, output: str) -> Results:
     """Write the three count datasets only, for :func:`resume` or :func:`merge` to score later."""
     folder = _unused_folder(posts.sparkSession, output)
     results = Results.of_posts(posts, unit)
+    folder.begin(Origin(unit))
     results.write_counts(folder)
     return results
 
 
 def resume(
     spark: SparkSession, output: str, target: str | None = None, unit: str | None = None
-) -> list[Dataset]:
-    """Finish a stopped run, and return the datasets that had to be completed.
+) -> Results | None:
+    """Finish a stopped run in the way that it was started; return None if it had finished.
 
-    Finished datasets are not touched. The corpus at ``target`` is needed, with the run's ``unit``,
-    only if the run stopped before its counts were saved.
+    Finished datasets are not touched. The corpus at ``target`` is needed only if the run stopped
+    before its counts were saved. Another unit, and another or a changed corpus, are refused.
     """
     folder = ResultFolder(spark, output)
+    origin = folder.origin()
+    origin.check(unit=unit)
+    unit = unit or origin.unit
     unfinished = [dataset for dataset in DATASETS if not folder.is_finished(dataset)]
     if not unfinished:
-        return []
+        return None
     if unfinished == [SCORES]:
         results = Results.of_counts(read_counts(folder))
     elif target is None or unit is None:
         raise ValueError(f"{output} holds no finished counts; name the corpus and the unit")
     else:
+        origin.check(corpus=_describe_corpus(spark, target))
         results = Results.of_posts(read_posts(spark, target), unit)
     for dataset in unfinished:
-        folder.complete(dataset, results.rows(dataset))
-    return unfinished
+        folder.complete(dataset, results.rows(dataset), origin.single_file)
+    return results
 
 
 def merge(spark: SparkSession, runs: Sequence[str], output: str) -> Results:
-    """Add up the saved counts of runs over different posts, and write the datasets of the whole."""
+    """Add up the saved counts of runs over different posts, and write the datasets of the whole.
+
+    Runs with different units are refused.
+    """
     folder = _unused_folder(spark, output)
-    counts = Counts.sum([read_counts(ResultFolder(spark, run)) for run in runs])
-    results = Results.of_counts(counts.checkpoint())
+    parts = [ResultFolder(spark, run) for run in runs]
+    known_units = sorted({part.origin().unit for part in parts} - {None})
+    if len(known_units) > 1:
+        raise ValueError(f"the runs have different units: {', '.join(known_units)}")
+    results = Results.of_counts(Counts.sum([read_counts(part) for part in parts]))
+    folder.begin(Origin(*known_units))
     results.write(folder)
     return results

@@ -1,11 +1,14 @@
 """Tables of a versioned store that take changes without being rewritten each time.
 
 A change is stored as a layer of its own, at a cost in proportion to the change, and layers are
-merged when the table is read. Once there are ``max_layers``, the next change merges them for good.
+merged when the table is read. Once there are ``max_layers``, the next change merges the newest of
+them for good. An older layer takes part only when those have grown to near its size, so a row is
+rewritten a logarithmic number of times and small changes leave a large base alone.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -18,16 +21,41 @@ from wordkin.operators.words.counts import Counts
 from wordkin.sources.versioned import Snapshot, Write
 
 MAX_LAYERS = 16
+# A layer is merged once the newer ones add up to this share of its size.
+MERGE_SHARE = 0.5
+
+
+def _due_layers(snapshot: Snapshot, layers: list[str], max_layers: int) -> list[str]:
+    """The newest ``layers``, oldest first, that the next change has to take in."""
+    due, size = [], 0
+    for layer in reversed(layers if len(layers) >= max_layers else []):
+        own = snapshot.size(layer)
+        if due and size < MERGE_SHARE * own:
+            break
+        due, size = [layer, *due], size + own
+    return due
+
+
+def append(snapshot: Snapshot, table: str, rows: DataFrame, max_layers: int = MAX_LAYERS) -> Write:
+    """The write that adds ``rows`` to a plain table."""
+    due = _due_layers(snapshot, snapshot.folders(table), max_layers)
+    merged = rows.unionByName(snapshot.read(table, due)) if due else rows
+    return Write(table, merged, merged=tuple(due))
 
 
 @dataclass(frozen=True)
 class SummedTable:
-    """A table whose columns other than ``keys`` add up. Rows whose ``count`` falls to 0 vanish."""
+    """A table whose columns other than ``keys`` add up. Rows whose ``count`` falls to 0 vanish.
+
+    If ``partition`` names a date or number among the keys, each of its values has its own layers,
+    which only changes to that value rewrite.
+    """
 
     name: str
     keys: tuple[str, ...]
     count: str
     max_layers: int = MAX_LAYERS
+    partition: str | None = None
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         sums = (F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in self.keys)
@@ -37,12 +65,23 @@ class SummedTable:
         rows = snapshot.read(self.name)
         return self._merge(rows) if len(snapshot.folders(self.name)) > 1 else rows
 
+    def _due(self, snapshot: Snapshot, change: DataFrame) -> list[str]:
+        if self.partition is None:
+            return _due_layers(snapshot, snapshot.folders(self.name), self.max_layers)
+        layers = defaultdict(list)
+        for folder in snapshot.folders(self.name):
+            layers[folder.rpartition("=")[2]].append(folder)
+        if all(len(own) < self.max_layers for own in layers.values()):
+            return []
+        touched = change.selectExpr(f"string({self.partition})").distinct().collect()
+        due = (_due_layers(snapshot, layers[value], self.max_layers) for (value,) in touched)
+        return [layer for own in due for layer in own]
+
     def add(self, snapshot: Snapshot, change: DataFrame) -> Write:
         """The write that adds ``change``, which has one row per key."""
-        if len(snapshot.folders(self.name)) < self.max_layers:
-            return Write(self.name, change)
-        merged = self._merge(change.unionByName(snapshot.read(self.name)))
-        return Write(self.name, merged, replace=True)
+        due = self._due(snapshot, change)
+        rows = self._merge(change.unionByName(snapshot.read(self.name, due))) if due else change
+        return Write(self.name, rows, merged=tuple(due), layer_per=self.partition)
 
 
 @dataclass(frozen=True)
@@ -53,8 +92,8 @@ class KeyedTable:
     key: str
     max_layers: int = MAX_LAYERS
 
-    def _layers(self, snapshot: Snapshot) -> list[DataFrame]:
-        return [snapshot.read(self.name, [folder]) for folder in snapshot.folders(self.name)]
+    def _layers(self, snapshot: Snapshot, folders: list[str]) -> list[DataFrame]:
+        return [snapshot.read(self.name, [folder]) for folder in folders]
 
     def _merge(self, layers: list[DataFrame]) -> DataFrame:
         # Only the keys of later layers are gathered, so the large first layer is just filtered.
@@ -68,14 +107,16 @@ class KeyedTable:
         )
 
     def read(self, snapshot: Snapshot) -> DataFrame:
-        is_layered = len(snapshot.folders(self.name)) > 1
-        return self._merge(self._layers(snapshot)) if is_layered else snapshot.read(self.name)
+        folders = snapshot.folders(self.name)
+        if len(folders) < 2:
+            return snapshot.read(self.name)
+        return self._merge(self._layers(snapshot, folders))
 
     def put(self, snapshot: Snapshot, change: DataFrame) -> Write:
         """The write that inserts or replaces the rows of ``change``, which has one row per key."""
-        if len(snapshot.folders(self.name)) < self.max_layers:
-            return Write(self.name, change)
-        return Write(self.name, self._merge([*self._layers(snapshot), change]), replace=True)
+        due = _due_layers(snapshot, snapshot.folders(self.name), self.max_layers)
+        rows = self._merge([*self._layers(snapshot, due), change]) if due else change
+        return Write(self.name, rows, merged=tuple(due))
 
 
 WORD_COUNTS = SummedTable("word_counts", ("word",), "n_word")

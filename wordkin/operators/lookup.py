@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
 
-from wordkin.runtime.scratch import checkpoint_and_measure
+from wordkin.runtime.scratch import checkpoint, checkpoint_and_measure
 from wordkin.runtime.session import SHUFFLE_PARTITIONS, shuffle_width
 
 log = logging.getLogger(__name__)
@@ -119,28 +119,37 @@ class Lookup:
         log.info("joining on %s by shuffle, as the table has %d bytes", keys, self.n_bytes)
         return self._join_salted(facts, keys, how, match_nulls, spread_by or facts.columns)
 
+    def stored(self, facts: DataFrame) -> DataFrame:
+        """``facts`` made fit for :meth:`join_stored`: checkpointed, if they will be read twice."""
+        is_read_once = self.is_small or broadcast_limit(facts.sparkSession) <= 0
+        return facts if is_read_once else checkpoint(facts)
+
     def join_stored(
-        self, facts: DataFrame, on: str | Sequence[str], match_nulls: Sequence[str] = ()
+        self,
+        facts: DataFrame,
+        on: str | Sequence[str],
+        how: str = "inner",
+        match_nulls: Sequence[str] = (),
     ) -> DataFrame:
-        """An inner :meth:`join` on unique keys, for ``facts`` that are cheap to read twice.
+        """An inner or left :meth:`join` on unique keys, for ``facts`` that are cheap to read twice.
 
         If the table is too large to broadcast but its most used rows match most facts, as the top
         of a vocabulary does, those rows are broadcast and only the other facts are shuffled.
         """
         limit = broadcast_limit(facts.sparkSession)
         if self.is_small or limit <= 0:
-            return self.join(facts, on, "inner", match_nulls)
+            return self.join(facts, on, how, match_nulls)
         # Rows above this load would fill half the limit at most, if they are of average size.
         is_head = F.col("_load") > self.total_load / (self.n_rows * limit / self.n_bytes / 2)
         head = Lookup.of(self._rows.where(is_head), load="_load")
         if not head.is_small or head.total_load < self.total_load / 2:
-            return self.join(facts, on, "inner", match_nulls)
+            return self.join(facts, on, how, match_nulls)
 
         tail_load = self.total_load - head.total_load
         tail = replace(self, _rows=self._rows.where(~is_head), total_load=tail_load)
         others = head.join(facts, on, "left_anti", match_nulls)
         matched = head.join(facts, on, "inner", match_nulls)
-        return matched.unionByName(tail.join(others, on, "inner", match_nulls))
+        return matched.unionByName(tail.join(others, on, how, match_nulls))
 
     def _join_salted(
         self,

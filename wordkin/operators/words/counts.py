@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -71,18 +71,14 @@ class Counts:
             pairs.groupBy("word_a", "word_b").agg(F.expr("sum(n_ab) AS n_ab")),
         )
 
-    def checkpoint(self) -> Counts:
-        """The same counts with the pairs computed once, for a caller that reads them repeatedly."""
-        return replace(self, pairs=checkpoint(self.pairs))
-
     def marginals(self) -> DataFrame:
         """The pairs with ``n_a``, ``n_b`` and ``n_units``. Fails on a word that has no count."""
         words = Lookup.of(self.words, load="n_word")
-        pairs = self.pairs
+        pairs = words.stored(self.pairs)
         for side in "ab":
             counts = words.select(f"word AS word_{side}", f"n_word AS n_{side}")
             checked = f"coalesce(n_{side}, raise_error(concat('no count for word ', word_{side})))"
-            pairs = counts.join(pairs, f"word_{side}", "left").withColumn(
+            pairs = counts.join_stored(pairs, f"word_{side}", "left").withColumn(
                 f"n_{side}", F.expr(checked)
             )
         return pairs.withColumn("n_units", F.expr(f"{self.n_units}L"))

@@ -186,12 +186,12 @@ class WordIndex:
 
     def describe(self, pairs: DataFrame) -> DataFrame:
         """Add the group, the words and their counts to id pairs, turned so that word_a < word_b."""
-        described = pairs
-        for side, group in (("a", self.by), ("b", [])):
+        described = self.vocabulary.stored(pairs)
+        for side, group in (("b", []), ("a", self.by)):
             words = self.vocabulary.select(
                 *group, f"word AS word_{side}", f"n_word AS n_{side}", f"word_id AS id_{side}"
             )
-            described = words.join(described, f"id_{side}")
+            described = words.join_stored(described, f"id_{side}")
         turned = {
             f"{name}_{side}": F.expr(f"if(word_a < word_b, {name}_{side}, {name}_{other})")
             for name in ("id", "word", "n")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,14 @@ class HadoopPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The name and size of each file directly in this folder, which is listed page by page."""
+        if self._fs.isDirectory(self._path):
+            entries = self._fs.listStatusIterator(self._path)
+            while entries.hasNext():
+                if (entry := entries.next()).isFile():
+                    yield entry.getPath().getName(), entry.getLen()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -17,15 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.runtime.paths import HadoopPath
-from wordkin.runtime.scratch import checkpoint_and_measure
+from wordkin.runtime.scratch import checkpoint_and_measure, scratch_folder
 from wordkin.runtime.session import task_count
 
 FILES_SCHEMA = "file_path string, content binary"
+LISTING_SCHEMA = "file_path string, size bigint"
 
 # Hadoop's names for the file systems that Arrow knows under another one.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-NAMES_PER_BATCH = 10_000
+NAMES_PER_PAGE = 100_000
 BYTES_PER_TASK = 128 << 20
 BYTES_PER_BATCH = 16 << 20
 OPEN_COST_BYTES = 64 << 10
@@ -39,29 +40,37 @@ def _locate(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + path
 
 
-def _top_level_files(system: fs.FileSystem, root: str) -> Iterator[tuple[str, int]]:
-    """The name and size of each file directly in ``root``."""
-    if system.get_file_info(root).type != fs.FileType.Directory:
-        return iter(())
-    if isinstance(system, fs.LocalFileSystem):
-        # Arrow returns a listing all at once, which a mounted folder can avoid.
-        return ((entry.name, entry.stat().st_size) for entry in os.scandir(root) if entry.is_file())
-    entries = system.get_file_info(fs.FileSelector(root))
-    return ((entry.base_name, entry.size) for entry in entries if entry.is_file)
+def _pages(files: Iterator[tuple[str, int]]) -> Iterator[pa.RecordBatch]:
+    while page := list(islice(files, NAMES_PER_PAGE)):
+        yield pa.record_batch(list(zip(*page)), names=["file_path", "size"])
+
+
+def _list_mounted(spark: SparkSession, root: str) -> DataFrame:
+    """List a folder in a task. Hadoop would hide the files that look like its checksums."""
+
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = os.scandir(root) if os.path.isdir(root) else ()
+        return _pages((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
+
+    return spark.range(1, numPartitions=1).mapInArrow(list_names, LISTING_SCHEMA)
+
+
+def list_remote(spark: SparkSession, folder: str) -> DataFrame:
+    """List a folder through Hadoop, storing each page as it comes. Arrow would hold all at once."""
+    pages = scratch_folder(spark, "listing")
+    for page in _pages(HadoopPath(spark, folder).files()):
+        spark.createDataFrame(pa.table(page)).coalesce(1).write.parquet(pages, mode="append")
+    return spark.read.schema(LISTING_SCHEMA).parquet(pages)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file directly in ``folder``, with its bytes. A missing folder has no files.
 
-    A folder can only be listed from start to end, so one task does that. The names are
-    checkpointed, so that retries see the same files, and dealt out to the tasks that read them.
+    A folder can only be listed from start to end, which takes memory for one page of names. They
+    are checkpointed, so that retries see the same files, and dealt out to the tasks that read them.
     """
     system, root = _locate(spark, folder)
-
-    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = _top_level_files(system, root)
-        while page := list(islice(files, NAMES_PER_BATCH)):
-            yield pa.record_batch(list(zip(*page)), names=["file_path", "size"])
+    is_mounted = isinstance(system, fs.LocalFileSystem)
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,7 +85,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
                     start, contents, n_bytes = end, [], 0
 
     listing, measured = checkpoint_and_measure(
-        spark.range(1, numPartitions=1).mapInArrow(list_names, "file_path string, size bigint"),
+        _list_mounted(spark, root) if is_mounted else list_remote(spark, folder),
         cost=f"coalesce(sum(size + {OPEN_COST_BYTES}), 0)",
     )
     n_tasks = task_count(spark, measured["cost"], BYTES_PER_TASK)

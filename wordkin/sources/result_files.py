@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from wordkin.functions.evaluation import once
 from wordkin.runtime.paths import HadoopPath
 
 FINISHED_MARKER = "_SUCCESS"
+ORIGIN_FILE = "_run.json"
 
 # How each type of field is spelled in a line.
 FIELD_PATTERNS = {
@@ -63,8 +65,25 @@ COUNT_DATASETS = (TOTAL, WORDS, PAIRS)
 DATASETS = (*COUNT_DATASETS, SCORES)
 
 
-def _write_lines(lines: DataFrame, path: str) -> None:
-    lines.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").text(path)
+@dataclass(frozen=True)
+class Origin:
+    """How a run was started. What is None is unknown, as for the output of another program."""
+
+    unit: str | None = None
+    corpus: str | None = None
+    single_file: bool = False
+
+    def check(self, **claims: str | None) -> None:
+        """Refuse a ``unit`` or ``corpus`` that is known to be another than the run's."""
+        for name, claimed in claims.items():
+            recorded = getattr(self, name)
+            if None not in (claimed, recorded) and claimed != recorded:
+                raise ValueError(f"the run's {name} is {recorded}, not {claimed}")
+
+
+def _write_lines(lines: DataFrame, path: str, single_file: bool) -> None:
+    writer = (lines.repartition(1) if single_file else lines).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").text(path)
 
 
 class ResultFolder:
@@ -77,6 +96,16 @@ class ResultFolder:
     def _folder(self, dataset: Dataset) -> HadoopPath:
         return HadoopPath(self.spark, f"{self.path}/{dataset.name}")
 
+    def origin(self) -> Origin:
+        record = HadoopPath(self.spark, f"{self.path}/{ORIGIN_FILE}")
+        return Origin(**json.loads(record.read_text())) if record.exists() else Origin()
+
+    def begin(self, origin: Origin) -> None:
+        """Record how the run was started, before any of its datasets."""
+        if origin != self.origin():
+            record = HadoopPath(self.spark, f"{self.path}/{ORIGIN_FILE}")
+            record.publish_text(json.dumps(asdict(origin)))
+
     def is_started(self, dataset: Dataset) -> bool:
         return self._folder(dataset).exists()
 
@@ -88,25 +117,25 @@ class ResultFolder:
 
         With ``single_file``, the lines are still computed in parallel; one task only copies them.
         """
-        lines = dataset.format(rows)
-        _write_lines(lines.repartition(1) if single_file else lines, str(self._folder(dataset)))
+        _write_lines(dataset.format(rows), str(self._folder(dataset)), single_file)
 
-    def complete(self, dataset: Dataset, rows: DataFrame) -> None:
+    def complete(self, dataset: Dataset, rows: DataFrame, single_file: bool = False) -> None:
         """Finish a dataset by adding those of ``rows`` that an interrupted write left out.
 
         Spark publishes only whole part files, so those present are kept. The new ones are staged
         apart, because committing in place would also publish the earlier job's leftover tasks.
         """
         if not self.is_started(dataset):
-            self.write(dataset, rows)
+            self.write(dataset, rows, single_file)
             return
         folder = self._folder(dataset)
         present = dataset.parse(self.spark.read.text(str(folder)))
         missing = rows.join(present, list(dataset.words) or dataset.value, "left_anti")
         staging = folder.make_temporary_subfolder("_completing") / "parts"
-        _write_lines(dataset.format(missing), str(staging))
+        _write_lines(dataset.format(missing), str(staging), single_file)
+        has_parts = any(name.startswith("part-") for name in folder.names())
         for name in staging.names():
-            if name != FINISHED_MARKER:
+            if name != FINISHED_MARKER and ((staging / name).size() or not has_parts):
                 (staging / name).move_to(folder / name)
         (folder / FINISHED_MARKER).publish_text("")
 

@@ -1,11 +1,14 @@
 """The combined corpus: a Hadoop SequenceFile of file name and content, both as ``Text``.
 
-Spark has no DataFrame source for this format, so the records pass through an RDD.
+Spark has no DataFrame source for this format, so the records pass through an RDD. PySpark would
+convert them to and from rows one by one in Python workers; Spark's own converters do it in the JVM.
 """
 
 from __future__ import annotations
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wordkin.runtime.paths import HadoopPath
 from wordkin.runtime.session import cores
@@ -14,14 +17,31 @@ CORPUS_SCHEMA = "file_name string, content string"
 
 TEXT = "org.apache.hadoop.io.Text"
 OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
+CONVERTERS = "org.apache.spark.api.python.SerDeUtil"
+
+
+def _to_records(corpus: DataFrame) -> RDD:
+    spark = corpus.sparkSession
+    encoders = getattr(spark._jvm, "org.apache.spark.sql.Encoders")
+    as_typed = getattr(corpus.select("file_name", "content")._jdf, "as")
+    pairs = as_typed(encoders.tuple(encoders.STRING(), encoders.STRING())).rdd()
+    # A batch size of 0 lets the size of the records decide.
+    batches = getattr(spark._jvm, CONVERTERS).pairRDDToPython(pairs, 0)
+    return RDD(batches.toJavaRDD(), spark.sparkContext)
+
+
+def _to_corpus(spark: SparkSession, records: RDD) -> DataFrame:
+    converters = getattr(spark._jvm, CONVERTERS)
+    arrays = converters.toJavaArray(converters.pythonToJava(records._jrdd, True))
+    schema = StructType.fromDDL(CORPUS_SCHEMA).json()
+    return DataFrame(spark._jsparkSession.applySchemaToPythonRDD(arrays.rdd(), schema), spark)
 
 
 def write_corpus(corpus: DataFrame, path: str) -> None:
     """Write one part file per partition of ``corpus`` to a path that must not exist."""
     if HadoopPath(corpus.sparkSession, path).exists():
         raise FileExistsError(f"{path} already exists")
-    records = corpus.select("file_name", "content").rdd.map(tuple)
-    records.saveAsNewAPIHadoopFile(path, OUTPUT_FORMAT, keyClass=TEXT, valueClass=TEXT)
+    _to_records(corpus).saveAsNewAPIHadoopFile(path, OUTPUT_FORMAT, keyClass=TEXT, valueClass=TEXT)
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -32,4 +52,4 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     if is_unfinished or not location.exists():
         raise FileNotFoundError(f"{path} is missing or unfinished")
     records = spark.sparkContext.sequenceFile(path, TEXT, TEXT, minSplits=cores(spark))
-    return spark.createDataFrame(records, CORPUS_SCHEMA, verifySchema=False)
+    return _to_corpus(spark, records)

@@ -25,12 +25,17 @@ def _manifest(spark: SparkSession, root: str, version: int) -> HadoopPath:
 
 @dataclass(frozen=True)
 class Write:
-    """Rows to add to a table as a new layer, or to replace it with."""
+    """Rows to add to a table as a new layer, in place of the ``merged`` layers or of all.
+
+    With ``layer_per``, each value of that column gets a layer of its own.
+    """
 
     table: str
     rows: DataFrame
     replace: bool = False
     partition_by: tuple[str, ...] = ()
+    merged: tuple[str, ...] = ()
+    layer_per: str | None = None
 
 
 @dataclass(frozen=True)
@@ -52,8 +57,14 @@ class Snapshot:
         if table not in self.tables:
             raise FileNotFoundError(f"{self.root} has no table {table} at version {self.version}")
         schema = StructType.fromJson(self.tables[table]["schema"])
-        paths = [f"{self.root}/{folder}" for folder in folders or self.folders(table)]
-        return self.spark.read.schema(schema).parquet(*paths)
+        layers = self.folders(table) if folders is None else folders
+        if not layers:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{layer}" for layer in layers))
+
+    def size(self, folder: str) -> int:
+        """The bytes in a layer."""
+        return HadoopPath(self.spark, f"{self.root}/{folder}").size()
 
     def commit(self, *writes: Write, **notes: Any) -> Snapshot:
         """Publish the next version. Other tables and notes carry over.
@@ -62,16 +73,26 @@ class Snapshot:
         """
         version = self.version + 1
 
-        def store(write: Write) -> str:
+        def store(write: Write) -> list[str]:
             folder = f"data/{write.table}-{version}-{uuid.uuid4().hex}"
-            write.rows.write.partitionBy(*write.partition_by).parquet(f"{self.root}/{folder}")
-            return folder
+            path = f"{self.root}/{folder}"
+            if write.layer_per is None:
+                write.rows.write.partitionBy(*write.partition_by).parquet(path)
+                return [folder]
+            write.rows.selectExpr(
+                "*", f"{write.layer_per} AS of"
+            ).write.parquet(path, partitionBy="of")
+            return [
+                f"{folder}/{name}" for name in HadoopPath(self.spark, path).names() if "=" in name
+            ]
 
         tables = dict(self.tables)
-        for write, folder in zip(writes, side_by_side(self.spark, store, writes)):
+        for write, folders in zip(writes, side_by_side(self.spark, store, writes)):
             earlier = [] if write.replace else self.folders(write.table)
-            schema = write.rows.schema.jsonValue()
-            tables[write.table] = {"schema": schema, "folders": [*earlier, folder]}
+            kept = [folder for folder in earlier if folder not in write.merged]
+            tables[write.table] = {
+                "schema": write.rows.schema.jsonValue(), "folders": kept + folders
+            }
         content = {"tables": tables, "notes": {**self.notes, **notes}}
         _manifest(self.spark, self.root, version).publish_text(json.dumps(content))
         return Snapshot(self.spark, self.root, version, **content)
@@ -98,9 +119,13 @@ class VersionedStore:
             self._seen += 1
         return self.at(self._seen)
 
+    def foreign_names(self) -> list[str]:
+        """What lies in the folder that no store puts there."""
+        return sorted({*HadoopPath(self.spark, self.root).names()} - {"data", "versions"})
+
     def unused_folders(self) -> list[str]:
         """The data folders that the latest version does not need, for a retention job to remove."""
         latest = self.latest()
-        used = {folder for table in latest.tables for folder in latest.folders(table)}
-        folders = (f"data/{name}" for name in HadoopPath(self.spark, f"{self.root}/data").names())
-        return [f"{self.root}/{folder}" for folder in folders if folder not in used]
+        used = {folder.split("/")[1] for table in latest.tables for folder in latest.folders(table)}
+        names = HadoopPath(self.spark, f"{self.root}/data").names()
+        return [f"{self.root}/data/{name}" for name in names if name not in used]

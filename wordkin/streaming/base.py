@@ -28,9 +28,9 @@ class StreamJob(ABC):
         """The job, ready to be started. It goes on from wherever it last stopped."""
         return self.prepare(stream).writeStream.option("checkpointLocation", self.checkpoint)
 
-    def has_finished(self, batch_id: int) -> bool:
-        """Whether the checkpoint records a batch as done."""
-        return HadoopPath(self.spark, f"{self.checkpoint}/commits/{batch_id}").exists()
+    def exists(self) -> bool:
+        """Whether the job has ever been started in its folder."""
+        return HadoopPath(self.spark, self.checkpoint).exists()
 
 
 class AppendingJob(StreamJob):

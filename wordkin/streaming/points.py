@@ -14,13 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wordkin.functions.dates import utc_day
 from wordkin.functions.vectors import per_dimension, squared_distance
-from wordkin.jobs.tables import SummedTable
+from wordkin.jobs.tables import SummedTable, append
 from wordkin.operators.clustering import points
 from wordkin.operators.clustering.centers import Centers, assign, with_centers
 from wordkin.operators.clustering.lloyd import assign_once
 from wordkin.operators.clustering.points import PointSet
 from wordkin.operators.clustering.variants import blend
-from wordkin.sources.versioned import Snapshot, VersionedStore, Write
+from wordkin.sources.versioned import Snapshot, VersionedStore
 from wordkin.streaming.base import AppendingJob, MergingJob, StreamJob
 
 log = logging.getLogger(__name__)
@@ -130,7 +130,7 @@ class KMeansStream(StreamJob):
         closed = [day for day in days if day <= snapshot.notes.get("day", -np.inf)]
         if closed and batch_id > snapshot.notes["batch_id"]:
             log.warning("batch %d has points of %d closed days", batch_id, len(closed))
-            late = Write(self.TOO_LATE, batch.where(f"day <= {closed[-1]}").drop("day"))
+            late = append(snapshot, self.TOO_LATE, batch.where(f"day <= {closed[-1]}").drop("day"))
             snapshot = snapshot.commit(late, batch_id=batch_id)
 
         centers, weights = self._model(snapshot)

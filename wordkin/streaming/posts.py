@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.functions.dates import utc_day
-from wordkin.jobs.tables import WORD_COUNTS, SummedTable, commit_counts, stored_counts, stored_total
+from wordkin.jobs.tables import (
+    WORD_COUNTS,
+    SummedTable,
+    append,
+    commit_counts,
+    stored_counts,
+    stored_total,
+)
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.words import units
 from wordkin.operators.words.counts import Counts
@@ -18,7 +25,7 @@ from wordkin.operators.words.index import SavedUnits
 from wordkin.operators.words.pairing import count_pairs
 from wordkin.operators.words.scoring import similarities
 from wordkin.runtime.scratch import checkpoint
-from wordkin.sources.versioned import Snapshot, Write
+from wordkin.sources.versioned import Snapshot
 from wordkin.streaming.base import AppendingJob, MergingJob
 
 
@@ -75,7 +82,9 @@ class DailyPairStream(MergingJob):
     """
 
     DAYS = SummedTable("days", ("post_day",), "n_posts")
-    PAIRS = SummedTable("daily_pairs", ("post_day", "word_a", "word_b"), "n_ab")
+    PAIRS = SummedTable(
+        "daily_pairs", ("post_day", "word_a", "word_b"), "n_ab", partition="post_day"
+    )
     SET_ASIDE = "set_aside"
 
     def __init__(self, spark: SparkSession, folder: str, max_delay_hours: int):
@@ -96,7 +105,7 @@ class DailyPairStream(MergingJob):
         snapshot.commit(
             self.DAYS.add(snapshot, timely.groupBy("post_day").agg(F.expr("count(*) AS n_posts"))),
             self.PAIRS.add(snapshot, count_pairs(units.word_sets(timely), by=["post_day"])),
-            Write(self.SET_ASIDE, posts.where("reason IS NOT NULL")),
+            append(snapshot, self.SET_ASIDE, posts.where("reason IS NOT NULL")),
         )
 
     def daily_pairs(self, min_count: int = 1) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,30 +28,26 @@ def _stage(rows: DataFrame, delivery: Column, staging: HadoopPath) -> list[Hadoo
     return [staging / f"delivery={number}" for number in numbers]
 
 
-def replay(rows: DataFrame, job: StreamJob, delivery: Column, runs: int = 2) -> None:
+def replay(rows: DataFrame, job: StreamJob, delivery: Column) -> None:
     """Stream ``rows`` into a new ``job``, one batch per value of the integer ``delivery``.
 
-    Each delivery appears in the job's ``inbox`` all at once, in order. They are divided among
-    ``runs`` runs of the query, each of which starts from the checkpoint of the one before.
+    Some stores move a folder file by file. The query therefore runs only once a delivery is wholly
+    in the job's ``inbox``: it starts from its checkpoint, takes all that is there, and stops.
     """
     spark = rows.sparkSession
     folder = HadoopPath(spark, job.folder)
-    deliveries = list(enumerate(_stage(rows, delivery, folder / "staging")))
+    deliveries = _stage(rows, delivery, folder / "staging")
     n_partitions = task_count(spark, (folder / "staging").size(), BYTES_PER_PARTITION)
     inbox = folder / "inbox"
     inbox.make_folder()
     stream = spark.readStream.schema(rows.schema).parquet(str(inbox), recursiveFileLookup=True)
 
-    per_run = math.ceil(len(deliveries) / runs)
-    for first in range(0, len(deliveries), per_run):
+    for number, staged in enumerate(deliveries):
+        staged.move_to(inbox / f"delivery-{number}")
         # Spark never coalesces the partitions of a query's state, so they are sized when it starts.
         with at_most_partitions(spark, n_partitions):
-            query = job.writer(stream).start()
+            query = job.writer(stream).trigger(availableNow=True).start()
         try:
-            for number, staged in deliveries[first : first + per_run]:
-                staged.move_to(inbox / f"delivery-{number}")
-                # A listing that began before the move can end one wait without this delivery.
-                while not job.has_finished(number):
-                    query.processAllAvailable()
+            query.awaitTermination()
         finally:
             query.stop()
