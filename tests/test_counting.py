@@ -166,3 +166,26 @@ def test_frequent_sets_equal_brute_force_and_stop_at_their_size(spark):
     expected = [(list(words), n) for words, n in counts.items() if n >= 7]
     found = frequent_sets.frequent_word_sets(word_sets_of(spark, sets), (2, 4), 0.01, min_count=2)
     assert rows(found) == sorted(expected)
+
+
+def test_the_subsets_of_one_long_unit_are_shared_among_all_tasks(spark, monkeypatch):
+    extend, loads = frequent_sets._extend, {}
+
+    def measured(occurrences, size):
+        grown = extend(occurrences, size)
+        loads[size] = [n for _, n in grown.groupBy(F.spark_partition_id()).count().collect()]
+        return grown
+
+    monkeypatch.setattr(frequent_sets, "_extend", measured)
+    unit = word_sets_of(spark, [{f"x{n}" for n in range(40)}])
+    frequent_sets.frequent_word_sets(unit, (3, 4), 0.01, min_count=1)
+    for size in (3, 4):
+        assert sum(loads[size]) == math.comb(40, size) > 3 * max(loads[size])
+
+
+def test_only_the_posts_of_large_files_are_shuffled_and_all_tasks_share_them(spark):
+    corpus = corpus_of(spark, {"hot": 400 * "<post>a b</post>", **TWO_BLOGS}).coalesce(1)
+    posts = units.spread_posts(corpus, min_file_bytes=1000)
+    assert_same_rows(posts, units.extract_posts(corpus))
+    loads = posts.groupBy("file_name", F.spark_partition_id()).count().select("file_name", "count")
+    assert rows(loads) == [*4 * [("hot", 100)], ("one.xml", 2), ("two.xml", 2)]

@@ -41,6 +41,21 @@ def test_the_summary_sizes_ten_billion_pairs_without_forming_them(spark):
     assert all(within(row.approx_pairs, n * (n - 1), 0.05, 0) for row in found.collect())
 
 
+def test_the_error_allowed_decides_how_many_pairs_are_formed(spark, monkeypatch):
+    pairs_within, formed = sketches.pairs_within, []
+
+    def counted(*arguments):
+        formed.append(pairs_within(*arguments).count())
+        return pairs_within(*arguments)
+
+    monkeypatch.setattr(sketches, "pairs_within", counted)
+    posts = texts_of(spark, (" ".join(f"p{n}w{i}" for i in range(50)) for n in range(200)))
+    for error in (0, 0.01):
+        found = sketches.estimate_summary(posts, error).collect()
+        assert all(within(row.approx_pairs, 200 * 50 * 49, 0.05, 0) for row in found)
+    assert formed[0] == 200 * 50 * 49 > 15 * formed[1]
+
+
 def test_partner_counts(spark, data_dir):
     exact = run_sql(
         f"""SELECT word, count(*) AS n_posts, len(list_distinct(flatten(list(words)))) - 1 AS n

@@ -15,6 +15,7 @@ from tests.comparing import assert_same_rows, rows
 from wordkin.operators.graph.centrality import page_rank
 from wordkin.operators.graph.communities import communities
 from wordkin.operators.graph.components import connected_components
+from wordkin.operators.graph.words import CommunityThresholds
 from wordkin.plans import rankings, semantics
 
 
@@ -70,3 +71,12 @@ def test_word_communities_follow_the_topics_they_were_never_shown(spark, medium_
 def test_word_communities_do_not_depend_on_the_partitioning(spark, shuffling_spark, odd_dir):
     first, second = (semantics.word_graph_communities(s, odd_dir) for s in (spark, shuffling_spark))
     assert_same_rows(first, second)
+
+
+def test_looser_thresholds_give_more_words_a_community(spark, small_dir):
+    loose = CommunityThresholds(min_count=2, min_g_statistic=0, min_lift=1, min_gain=0.1)
+    strict, wide = (
+        {row.word for row in semantics.word_graph_communities(spark, small_dir, chosen).collect()}
+        for chosen in (CommunityThresholds(), loose)
+    )
+    assert strict < wide

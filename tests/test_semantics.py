@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.building import all_distances, word_sets_of
 from tests.comparing import rows, run_sql
-from wordkin.operators.semantics import classifier, sparse_kmeans, themes
+from wordkin.operators.semantics import classifier, neighbors, projection, sparse_kmeans, themes
 from wordkin.operators.semantics.matrix import UnitVectors
 from wordkin.operators.semantics.neighbors import nearest_neighbors
 from wordkin.plans import inputs, semantics, sql
@@ -40,6 +40,29 @@ def test_neighbors_equal_brute_force_with_a_hub_and_many_copies(spark):
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
 
 
+def test_the_share_of_pairs_examined_falls_as_the_vocabulary_grows(spark, monkeypatch):
+    candidate_pairs, shares = neighbors.candidate_pairs, []
+
+    def counted(members, floors):
+        pairs = candidate_pairs(members, floors)
+        shares.append(pairs.distinct().count() / floors.count() ** 2)
+        return pairs
+
+    monkeypatch.setattr(neighbors, "candidate_pairs", counted)
+    dice = np.random.default_rng(0)
+    for n in (200, 3200):
+        matrix = dice.random((n, n)) < 1 / np.arange(1, n + 1)
+        weights = np.log(np.arange(2, n + 2)) + dice.random((n, n))
+        nearest_neighbors(vectors_of(spark, matrix * weights), "name", k=3, shard_size=50)
+    assert shares[1] < shares[0] / 2 < 0.2
+
+
+def test_word_vectors_that_have_not_settled_are_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(projection, "MAX_STEPS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        semantics.word_vectors(spark, small_dir)
+
+
 def test_a_sparse_center_without_items_stays(spark):
     # Cluster 1 starts as a copy of cluster 0 and gets nothing, until cluster 0 has moved away.
     vectors = vectors_of(spark, np.array([[1, 0], [1, 0], [0, 1], [0, 1], [0, 1]]))

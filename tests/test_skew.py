@@ -130,3 +130,9 @@ def test_array_sums_are_the_same_with_and_without_the_tree(spark, n_partitions):
 
     numbers = spark.range(50, numPartitions=n_partitions)
     assert sum_arrays(numbers, summands, 2).tolist() == [50, 1225]
+
+
+def test_rows_are_numbered_in_order_across_tasks(shuffling_spark):
+    numbered = ranking.number_rows(skewed_facts(shuffling_spark), ["key", "id"], "number")
+    assert [row[2] for row in rows(numbered.select("key", "id", "number"))] == list(range(6000))
+    assert numbered.rdd.getNumPartitions() > 1

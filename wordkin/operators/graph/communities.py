@@ -8,6 +8,7 @@ lets nodes leave a community into which an early merge has dragged them.
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,6 @@ from wordkin.runtime.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-# Merging ends with the first level that raises modularity by less than this.
-MIN_GAIN = 0.01
-
 
 def _nodes(edges: DataFrame) -> Lookup:
     """``(node, strength)``, measured as a partition in which every node is on its own."""
@@ -70,16 +68,17 @@ def _merges(edges: DataFrame, nodes: Lookup) -> Lookup:
     return Lookup.of(moves.selectExpr("node", group, "degree"), "degree").select("node", "group")
 
 
-def communities(edges: DataFrame) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """``(node, community, strength)`` for a graph with positive whole weights.
 
     Whole weights add up the same in any order, so the result depends only on the graph. ``edges``
-    is read several times, so it should be checkpointed.
+    is read several times, so it should be checkpointed. Merging ends with the first level that
+    raises modularity by no more than ``min_gain``.
     """
     graph, nodes = edges, _nodes(edges)
     labels = nodes.table.selectExpr("node", "strength", "degree", "node AS community")
-    gain = MIN_GAIN
-    while gain >= MIN_GAIN:
+    gain = math.inf
+    while gain > max(min_gain, 0):
         merges = _merges(graph, nodes)
         merged = merge_nodes(graph, merges).groupBy("src", "dst")
         graph = checkpoint(merged.agg(F.expr("sum(weight) AS weight")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -18,15 +19,27 @@ from wordkin.operators.words.index import WordIndex
 from wordkin.operators.words.pairing import mirror
 from wordkin.runtime.scratch import checkpoint, checkpoint_by
 
-# A pair counts as associated if a G-test rejects chance at the 0.1% level, and if it is also at
-# least twice as frequent as chance, since in a large corpus the faintest link is significant.
-MIN_G_STATISTIC = 10.83
-MIN_LIFT = 2
-
 WEIGHT_SCALE = 1000
 WORDS_PER_THEME = 5
 
 
+@dataclass(frozen=True)
+class CommunityThresholds:
+    """Which pairs link their words, and when communities stop merging.
+
+    A pair must share ``min_count`` units, and reach ``min_g_statistic`` in a G-test; the default
+    rejects chance at the 0.1% level. It must also be ``min_lift`` times as frequent as chance,
+    since in a large corpus the faintest link is significant. Words without such a pair have no
+    community. A level of merging must raise modularity by more than ``min_gain`` for another to
+    follow.
+    """
+
+    min_count: int = 5
+    min_g_statistic: float = 10.83
+    min_lift: float = 2.0
+    min_gain: float = 0.01
+
+
 def _edges(pairs: DataFrame, *columns: str) -> DataFrame:
     """Id pairs as checkpointed edges in both directions."""
     one_way = pairs.selectExpr("id_a AS src", "id_b AS dst", *columns)
@@ -64,27 +77,31 @@ def word_centrality(index: WordIndex, iterations: int) -> DataFrame:
     return _with_words(index, ranks).select("word", "strength", "centrality")
 
 
-def _association_edges(index: WordIndex) -> DataFrame:
+def _association_edges(index: WordIndex, thresholds: CommunityThresholds) -> DataFrame:
     """The associated pairs, weighted by their normalized pointwise mutual information.
 
     Nodes are hashes of the words rather than their ids, so that ties fall alike in every run.
     """
     associated = index.marginals().where(
-        (PAIR_SCORES.measure("pmi") >= math.log(MIN_LIFT))
-        & (2 * F.col("n_units") * PAIR_SCORES.mutual_info() >= MIN_G_STATISTIC)
+        PAIR_SCORES.above_chance()
+        & (PAIR_SCORES.measure("pmi") >= math.log(thresholds.min_lift))
+        & (2 * F.col("n_units") * PAIR_SCORES.mutual_info() >= thresholds.min_g_statistic)
     )
     weight = F.ceil(WEIGHT_SCALE * PAIR_SCORES.measure("npmi"))
     hashes = {f"id_{side}": F.xxhash64(f"word_{side}") for side in "ab"}
     return _edges(associated.withColumns({**hashes, "weight": weight}), "weight")
 
 
-def word_communities(index: WordIndex) -> DataFrame:
+def word_communities(
+    word_sets: DataFrame, thresholds: CommunityThresholds = CommunityThresholds()
+) -> DataFrame:
     """Divide the associated words into densely linked communities.
 
     ``strength`` sums the weights of a word's links. A ``community`` is named after its strongest
     word, and its ``theme`` lists the strongest few.
     """
-    found = communities(_association_edges(index))
+    index = WordIndex.of(word_sets, min_count=thresholds.min_count)
+    found = communities(_association_edges(index, thresholds), thresholds.min_gain)
     members = checkpoint(_with_words(index, found, node="xxhash64(word)"))
     leaders = top_per_group(members, ["community"], [F.desc("strength"), "word"], WORDS_PER_THEME)
     themes = leaders.groupBy("community").agg(

@@ -1,18 +1,20 @@
 """Exact nearest neighbors by cosine among sparse vectors with positive weights.
 
 Joining the matrix with itself on the feature would pair all the items that share a common feature.
-Instead, the search works on *shards* of bounded size, and only winners ever become rows:
+Instead, every vector first learns how good a neighbor has to be, and looks only for such:
 
 1. Items with the same vector are searched for once.
-2. Vectors are sharded by their strongest feature, which puts likely neighbors together.
-3. Each vector searches its own shard. Its last result is a floor that others must reach.
-4. It then visits only the shards whose greatest weights allow a cosine of at least that floor.
+2. A vector is compared with the *champions* of its strongest features, the few vectors in which
+   those weigh most. Its last result among them is a floor that others must reach.
+3. With features ordered from rare to common, its *prefix* ends where the rest of the vector is
+   shorter than the floor. A better neighbor must share a feature of the prefix, with a similar
+   weight, and be long enough from there on (Anastasiu and Karypis, "L2AP", 2014).
+4. The pairs that pass these tests are measured on their whole vectors. For that, vectors are put
+   in *shards* of bounded size, and each travels once to every shard that holds any of its pairs.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -29,126 +31,127 @@ PLACES_PER_SHARD = 4096
 ENTRIES_PER_PLACE = 128
 N_PLACES = f"1 + n_entries DIV {ENTRIES_PER_PLACE}"
 
-QUERIES_AT_ONCE = 128
+# Floors come from this many features of a vector, with so many champions per wanted neighbor.
+SEED_FEATURES = 8
+CHAMPIONS_PER_NEIGHBOR = 2
 
-# Features that this share of a shard's vectors hold are multiplied as a dense matrix.
-DENSE_SHARE = 1 / 8
+# The entries of a feature are indexed by weight, in bands of about this many.
+ENTRIES_PER_BAND = 64
 
-# Visitors from this many shards search a shard together, which saves sending it again for each.
-SHARDS_PER_VISIT = 4
+# A task verifies candidates against one shard until it has this many entries to look up.
+LOOKUPS_PER_TASK = 2_000_000
 
 # Cosines are compared at nine decimals, so that the order of summation cannot decide a tie.
 PRECISION = 1e9
+# Floors are lowered by more than that, and more than the square roots in the bounds can be off.
+FLOOR_SLACK = 1e-7
 
 MATCHES = "slot bigint, match bigint, cosine double"
 
 
-class _Entries(NamedTuple):
-    """The entries of some vectors, each with the position of its vector."""
-
-    positions: np.ndarray
-    features: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def of(cls, table: pa.Table, order: str) -> tuple[np.ndarray, _Entries]:
-        """The distinct slots of a table, and its entries sorted by one column."""
-        ordered = table.sort_by(order)
-        slots, positions = np.unique(ordered["slot"].to_numpy(), return_inverse=True)
-        return slots, cls(positions, ordered["feature"].to_numpy(), ordered["weight"].to_numpy())
-
-    def take(self, which: np.ndarray | slice) -> _Entries:
-        return _Entries(*(column[which] for column in self))
-
-    def split(self, common: np.ndarray, n_vectors: int) -> tuple[np.ndarray, _Entries]:
-        """A dense matrix of the ``common`` features, and the entries of all others."""
-        is_common = np.isin(self.features, common)
-        positions, features, weights = self.take(is_common)
-        dense = np.zeros((n_vectors, len(common)))
-        dense[positions, np.searchsorted(common, features)] = weights
-        return dense, self.take(~is_common)
-
-
-def _add_products(cosines: np.ndarray, queries: _Entries, shard: _Entries) -> None:
-    """Add the product of every two entries with the same feature; ``shard`` is sorted by it."""
-    firsts = np.searchsorted(shard.features, queries.features)
-    n = np.searchsorted(shard.features, queries.features, side="right") - firsts
-    hits = shard.take(np.arange(n.sum()) + np.repeat(firsts - (n.cumsum() - n), n))
-    cells = np.repeat(queries.positions, n) * cosines.shape[1] + hits.positions
-    np.add.at(cosines.ravel(), cells, np.repeat(queries.weights, n) * hits.weights)
-
-
-def best_matches(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    """Each query vector's ``k`` best positive cosines in a shard, with ties to the lowest slot."""
-    slots, asking = _Entries.of(queries, "slot")
-    members, held = _Entries.of(shard, "feature")
-    size, n_kept = len(members), min(k, len(members))
-    features, counts = np.unique(held.features, return_counts=True)
-    common = features[counts >= DENSE_SHARE * size]
-    held_dense, held_sparse = held.split(common, size)
-
-    found = []
-    for start in range(0, len(slots), QUERIES_AT_ONCE):
-        part = asking.take(slice(*asking.positions.searchsorted([start, start + QUERIES_AT_ONCE])))
-        part = part._replace(positions=part.positions - start)
-        dense, sparse = part.split(common, QUERIES_AT_ONCE)
-        cosines = dense @ held_dense.T
-        _add_products(cosines, sparse, held_sparse)
-
-        order = np.arange(size) - np.rint(cosines * PRECISION) * size
-        best = np.argpartition(order, n_kept - 1, axis=1)[:, :n_kept]
-        row, place = np.nonzero(np.take_along_axis(cosines, best, axis=1) > 0)
-        column = best[row, place]
-        matches = slots[start + row], members[column], cosines[row, column]
-        found.append(pa.table(matches, names=["slot", "match", "cosine"]))
-    return pa.concat_tables(found)
-
-
 def _best_first(name: str) -> list[Column | str]:
     return [F.rint(F.col("cosine") * PRECISION).desc(), name]
 
 
-def _visits(members: DataFrame, floors: DataFrame) -> DataFrame:
-    """``(slot, target, n_entries)`` for each other shard that might hold a match for a vector."""
-    ceilings = members.groupBy("feature", F.col("shard").alias("target")).agg(
-        F.expr("max(weight) AS ceiling"), F.expr("count(*) AS n")
-    )
-    # A feature has at most one row per shard here, so the window stays short.
-    reach = Lookup.of(ceilings, load="sum(n) OVER (PARTITION BY feature)")
-    return (
-        reach.join(members, "feature")
-        .where("target != shard")
-        .groupBy("slot", "target")
-        .agg(F.expr("sum(weight * ceiling) AS bound"), F.expr("count(*) AS n_entries"))
-        .join(floors, "slot", "left")
-        .where(f"bound >= coalesce(floor, 0) - 2 / {PRECISION}D")
-        .select("slot", "target", "n_entries")
+def _seed_pairs(members: DataFrame, k: int) -> DataFrame:
+    """``(slot, match, target)``: each vector with the champions of its strongest features."""
+
+    def strongest(per: str, n: int) -> DataFrame:
+        return top_per_group(members, [per], [F.desc("weight"), "slot", "feature"], n)
+
+    champions = strongest("feature", CHAMPIONS_PER_NEIGHBOR * k)
+    offers = checkpoint(champions.selectExpr("feature", "slot AS match", "shard AS target"))
+    return strongest("slot", SEED_FEATURES).join(offers, "feature").select(
+        "slot", "match", "target"
     )
 
 
-def _candidates(members: DataFrame, n_shards: int, k: int) -> DataFrame:
-    """``(slot, match, cosine)`` rows that include each vector's ``k`` best, itself among them."""
-    n_tasks = task_count(members.sparkSession, 2 * n_shards**2, SHARDS_PER_VISIT)
+def candidate_pairs(members: DataFrame, floors: DataFrame) -> DataFrame:
+    """``(slot, match, target)``: the vectors that might reach a floor, with their shards."""
+    holders = Lookup.of(members.groupBy("feature").agg(F.expr("count(*) AS n")), load="n")
+    from_here = "sum(weight * weight) OVER (PARTITION BY slot ORDER BY n DESC, feature)"
+    rest = f"sqrt(greatest({from_here} - weight * weight, 0)) AS rest"
+    entries = checkpoint(holders.join(members, "feature").selectExpr("*", rest))
 
-    def groups(entries: DataFrame, *by: str) -> GroupedData:
-        return entries.toDF(*entries.columns).repartition(n_tasks, *by).groupBy(*by)
+    # Two vectors' angles to a feature's axis differ by no more than the angle between the two.
+    def band(leeway: str) -> str:
+        angle = f"least(greatest(acos(least(weight, 1)) + {leeway}, 0), pi() / 2)"
+        return f"floor({angle} * n / {ENTRIES_PER_BAND})"
 
-    def search(queries: pa.Table, shard: pa.Table) -> pa.Table:
-        return best_matches(queries, shard, k)
+    postings = entries.selectExpr(
+        "feature",
+        f"{band('0')} AS band",
+        *(f"{name} AS held_{name}" for name in ("slot", "shard", "weight", "rest", "n")),
+    )
+    bands = f"sequence({band('-acos(floor)')}, {band('acos(floor)')})"
+    prefixes = (
+        entries.join(floors, "slot")
+        .where("hypot(weight, rest) >= floor")
+        .selectExpr("*", f"explode({bands}) AS band")
+    )
+    return (
+        Lookup.of(postings, load="held_n")
+        .join(prefixes, ["feature", "band"])
+        .where("weight * held_weight + rest * held_rest >= floor")
+        .selectExpr("slot", "held_slot AS match", "held_shard AS target")
+    )
 
-    own_shards = groups(members, "shard")
-    at_home = checkpoint(own_shards.applyInArrow(lambda own: search(own, own), MATCHES))
-    floors = at_home.groupBy("slot").agg(F.expr(f"if(count(*) = {k}, min(cosine), 0) AS floor"))
 
-    visitors = checkpoint(
-        Lookup.of(_visits(members, floors), load="n_entries")
-        .join(members, "slot")
-        .selectExpr("target", f"shard DIV {SHARDS_PER_VISIT} AS party", "slot", "feature", "weight")
+def _verify(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+    """The cosines between visitors and their ``matches`` among the hosts that reach the floor."""
+    hosts = hosts.sort_by("slot")
+    vectors = pa.concat_arrays([*visitors["vector"].chunks, *hosts["vector"].chunks])
+    sizes = vectors.value_lengths().to_numpy().astype(np.int64)
+    features, weights = (column.to_numpy() for column in vectors.flatten().flatten())
+    features = np.unique(features, return_inverse=True)[1]
+    keys = np.repeat(np.arange(len(sizes)), sizes) * len(features) + features
+
+    matches = visitors["matches"].combine_chunks()
+    asking = matches.value_parent_indices().to_numpy()
+    held = len(visitors) + np.searchsorted(hosts["slot"].to_numpy(), matches.flatten().to_numpy())
+    # The entries of the shorter vector are looked up in the longer.
+    shorter = np.where(sizes[asking] < sizes[held], asking, held)
+    n = sizes[shorter]
+    own = np.arange(n.sum()) + np.repeat(sizes.cumsum()[shorter] - n.cumsum(), n)
+    wanted = np.repeat(asking + held - shorter, n) * len(features) + features[own]
+    found = np.searchsorted(keys, wanted, side="right") - 1
+    products = weights[own] * weights[found] * (keys[found] == wanted)
+    cosines = np.add.reduceat(products, n.cumsum() - n)
+    pairs = {"slot": visitors["slot"].take(asking), "match": matches.flatten(), "cosine": cosines}
+    return pa.table(pairs).filter(cosines >= visitors["floor"].to_numpy()[asking])
+
+
+def _measure(pairs: DataFrame, vectors: DataFrame, floors: DataFrame, n_tasks: int) -> DataFrame:
+    """``(slot, match, cosine)`` for those of the ``pairs`` that reach their floor."""
+
+    def groups(rows: DataFrame) -> GroupedData:
+        by = "target", "party"
+        return rows.toDF(*rows.columns).repartition(n_tasks, *by).groupBy(*by)
+
+    visits = checkpoint(pairs.groupBy("slot", "target").agg(F.expr("collect_set(match) matches")))
+    visitors = visits.join(vectors, "slot")
+    n_parties = f"ceil(sum(bigint(size(matches)) * size(vector)) / {LOOKUPS_PER_TASK}) AS n_parties"
+    parties = Lookup.of(visitors.groupBy("target").agg(F.expr(n_parties)), load="n_parties")
+    dealt = parties.join(visitors.join(floors, "slot"), "target", spread_by=["slot"]).selectExpr(
+        "*", "pmod(xxhash64(slot), n_parties) AS party"
+    )
+    hosts = parties.join(vectors.withColumnRenamed("shard", "target"), "target").selectExpr(
+        "*", "explode(sequence(0L, n_parties - 1)) AS party"
     )
-    parties = Lookup.of(visitors.select("target", "party").distinct())
-    hosts = parties.join(members.withColumnRenamed("shard", "target"), "target")
-    visits = groups(visitors, "target", "party").cogroup(groups(hosts, "target", "party"))
-    return at_home.union(visits.applyInArrow(search, MATCHES))
+    return groups(dealt).cogroup(groups(hosts)).applyInArrow(_verify, MATCHES)
+
+
+def _candidates(members: DataFrame, n_shards: int, k: int) -> DataFrame:
+    """``(slot, match, cosine)`` rows that include each vector's ``k`` best, itself among them."""
+    n_tasks = task_count(members.sparkSession, n_shards, 1)
+    vector = F.expr("sort_array(collect_list(struct(feature, weight))) AS vector")
+    vectors = checkpoint(members.groupBy("slot", "shard").agg(vector))
+    no_floors = vectors.selectExpr("slot", "0D AS floor")
+    seeded = _measure(_seed_pairs(members, k), vectors, no_floors, n_tasks)
+    floor = f"greatest(if(count(*) = {k}, min(cosine), 0) - {FLOOR_SLACK}, 0) AS floor"
+    best = top_per_group(seeded, ["slot"], [F.desc("cosine")], k)
+    floors = checkpoint(best.groupBy("slot").agg(F.expr(floor)))
+    return _measure(candidate_pairs(members, floors), vectors, floors, n_tasks)
 
 
 def _with_shapes(vectors: UnitVectors) -> DataFrame:

@@ -72,10 +72,10 @@ def project(entries: DataFrame, names: Lookup, dimensions: int) -> DataFrame:
         if step > 0:
             earlier, captured = captured, energies[:dimensions].sum()
             if captured - earlier <= MIN_GAIN * captured:
-                break
+                return image.table.select("item", _times(axes[:, :dimensions]))
         orthonormalize = axes / np.sqrt(np.where(energies > 0, energies, 1.0))
         basis = image.select("item AS feature", _times(orthonormalize))
-    return image.table.select("item", _times(axes[:, :dimensions]))
+    raise RuntimeError(f"the directions did not settle within {MAX_STEPS} steps")
 
 
 def word_vectors(index: WordIndex, dimensions: int) -> DataFrame:

@@ -48,6 +48,11 @@ def _extend(occurrences: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _share_and_extend(occurrences: DataFrame, size: int, n_tasks: int) -> DataFrame:
+    """:func:`_extend` after dealing the occurrences out, so that no unit grows in a single task."""
+    return _extend(occurrences.repartition(n_tasks, "unit_id", *_ids(size - 1)), size)
+
+
 def _among(sets: Lookup, occurrences: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The occurrences whose words in ``columns`` form one of ``sets``."""
     renamed = (f"{own} AS {column}" for own, column in zip(_ids(len(columns)), columns))
@@ -60,13 +65,13 @@ def _levels(index: WordIndex, max_size: int) -> Iterator[tuple[int, DataFrame]]:
     n_tasks = task_count(distinct.sparkSession, index.units.n_entries, ENTRIES_PER_TASK)
     spread = distinct.repartition(n_tasks)
     units = checkpoint(spread.withColumn("unit_id", F.monotonically_increasing_id()))
-    occurrences = _extend(_extend(units, 1), 2)
+    occurrences = _share_and_extend(_extend(units, 1), 2, n_tasks)
     frequent = Lookup.of(index.pair_counts().toDF(*_ids(2), "n_units"), load="n_units")
     yield 2, frequent.table
 
     for size in range(3, max_size + 1):
         *earlier, newest = _ids(size)
-        occurrences = _extend(_among(frequent, occurrences, earlier), size)
+        occurrences = _share_and_extend(_among(frequent, occurrences, earlier), size, n_tasks)
         for others in combinations(earlier, size - 2):
             occurrences = _among(frequent, occurrences, [*others, newest])
         counted = occurrences.groupBy(_ids(size)).agg(F.expr("sum(copies) AS n_units"))

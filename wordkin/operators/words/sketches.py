@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordkin.functions.evaluation import once
 from wordkin.operators.arrays import sum_arrays, to_vectors
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.words import units
-from wordkin.operators.words.index import PAIRS_OF_UNIT, SavedUnits
-from wordkin.operators.words.pairing import TILE_SIDE, pairs_within, stripes, tiles
+from wordkin.operators.words.index import SavedUnits
+from wordkin.operators.words.pairing import pairs_within, stripes, tiles
 from wordkin.operators.words.profile import gather_figures, unit_kinds
 from wordkin.runtime.session import task_count
 
@@ -22,9 +23,6 @@ from wordkin.runtime.session import task_count
 TOTAL_PRECISION = 14
 PER_WORD_PRECISION = 12
 
-# Pairs are thinned only as far as leaves this many, which adds a standard error of 0.4%.
-MIN_SAMPLED_PAIRS = 65_536
-
 # A cell's excess averages one 524,288th of all pair occurrences. By Markov's inequality, all three
 # cells of a pair exceed one 100,000th of them with a probability below 0.7%.
 COUNT_MIN_DEPTH = 3
@@ -42,46 +40,47 @@ def _distinct(value: str) -> Column:
 
 
 def _pairs_of_one_colour(sets: DataFrame) -> DataFrame:
-    """The ``fingerprint`` of each pair whose hashed words agree in the bits of ``colour_mask``.
+    """The ``fingerprint`` of each pair whose sorted, hashed words agree in their first ``bits``.
 
-    Long units are first split by colour, so that their other pairs are never looked at.
+    Units are cut into their runs of one colour first, so the other pairs are never formed.
     """
-    is_long = F.size("words") > TILE_SIDE
-    columns = ("unit", "colour_mask", "unit_id")
-    split = (
-        sets.where(is_long)
-        .selectExpr(*columns, "explode(words) AS word")
-        .groupBy(*columns, F.expr("word & colour_mask"))
-        .agg(F.collect_list("word").alias("words"))
-    )
-    pieces = sets.where(~is_long).select(*columns, "words").union(split.select(*columns, "words"))
-    return (
-        pairs_within(pieces, "words", "first", "second")
-        .selectExpr("unit", "colour_mask", "first ^ second AS fingerprint")
-        .where("(fingerprint & colour_mask) = 0")
+    changes = "shiftrightunsigned(shiftrightunsigned(words[i - 1] ^ words[i], 1), 63 - bits) != 0"
+    cuts = f"filter(sequence(0, size(words)), i -> i = 0 OR i = size(words) OR {changes})"
+    runs = (
+        sets.select("unit", "bits", "words", once(F.expr(cuts)).alias("cuts"))
+        .selectExpr("*", "posexplode(cuts) AS (run, start)")
+        .withColumn("length", F.expr("get(cuts, run + 1) - start"))
+        .where("length > 1")
+        .selectExpr("unit", "bits", "slice(words, start + 1, length) AS words")
     )
+    pairs = pairs_within(runs, "words", "first", "second")
+    return pairs.selectExpr("unit", "bits", "first ^ second AS fingerprint")
 
 
-def estimate_summary(posts: DataFrame) -> DataFrame:
-    """The number of units, and estimates of distinct words and ordered pairs, for both units.
+def estimate_summary(posts: DataFrame, sampling_error: float = 0.005) -> DataFrame:
+    """The number of units and of distinct words, and an estimate of ordered pairs, for both units.
 
-    Words are hashed to c colours, and only pairs of one colour are counted. That keeps each
-    distinct pair with probability 1/c, pairwise independently (Pagh and Tsourakakis, 2012). The
-    longest unit alone has enough distinct pairs to show how large c may be.
+    Words are hashed to c colours, and only pairs of one colour are counted. That keeps each of the
+    P distinct pairs with probability 1/c, pairwise independently (Pagh and Tsourakakis, 2012), for
+    a relative standard error below ``sqrt(c / P)``. c is the largest power of two that holds this
+    to ``sampling_error``, given that every word has at least the partners of its longest unit.
     """
     sets = units.word_sets(units.split_both_units(posts))
-    saved = SavedUnits.of(sets.selectExpr("unit", f"{HASHED_WORDS} AS words"))
-    colour_bits = f"int(log2(greatest(max({PAIRS_OF_UNIT}) / {MIN_SAMPLED_PAIRS}, 1)))"
-    sizes = saved.rows.groupBy("unit").agg(
-        F.expr("count(*) AS n_units"), F.expr(f"shiftleft(1L, {colour_bits}) - 1 AS colour_mask")
+    saved = SavedUnits.of(sets.selectExpr("unit", f"sort_array({HASHED_WORDS}) AS words"))
+    entries = saved.entries("unit", "size(words) - 1 AS n_partners")
+    bits = f"int(log2(greatest(sum(n_partners) / 2 * {sampling_error**2}D, 1)))"
+    kinds = Lookup.of(
+        entries.groupBy("unit", "word")
+        .agg(F.max("n_partners").alias("n_partners"))
+        .groupBy("unit")
+        .agg(F.expr("count(*) AS approx_words"), F.expr(f"{bits} AS bits")),
+        load="approx_words",
     )
-    kinds = Lookup.of(sizes, load="n_units")
-
-    words = saved.entries("unit").groupBy("unit").agg(_distinct("word").alias("approx_words"))
-    scaled_up = 2 * (F.max("colour_mask") + 1) * _distinct("fingerprint")
+    scaled_up = F.expr("shiftleft(2L, max(bits))") * _distinct("fingerprint")
     sampled = _pairs_of_one_colour(kinds.join(saved.rows, "unit"))
     pairs = sampled.groupBy("unit").agg(scaled_up.alias("approx_pairs"))
-    return gather_figures("unit", unit_kinds(posts), kinds.table.drop("colour_mask"), words, pairs)
+    sizes = saved.rows.groupBy("unit").agg(F.expr("count(*) AS n_units"))
+    return gather_figures("unit", unit_kinds(posts), sizes, kinds.table.drop("bits"), pairs)
 
 
 def estimate_partner_counts(word_sets: DataFrame) -> DataFrame:

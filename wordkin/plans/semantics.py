@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from wordkin.operators.graph import words as word_graph
+from wordkin.operators.graph.words import CommunityThresholds
 from wordkin.operators.semantics import classifier, neighbors, projection, themes
 from wordkin.operators.semantics.matrix import UnitVectors, context_matrix
 from wordkin.operators.words.units import POST, SENTENCE
@@ -54,9 +55,11 @@ _RANK_STEPS = {
 WORD_GRAPH_RANK_SQL = f"{sql.with_clause(_RANK_STEPS)} SELECT * FROM ranks_10"
 
 
-def word_graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_graph_communities(
+    spark: SparkSession, data_dir: str, thresholds: CommunityThresholds = CommunityThresholds()
+) -> DataFrame:
     """Words that are associated in posts, divided into however many themes the graph shows."""
-    return word_graph.word_communities(inputs.word_index(spark, data_dir, POST, MIN_SUPPORT))
+    return word_graph.word_communities(inputs.word_sets(spark, data_dir, POST), thresholds)
 
 
 def similar_context_words(spark: SparkSession, data_dir: str) -> DataFrame:
