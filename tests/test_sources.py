@@ -9,10 +9,11 @@ import pytest
 
 from tests.building import corpus_of
 from tests.comparing import assert_same_rows, lines_of, rows
-from wordkin.jobs.tables import KeyedTable, SummedTable
+from wordkin.jobs.tables import KeyedTable, SummedTable, append
 from wordkin.runtime import scratch
 from wordkin.runtime.paths import HadoopPath
-from wordkin.sources.folder import FILES_SCHEMA, read_folder, write_folder
+from wordkin.sources import sequence_file
+from wordkin.sources.folder import FILES_SCHEMA, list_remote, read_folder, write_folder
 from wordkin.sources.result_files import PAIRS, SCORES, TOTAL, WORDS, ResultFolder
 from wordkin.sources.sequence_file import read_corpus, write_corpus
 from wordkin.sources.tables import local_table
@@ -37,6 +38,17 @@ def test_a_folder_is_read_whole_and_without_its_subfolders(spark, tmp_path):
     assert dict(read_folder(spark, str(tmp_path)).collect()) == TOP_LEVEL_FILES
 
 
+def test_a_remote_folder_is_listed_in_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wordkin.sources.folder.NAMES_PER_PAGE", 2)
+    (tmp_path / "sub").mkdir()
+    for size, name in enumerate([".hidden", "_underscore", "a b"]):
+        (tmp_path / name).write_bytes(bytes(size))
+    listing = list_remote(spark, str(tmp_path))
+    assert rows(listing) == [(".hidden", 0), ("_underscore", 1), ("a b", 2)]
+    assert len(listing.inputFiles()) == 2
+    assert rows(list_remote(spark, str(tmp_path / "missing"))) == []
+
+
 def test_a_missing_folder_has_no_files(spark, tmp_path):
     assert rows(read_folder(spark, str(tmp_path / "missing"))) == []
 
@@ -62,6 +74,14 @@ def test_a_corpus_survives_the_sequence_file(spark, tmp_path, files):
         write_corpus(corpus_of(spark, files), str(path))
 
 
+def test_records_are_converted_without_python_workers(spark, tmp_path):
+    corpus = corpus_of(spark, {"a": "b"})
+    write_corpus(corpus, str(tmp_path / "corpus"))
+    written = sequence_file._to_records(corpus)._pickled()._jrdd
+    read = read_corpus(spark, str(tmp_path / "corpus"))._jdf.queryExecution().toRdd()
+    assert not [rdd for rdd in (written, read) if "PythonRDD[" in rdd.toDebugString()]
+
+
 def test_a_half_written_corpus_is_refused(spark, tmp_path):
     (tmp_path / "_temporary").mkdir()
     with pytest.raises(FileNotFoundError, match="unfinished"):
@@ -135,6 +155,24 @@ def test_layered_tables_read_the_same_before_and_after_merging(spark, tmp_path,
     assert rows(keyed.read(snapshot)) == [("a", 1), ("b", -2), ("c", 3), ("d", 1)]
 
 
+def test_small_changes_rewrite_neither_a_large_base_nor_other_partitions(spark, tmp_path):
+    table = SummedTable("sums", ("day", "key"), "n", partition="day")
+    base = spark.range(200_000).selectExpr("id % 2 AS day", "xxhash64(id) AS key", "1L AS n")
+    empty = VersionedStore(spark, str(tmp_path)).latest()
+    snapshot = first = empty.commit(table.add(empty, base), append(empty, "log", base))
+    change = local_table(spark, [(1, 0, 1)], "day bigint, key bigint, n bigint")
+    for _ in range(40):
+        snapshot = snapshot.commit(table.add(snapshot, change), append(snapshot, "log", change))
+    for name in ("sums", "log"):
+        assert set(first.folders(name)) < set(snapshot.folders(name))
+        assert len(snapshot.folders(name)) <= table.max_layers + 1
+    assert rows(table.read(snapshot).where("n > 1")) == [(1, 0, 40)]
+    assert snapshot.read("log").count() == 200_040
+    assert not [
+        name for name in VersionedStore(spark, str(tmp_path)).unused_folders() if "-1-" in name
+    ]
+
+
 def test_scratch_data_lies_under_the_checkpoint_folder(spark):
     numbers = spark.range(5)
     saved, measured = scratch.checkpoint_and_measure(numbers, total="sum(id)")
@@ -144,6 +182,14 @@ def test_scratch_data_lies_under_the_checkpoint_folder(spark):
     assert scratch.scratch_folder(spark, "test").startswith(f"{root}/test-")
 
 
+def test_size_estimates_do_not_explode_in_a_loop_of_self_joins(spark):
+    table = spark.range(3)
+    for _ in range(8):
+        table = scratch.checkpoint(table.join(table, "id"))
+    assert table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**64
+    assert table.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

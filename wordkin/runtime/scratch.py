@@ -16,6 +16,8 @@ from wordkin.runtime.session import setting
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+MAX_SIZE_ESTIMATE = 1 << 64
+
 
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``."""
@@ -48,6 +50,20 @@ def discard_checkpoints_at_exit(spark: SparkSession) -> None:
     spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
 
 
+def _without_absurd_estimate(saved: DataFrame) -> DataFrame:
+    """Forget a size estimate that no table can have.
+
+    A checkpoint inherits its plan's estimate, and a join multiplies those of its sides. In a loop
+    of self-joins the number's length doubles with every step, until planning takes longer than the
+    work.
+    """
+    spark, execution = saved.sparkSession, saved._jdf.queryExecution()
+    if execution.logical().stats().sizeInBytes() < MAX_SIZE_ESTIMATE:
+        return saved
+    rows = execution.toRdd(), saved._jdf.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(*rows, False), spark)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and cut their lineage.
 
@@ -58,7 +74,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     shared_root(spark)
     with spark.sparkContext._lock, setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         self_cleaning = rows.selectExpr("*")
-    return self_cleaning.checkpoint()
+    return _without_absurd_estimate(self_cleaning.checkpoint())
 
 
 def checkpoint_by(rows: DataFrame, key: str) -> DataFrame:
@@ -75,8 +91,8 @@ def checkpoint_and_measure(
     """Checkpoint ``rows`` and evaluate SQL aggregates over them in the same pass.
 
     The measures are taken in the job's final stage, where Spark counts every partition exactly
-    once, however often its task is retried. They cover all rows, even if the condition ``keep`` lets
-    only some be saved.
+    once, however often its task is retried. They cover all rows, even if the condition ``keep``
+    lets only some be saved.
     """
     observation = Observation()
     columns = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
