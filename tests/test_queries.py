@@ -5,15 +5,17 @@ The odd tables are run in the session that may not broadcast, so both ways of jo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import product
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.comparing import assert_same_table, physical_plan, run_sql
 from wordkin.plans import catalog
+from wordkin.runtime.scratch import checkpoint
 
 QUERIES = catalog.all_queries()
 WITH_UNDEFINED_RESULTS = (
@@ -34,12 +36,35 @@ CASES = [
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def with_plan_check(action: Callable) -> Callable:
+    """``action``, refusing any DataFrame among its arguments whose plan would not scale."""
+
+    def checked(*arguments, **options):
+        for plan in (physical_plan(rows) for rows in arguments if isinstance(rows, DataFrame)):
+            assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        return action(*arguments, **options)
+
+    return checked
+
+
+@pytest.fixture(scope="module", autouse=True)
+def plan_checks() -> Iterator[None]:
+    """Check the plan of everything that is checkpointed, collected or written on the way."""
+    with pytest.MonkeyPatch.context() as patch:
+        for action in ("checkpoint", "collect", "count", "toArrow"):
+            patch.setattr(DataFrame, action, with_plan_check(getattr(DataFrame, action)))
+        patch.setattr(DataFrameWriter, "__init__", with_plan_check(DataFrameWriter.__init__))
+        yield
+
+
+def test_a_cross_join_cannot_hide_behind_a_checkpoint(spark):
+    with pytest.raises(AssertionError):
+        checkpoint(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 def check(spark: SparkSession, name: str, data_dir: str) -> int:
-    """Check a query's plan and rows, and return the number of rows."""
-    result = QUERIES[name](spark, data_dir)
-    table = result.toArrow()
-    plan = physical_plan(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    """Check a query's rows, and return their number."""
+    table = QUERIES[name](spark, data_dir).toArrow()
     statement = catalog.statement(QUERIES[name])
     if statement is not None:
         assert_same_table(table, run_sql(statement, data_dir))
