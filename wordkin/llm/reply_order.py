@@ -2,7 +2,7 @@
 
 A walk enters and leaves every message once (an Euler tour; Tarjan and Vishkin, 1985). Each of those
 events knows only the one before it. Doubling how far they look back gives every message its place
-and depth in logarithmically many joins, none of which has a repeated key.
+and depth in logarithmically many shuffles, in which at most two rows share a key.
 """
 
 from __future__ import annotations
@@ -44,12 +44,15 @@ def depth_first(tree: DataFrame) -> DataFrame:
                 "n_entered - 1 AS position",
                 "n_entered - n_left - 1 depth",
             )
-        earlier = events.selectExpr("event AS key", "struct(*) AS earlier")
         # Finished events get keys that match nothing, as their nulls would all meet in one task.
-        keyed = events.withColumn("key", F.expr("coalesce(before, -1 - event)"))
-        events = keyed.join(earlier, "key", "left").selectExpr(
-            "event",
-            "earlier.before",
-            "n_entered + coalesce(earlier.n_entered, 0) AS n_entered",
-            "n_left + coalesce(earlier.n_left, 0) AS n_left",
+        counts = "n_entered", "n_left"
+        asking = events.selectExpr("coalesce(before, -1 - event) AS key", "event", *counts)
+        answering = events.selectExpr("event AS key", "before", *counts)
+        events = (
+            asking.unionByName(answering, allowMissingColumns=True)
+            .groupBy("key")
+            .agg(F.max("event"), F.max("before"), *map(F.sum, counts))
+            .toDF("key", *events.columns)
+            .where("event IS NOT NULL")
+            .drop("key")
         )
