@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, by_id, documents_of, read_rows
-from wordkin.llm import language_model, queries, seating
+from wordkin.llm import gram_counts, language_model, queries, seating
 from wordkin.llm.batches import scramble
 from wordkin.llm.pitman_yor import Prior
 
@@ -83,7 +83,7 @@ def test_word_order_is_learned_whatever_the_partitioning(spark, monkeypatch):
     *_, ordered, shuffled = by_id(scores, "perplexity")
     assert ordered < 3 and shuffled > 50
 
-    monkeypatch.setattr(language_model, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(gram_counts, "BLOCK_BYTES", 500)
     again = language_model.score(docs.repartition(3), trains)
     assert by_id(again, "score") == by_id(scores, "score")
 

@@ -7,21 +7,31 @@ A key appears once per block however often it occurs there, which leaves no shar
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import zstandard
+from pyspark.sql import DataFrame
 
-from wordkin.llm.batches import to_lists
+from wordkin.llm.batches import list_lengths, offsets_of, to_lists
 
 PARCEL_SCHEMA = "block long, shard long, keys array<long>"
+REPLY_SCHEMA = "block long, shard long, numbers binary"
 
 
-def shard_of(key: str, n_shards: int) -> Column:
-    """The shard that :func:`parcels` sends a key to."""
-    return F.shiftright(F.shiftrightunsigned(key, 32) * n_shards, 32)
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress 64-bit integers byte plane by byte plane, which suits small ones."""
+    return zstandard.compress(numbers.reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
+
+
+def unpack(packed: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
 def parcels(block: int, keys: np.ndarray, n_shards: int, **values: np.ndarray) -> pa.RecordBatch:
@@ -34,6 +44,18 @@ def parcels(block: int, keys: np.ndarray, n_shards: int, **values: np.ndarray) -
     )
 
 
+def replies(asked: pa.Table, numbers: np.ndarray) -> pa.Table:
+    """Answer a shard's parcels with ``numbers``, which has an entry or a row for each key."""
+    pieces = np.split(numbers, offsets_of(list_lengths(asked["keys"])))[1:-1]
+    packed = pa.array(map(pack, pieces), pa.binary())
+    return asked.select(["block", "shard"]).append_column("numbers", packed)
+
+
+def received(answers: pa.Table) -> np.ndarray:
+    """The numbers in a block's :func:`replies`, in the order of its keys."""
+    return np.concatenate([unpack(packed) for packed in answers.sort_by("shard")["numbers"]])
+
+
 def cogroup(
     left: DataFrame,
     right: DataFrame,

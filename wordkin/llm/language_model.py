@@ -1,206 +1,48 @@
-"""Scoring documents by a hierarchical Pitman-Yor model of the corpus itself.
-
-Every word and bigram of the training documents is counted, under a 64-bit hash; neither table is
-pruned or gathered anywhere. Documents are tokenized once, into blocks. A block sends its own counts
-of its distinct n-grams to their shards and gets the corpus's counts back, so that one shuffle of
-the n-grams serves both training and scoring.
-"""
+"""Scoring documents by a hierarchical Pitman-Yor model of the corpus itself."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordkin.llm import exchange, pitman_yor
-from wordkin.llm.batches import (
-    Words,
-    flat,
-    hash_strings,
-    list_lengths,
-    offsets_of,
-    owners_of,
-    text_slices,
-)
+from wordkin.llm import exchange, gibbs
+from wordkin.llm.batches import flat, owners_of
 from wordkin.llm.documents import whole_text
-from wordkin.llm.pitman_yor import Prior, Sweep
-from wordkin.runtime.scratch import checkpoint, checkpoint_and_measure
-from wordkin.runtime.session import shuffle_width
+from wordkin.llm.gram_counts import CountedCorpus, Grams, read_totals
+from wordkin.llm.pitman_yor import Counts, Prior, Sweep, mean_prediction
 
-# No word holds a space, so this can end every text. It is also the context of the first word.
-END = " "
 BASE_SMOOTHING = 0.1
 
-BLOCK_BYTES = 8 << 20
-TOKENS_PER_SHARD = 1 << 20
-
-BLOCK_SCHEMA = (
-    "doc_ids array<long>, trains array<boolean>, lengths array<long>, "
-    "words binary, tokens binary, n_tokens long, n_training long"
-)
-REPLY_SCHEMA = "block long, shard long, is_count boolean, numbers binary"
 SCORE_SCHEMA = (
     "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 )
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit integers byte plane by byte plane, which suits small ones."""
-    return zstandard.compress(numbers.reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
-
-
-def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in text_slices(batches, BLOCK_BYTES):
-        found = Words.of(pc.ascii_lower(piece["text"]))
-        hashes = hash_strings(pa.concat_arrays([found.vocabulary, pa.array([END])]))
-        words, places = np.unique(hashes, return_inverse=True)
-        tokens = np.insert(places[found.codes], offsets_of(found.lengths)[1:], places[-1])
-        lengths, trains = found.lengths + 1, piece["trains"].to_numpy(zero_copy_only=False)
-        yield pa.record_batch(
-            {
-                "doc_ids": pa.ListArray.from_arrays([0, len(piece)], piece["doc_id"]),
-                "trains": [trains],
-                "lengths": [lengths],
-                "words": [words.tobytes()],
-                "tokens": [_pack(tokens)],
-                "n_tokens": [len(tokens)],
-                "n_training": [lengths[trains].sum()],
-            }
-        )
-
-
-@dataclass(frozen=True)
-class Grams:
-    """The distinct n-grams of a block: their sorted ``keys``, and where its words and tokens are.
-
-    ``bigrams`` has a row of contexts and one of words, as places in ``words``, for every key.
-    """
-
-    words: np.ndarray
-    keys: np.ndarray
-    key_of_word: np.ndarray
-    key_of_token: np.ndarray
-    bigrams: np.ndarray
-
-    @classmethod
-    def of(cls, block: pa.Table | pa.RecordBatch) -> Grams:
-        words = np.frombuffer(block["words"][0].as_py(), np.uint64)
-        tokens = _unpack(block["tokens"][0].as_py())
-        contexts = np.roll(tokens, 1)
-        hashes = np.concatenate([words, pitman_yor.bigram_keys(words[contexts], words[tokens])])
-        keys, places = np.unique(hashes, return_inverse=True)
-        key_of_word, key_of_token = np.split(places, [len(words)])
-        bigrams = np.full((2, len(keys)), -1, np.int32)
-        bigrams[:, key_of_token] = contexts, tokens
-        return cls(words, keys, key_of_word, key_of_token, bigrams)
-
-    @property
-    def tokens(self) -> np.ndarray:
-        return self.bigrams[1, self.key_of_token]
-
-
-def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-
-
-def _send_counts(blocks: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
-    for block in _each_row(blocks):
-        grams, trains = Grams.of(block), np.repeat(flat(block["trains"]), flat(block["lengths"]))
-        counts = np.bincount(grams.key_of_token[trains], minlength=len(grams.keys))
-        counts[grams.key_of_word] = np.bincount(grams.tokens[trains], minlength=len(grams.words))
-        number = block["block"][0].as_py()
-        yield exchange.parcels(number, grams.keys, n_shards, counts=counts.astype(np.int32))
-
-
-def _send_words(blocks: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
-    for block in _each_row(blocks):
-        words = np.frombuffer(block["words"][0].as_py(), np.uint64)
-        yield exchange.parcels(block["block"][0].as_py(), words, n_shards)
-
-
-def _replies(parcels: pa.Table, numbers: np.ndarray, is_count: bool) -> pa.Table:
-    """Return to each block the ``numbers`` for its keys."""
-    pieces = np.split(numbers, offsets_of(list_lengths(parcels["keys"])))[1:-1]
-    return (
-        parcels.select(["block", "shard"])
-        .append_column("is_count", pa.repeat(is_count, len(parcels)))
-        .append_column("numbers", pa.array(map(_pack, pieces), pa.binary()))
-    )
-
-
-def _received(replies: pa.Table, is_count: bool) -> np.ndarray:
-    """A block's replies, in the order of its keys."""
-    ordered = replies.filter(pc.field("is_count") == is_count).sort_by("shard")
-    return np.concatenate([_unpack(packed) for packed in ordered["numbers"].to_pylist()])
-
-
-def _total_counts(parcels: pa.Table) -> pa.Table:
-    """Answer with twice each key's total, plus 1 for the one block that is to report it."""
-    keys, places = np.unique(flat(parcels["keys"]), return_inverse=True)
-    answers = 2 * np.bincount(places, flat(parcels["counts"])).astype(np.int64)[places]
-    reporters = np.empty(len(keys), np.int64)
-    reporters[places] = np.arange(len(places))
-    answers[reporters] += 1
-    return _replies(parcels, answers, is_count=True)
-
-
-def _report(block: pa.Table, replies: pa.Table) -> pa.Table:
-    """This block's share of the words, with a null context, and of the repeated bigrams."""
-    grams, (counts, is_ours) = Grams.of(block), np.divmod(_received(replies, is_count=True), 2)
-    is_word = grams.bigrams[0] < 0
-    chosen = np.flatnonzero(is_ours & (counts + is_word > 1))
-    context, word = grams.words[grams.bigrams[:, chosen]].view(np.int64)
-    return pa.table(
-        {
-            "context": pa.array(context, mask=is_word[chosen]),
-            "word": np.where(is_word[chosen], grams.keys[chosen].view(np.int64), word),
-            "n": counts[chosen],
-        }
-    ).sort_by("context")
-
-
-def _look_up_seatings(parcels: pa.Table, seatings: pa.Table, n_sweeps: int) -> pa.Table:
-    words, places = np.unique(flat(parcels["keys"]), return_inverse=True)
-    joined = np.zeros((len(words), n_sweeps, 2), np.int64)
-    rows = np.searchsorted(words, seatings["word"].to_numpy())
-    for side, name in enumerate(("joined_in", "joined_for")):
-        joined[rows, seatings["sweep"].to_numpy(), side] = seatings[name].to_numpy()
-    return _replies(parcels, joined[places], is_count=False)
-
-
 def _score_block(block: pa.Table, replies: pa.Table, sweeps: list[Sweep], total: int) -> pa.Table:
-    grams, counts = Grams.of(block), _received(replies, is_count=True) // 2
-    joined = _received(replies, is_count=False).reshape(-1, len(sweeps), 2).transpose(1, 2, 0)
-    word_counts, is_bigram = counts[grams.key_of_word], grams.bigrams[0] >= 0
-    probabilities = np.ones(len(counts))
-    probabilities[is_bigram] = pitman_yor.predict(
-        sweeps, grams.words, word_counts, joined, grams.bigrams[:, is_bigram], counts[is_bigram]
-    )
+    grams, (totals, _) = Grams.of(block), read_totals(replies.filter(pc.field("is_total")))
+    joined = exchange.received(replies.filter(~pc.field("is_total"))).reshape(-1, len(sweeps), 2)
+    word_counts, is_bigram = totals[grams.key_of_word], grams.bigrams[0] >= 0
+    counts = Counts(grams.words, word_counts, grams.bigrams[:, is_bigram], totals[is_bigram])
+    logs = np.zeros(len(totals))
+    logs[is_bigram] = np.log10(mean_prediction(counts, sweeps, joined.transpose(1, 2, 0)))
     base = (word_counts + BASE_SMOOTHING) / (total + BASE_SMOOTHING * (sweeps[0].n_words + 1))
 
-    lengths, tokens = flat(block["lengths"]), grams.tokens
+    lengths = flat(block["lengths"])
     per_document = partial(np.bincount, owners_of(lengths))
     return pa.table(
         {
             "doc_id": pc.list_flatten(block["doc_ids"]),
             "trained": pc.list_flatten(block["trains"]),
             "n_tokens": lengths,
-            "n_known": per_document((word_counts > 0)[tokens]).astype(np.int64),
-            "base_score": per_document(np.log10(base)[tokens]),
-            "score": per_document(np.log10(probabilities)[grams.key_of_token]),
+            "n_known": per_document((word_counts > 0)[grams.tokens]).astype(np.int64),
+            "base_score": per_document(np.log10(base)[grams.tokens]),
+            "score": per_document(logs[grams.key_of_token]),
         }
     )
 
@@ -227,40 +69,12 @@ def score(
         whole_text().alias("text"),
         trains.eqNullSafe(True).alias("trains"),
     )
-    blocks, sizes = checkpoint_and_measure(
-        texts.mapInArrow(_tokenize, BLOCK_SCHEMA).withColumn(
-            "block", F.monotonically_increasing_id()
-        ),
-        n_tokens="coalesce(sum(n_tokens), 0)",
-        n_training="coalesce(sum(n_training), 0)",
+    corpus = CountedCorpus.of(texts)
+    sweeps, seatings = zip(*islice(gibbs.sample(corpus, prior), burn_in, burn_in + samples + 1))
+    replies = corpus.totals.withColumn("is_total", F.lit(True)).union(
+        gibbs.look_up(corpus, seatings).withColumn("is_total", F.lit(False))
     )
-    n_shards = max(sizes["n_tokens"] // TOKENS_PER_SHARD, shuffle_width(docs.sparkSession))
-    counts = checkpoint(
-        blocks.mapInArrow(
-            partial(_send_counts, n_shards=n_shards), f"{exchange.PARCEL_SCHEMA}, counts array<int>"
-        )
-        .groupBy("shard")
-        .applyInArrow(_total_counts, REPLY_SCHEMA)
-    )
-
-    grams = checkpoint(
-        exchange.cogroup(blocks, counts, "block", _report, "context long, word long, n long")
-    )
-    words, bigrams = grams.where("context IS NULL"), grams.where("context IS NOT NULL")
-    chain = list(islice(pitman_yor.sample(words, bigrams, prior), burn_in, burn_in + samples + 1))
-    numbered = (rows.withColumn("sweep", F.lit(i)) for i, (_, rows) in enumerate(chain))
-    seatings = exchange.cogroup(
-        blocks.select("block", "words").mapInArrow(
-            partial(_send_words, n_shards=n_shards), exchange.PARCEL_SCHEMA
-        ),
-        reduce(DataFrame.union, numbered).withColumn("shard", exchange.shard_of("word", n_shards)),
-        "shard",
-        partial(_look_up_seatings, n_sweeps=len(chain)),
-        REPLY_SCHEMA,
-    )
-
-    scorer = partial(_score_block, sweeps=[sweep for sweep, _ in chain], total=sizes["n_training"])
-    scores = exchange.cogroup(blocks, counts.union(seatings), "block", scorer, SCORE_SCHEMA)
-    return scores.selectExpr(
-        "*", f"{sizes['n_training']}L AS train_tokens", "power(10, -score / n_tokens) AS perplexity"
+    scorer = partial(_score_block, sweeps=list(sweeps), total=corpus.n_training)
+    return exchange.cogroup(corpus.blocks, replies, "block", scorer, SCORE_SCHEMA).selectExpr(
+        "*", f"{corpus.n_training}L AS train_tokens", "power(10, -score / n_tokens) AS perplexity"
     )

@@ -13,20 +13,12 @@ joined an occupied table in its restaurant, and how many did so to be served thi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wordkin.llm import seating
 from wordkin.llm.batches import scramble
-from wordkin.operators.lookup import Lookup
-from wordkin.runtime.scratch import checkpoint_and_measure
-
-WORD_SCHEMA = "word long, n long, joined_in long, joined_for long"
 
 
 @dataclass(frozen=True)
@@ -49,15 +41,31 @@ def bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return scramble(contexts) + words.view(np.uint64)
 
 
+@dataclass(frozen=True)
+class Counts:
+    """Some hashed words and bigrams of them, with how often each occurs in the training texts.
+
+    ``bigrams`` has a row of contexts and a row of words, both as places in ``words``.
+    """
+
+    words: np.ndarray
+    of_words: np.ndarray
+    bigrams: np.ndarray
+    of_bigrams: np.ndarray
+
+
 @dataclass(frozen=True)
 class Sweep:
-    """The draws of one Gibbs sweep, and the totals over the vocabulary that they add up to."""
+    """The draws of one Gibbs sweep, and the totals over the vocabulary that they add up to.
+
+    Its methods take ``joined``, the seating that it starts from, as a row for each of two numbers.
+    """
 
     prior: Prior
     number: int
     n_words: int
     parent_appeal: float
-    total_popularity: float = 0.0
+    total_popularity: float = 1.0
     parent_customers: int = 0
     parent_tables: int = 0
 
@@ -69,129 +77,38 @@ class Sweep:
         discount = self.prior.parent_discount
         return seating.table_counts(customers, appeal, discount, self._keys(words, 0))
 
-    def popularity(
-        self, words: np.ndarray, customers: np.ndarray, tables: np.ndarray
-    ) -> np.ndarray:
+    def popularity(self, words: np.ndarray, customers: np.ndarray) -> np.ndarray:
         """Unnormalized draws from the parent, whose unseen tables enter with their mean weight."""
-        shapes = np.maximum(customers - self.prior.parent_discount * tables, 1e-3)
-        return seating.gammas(shapes, self._keys(words, 1)) + self.parent_appeal
+        shapes = customers - self.prior.parent_discount * self.seat_parent(words, customers)
+        return seating.gammas(np.maximum(shapes, 1e-3), self._keys(words, 1)) + self.parent_appeal
 
     def openness(self, words: np.ndarray, tables: np.ndarray) -> np.ndarray:
         shapes = self.prior.strength / self.prior.discount + tables
         return self.prior.discount * seating.gammas(shapes, self._keys(words, 2))
 
-    def reseat(self, bigrams: np.ndarray, customers: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """The tables that the next sweep starts with; ``weight`` is openness times popularity."""
-        appeal = weight / (self.total_popularity or 1.0)
-        return seating.table_counts(customers, appeal, self.prior.discount, self._keys(bigrams, 3))
-
-    def parent_probability(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        discount, strength = self.prior.parent_discount, self.prior.parent_strength
-        unseen = (strength + discount * self.parent_tables) / (self.n_words + 1)
-        return (customers - discount * tables + unseen) / (strength + self.parent_customers)
-
-
-def _draw_words(words: DataFrame, sweep: Sweep) -> tuple[DataFrame, Sweep]:
-    """Seat the parent and draw every word's openness and popularity."""
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, n, joined_in, joined_for = (column.to_numpy() for column in batch.columns)
-            tables = sweep.seat_parent(word, n - joined_for)
-            drawn = {
-                "tables": tables,
-                "openness": sweep.openness(word, n - joined_in),
-                "popularity": sweep.popularity(word, n - joined_for, tables),
-            }
-            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | drawn)
-
-    drawn, totals = checkpoint_and_measure(
-        words.mapInArrow(draw, f"{WORD_SCHEMA}, tables long, openness double, popularity double"),
-        # A word that was seen once is in no bigram that has a choice of seatings.
-        keep="n > 1",
-        total_popularity="coalesce(double(sum(cast(popularity AS decimal(28, 6)))), 0D)",
-        parent_customers="coalesce(sum(n - joined_for), 0)",
-        parent_tables="coalesce(sum(tables), 0)",
-    )
-    return drawn, replace(sweep, **totals)
-
-
-def _reseat_bigrams(bigrams: DataFrame, drawn: DataFrame, sweep: Sweep) -> DataFrame:
-    """Partial sums, per word, of the customers that join occupied tables."""
-
-    def reseat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            context, word, n, weight = (column.to_numpy() for column in batch.columns)
-            joined = n - sweep.reseat(bigram_keys(context, word), n, weight)
-            ends = np.stack([context, word])[:, joined > 0]
-            words, places = np.unique(ends, return_inverse=True)
-            sums = (
-                np.bincount(side, joined[joined > 0], len(words)).astype(int) for side in places
-            )
-            yield pa.record_batch(
-                [words, 0 * words, *sums], ["word", "n", "joined_in", "joined_for"]
-            )
-
-    weights = Lookup.of(
-        drawn.selectExpr("word", "n AS uses", "openness", "popularity"), load="uses"
-    )
-    weighted = weights.select("word AS context", "openness").join(bigrams, "context")
-    weighted = weights.select("word", "popularity").join(weighted, "word")
-    columns = "context", "word", "n", "openness * popularity"
-    return weighted.selectExpr(*columns).mapInArrow(reseat, WORD_SCHEMA)
-
-
-def sample(words: DataFrame, bigrams: DataFrame, prior: Prior) -> Iterator[tuple[Sweep, DataFrame]]:
-    """Yield sweep after sweep, each with the ``joined_in`` and ``joined_for`` that it started from.
-
-    ``words`` has ``(word, n)`` for the vocabulary, and ``bigrams`` has ``(context, word, n)`` for
-    those seen more than once. The chain starts with every customer at a table of their own.
-    """
-    random = np.random.default_rng(0)
-    unseated = words.selectExpr("word", "n", "0L AS joined_in", "0L AS joined_for")
-    seated, number = unseated, 0
-    n_words = parent_tables = words.count()
-    while True:
-        shape = prior.parent_strength / prior.parent_discount + parent_tables
-        appeal = prior.parent_discount * random.gamma(shape) / (n_words + 1)
-        drawn, sweep = _draw_words(seated, Sweep(prior, number, n_words, appeal))
-        yield sweep, drawn.where("joined_in + joined_for > 0").select(*unseated.columns).drop("n")
-        seated = (
-            unseated.union(_reseat_bigrams(bigrams, drawn, sweep))
-            .groupBy("word")
-            .agg(*(F.sum(name).alias(name) for name in unseated.columns[1:]))
-        )
-        number, parent_tables = number + 1, sweep.parent_tables
-
-
-def predict(
-    sweeps: list[Sweep],
-    words: np.ndarray,
-    word_counts: np.ndarray,
-    joined: np.ndarray,
-    bigrams: np.ndarray,
-    bigram_counts: np.ndarray,
-) -> np.ndarray:
-    """The probability of each bigram's word after its context, averaged over ``sweeps[1:]``.
-
-    ``bigrams`` has two rows of places in ``words``. ``joined[sweep]`` has the words' ``joined_in``
-    and ``joined_for``. The first sweep serves only to repeat the seating that the second starts
-    with.
-    """
-    context, word = bigrams
-    keys = bigram_keys(words[context], words[word])
-    total, tables = np.zeros(len(keys)), None
-    for sweep, (joined_in, joined_for) in zip(sweeps, joined):
-        discount, strength = sweep.prior.discount, sweep.prior.strength
-        own_tables, parent_customers = word_counts - joined_in, word_counts - joined_for
-        parent_tables = sweep.seat_parent(words, parent_customers)
-        if tables is not None:
-            parent = sweep.parent_probability(parent_customers, parent_tables)
-            backed_off = (strength + discount * own_tables[context]) * parent[word]
-            seats = strength + word_counts[context]
-            total += (bigram_counts - discount * tables + backed_off) / seats
-        if sweep is not sweeps[-1]:
-            popularity = sweep.popularity(words, parent_customers, parent_tables)
-            weight = sweep.openness(words, own_tables)[context] * popularity[word]
-            tables = sweep.reseat(keys, bigram_counts, weight)
-    return total / (len(sweeps) - 1)
+    def reseat(self, counts: Counts, joined: np.ndarray) -> np.ndarray:
+        """The tables of each bigram that the next sweep starts with."""
+        (context, word), words = counts.bigrams, counts.words
+        own_tables, parent_customers = counts.of_words - joined
+        shares = self.popularity(words, parent_customers) / self.total_popularity
+        appeal = self.openness(words, own_tables)[context] * shares[word]
+        keys = self._keys(bigram_keys(words[context], words[word]), 3)
+        return seating.table_counts(counts.of_bigrams, appeal, self.prior.discount, keys)
+
+    def predict(self, counts: Counts, joined: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """The probability of each bigram's word after its context, given the bigrams' tables."""
+        (context, word), prior = counts.bigrams, self.prior
+        own_tables, customers = counts.of_words - joined
+        seen = customers - prior.parent_discount * self.seat_parent(counts.words, customers)
+        new = prior.parent_strength + prior.parent_discount * self.parent_tables
+        parent = (seen + new / (self.n_words + 1)) / (prior.parent_strength + self.parent_customers)
+        backed_off = (prior.strength + prior.discount * own_tables)[context] * parent[word]
+        seats = (prior.strength + counts.of_words)[context]
+        return (counts.of_bigrams - prior.discount * tables + backed_off) / seats
+
+
+def mean_prediction(counts: Counts, sweeps: list[Sweep], joined: np.ndarray) -> np.ndarray:
+    """The predictions of ``sweeps[1:]``, averaged. Each starts from the draws of the last."""
+    seatings = (sweep.reseat(counts, start) for sweep, start in zip(sweeps, joined))
+    samples = zip(sweeps[1:], joined[1:], seatings)
+    return sum(sweep.predict(counts, *state) for sweep, *state in samples) / (len(sweeps) - 1)
