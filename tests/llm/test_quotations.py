@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows
 from tests.llm.corpora import prose, read_rows
 from wordkin.llm import queries, quotations
+from wordkin.llm.__main__ import main
 from wordkin.sources.tables import local_table
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -78,6 +79,7 @@ def test_no_turns_give_no_chats(spark):
     assert queries.chats_of(local_table(spark, [], SCHEMA)).collect() == []
 
 
-def test_the_query_keeps_every_message(spark, small_dir):
-    chats = queries.quote_free_chats(spark, small_dir).collect()
+def test_the_command_stores_every_message(spark, small_dir, tmp_path):
+    main(["quote_free_chats", small_dir, f"{tmp_path}/chats"], spark)
+    chats = spark.read.parquet(f"{tmp_path}/chats").collect()
     assert sum(row.n_messages for row in chats) == len(read_rows(small_dir, "conversations"))

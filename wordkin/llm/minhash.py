@@ -16,7 +16,7 @@ CHUNK_LENGTH = 6
 SIGNATURE_LENGTH = N_CHUNKS * CHUNK_LENGTH
 # Signatures within this Hamming distance have a chunk with one error at most. Sets of similarity
 # 0.8 differ in 38 places on average, and exceed the radius once in 100,000 pairs; at 0.85, once in
-# ten billion.
+# six billion.
 RADIUS = 2 * N_CHUNKS - 1
 MIN_PERCENT = 80
 

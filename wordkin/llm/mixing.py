@@ -120,43 +120,43 @@ def _derivatives(cells: DataFrame, sources: Lookup, recipe: Recipe, tilt: np.nda
     return rated.groupBy(sources.table.columns).agg(*map(F.expr, sums))
 
 
+def _eliminate_sources(
+    derivatives: DataFrame, n_moments: int
+) -> tuple[DataFrame, float, np.ndarray, np.ndarray]:
+    """The saved derivatives, the widest relative gap, and the tilt's mean gradient and Hessian."""
+    axes = range(n_moments)
+    slopes = {f"g{i}": f"g{i} + coalesce(try_divide(h{i} * gap, h), 0)" for i in axes}
+    bends = {f"h{i}_{j}": f"h{i}_{j} - try_divide(h{i} * h{j}, h)" for i, j in product(axes, axes)}
+    per_word = "coalesce(try_divide(sum({}), sum(target)), 0)"
+    saved, found = checkpoint_and_measure(
+        derivatives,
+        error="coalesce(max(abs(gap) / greatest(target, 1)), 0)",
+        **{name: per_word.format(term) for name, term in (slopes | bends).items()},
+    )
+    hessian = np.reshape([found[name] for name in bends], (n_moments, n_moments))
+    return saved, found["error"], np.array([found[name] for name in slopes]), hessian
+
+
 def _balance(cells: DataFrame, targets: DataFrame, recipe: Recipe) -> tuple[Lookup, np.ndarray]:
     """The sources with their ``multiplier``, and the tilt."""
-    start = (
-        "CASE WHEN target = 0 THEN double('-inf') "
-        f"WHEN target = source_size * {recipe.max_copies} THEN double('inf') ELSE 0D END"
-    )
-    table = targets.selectExpr(
-        "source", "source_size", "n_docs", "target", f"{start} AS multiplier"
-    )
-    axes, tilt = range(len(recipe.moments)), np.zeros(len(recipe.moments))
-    per_h = "/ nullif(h, 0)"
+    target, supply = F.col("target"), F.col("source_size") * recipe.max_copies
+    start = F.when(target == 0, -math.inf).when(target == supply, math.inf).otherwise(0.0)
+    table = targets.select("source", "source_size", "n_docs", target, start.alias("multiplier"))
+    tilt = np.zeros(len(recipe.moments))
     for _ in range(MAX_STEPS):
         sources = Lookup.of(table, load="n_docs")
-        parts, sums = checkpoint_and_measure(
-            _derivatives(cells, sources, recipe, tilt),
-            error="coalesce(max(abs(gap) / greatest(target, 1)), 0)",
-            words="greatest(sum(target), 1)",
-            **{f"g{i}": f"coalesce(sum(g{i} + coalesce(h{i} * gap {per_h}, 0)), 0)" for i in axes},
-            **{
-                f"h{i}_{j}": f"coalesce(sum(h{i}_{j} - h{i} * h{j} {per_h}), 0)"
-                for i, j in product(axes, axes)
-            },
-        )
-        gradient = np.array([sums[f"g{i}"] for i in axes]) / sums["words"]
-        hessian = np.array([sums[f"h{i}_{j}"] for i, j in product(axes, axes)]) / sums["words"]
-        hessian = hessian.reshape(len(tilt), len(tilt))
-        meets_moments = all(gradient**2 <= TOLERANCE**2 * (1 + hessian.diagonal()))
-        if sums["error"] <= TOLERANCE and meets_moments:
+        derivatives = _derivatives(cells, sources, recipe, tilt)
+        saved, error, gradient, hessian = _eliminate_sources(derivatives, len(tilt))
+        if error <= TOLERANCE and all(gradient**2 <= TOLERANCE**2 * (1 + hessian.diagonal())):
             return sources, tilt
 
-        step = -np.linalg.pinv(hessian, hermitian=True) @ gradient if len(tilt) else tilt
-        step = step / max(1, math.sqrt(abs(step @ gradient)))
+        step = -np.linalg.pinv(hessian) @ gradient
+        step /= max(1, math.sqrt(abs(step @ gradient)))
         offset = " + ".join(["0", *(f"h{i} * {value!r}D" for i, value in enumerate(step.tolist()))])
         # A source's words are linear in exp(multiplier), so that is where it takes its Newton step.
-        own = f"coalesce(log1p(gap {per_h}), signum(gap)) - coalesce(({offset}) {per_h}, 0)"
-        table = parts.withColumn("multiplier", F.expr(f"multiplier + {own}")).select(table.columns)
-        tilt = tilt + step
+        own = "coalesce(log1p(try_divide(gap, h)), signum(gap))"
+        moved = F.expr(f"multiplier + {own} - coalesce(try_divide({offset}, h), 0)")
+        table, tilt = saved.withColumn("multiplier", moved).select(table.columns), tilt + step
     raise ValueError("no sampling rates meet both the source targets and the moments")
 
 
