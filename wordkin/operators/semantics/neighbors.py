@@ -61,9 +61,8 @@ def _seed_pairs(members: DataFrame, k: int) -> DataFrame:
 
     champions = strongest("feature", CHAMPIONS_PER_NEIGHBOR * k)
     offers = checkpoint(champions.selectExpr("feature", "slot AS match", "shard AS target"))
-    return strongest("slot", SEED_FEATURES).join(offers, "feature").select(
-        "slot", "match", "target"
-    )
+    asking = strongest("slot", SEED_FEATURES)
+    return asking.join(offers, "feature").select("slot", "match", "target")
 
 
 def candidate_pairs(members: DataFrame, floors: DataFrame) -> DataFrame:

@@ -79,20 +79,17 @@ class Snapshot:
             if write.layer_per is None:
                 write.rows.write.partitionBy(*write.partition_by).parquet(path)
                 return [folder]
-            write.rows.selectExpr(
-                "*", f"{write.layer_per} AS of"
-            ).write.parquet(path, partitionBy="of")
-            return [
-                f"{folder}/{name}" for name in HadoopPath(self.spark, path).names() if "=" in name
-            ]
+            keyed = write.rows.selectExpr("*", f"{write.layer_per} AS of")
+            keyed.write.partitionBy("of").parquet(path)
+            names = HadoopPath(self.spark, path).names()
+            return [f"{folder}/{name}" for name in names if name.startswith("of=")]
 
         tables = dict(self.tables)
         for write, folders in zip(writes, side_by_side(self.spark, store, writes)):
             earlier = [] if write.replace else self.folders(write.table)
             kept = [folder for folder in earlier if folder not in write.merged]
-            tables[write.table] = {
-                "schema": write.rows.schema.jsonValue(), "folders": kept + folders
-            }
+            schema = write.rows.schema.jsonValue()
+            tables[write.table] = {"schema": schema, "folders": kept + folders}
         content = {"tables": tables, "notes": {**self.notes, **notes}}
         _manifest(self.spark, self.root, version).publish_text(json.dumps(content))
         return Snapshot(self.spark, self.root, version, **content)
