@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, rows
 from tests.llm.corpora import by_id, documents_of, prose
-from wordkin.llm import hamming_join, minhash, near_duplicates, queries, statements
+from wordkin.llm import hamming_join, linking, minhash, near_duplicates, queries, statements
 from wordkin.llm.minhash import RADIUS, SIGNATURE_LENGTH, Similarity
 from wordkin.runtime.scratch import checkpoint
 from wordkin.sources.tables import local_table
@@ -93,6 +94,16 @@ def test_groups_equal_those_of_all_pairs(spark, width):
     assert by_id(found, "component_id") == all_pairs_components(texts, width)
 
 
+@pytest.mark.parametrize("part_size", [1000, 25])
+def test_stars_and_chains_are_joined_across_parts(spark, monkeypatch, part_size):
+    monkeypatch.setattr(linking, "LINKS_PER_PART", part_size)
+    chain = random.Random(0).sample(range(100, 160), 60)
+    links = [*((50, leaf) for leaf in range(50)), *pairwise(chain), (200, 201)]
+    found = linking.components_of(local_table(spark, links, "a long, b long"))
+    sizes = found.groupBy("component").agg(F.count("*"), F.max("node"))
+    assert rows(sizes) == [(0, 51, 50), (100, 60, 159), (200, 2, 201)]
+
+
 def test_a_crowd_is_confirmed_with_few_pairs(spark, monkeypatch):
     confirm, proposed = near_duplicates._confirm, []
 

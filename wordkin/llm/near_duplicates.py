@@ -17,8 +17,8 @@ from wordkin.llm import minhash
 from wordkin.llm.batches import text_slices
 from wordkin.llm.documents import DOCUMENT_KEY, document_key, join_findings, whole_text
 from wordkin.llm.hamming_join import SKETCH, HammingIndex
+from wordkin.llm.linking import components_of, relabel
 from wordkin.llm.minhash import SKETCH_SCHEMA, Similarity
-from wordkin.operators.graph.components import connected_components
 from wordkin.operators.lookup import Lookup
 from wordkin.runtime.scratch import checkpoint, checkpoint_and_measure
 
@@ -62,34 +62,6 @@ def _confirm(
     return pairs.mapInArrow(confirm, "a long, b long")
 
 
-def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their components, where they have one."""
-    names = components.toDF(column, "_component")
-    joined = rows.join(names, column, "left")
-    return joined.withColumn(column, F.coalesce("_component", column)).select(rows.columns)
-
-
-def _components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for all linked nodes, each component named after one of its nodes.
-
-    The links are mostly stars, which merging every node into its lowest neighbor removes at once.
-    """
-    links, counted = checkpoint_and_measure(links, n="count(*)")
-    if not counted["n"]:
-        return links.toDF("node", "component")
-    ends = links.selectExpr("explode(array(a, b)) AS node", "least(a, b) AS component")
-    hubs = checkpoint(ends.groupBy("node").agg(F.min("component").alias("component")))
-    between = _relabel(_relabel(links, "a", hubs), "b", hubs).where("a != b")
-    edges, counted = checkpoint_and_measure(
-        between.selectExpr("stack(2, a, b, b, a) AS (src, dst)").distinct(), n="count(*)"
-    )
-    if not counted["n"]:
-        return hubs
-    found = checkpoint(connected_components(edges))
-    names = found.groupBy("component").agg(F.min("node"))
-    return checkpoint(_relabel(hubs, "component", _relabel(found, "component", names)))
-
-
 def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per input row: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``is_first``.
 
@@ -109,13 +81,15 @@ def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
         n="count(*)",
     )
     index = HammingIndex.of(nodes, counted["n"])
-    stars = _components(_confirm(index.leader_pairs(similarity.percent), nodes, texts, similarity))
+    spokes = _confirm(index.leader_pairs(similarity.percent), nodes, texts, similarity)
+    stars = components_of(spokes)
     bridges = _confirm(index.crossing_pairs(stars, similarity.percent), nodes, texts, similarity)
-    merges = _components(_relabel(_relabel(bridges, "a", stars), "b", stars).distinct())
+    merges = components_of(relabel(relabel(bridges, "a", stars), "b", stars).distinct())
 
     members = nodes.selectExpr("fingerprint", "first", "node AS component")
-    members = checkpoint(_relabel(_relabel(members, "component", stars), "component", merges))
-    firsts = members.groupBy("component").agg(F.min("first").alias("first"))
+    members = checkpoint(relabel(relabel(members, "component", stars), "component", merges))
+    # Spark splits a hot component's join only if the other side is not aggregated in that stage.
+    firsts = checkpoint(members.groupBy("component").agg(F.min("first").alias("first")))
     groups = members.drop("first").join(firsts, "component")
     first = F.coalesce("first", rank)
     return sketches.join(groups, "fingerprint", "left").select(
