@@ -116,6 +116,10 @@ def test_a_crowd_is_confirmed_with_few_pairs(spark, monkeypatch):
     near_duplicates.find_groups(documents_of(spark, texts), Similarity(2))
     assert sum(proposed) < 8 * len(texts)
 
+    # With the copied original as their leader, the stars leave next to nothing to compare.
+    near_duplicates.find_groups(documents_of(spark, texts + 2 * [prose(0, 150)]), Similarity(2))
+    assert proposed[-1] < len(texts) / 4
+
 
 def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
     texts = [

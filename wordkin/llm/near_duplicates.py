@@ -72,12 +72,13 @@ def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     texts = docs.select(*document_key(), whole_text().alias("text"))
     sketches = checkpoint(_sketches(texts, similarity))
     rank = F.struct(F.isnull("doc_id").alias("lacks_id"), *DOCUMENT_KEY)
+    # Low nodes lead their buckets, and a much-copied text tends to lie in the middle of its group.
+    node = F.expr("shiftleft(64L - length(bin(copies)), 56) + monotonically_increasing_id()")
     nodes, counted = checkpoint_and_measure(
         sketches.where("n_shingles > 0")
         .groupBy("fingerprint", *SKETCH)
-        .agg(F.min(rank).alias("first"))
-        .select("*", "first.doc_id", "first.text_hash")
-        .withColumn("node", F.monotonically_increasing_id()),
+        .agg(F.min(rank).alias("first"), F.count("*").alias("copies"))
+        .select("*", "first.doc_id", "first.text_hash", node.alias("node")),
         n="count(*)",
     )
     index = HammingIndex.of(nodes, counted["n"])
