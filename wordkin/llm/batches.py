@@ -22,6 +22,25 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned hashes in order, and the place of each given hash among them.
+
+    Sorting numbers is several times faster than ranking them, so the hashes are first sorted with
+    their positions in place of their low bits. That leaves next to nothing for a second, stable
+    sort.
+    """
+    hashes, bits = hashes.view(np.uint64), np.uint64(len(hashes).bit_length())
+    tagged = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (tagged & ((np.uint64(1) << bits) - np.uint64(1))).view(np.int64)
+    roughly = hashes[order]
+    exact = np.argsort(roughly, kind="stable")
+    ranked, is_new = roughly[exact], np.ones(len(hashes), bool)
+    is_new[1:] = ranked[1:] != ranked[:-1]
+    places = np.empty(len(hashes), np.intp)
+    places[order[exact]] = np.cumsum(is_new) - 1
+    return ranked[is_new], places
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -21,13 +21,16 @@ REPLY_SCHEMA = "block long, shard long, numbers binary"
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit integers byte plane by byte plane, which suits small ones."""
-    return zstandard.compress(numbers.reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
+    """Compress 64-bit integers byte plane by byte plane, without the planes that none needs."""
+    unsigned = numbers.reshape(-1, 1).view(np.uint64)
+    narrow = unsigned.astype(np.min_scalar_type(unsigned.max(initial=0)))
+    return zstandard.compress(narrow.view(np.uint8).T.tobytes() + bytes([narrow.itemsize]), 1)
 
 
 def unpack(packed: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+    content = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8)
+    planes = content[:-1].reshape(content[-1], -1)
+    return np.stack(planes, axis=1).view(f"u{len(planes)}").ravel().astype(np.int64)
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.llm import exchange
-from wordkin.llm.batches import Words, flat, hash_strings, offsets_of, text_slices
+from wordkin.llm.batches import Words, distinct_hashes, flat, hash_strings, offsets_of, text_slices
 from wordkin.llm.pitman_yor import bigram_keys
 from wordkin.runtime.scratch import checkpoint, checkpoint_and_measure
 from wordkin.runtime.session import cores
@@ -39,7 +39,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_slices(batches, BLOCK_BYTES):
         found = Words.of(pc.ascii_lower(piece["text"]))
         hashes = hash_strings(pa.concat_arrays([found.vocabulary, pa.array([END])]))
-        words, places = np.unique(hashes, return_inverse=True)
+        words, places = distinct_hashes(hashes)
         tokens = np.insert(places[found.codes], offsets_of(found.lengths)[1:], places[-1])
         lengths, trains = found.lengths + 1, piece["trains"].to_numpy(zero_copy_only=False)
         yield pa.record_batch(
@@ -79,8 +79,8 @@ class Grams:
     def of(cls, block: pa.Table | pa.RecordBatch) -> Grams:
         words, tokens = words_in(block), exchange.unpack(block["tokens"][0])
         contexts = np.roll(tokens, 1)
-        hashes = np.concatenate([words, bigram_keys(words[contexts], words[tokens])])
-        keys, places = np.unique(hashes, return_inverse=True)
+        hashes = np.concatenate([words, bigram_keys(words, contexts, tokens)])
+        keys, places = distinct_hashes(hashes)
         key_of_word, key_of_token = np.split(places, [len(words)])
         bigrams = np.full((2, len(keys)), -1, np.int32)
         bigrams[0, key_of_token], bigrams[1, key_of_token] = contexts, tokens
@@ -97,7 +97,7 @@ def _send_counts(blocks: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa
 
 
 def _total_counts(parcels: pa.Table) -> pa.Table:
-    keys, places = np.unique(flat(parcels["keys"]), return_inverse=True)
+    keys, places = distinct_hashes(flat(parcels["keys"]))
     answers = 2 * np.bincount(places, flat(parcels["counts"])).astype(np.int64)[places]
     owners = np.empty(len(keys), np.int64)
     owners[places] = np.arange(len(places))

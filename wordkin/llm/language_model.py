@@ -28,9 +28,10 @@ def _score_block(block: pa.Table, replies: pa.Table, sweeps: list[Sweep], total:
     grams, (totals, _) = Grams.of(block), read_totals(replies.filter(pc.field("is_total")))
     joined = exchange.received(replies.filter(~pc.field("is_total"))).reshape(-1, len(sweeps), 2)
     word_counts, is_bigram = totals[grams.key_of_word], grams.bigrams[0] >= 0
-    counts = Counts(grams.words, word_counts, grams.bigrams[:, is_bigram], totals[is_bigram])
+    bigrams = grams.bigrams.compress(is_bigram, axis=1).astype(np.intp)
+    counts = Counts(grams.words, word_counts, bigrams, totals[is_bigram])
     logs = np.zeros(len(totals))
-    logs[is_bigram] = np.log10(mean_prediction(counts, sweeps, joined.transpose(1, 2, 0)))
+    logs[is_bigram] = np.log10(mean_prediction(counts, sweeps, joined.transpose(1, 2, 0).copy()))
     base = (word_counts + BASE_SMOOTHING) / (total + BASE_SMOOTHING * (sweeps[0].n_words + 1))
 
     lengths = flat(block["lengths"])

@@ -37,8 +37,9 @@ class Prior:
             raise ValueError("strengths must be positive")
 
 
-def bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return scramble(contexts) + words.view(np.uint64)
+def bigram_keys(words: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hashes of bigrams that are given as places in the hashed ``words``."""
+    return scramble(words)[context] + words[word]
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,14 @@ class Counts:
     bigrams: np.ndarray
     of_bigrams: np.ndarray
 
+    def repeated(self) -> tuple[np.ndarray, np.ndarray, Counts]:
+        """The words and bigrams seen more than once, which alone have a choice of seatings."""
+        is_repeated, bigrams = self.of_words > 1, np.flatnonzero(self.of_bigrams > 1)
+        words, places = np.flatnonzero(is_repeated), np.cumsum(is_repeated) - 1
+        ends = places[self.bigrams.take(bigrams, axis=1)]
+        part = Counts(self.words[words], self.of_words[words], ends, self.of_bigrams[bigrams])
+        return words, bigrams, part
+
 
 @dataclass(frozen=True)
 class Sweep:
@@ -92,23 +101,29 @@ class Sweep:
         own_tables, parent_customers = counts.of_words - joined
         shares = self.popularity(words, parent_customers) / self.total_popularity
         appeal = self.openness(words, own_tables)[context] * shares[word]
-        keys = self._keys(bigram_keys(words[context], words[word]), 3)
+        keys = self._keys(bigram_keys(words, context, word), 3)
         return seating.table_counts(counts.of_bigrams, appeal, self.prior.discount, keys)
 
-    def predict(self, counts: Counts, joined: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        """The probability of each bigram's word after its context, given the bigrams' tables."""
+    def backed_off(self, counts: Counts, joined: np.ndarray) -> np.ndarray:
+        """The weight of a new table in each bigram's restaurant that serves the bigram's word."""
         (context, word), prior = counts.bigrams, self.prior
         own_tables, customers = counts.of_words - joined
         seen = customers - prior.parent_discount * self.seat_parent(counts.words, customers)
         new = prior.parent_strength + prior.parent_discount * self.parent_tables
         parent = (seen + new / (self.n_words + 1)) / (prior.parent_strength + self.parent_customers)
-        backed_off = (prior.strength + prior.discount * own_tables)[context] * parent[word]
-        seats = (prior.strength + counts.of_words)[context]
-        return (counts.of_bigrams - prior.discount * tables + backed_off) / seats
+        return (prior.strength + prior.discount * own_tables)[context] * parent[word]
 
 
 def mean_prediction(counts: Counts, sweeps: list[Sweep], joined: np.ndarray) -> np.ndarray:
-    """The predictions of ``sweeps[1:]``, averaged. Each starts from the draws of the last."""
-    seatings = (sweep.reseat(counts, start) for sweep, start in zip(sweeps, joined))
-    samples = zip(sweeps[1:], joined[1:], seatings)
-    return sum(sweep.predict(counts, *state) for sweep, *state in samples) / (len(sweeps) - 1)
+    """The probability of each bigram's word after its context, averaged over ``sweeps[1:]``.
+
+    The tables that a sweep starts with are drawn again as the sweep before drew them.
+    """
+    prior, n_samples = sweeps[0].prior, len(sweeps) - 1
+    words, bigrams, part = counts.repeated()
+    seatings = (sweep.reseat(part, start[:, words]) for sweep, start in zip(sweeps[:-1], joined))
+    tables = counts.of_bigrams.astype(float)
+    tables[bigrams] = sum(seatings) / n_samples
+    new = sum(sweep.backed_off(counts, start) for sweep, start in zip(sweeps[1:], joined[1:]))
+    seats = (prior.strength + counts.of_words)[counts.bigrams[0]]
+    return (counts.of_bigrams - prior.discount * tables + new / n_samples) / seats

@@ -5,7 +5,7 @@ Any task can therefore repeat a draw, so seatings need not be stored and survive
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 
@@ -13,6 +13,8 @@ from wordkin.llm.batches import scramble
 
 # Table counts are drawn exactly up to this many customers, and from a normal approximation beyond.
 MAX_EXACT_CUSTOMERS = 64
+# Exponentials that underflow are slow to compute.
+NEGLIGIBLE_LOG = -60
 
 
 def uniforms(keys: np.ndarray, stream: int = 0) -> np.ndarray:
@@ -21,7 +23,8 @@ def uniforms(keys: np.ndarray, stream: int = 0) -> np.ndarray:
 
 
 def normals(keys: np.ndarray) -> np.ndarray:
-    return np.sqrt(-2 * np.log(uniforms(keys, 1))) * np.cos(2 * np.pi * uniforms(keys, 2))
+    angles = (2 * np.pi * uniforms(keys, 2)).astype(np.float32)
+    return np.sqrt(-2 * np.log(uniforms(keys, 1))) * np.cos(angles)
 
 
 def gammas(shapes: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -30,7 +33,8 @@ def gammas(shapes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     for attempt in count(1):
         mode, fresh = shapes[waiting] + 2 / 3, scramble(keys[waiting] + np.uint64(attempt))
         normal = normals(fresh)
-        cube = np.maximum(1 + normal / np.sqrt(9 * mode), 1e-100) ** 3
+        root = np.maximum(1 + normal / np.sqrt(9 * mode), 1e-100)
+        cube = root * root * root
         accepted = np.log(uniforms(fresh)) < normal**2 / 2 + mode * (1 - cube + np.log(cube))
         drawn[waiting], waiting = mode * cube, waiting[~accepted]
         if not len(waiting):
@@ -47,16 +51,35 @@ def log_stirling(limit: int, discount: float) -> np.ndarray:
     return table
 
 
+def _few_tables(stirling: np.ndarray, appeal: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """An exact draw for dishes with equally many customers, given their row of Stirling numbers."""
+    weights = np.outer(
+        np.arange(len(stirling), dtype=np.float32), np.log(appeal).astype(np.float32)
+    )
+    weights += stirling[:, None].astype(np.float32)
+    weights -= weights.max(axis=0)
+    np.exp(np.maximum(weights, NEGLIGIBLE_LOG, out=weights), out=weights)
+    for fewer, more in pairwise(weights):
+        more += fewer
+    return 1 + np.count_nonzero(weights < uniforms(keys) * weights[-1], axis=0)
+
+
 def _many_tables(
     customers: np.ndarray, appeal: np.ndarray, discount: float, keys: np.ndarray
 ) -> np.ndarray:
     """A normal draw with the moments at the saddle point of the Stirling numbers' series."""
     crowding = np.log(customers / appeal)
     log_odds = np.maximum(crowding, crowding / (1 - discount))
-    for _ in range(5):
-        softplus = np.logaddexp(0, log_odds)
-        sharing = -np.expm1(-softplus)
-        log_odds -= (log_odds - discount * softplus - crowding) / (1 - discount * sharing)
+    # Only the last of Newton's steps needs full precision.
+    for precision in (np.float32, np.float32, np.float32, np.float64):
+        log_odds = log_odds.astype(precision)
+        odds = np.exp(np.maximum(-np.abs(log_odds), NEGLIGIBLE_LOG))
+        softplus = np.maximum(log_odds, 0) + np.log(1 + odds)
+        sharing = np.where(log_odds > 0, 1, odds) / (1 + odds)
+        step = (
+            log_odds - discount * softplus - crowding.astype(precision)
+        ) / (1 - discount * sharing)
+        log_odds, softplus = log_odds - step, softplus - sharing * step
     mean = -appeal * np.expm1(-discount * softplus) / discount
     variance = mean - customers * (1 - sharing) / (1 - discount * sharing)
     drawn = mean + sharing + np.sqrt(np.maximum(variance, 0)) * normals(keys)
@@ -71,14 +94,11 @@ def table_counts(
     Given the ``appeal`` of a new table, t tables have the weight ``Stirling(c, t) * appeal ** t``.
     """
     tables = np.minimum(customers, 1)
-    stirling = log_stirling(MAX_EXACT_CUSTOMERS, discount)
-    classes = np.minimum(customers, MAX_EXACT_CUSTOMERS + 1).astype(np.uint8)
-    order = np.argsort(classes, kind="stable")
-    cuts = np.searchsorted(classes[order], np.arange(2, MAX_EXACT_CUSTOMERS + 2))
-    _, *by_size, crowded = np.split(order, cuts)
+    stirling, shared = log_stirling(MAX_EXACT_CUSTOMERS, discount), np.flatnonzero(customers > 1)
+    classes = np.minimum(customers[shared], MAX_EXACT_CUSTOMERS + 1).astype(np.uint8)
+    cuts = np.bincount(classes, minlength=MAX_EXACT_CUSTOMERS + 2).cumsum()[2:-1]
+    *by_size, crowded = np.split(shared[np.argsort(classes, kind="stable")], cuts)
     for size, dishes in enumerate(by_size, 2):
-        logs = stirling[size, 1 : size + 1, None] + np.outer(range(size), np.log(appeal[dishes]))
-        cumulative = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
-        tables[dishes] += (cumulative < uniforms(keys[dishes]) * cumulative[-1]).sum(axis=0)
+        tables[dishes] = _few_tables(stirling[size, 1 : size + 1], appeal[dishes], keys[dishes])
     tables[crowded] = _many_tables(customers[crowded], appeal[crowded], discount, keys[crowded])
     return tables
