@@ -14,7 +14,7 @@ from tests.odd_tables import MONDAY, blog, write_tables
 from wordkin.cli import main
 from wordkin.jobs import similarity
 from wordkin.jobs.actions import run_action
-from wordkin.jobs.archive import Archive, publish_dated_posts
+from wordkin.jobs.archive import Archive, CombinedCorpus, publish_dated_posts
 from wordkin.jobs.kmeans import fit_resumably
 from wordkin.operators.clustering.centers import Centers
 from wordkin.operators.words import units
@@ -22,7 +22,7 @@ from wordkin.operators.words.counts import Counts
 from wordkin.plans import catalog, clustering, inputs, runs, streams, vectors
 from wordkin.runtime.paths import HadoopPath
 from wordkin.sources.result_files import DATASETS, ResultFolder
-from wordkin.sources.sequence_file import write_corpus
+from wordkin.sources.sequence_file import read_corpus, write_corpus
 from wordkin.sources.tables import read_table
 
 
@@ -146,14 +146,50 @@ def test_runs_with_different_units_are_not_merged(spark, finished, tmp_path, cap
     assert [r.levelname for r in caplog.records if "different units" in r.getMessage()] == ["ERROR"]
 
 
-def test_a_delivery_neither_hides_a_combined_corpus_nor_changes_the_unit(spark, finished, tmp_path):
+def test_a_delivery_neither_hides_other_files_nor_changes_the_unit(spark, finished, tmp_path):
     assert run(spark, "deliver", finished / "files", tmp_path, "--unit", "post") == 0
     before = stamps(finished) | stamps(tmp_path)
-    assert run(spark, "deliver", finished / "files", finished / "corpus") == 1
+    assert run(spark, "deliver", finished / "files", finished / "results") == 1
+    assert run(spark, "deliver", finished / "files", finished / "results" / "pairs.dat") == 1
+    assert run(spark, "deliver", finished / "files", finished / "corpus", "--unit", "post") == 1
     assert run(spark, "deliver", finished / "files", tmp_path, "--unit", "sentence") == 1
     assert stamps(finished) | stamps(tmp_path) == before
 
 
+def test_a_combined_corpus_takes_deliveries_and_keeps_its_other_files(spark, tmp_path, monkeypatch):
+    target = tmp_path / "corpus"
+    write_corpus(corpus_of(spark, TWO_BLOGS), str(target))
+    combined, expected = stamps(target), dict(TWO_BLOGS)
+    deliveries = {"two.xml": blog("hen red"), "new.xml": blog("elk")}, {"new.xml": blog("a", "b")}
+    for number, files in enumerate(deliveries):
+        folder = tmp_path / f"delivery{number}"
+        folder.mkdir()
+        for name, content in files.items():
+            (folder / name).write_text(content)
+        with monkeypatch.context() as patch:
+            patch.setattr(HadoopPath, "move_to", stop_before_publishing)
+            assert run(spark, "deliver", folder, target) == 1
+        assert rows(CombinedCorpus(spark, str(target)).corpus()) == sorted(expected.items())
+        assert run(spark, "deliver", folder, target) == 0
+        expected |= files
+    assert rows(CombinedCorpus(spark, str(target)).corpus()) == sorted(expected.items())
+    assert similarity.score(spark, str(target), str(tmp_path / "results"), "post").n_units == 5
+
+    delivered = stamps(target)
+    assert run(spark, "deliver", folder, target) == 0
+    assert stamps(target) == delivered and combined.items() < delivered.items()
+    assert rows(read_corpus(spark, str(target))) == sorted(TWO_BLOGS.items())
+
+
+def test_each_run_around_a_delivery_reports_the_lines_that_it_wrote(spark, tmp_path):
+    files = [(name, MONDAY, content.encode("latin-1")) for name, content in TWO_BLOGS.items()]
+    data_dir = write_tables(tmp_path / "tables", blog_corpus=[("one.xml", "")], blog_files=files)
+    totals = runs.deliver_then_similarity(spark, data_dir, str(tmp_path))
+    assert rows(totals) == [("after", 8, 4, 4), ("before", None, None, None)]
+    assert [len(lines) for lines in all_lines(tmp_path / "after").values()] == [1, 4, 4, 4]
+    assert not (tmp_path / "before").exists()
+
+
 def test_a_streamed_corpus_scores_like_a_combined_one(spark, finished, tmp_path):
     files = [(name, MONDAY, content.encode("latin-1")) for name, content in TWO_BLOGS.items()]
     data_dir = write_tables(tmp_path / "tables", blog_files=files)

@@ -25,9 +25,9 @@ def _parser() -> argparse.ArgumentParser:
     combine.add_argument("folder", help="the folder whose top-level files are read")
     combine.add_argument("target", help="the SequenceFile dataset to create")
 
-    deliver = commands.add_parser("deliver", help="merge a folder of files into an archive")
+    deliver = commands.add_parser("deliver", help="merge a folder of files into a corpus")
     deliver.add_argument("folder", help="the folder whose top-level files are read")
-    deliver.add_argument("target", help="the archive, which the first delivery creates")
+    deliver.add_argument("target", help="a combined corpus or an archive; if empty, a new archive")
     deliver.add_argument("--unit", choices=UNITS, help="have a new archive keep counts per unit")
 
     sim = commands.add_parser("sim", help="count and score the word pairs of a corpus")

@@ -11,9 +11,12 @@ from wordkin.operators.words import units
 from wordkin.operators.words.counts import Counts
 from wordkin.runtime.scratch import checkpoint, checkpoint_and_measure
 from wordkin.sources.folder import read_folder
+from wordkin.sources.sequence_file import holds_corpus, read_corpus
 from wordkin.sources.versioned import Snapshot, VersionedStore, Write
 
 FILES = KeyedTable("files", "file_name")
+# Hadoop's readers skip names that start with an underscore.
+DELIVERIES = "_deliveries"
 
 OUTCOME = """
     CASE WHEN old_content IS NULL THEN 'inserted'
@@ -68,9 +71,12 @@ class Archive:
         else:
             commit_counts(empty, Counts.of(_word_sets(corpus, unit)), files, unit=unit)
 
+    def _files(self, snapshot: Snapshot) -> DataFrame:
+        return FILES.read(snapshot)
+
     def corpus(self) -> DataFrame:
         """The latest ``(file_name, content)`` of every file."""
-        return FILES.read(self.store.latest())
+        return self._files(self.store.latest())
 
     def counts(self) -> Counts:
         """The counts of :meth:`corpus`, if the archive was created with a unit."""
@@ -84,7 +90,7 @@ class Archive:
         """
         snapshot = self.store.latest()
         names = Lookup.of(delivery.select("file_name"))
-        stored = FILES.read(snapshot).withColumnRenamed("content", "old_content")
+        stored = self._files(snapshot).withColumnRenamed("content", "old_content")
         paired = delivery.join(names.join(stored, "file_name", "left_semi"), "file_name", "left")
         compared, measured = checkpoint_and_measure(
             paired.withColumn("outcome", F.expr(OUTCOME)), n_changes=f"count_if({IS_CHANGE})"
@@ -120,13 +126,37 @@ class Archive:
         )
 
 
+class CombinedCorpus(Archive):
+    """An archive that starts from a SequenceFile dataset, and keeps no counts.
+
+    The dataset is never rewritten. Delivered files are stored in a subfolder of it, and take the
+    place of the files of the same name when the corpus is read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, f"{root}/{DELIVERIES}")
+        self.root = root
+
+    def exists(self) -> bool:
+        return holds_corpus(self.store.spark, self.root)
+
+    def _files(self, snapshot: Snapshot) -> DataFrame:
+        combined = read_corpus(snapshot.spark, self.root)
+        if snapshot.version == 0:
+            return combined
+        delivered = FILES.read(snapshot)
+        names = Lookup.of(delivered.select("file_name"))
+        return names.join(combined, "file_name", "left_anti").unionByName(delivered)
+
+
 def deliver(spark: SparkSession, folder: str, target: str, unit: str | None = None) -> None:
-    """Merge the files directly in ``folder`` into the archive at ``target``.
+    """Merge the files directly in ``folder`` into the combined corpus or archive at ``target``.
 
-    The first delivery creates the archive, with counts per ``unit`` if one is named. A target that
-    holds anything else, such as a combined corpus, is refused, and so is another unit later on.
+    A delivery to an empty target creates an archive, with counts per ``unit`` if one is named. A
+    target that holds anything else is refused, and so is a unit that the target does not count.
     """
-    archive = Archive(spark, target)
+    combined = CombinedCorpus(spark, target)
+    archive = combined if combined.exists() else Archive(spark, target)
     counted = archive.store.latest().notes.get("unit")
     if archive.exists() and unit not in (None, counted):
         raise ValueError(

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordkin.jobs.archive import Archive
+from wordkin.jobs.archive import Archive, CombinedCorpus
 from wordkin.operators.words import units
 from wordkin.operators.words.counts import Counts
 from wordkin.operators.words.index import WordIndex
@@ -30,10 +30,14 @@ from wordkin.sources.result_files import (
     Origin,
     ResultFolder,
 )
-from wordkin.sources.sequence_file import read_corpus, write_corpus
+from wordkin.sources.sequence_file import write_corpus
 from wordkin.streaming.posts import CorpusStream
 
 
+class EmptyCorpusError(ValueError):
+    """A corpus holds no posts to score."""
+
+
 @dataclass(frozen=True)
 class Results:
     """The unit total, the word counts, and the pairs with all the counts that scoring needs.
@@ -103,7 +107,9 @@ def read_posts(spark: SparkSession, target: str) -> DataFrame:
     archive, stream = Archive(spark, target), CorpusStream(spark, target)
     if archive.exists():
         return units.spread_posts(archive.corpus())
-    return units.spread_posts(stream.table() if stream.exists() else read_corpus(spark, target))
+    if stream.exists():
+        return units.spread_posts(stream.table())
+    return units.spread_posts(CombinedCorpus(spark, target).corpus())
 
 
 def _describe_corpus(spark: SparkSession, target: str) -> str:
@@ -147,7 +153,7 @@ def score(
     origin = Origin(unit, _describe_corpus(spark, target), single_file)
     results = Results.of_posts(posts, unit)
     if not allow_empty and results.n_units == 0 and posts.isEmpty():
-        raise ValueError(f"{target} holds no posts")
+        raise EmptyCorpusError(f"{target} holds no posts")
     folder.begin(origin)
     results.write(folder, single_file)
     return results

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordkin.jobs import similarity
 from wordkin.jobs.actions import run_action
 from wordkin.jobs.archive import Archive, publish_dated_posts
-from wordkin.jobs.similarity import Results
+from wordkin.jobs.similarity import EmptyCorpusError, Results
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.words.units import POST, SENTENCE
 from wordkin.plans import inputs, sql
@@ -21,10 +21,16 @@ from wordkin.sources.sequence_file import read_corpus, write_corpus
 from wordkin.sources.tables import local_table
 
 
+def _unpack_delivery(spark: SparkSession, data_dir: str, output: str) -> str:
+    """Write the delivery as a folder of files, and return its path."""
+    folder = f"{output}/files"
+    write_folder(inputs.spread_table(spark, data_dir, "blog_files"), folder)
+    return folder
+
+
 def _combine_delivery(spark: SparkSession, data_dir: str, output: str) -> str:
     """Unpack the delivery into a folder, combine that, and return the path of the corpus."""
-    folder, target = f"{output}/files", f"{output}/corpus"
-    write_folder(inputs.spread_table(spark, data_dir, "blog_files"), folder)
+    folder, target = _unpack_delivery(spark, data_dir, output), f"{output}/corpus"
     run_action(spark, "combine", folder=folder, target=target).or_raise()
     return target
 
@@ -182,6 +188,46 @@ PAIR_COUNTS_UPDATE_SQL = f"""
 """
 
 
+def deliver_then_similarity(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """A combined corpus scored by sentence before and after a delivery, with each run's totals.
+
+    A run that finds no posts writes nothing and has null totals. Any other failure is raised.
+    """
+    output = output or scratch_folder(spark, "deliver-and-sim")
+    folder, target = _unpack_delivery(spark, data_dir, output), f"{output}/corpus"
+    write_corpus(inputs.corpus(spark, data_dir), target)
+
+    def run(stage: str) -> tuple:
+        report = run_action(spark, "sim", target=target, output=f"{output}/{stage}", unit=SENTENCE)
+        if isinstance(report.error, EmptyCorpusError):
+            return stage, None, None, None
+        results = report.or_raise()
+        return stage, results.n_units, results.n_words, results.n_pairs
+
+    before = run("before")
+    run_action(spark, "deliver", folder=folder, target=target).or_raise()
+    schema = "stage string, n_units bigint, n_words bigint, n_pairs bigint"
+    return local_table(spark, [before, run("after")], schema)
+
+
+DELIVER_THEN_SIMILARITY_SQL = f"""
+    WITH posts AS MATERIALIZED (
+        SELECT 'before' AS stage, text FROM {sql.POSTS}
+        UNION ALL SELECT 'after', text FROM {sql.posts_of(f"({CORPUS_UPSERT_SQL})")}),
+    units AS MATERIALIZED (SELECT stage, words FROM {sql.word_sets_of(sql.sentences_of("posts"))}),
+    singles AS (SELECT DISTINCT stage, unnest(words) FROM units),
+    pairs AS (SELECT DISTINCT * FROM {sql.occurrences_of("units")}),
+    figures AS (
+        SELECT stage, (SELECT count(*) FROM units WHERE stage = runs.stage) AS n_units,
+               (SELECT count(*) FROM singles WHERE stage = runs.stage) AS n_words,
+               (SELECT count(*) FROM pairs WHERE stage = runs.stage) AS n_pairs
+        FROM (SELECT DISTINCT stage FROM posts) runs)
+    SELECT * FROM (VALUES ('before'), ('after')) stages(stage) LEFT JOIN figures USING (stage)
+"""
+
+
 def dated_posts_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Posts with dates and blogger attributes, stored by month for scoring by period or group."""
     corpus = inputs.spread_table(spark, data_dir, "blog_corpus")

@@ -70,6 +70,13 @@ class HadoopPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def starts_with(self, prefix: bytes) -> bool:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readNBytes(len(prefix))) == prefix
+        finally:
+            stream.close()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -15,6 +15,7 @@ from wordkin.runtime.session import cores
 
 CORPUS_SCHEMA = "file_name string, content string"
 
+MAGIC = b"SEQ"
 TEXT = "org.apache.hadoop.io.Text"
 OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 CONVERTERS = "org.apache.spark.api.python.SerDeUtil"
@@ -44,6 +45,13 @@ def write_corpus(corpus: DataFrame, path: str) -> None:
     _to_records(corpus).saveAsNewAPIHadoopFile(path, OUTPUT_FORMAT, keyClass=TEXT, valueClass=TEXT)
 
 
+def holds_corpus(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of SequenceFiles, or a finished dataset without any part."""
+    folder = HadoopPath(spark, path)
+    part = next((name for name, _ in folder.files() if name[0] not in "_."), None)
+    return (folder / "_SUCCESS").exists() if part is None else (folder / part).starts_with(MAGIC)
+
+
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Read a combined corpus, refusing one whose write is still under way or was stopped."""
     location = HadoopPath(spark, path)
