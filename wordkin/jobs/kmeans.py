@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordkin.operators.clustering import lloyd, mllib, points, seeding
+from wordkin.operators.clustering import bare, lloyd, mllib, points, seeding, training
 from wordkin.operators.clustering.centers import Centers, assign, collect_centers
 from wordkin.operators.clustering.points import PointSet
 from wordkin.sources.versioned import VersionedStore, Write
@@ -45,19 +45,21 @@ def cluster_table(
 
     With ``iterations``, exactly that many run from randomly drawn points; otherwise MLlib trains a
     model. Rows with unusable vectors go to ``quarantine``. Both keep all columns of the table.
-    Without a column ``point_id``, draws are made among the distinct vectors.
+    A column ``point_id`` is optional; without it, the draws depend on the vectors alone.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     table = points.with_vector(spark.read.parquet(source), "features")
     rows = points.usable(table, dimensions)
     has_ids = "point_id" in rows.columns
-    named = rows if has_ids else rows.select(F.xxhash64("vector").alias("point_id"), "vector")
     if iterations is None:
+        named = rows if has_ids else rows.select(F.xxhash64("vector").alias("point_id"), "vector")
         centers = mllib.train_centers(named, k, seed).centers
+    elif has_ids:
+        _, centers = training.fit_from_sample(rows, k, iterations, seed)
     else:
-        seeds = seeding.sample_points(named if has_ids else named.distinct(), k, seed)
-        centers = lloyd.fit(rows, seeding.as_centers(seeds), iterations).means
+        start = bare.draw(rows.select("vector"), k, seed).centers
+        centers = lloyd.fit(rows, start, iterations).means
     if not centers:
         raise ValueError(f"{source} has no vector of {dimensions} finite coordinates")
     store_centers(centers.to_frame(spark), output)

@@ -29,11 +29,16 @@ def as_centers(seeds: list[Row]) -> Centers:
     return Centers.numbered(row.vector for row in seeds)
 
 
-def first_points(rows: DataFrame, k: int, *order: Column) -> list[Row]:
-    """The first ``k`` points by ``order`` and then by id. The size of many is checked first."""
+def check_draw_size(rows: DataFrame, k: int) -> None:
+    """Refuse to collect more of the vectors than a model may hold."""
     if k > MAX_UNMEASURED_POINTS:
         for (width,) in rows.select(F.size("vector")).take(1):
             check_model_size(rows.sparkSession, k, width)
+
+
+def first_points(rows: DataFrame, k: int, *order: Column) -> list[Row]:
+    """The first ``k`` points by ``order`` and then by id. The size of many is checked first."""
+    check_draw_size(rows, k)
     return rows.orderBy(*order, "point_id").limit(k).select("point_id", "vector").collect()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wordkin.jobs.kmeans import store_centers
 from wordkin.operators.clustering import (
+    bare,
     grouped,
     lloyd,
     mllib,
@@ -90,6 +91,21 @@ KMEANS_RUN_SQL = f"""
 """
 
 
+def kmeans_bare_vectors(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 2, iterations: int = 2
+) -> DataFrame:
+    """Vectors without ids clustered from a random start, each handed back with its cluster.
+
+    ``seed_of`` marks the one row at which each cluster started. All final centers are stored.
+    """
+    rows = inputs.feature_points(spark, data_dir).select("vector")
+    start = bare.draw(rows, k)
+    centers = lloyd.fit(rows, start.centers, iterations).means
+    store_centers(centers.to_frame(spark), output or scratch_folder(spark, "kmeans"))
+    coordinates = (f"vector[{dim}] AS x{dim}" for dim in range(FEATURE_WIDTH))
+    return assign(start.rows, centers).selectExpr("cluster_id", *coordinates, "sq_dist", "seed_of")
+
+
 def kmeans_model_run(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = 2
 ) -> DataFrame:
