@@ -89,6 +89,18 @@ def test_rising_pairs(query):
     assert found == [(date(2022, 1, 10), 1, "c", 0, 1.2), (date(2022, 1, 10), 2, "a", 1, 0.6)]
 
 
+def test_coherence_of_new_posts(query):
+    bodies = "b a b c new", "a c", "new newer", "", None
+    posts = feed(*((1, 0, body) for body in bodies))
+    columns = "post_id n_words n_unknown n_pairs n_seen coherence"
+    assert query("new_post_coherence", columns, blog_corpus=BLOGS, post_feed=posts) == [
+        (0, 4, 1, 6, 1, log(5 / 3)),
+        (1, 2, 0, 1, 0, None),
+        (2, 2, 2, 1, 0, None),
+        (3, 0, 0, 0, 0, None),
+    ]
+
+
 def test_blogger_support(query):
     posts = feed(*((blog_id, 0, "b a b") for blog_id in (9, 9, 4, 4, 1)))
     found = query("pair_blogger_support", "n_ab n_bloggers top_blog_id top_share", post_feed=posts)

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.functions import blogs
-from wordkin.operators.words import frequent_sets, pairing, reports, requests, scoring, units
+from wordkin.operators.words import (
+    coherence,
+    frequent_sets,
+    pairing,
+    reports,
+    requests,
+    scoring,
+    units,
+)
 from wordkin.operators.words.index import WordIndex
 from wordkin.operators.words.units import POST, SENTENCE
 from wordkin.plans import inputs, sql
@@ -172,6 +180,27 @@ PAIR_BLOGGER_SUPPORT_SQL = f"""
 """
 
 
+def new_post_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each new post's words go together in the archive, and how many it has never seen."""
+    new_sets = units.word_sets(inputs.feed_posts(spark, data_dir).select("post_id", "text"))
+    return coherence.score_units(inputs.word_sets(spark, data_dir, POST), new_sets)
+
+
+NEW_POST_COHERENCE_SQL = f"""
+    WITH fresh AS MATERIALIZED (SELECT post_id, words FROM {sql.word_sets_of(sql.FEED)}),
+    strange AS (
+        SELECT post_id, count(*) AS n FROM (SELECT post_id, unnest(words) AS word FROM fresh)
+        WHERE word NOT IN (SELECT unnest(words) FROM {sql.POST_SETS}) GROUP BY post_id),
+    seen AS (
+        SELECT post_id, count(*) AS n_seen, avg(ln(c * n / (a * b))) AS coherence
+        FROM {sql.occurrences_of("fresh")} JOIN {sql.POST_MARGINALS} USING (word_a, word_b)
+        WHERE word_a < word_b GROUP BY post_id)
+    SELECT post_id, len(words) AS n_words, coalesce(strange.n, 0) AS n_unknown,
+           n_words * (n_words - 1) // 2 AS n_pairs, coalesce(n_seen, 0) AS n_seen, coherence
+    FROM fresh LEFT JOIN strange USING (post_id) LEFT JOIN seen USING (post_id)
+"""
+
+
 def nearby_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words within five positions of each other, which stays cheap however long the posts are."""
     return pairing.nearby_pairs(inputs.posts(spark, data_dir), reach=5)
