@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -43,3 +45,11 @@ def test_numbers_survive_packing(numbers):
     assert exchange.unpack(
         pa.scalar(exchange.pack(np.array(numbers, np.int64)))
     ).tolist() == numbers
+
+
+@quickly
+@given(st.integers(1, 2**31))
+def test_a_route_reaches_its_shards_with_a_bounded_fan_out(n_shards):
+    widths = exchange.Route.to(n_shards).widths
+    assert widths[-1] == n_shards and (len(widths) == 1) == (n_shards <= exchange.MAX_FAN_OUT)
+    assert all(1 <= b / a <= 1.01 * exchange.MAX_FAN_OUT for a, b in pairwise((1, *widths)))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, by_id, documents_of, read_rows
-from wordkin.llm import gram_counts, language_model, queries, seating
+from wordkin.llm import exchange, gram_counts, language_model, queries, seating
 from wordkin.llm.batches import scramble
 from wordkin.llm.pitman_yor import Prior
 
@@ -72,7 +72,7 @@ def test_probabilities_of_all_texts_add_up_to_one(spark):
     assert sum(10**score for score in scores[len(training) :]) == pytest.approx(1, abs=1e-4)
 
 
-def test_word_order_is_learned_whatever_the_partitioning(spark, monkeypatch):
+def test_word_order_is_learned_whatever_the_partitioning_and_the_route(spark, monkeypatch):
     chance = random.Random(0)
     runs = [
         [f"w{(start + i) % 50}" for i in range(30)] for start in chance.choices(range(50), k=99)
@@ -87,6 +87,11 @@ def test_word_order_is_learned_whatever_the_partitioning(spark, monkeypatch):
     again = language_model.score(docs.repartition(3), trains)
     assert by_id(again, "score") == by_id(scores, "score")
 
+    monkeypatch.setattr(gram_counts, "TOKENS_PER_SHARD", 400)
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", 2)
+    relayed = language_model.score(docs, trains)
+    assert sorted(relayed.collect()) == sorted(scores.collect())
+
 
 def test_odd_rows_are_all_scored(odd_docs):
     scores = language_model.score(odd_docs, F.col("doc_id") > 0).collect()

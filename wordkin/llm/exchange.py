@@ -3,22 +3,39 @@
 Counting n-grams or signature keys means hundreds of keys per document, most of them unique. As rows
 they would cost several times their size to shuffle, so a block sends each shard one row of arrays.
 A key appears once per block however often it occurs there, which leaves no shard hot.
+
+Shards grow in number with the corpus while blocks keep their size, so parcels would shrink to
+single keys in the end. A :class:`Route` bounds the parcels per sender instead: past that bound they
+travel through relays, which add up equal keys and cut their own range of keys more finely.
 """
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wordkin.llm.batches import list_lengths, offsets_of, to_lists
+from wordkin.llm.batches import distinct_hashes, flat, list_lengths, offsets_of, to_lists
+from wordkin.runtime.scratch import checkpoint
 
 PARCEL_SCHEMA = "block long, shard long, keys array<long>"
 REPLY_SCHEMA = "block long, shard long, numbers binary"
 
+# A block of a million keys still puts dozens into each of this many parcels.
+MAX_FAN_OUT = 1 << 14
+
+# Turns an answer per distinct key into one per asked key, given the place of each among them.
+Sharing = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def pack(numbers: np.ndarray) -> bytes:
     """Compress 64-bit integers byte plane by byte plane, without the planes that none needs."""
@@ -69,3 +86,63 @@ def cogroup(
     """Apply ``combine`` to the rows that two tables have for each block or shard."""
     groups = left.groupBy(key).cogroup(right.groupBy(key))
     return groups.applyInArrow(lambda ours, theirs: combine(ours, theirs), schema)
+
+
+def _forward(waiting: DataFrame, n_shards: int) -> DataFrame:
+    """Let every relay add up its parcels and send them on as if it were a block."""
+    names = [name for name in waiting.columns if name not in ("block", "shard", "keys", "relay")]
+
+    def merge(asked: pa.Table) -> pa.Table:
+        keys, places = distinct_hashes(flat(asked["keys"]))
+        sums = {name: np.bincount(places, flat(asked[name])).astype(np.int64) for name in names}
+        return pa.table(parcels(asked["relay"][0].as_py(), keys, n_shards, **sums))
+
+    schema = ", ".join([PARCEL_SCHEMA, *(f"{name} array<long>" for name in names)])
+    return waiting.groupBy("relay").applyInArrow(merge, schema)
+
+
+def _hand_back(asked: pa.Table, answers: pa.Table, share: Sharing) -> pa.Table:
+    keys, places = distinct_hashes(flat(asked["keys"]))
+    return replies(asked, share(received(answers).reshape(len(keys), -1), places))
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The ``parcels`` that reach the shards, and those that each hop's relays took in."""
+
+    parcels: DataFrame
+    relayed: list[DataFrame]
+
+    def answer(self, answers: DataFrame, share: Sharing = operator.getitem) -> DataFrame:
+        """Bring the shards' :func:`replies` back to the blocks that first sent the keys."""
+        hand_back = partial(_hand_back, share=share)
+        for asked in reversed(self.relayed):
+            addressed = answers.selectExpr("block AS relay", "shard", "numbers")
+            answers = cogroup(asked, addressed, "relay", hand_back, REPLY_SCHEMA)
+        return answers
+
+
+@dataclass(frozen=True)
+class Route:
+    """Into how many ranges the keys are cut for each hop. The last ranges are the shards."""
+
+    widths: tuple[int, ...]
+
+    @classmethod
+    def to(cls, n_shards: int) -> Route:
+        """The fewest hops on which a sender makes about :data:`MAX_FAN_OUT` parcels at most."""
+        n_hops = math.ceil(math.log(n_shards, MAX_FAN_OUT))
+        return cls((*(round(n_shards ** (hop / n_hops)) for hop in range(1, n_hops)), n_shards))
+
+    def parcels(self, block: int, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+        """A block's parcels for the first hop."""
+        return parcels(block, keys, self.widths[0], **values)
+
+    def deliver(self, sent: DataFrame) -> Delivery:
+        """Take the blocks' parcels to the shards. A relay gets about as many keys as a shard."""
+        relayed = []
+        for width, onward in pairwise(self.widths):
+            group = F.pmod(F.xxhash64("block"), math.ceil(self.widths[-1] / width))
+            relayed.append(checkpoint(sent.withColumn("relay", group * width + F.col("shard"))))
+            sent = _forward(relayed[-1], onward)
+        return Delivery(sent, relayed)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wordkin.llm import exchange
 from wordkin.llm.batches import flat
-from wordkin.llm.exchange import PARCEL_SCHEMA, REPLY_SCHEMA, pack, unpack
+from wordkin.llm.exchange import PARCEL_SCHEMA, REPLY_SCHEMA, Route, pack, unpack
 from wordkin.llm.gram_counts import CountedCorpus, Grams, read_totals, words_in
 from wordkin.llm.pitman_yor import Counts, Prior, Sweep
 from wordkin.runtime.scratch import checkpoint_and_measure
@@ -51,7 +51,7 @@ def _owned_share(block: pa.Table, replies: pa.Table) -> pa.Table:
     )
 
 
-def _reseat(share: pa.Table, replies: pa.Table, sweep: Sweep | None, n_shards: int) -> pa.Table:
+def _reseat(share: pa.Table, replies: pa.Table, sweep: Sweep | None, route: Route) -> pa.Table:
     """Tally a share's seating by word. Before the first sweep, every customer sits alone."""
     words, (word_counts, owned) = words_in(share), unpack(share["word_counts"][0]).reshape(2, -1)
     *bigrams, customers = unpack(share["bigrams"][0]).reshape(3, -1)
@@ -61,7 +61,7 @@ def _reseat(share: pa.Table, replies: pa.Table, sweep: Sweep | None, n_shards: i
         tables = sweep.reseat(counts, exchange.received(replies).reshape(-1, 2).T)
     joined = (np.bincount(side, customers - tables, len(words)).astype(int) for side in bigrams)
     tallies = dict(zip(TALLIES, [owned, *joined]))
-    return pa.table(exchange.parcels(share["block"][0].as_py(), words, n_shards, **tallies))
+    return pa.table(route.parcels(share["block"][0].as_py(), words, **tallies))
 
 
 def _seat_parent(parcels: pa.Table, sweep: Sweep) -> pa.Table:
@@ -87,27 +87,27 @@ def sample(corpus: CountedCorpus, prior: Prior) -> Iterator[tuple[Sweep, DataFra
         n_words="coalesce(sum(n_owned), 0)",
     )
     n_words, random = measured["n_words"], np.random.default_rng(0)
-    sweep, replies = None, corpus.totals.limit(0)
+    sweep, replies, route = None, corpus.totals.limit(0), corpus.word_route
     for number in count():
-        reseat = partial(_reseat, sweep=sweep, n_shards=corpus.n_word_shards)
+        reseat = partial(_reseat, sweep=sweep, route=route)
+        sent = route.deliver(exchange.cogroup(shares, replies, "block", reseat, TALLY_SCHEMA))
         tables = sweep.parent_tables if sweep else n_words
         openness = random.gamma(prior.parent_strength / prior.parent_discount + tables)
         sweep = Sweep(prior, number, n_words, prior.parent_discount * openness / (n_words + 1))
+        shards = sent.parcels.groupBy("shard")
         outcome, totals = checkpoint_and_measure(
-            exchange.cogroup(shares, replies, "block", reseat, TALLY_SCHEMA)
-            .groupBy("shard")
-            .applyInArrow(lambda parcels: _seat_parent(parcels, sweep), OUTCOME_SCHEMA),
+            shards.applyInArrow(lambda parcels: _seat_parent(parcels, sweep), OUTCOME_SCHEMA),
             total_popularity=f"coalesce(sum(popularity), 1) * {POPULARITY_UNIT}D",
             parent_customers="coalesce(sum(customers), 0)",
             parent_tables="coalesce(sum(tables), 0)",
         )
-        sweep, replies = replace(sweep, **totals), outcome.where("block IS NOT NULL")
+        sweep, replies = replace(sweep, **totals), sent.answer(outcome.where("block IS NOT NULL"))
         yield sweep, outcome.where("block IS NULL").select("shard", "numbers")
 
 
-def _send_words(blocks: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+def _send_words(blocks: Iterator[pa.RecordBatch], route: Route) -> Iterator[pa.RecordBatch]:
     for block in exchange.each_row(blocks):
-        yield exchange.parcels(block["block"][0].as_py(), words_in(block), n_shards)
+        yield route.parcels(block["block"][0].as_py(), words_in(block))
 
 
 def _answer(parcels: pa.Table, seatings: pa.Table, n_sweeps: int) -> pa.Table:
@@ -121,8 +121,9 @@ def _answer(parcels: pa.Table, seatings: pa.Table, n_sweeps: int) -> pa.Table:
 
 def look_up(corpus: CountedCorpus, seatings: Sequence[DataFrame]) -> DataFrame:
     """Replies that give every block the two numbers of each of its words in each seating."""
-    send = partial(_send_words, n_shards=corpus.n_word_shards)
+    send = partial(_send_words, route=corpus.word_route)
     asked = corpus.blocks.select("block", "words").mapInArrow(send, PARCEL_SCHEMA)
+    sent = corpus.word_route.deliver(asked)
     numbered = (rows.withColumn("sweep", F.lit(sweep)) for sweep, rows in enumerate(seatings))
-    answer = partial(_answer, n_sweeps=len(seatings))
-    return exchange.cogroup(asked, reduce(DataFrame.union, numbered), "shard", answer, REPLY_SCHEMA)
+    known, answer = reduce(DataFrame.union, numbered), partial(_answer, n_sweeps=len(seatings))
+    return sent.answer(exchange.cogroup(sent.parcels, known, "shard", answer, REPLY_SCHEMA))

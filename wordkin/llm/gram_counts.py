@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wordkin.llm import exchange
 from wordkin.llm.batches import Words, distinct_hashes, flat, hash_strings, offsets_of, text_slices
+from wordkin.llm.exchange import Route
 from wordkin.llm.pitman_yor import bigram_keys
 from wordkin.runtime.scratch import checkpoint, checkpoint_and_measure
 from wordkin.runtime.session import cores
@@ -87,22 +88,26 @@ class Grams:
         return cls(words, tokens, keys, key_of_word, key_of_token, bigrams)
 
 
-def _send_counts(blocks: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+def _send_counts(blocks: Iterator[pa.RecordBatch], route: Route) -> Iterator[pa.RecordBatch]:
     for block in exchange.each_row(blocks):
         grams, trains = Grams.of(block), np.repeat(flat(block["trains"]), flat(block["lengths"]))
         counts = np.bincount(grams.key_of_token[trains], minlength=len(grams.keys))
         counts[grams.key_of_word] = np.bincount(grams.tokens[trains], minlength=len(grams.words))
-        number = block["block"][0].as_py()
-        yield exchange.parcels(number, grams.keys, n_shards, counts=counts.astype(np.int32))
+        yield route.parcels(block["block"][0].as_py(), grams.keys, counts=counts.astype(np.int32))
 
 
-def _total_counts(parcels: pa.Table) -> pa.Table:
-    keys, places = distinct_hashes(flat(parcels["keys"]))
-    answers = 2 * np.bincount(places, flat(parcels["counts"])).astype(np.int64)[places]
-    owners = np.empty(len(keys), np.int64)
+def _with_one_owner(answers: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``answers[places]``, but only one asker of a key keeps the low bit that marks its owner."""
+    shared, owners = answers[places] & ~1, np.empty(len(answers), np.intp)
     owners[places] = np.arange(len(places))
-    answers[owners] += 1
-    return exchange.replies(parcels, answers)
+    shared[owners] = answers
+    return shared
+
+
+def _total_counts(parcels: pa.Table) -> pa.Table:
+    _, places = distinct_hashes(flat(parcels["keys"]))
+    totals = np.bincount(places, flat(parcels["counts"])).astype(np.int64)
+    return exchange.replies(parcels, _with_one_owner(2 * totals + 1, places))
 
 
 def read_totals(replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -113,12 +118,12 @@ def read_totals(replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class CountedCorpus:
-    """Checkpointed ``blocks`` and the ``totals`` for each, and how many shards their words need."""
+    """Checkpointed ``blocks`` and the ``totals`` for each, and the route of their words."""
 
     blocks: DataFrame
     totals: DataFrame
     n_training: int
-    n_word_shards: int
+    word_route: Route
 
     @classmethod
     def of(cls, texts: DataFrame) -> CountedCorpus:
@@ -129,11 +134,10 @@ class CountedCorpus:
             **{name: f"coalesce(sum({name}), 0)" for name in ("n_words", "n_tokens", "n_training")},
         )
         least = cores(texts.sparkSession)
-        send = partial(_send_counts, n_shards=max(sizes["n_tokens"] // TOKENS_PER_SHARD, least))
-        totals = checkpoint(
-            blocks.mapInArrow(send, f"{exchange.PARCEL_SCHEMA}, counts array<int>")
-            .groupBy("shard")
-            .applyInArrow(_total_counts, exchange.REPLY_SCHEMA)
-        )
-        n_word_shards = max(sizes["n_words"] // WORDS_PER_SHARD, least)
-        return cls(blocks, totals, sizes["n_training"], n_word_shards)
+        route = Route.to(max(sizes["n_tokens"] // TOKENS_PER_SHARD, least))
+        schema = f"{exchange.PARCEL_SCHEMA}, counts array<int>"
+        sent = route.deliver(blocks.mapInArrow(partial(_send_counts, route=route), schema))
+        replies = sent.parcels.groupBy("shard").applyInArrow(_total_counts, exchange.REPLY_SCHEMA)
+        totals = checkpoint(sent.answer(replies, _with_one_owner))
+        word_route = Route.to(max(sizes["n_words"] // WORDS_PER_SHARD, least))
+        return cls(blocks, totals, sizes["n_training"], word_route)
