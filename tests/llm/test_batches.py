@@ -53,3 +53,15 @@ def test_a_route_reaches_its_shards_with_a_bounded_fan_out(n_shards):
     widths = exchange.Route.to(n_shards).widths
     assert widths[-1] == n_shards and (len(widths) == 1) == (n_shards <= exchange.MAX_FAN_OUT)
     assert all(1 <= b / a <= 1.01 * exchange.MAX_FAN_OUT for a, b in pairwise((1, *widths)))
+
+
+@quickly
+@given(st.lists(st.sets(st.integers(0, 9) | st.integers(0, 2**64 - 1)), min_size=1))
+def test_parcels_add_up_to_the_amounts_of_their_keys(blocks):
+    sorted_keys = (np.array(sorted(block), np.uint64) for block in blocks)
+    route = exchange.Route.to(3)
+    sent = [route.parcels(n, keys, np.full(len(keys), 2**40)) for n, keys in enumerate(sorted_keys)]
+    pool = exchange.Pool.of(pa.Table.from_batches(sent))
+    asked = [key for block in blocks for key in sorted(block)]
+    assert pool.keys[pool.places].tolist() == asked
+    assert pool.sums.ravel().tolist() == [asked.count(key) << 40 for key in sorted(set(asked))]

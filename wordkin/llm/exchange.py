@@ -1,7 +1,7 @@
 """Sending the distinct hashed keys of blocks of rows to the shards that total them.
 
 Counting n-grams or signature keys means hundreds of keys per document, most of them unique. As rows
-they would cost several times their size to shuffle, so a block sends each shard one row of arrays.
+they would cost several times their size to shuffle, so a block sends each shard one packed row.
 A key appears once per block however often it occurs there, which leaves no shard hot.
 
 Shards grow in number with the corpus while blocks keep their size, so parcels would shrink to
@@ -24,10 +24,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordkin.llm.batches import distinct_hashes, flat, list_lengths, offsets_of, to_lists
+from wordkin.llm.batches import distinct_hashes, offsets_of
 from wordkin.runtime.scratch import checkpoint
 
-PARCEL_SCHEMA = "block long, shard long, keys array<long>"
+PARCEL_SCHEMA = "block long, shard long, n_keys long, gaps binary, amounts binary"
 REPLY_SCHEMA = "block long, shard long, numbers binary"
 
 # A block of a million keys still puts dozens into each of this many parcels.
@@ -54,19 +54,51 @@ def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
-def parcels(block: int, keys: np.ndarray, n_shards: int, **values: np.ndarray) -> pa.RecordBatch:
-    """Cut sorted, unsigned ``keys`` and their ``values`` into one row per shard."""
+def ranges_of(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that sorted, unsigned ``keys`` fall into, and how many fall into each."""
     shards, lengths = np.unique((keys >> 32) * np.uint64(n_shards) >> 32, return_counts=True)
-    arrays = {"keys": keys.view(np.int64), **values}
+    return shards.view(np.int64), lengths
+
+
+def _parcels(block: int, keys: np.ndarray, amounts: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """A row per shard. Sorted hashes are sent as their gaps, which have fewer bits."""
+    shards, lengths = ranges_of(keys, n_shards)
+    cuts = [slice(*ends) for ends in pairwise(offsets_of(lengths).tolist())]
+    gaps = (np.diff(keys[cut], prepend=np.uint64(0)) for cut in cuts)
     return pa.record_batch(
-        {"block": np.full(len(shards), block), "shard": shards.view(np.int64)}
-        | {name: to_lists(array, lengths) for name, array in arrays.items()}
+        {
+            "block": np.full(len(shards), block),
+            "shard": shards,
+            "n_keys": lengths,
+            "gaps": pa.array(map(pack, gaps), pa.binary()),
+            "amounts": pa.array([pack(amounts[:, cut]) for cut in cuts], pa.binary()),
+        }
     )
 
 
+@dataclass(frozen=True)
+class Pool:
+    """The sorted, distinct ``keys`` of some parcels, with a row of ``sums`` per kind of amount.
+
+    ``places`` tells where each key of the parcels is among the distinct ones.
+    """
+
+    keys: np.ndarray
+    places: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, parcels: pa.Table) -> Pool:
+        asked = [np.cumsum(unpack(gaps).view(np.uint64)) for gaps in parcels["gaps"]]
+        keys, places = distinct_hashes(np.concatenate([np.empty(0, np.uint64), *asked]))
+        amounts = (unpack(own).reshape(-1, len(of)) for own, of in zip(parcels["amounts"], asked))
+        sums = [np.bincount(places, np.concatenate(kind)) for kind in zip(*amounts)]
+        return cls(keys, places, np.array(sums, np.int64).reshape(len(sums), len(keys)))
+
+
 def replies(asked: pa.Table, numbers: np.ndarray) -> pa.Table:
     """Answer a shard's parcels with ``numbers``, which has an entry or a row for each key."""
-    pieces = np.split(numbers, offsets_of(list_lengths(asked["keys"])))[1:-1]
+    pieces = np.split(numbers, offsets_of(asked["n_keys"].to_numpy()))[1:-1]
     packed = pa.array(map(pack, pieces), pa.binary())
     return asked.select(["block", "shard"]).append_column("numbers", packed)
 
@@ -90,20 +122,17 @@ def cogroup(
 
 def _forward(waiting: DataFrame, n_shards: int) -> DataFrame:
     """Let every relay add up its parcels and send them on as if it were a block."""
-    names = [name for name in waiting.columns if name not in ("block", "shard", "keys", "relay")]
 
     def merge(asked: pa.Table) -> pa.Table:
-        keys, places = distinct_hashes(flat(asked["keys"]))
-        sums = {name: np.bincount(places, flat(asked[name])).astype(np.int64) for name in names}
-        return pa.table(parcels(asked["relay"][0].as_py(), keys, n_shards, **sums))
+        pool = Pool.of(asked)
+        return pa.table(_parcels(asked["relay"][0].as_py(), pool.keys, pool.sums, n_shards))
 
-    schema = ", ".join([PARCEL_SCHEMA, *(f"{name} array<long>" for name in names)])
-    return waiting.groupBy("relay").applyInArrow(merge, schema)
+    return waiting.groupBy("relay").applyInArrow(merge, PARCEL_SCHEMA)
 
 
 def _hand_back(asked: pa.Table, answers: pa.Table, share: Sharing) -> pa.Table:
-    keys, places = distinct_hashes(flat(asked["keys"]))
-    return replies(asked, share(received(answers).reshape(len(keys), -1), places))
+    pool = Pool.of(asked)
+    return replies(asked, share(received(answers).reshape(len(pool.keys), -1), pool.places))
 
 
 @dataclass(frozen=True)
@@ -134,9 +163,10 @@ class Route:
         n_hops = math.ceil(math.log(n_shards, MAX_FAN_OUT))
         return cls((*(round(n_shards ** (hop / n_hops)) for hop in range(1, n_hops)), n_shards))
 
-    def parcels(self, block: int, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
-        """A block's parcels for the first hop."""
-        return parcels(block, keys, self.widths[0], **values)
+    def parcels(self, block: int, keys: np.ndarray, *amounts: np.ndarray) -> pa.RecordBatch:
+        """A block's sorted, unsigned ``keys`` and their ``amounts``, cut up for the first hop."""
+        table = np.array(amounts, np.int64).reshape(len(amounts), len(keys))
+        return _parcels(block, keys, table, self.widths[0])
 
     def deliver(self, sent: DataFrame) -> Delivery:
         """Take the blocks' parcels to the shards. A relay gets about as many keys as a shard."""

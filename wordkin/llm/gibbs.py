@@ -17,15 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.llm import exchange
-from wordkin.llm.batches import flat
-from wordkin.llm.exchange import PARCEL_SCHEMA, REPLY_SCHEMA, Route, pack, unpack
+from wordkin.llm.exchange import PARCEL_SCHEMA, REPLY_SCHEMA, Pool, Route, pack, unpack
 from wordkin.llm.gram_counts import CountedCorpus, Grams, read_totals, words_in
 from wordkin.llm.pitman_yor import Counts, Prior, Sweep
 from wordkin.runtime.scratch import checkpoint_and_measure
 
 SHARE_SCHEMA = "block long, words binary, word_counts binary, bigrams binary, n_owned long"
-TALLIES = ("n", "joined_in", "joined_for")
-TALLY_SCHEMA = ", ".join([PARCEL_SCHEMA, *(f"{name} array<long>" for name in TALLIES)])
 OUTCOME_SCHEMA = f"{REPLY_SCHEMA}, popularity long, customers long, tables long"
 
 # Popularities are summed in whole units, which add up to the same in any order.
@@ -60,15 +57,13 @@ def _reseat(share: pa.Table, replies: pa.Table, sweep: Sweep | None, route: Rout
         counts = Counts(words, word_counts, np.stack(bigrams), customers)
         tables = sweep.reseat(counts, exchange.received(replies).reshape(-1, 2).T)
     joined = (np.bincount(side, customers - tables, len(words)).astype(int) for side in bigrams)
-    tallies = dict(zip(TALLIES, [owned, *joined]))
-    return pa.table(route.parcels(share["block"][0].as_py(), words, **tallies))
+    return pa.table(route.parcels(share["block"][0].as_py(), words, owned, *joined))
 
 
 def _seat_parent(parcels: pa.Table, sweep: Sweep) -> pa.Table:
     """A shard's replies, and a row without a block for its words' seating and its totals."""
-    words, places = np.unique(flat(parcels["keys"]), return_inverse=True)
-    sums = np.array([np.bincount(places, flat(parcels[name])) for name in TALLIES], np.int64)
-    joined, customers = sums[1:], sums[0] - sums[2]
+    pool = Pool.of(parcels)
+    words, joined, customers = pool.keys.view(np.int64), pool.sums[1:], pool.sums[0] - pool.sums[2]
     own = {
         "shard": parcels["shard"][:1],
         "numbers": [pack(np.vstack([words, joined])[:, joined.any(axis=0)])],
@@ -76,7 +71,7 @@ def _seat_parent(parcels: pa.Table, sweep: Sweep) -> pa.Table:
         "customers": [customers.sum()],
         "tables": [sweep.seat_parent(words, customers).sum()],
     }
-    rows = exchange.replies(parcels, joined.T[places]), pa.table(own)
+    rows = exchange.replies(parcels, joined.T[pool.places]), pa.table(own)
     return pa.concat_tables(rows, promote_options="default")
 
 
@@ -90,7 +85,7 @@ def sample(corpus: CountedCorpus, prior: Prior) -> Iterator[tuple[Sweep, DataFra
     sweep, replies, route = None, corpus.totals.limit(0), corpus.word_route
     for number in count():
         reseat = partial(_reseat, sweep=sweep, route=route)
-        sent = route.deliver(exchange.cogroup(shares, replies, "block", reseat, TALLY_SCHEMA))
+        sent = route.deliver(exchange.cogroup(shares, replies, "block", reseat, PARCEL_SCHEMA))
         tables = sweep.parent_tables if sweep else n_words
         openness = random.gamma(prior.parent_strength / prior.parent_discount + tables)
         sweep = Sweep(prior, number, n_words, prior.parent_discount * openness / (n_words + 1))
@@ -111,12 +106,12 @@ def _send_words(blocks: Iterator[pa.RecordBatch], route: Route) -> Iterator[pa.R
 
 
 def _answer(parcels: pa.Table, seatings: pa.Table, n_sweeps: int) -> pa.Table:
-    words, places = np.unique(flat(parcels["keys"]), return_inverse=True)
-    joined = np.zeros((len(words), n_sweeps, 2), np.int64)
+    pool = Pool.of(parcels)
+    joined = np.zeros((len(pool.keys), n_sweeps, 2), np.int64)
     for sweep, packed in zip(seatings["sweep"].to_numpy(), seatings["numbers"]):
         seating = unpack(packed).reshape(3, -1)
-        joined[np.searchsorted(words, seating[0]), sweep] = seating[1:].T
-    return exchange.replies(parcels, joined[places])
+        joined[np.searchsorted(pool.keys, seating[0].view(np.uint64)), sweep] = seating[1:].T
+    return exchange.replies(parcels, joined[pool.places])
 
 
 def look_up(corpus: CountedCorpus, seatings: Sequence[DataFrame]) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wordkin.llm import exchange
 from wordkin.llm.batches import Words, distinct_hashes, flat, hash_strings, offsets_of, text_slices
-from wordkin.llm.exchange import Route
+from wordkin.llm.exchange import PARCEL_SCHEMA, REPLY_SCHEMA, Pool, Route
 from wordkin.llm.pitman_yor import bigram_keys
 from wordkin.runtime.scratch import checkpoint, checkpoint_and_measure
 from wordkin.runtime.session import cores
@@ -93,7 +93,7 @@ def _send_counts(blocks: Iterator[pa.RecordBatch], route: Route) -> Iterator[pa.
         grams, trains = Grams.of(block), np.repeat(flat(block["trains"]), flat(block["lengths"]))
         counts = np.bincount(grams.key_of_token[trains], minlength=len(grams.keys))
         counts[grams.key_of_word] = np.bincount(grams.tokens[trains], minlength=len(grams.words))
-        yield route.parcels(block["block"][0].as_py(), grams.keys, counts=counts.astype(np.int32))
+        yield route.parcels(block["block"][0].as_py(), grams.keys, counts)
 
 
 def _with_one_owner(answers: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -105,9 +105,8 @@ def _with_one_owner(answers: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _total_counts(parcels: pa.Table) -> pa.Table:
-    _, places = distinct_hashes(flat(parcels["keys"]))
-    totals = np.bincount(places, flat(parcels["counts"])).astype(np.int64)
-    return exchange.replies(parcels, _with_one_owner(2 * totals + 1, places))
+    pool = Pool.of(parcels)
+    return exchange.replies(parcels, _with_one_owner(2 * pool.sums[0] + 1, pool.places))
 
 
 def read_totals(replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -135,9 +134,8 @@ class CountedCorpus:
         )
         least = cores(texts.sparkSession)
         route = Route.to(max(sizes["n_tokens"] // TOKENS_PER_SHARD, least))
-        schema = f"{exchange.PARCEL_SCHEMA}, counts array<int>"
-        sent = route.deliver(blocks.mapInArrow(partial(_send_counts, route=route), schema))
-        replies = sent.parcels.groupBy("shard").applyInArrow(_total_counts, exchange.REPLY_SCHEMA)
+        sent = route.deliver(blocks.mapInArrow(partial(_send_counts, route=route), PARCEL_SCHEMA))
+        replies = sent.parcels.groupBy("shard").applyInArrow(_total_counts, REPLY_SCHEMA)
         totals = checkpoint(sent.answer(replies, _with_one_owner))
         word_route = Route.to(max(sizes["n_words"] // WORDS_PER_SHARD, least))
         return cls(blocks, totals, sizes["n_training"], word_route)

@@ -35,7 +35,9 @@ from wordkin.runtime.session import cores
 SKETCH = ("n_shingles", "signature", "parity")
 # A bucket's size, its lowest node, and the sum of the hashes of its other nodes.
 SUMMARY = ("sizes", "leaders", "others")
-SUMMARY_SCHEMA = ", ".join([exchange.PARCEL_SCHEMA, *(f"{name} array<long>" for name in SUMMARY)])
+SUMMARY_SCHEMA = ", ".join(
+    ["block long", "shard long", *(f"{name} array<long>" for name in ("keys", *SUMMARY))]
+)
 BUCKETS_SCHEMA = "buckets array<struct<bucket: long, place: long, size: long, leader: long>>"
 PAIR_SCHEMA = "a long, b long"
 
@@ -73,7 +75,10 @@ def _keys_of(nodes: pa.Table) -> np.ndarray:
 def _summarize_block(nodes: pa.Table, n_shards: int) -> pa.Table:
     members = np.repeat(nodes["node"].to_numpy(), SIGNATURE_LENGTH)
     keys, _, summary = _merge(_keys_of(nodes), np.ones_like(members), members, 0 * members)
-    return pa.table(exchange.parcels(nodes["block"][0].as_py(), keys, n_shards, **summary))
+    shards, lengths = exchange.ranges_of(keys, n_shards)
+    arrays = {"keys": keys.view(np.int64), **summary}
+    addressed = {"block": np.full(len(shards), nodes["block"][0].as_py()), "shard": shards}
+    return pa.table(addressed | {name: to_lists(array, lengths) for name, array in arrays.items()})
 
 
 def _answer_shared(parcels: pa.Table) -> pa.Table:
