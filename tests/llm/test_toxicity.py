@@ -40,6 +40,22 @@ def test_phrases_with_a_gap_are_learned_across_shards_with_few_weights(spark, mo
     assert len(model.weights) < 20
 
 
+def test_rare_insults_are_found_whatever_the_number_of_shards(any_spark, monkeypatch):
+    # The insults are made up for the test. Each is in eight training texts and one new text.
+    insults = [prose(-n, 1) + "z" for n in range(1000, 1010)]
+    texts = [f"{prose(n)} {insults[n % 10] if n < 80 else ''}" for n in range(800)] + [""]
+    labels = labels_of(any_spark, [int(n < 80) for n in range(len(texts))])
+    new = pa.array([f"{prose(2000 + n)} {insult}" for n, insult in enumerate([*insults, ""])])
+
+    models = []
+    for shard_bytes in (toxicity.SHARD_BYTES, 30_000):
+        monkeypatch.setattr(toxicity, "SHARD_BYTES", shard_bytes)
+        model = toxicity.learn(documents_of(any_spark, texts), labels)
+        assert (model.probabilities(new) >= 0.7).tolist() == [True] * 10 + [False]
+        models.append((model.intercept, model.features.tolist(), model.weights.tolist()))
+    assert models[0] == models[1]
+
+
 def test_the_query_is_accurate_and_blind_to_held_out_labels(spark, medium_dir, tmp_path):
     scores = queries.toxicity_scores(spark, medium_dir)
     labels = queries.read(spark, medium_dir, "labels")

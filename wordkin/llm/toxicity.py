@@ -2,15 +2,19 @@
 
 Features are the hashed words, word pairs and one-word skips that a text contains. Every feature has
 its own learning rate, and the L1 penalty leaves all but a few weights at exactly zero, so the model
-is small enough to broadcast. Shards of the examples are learned side by side and averaged.
+is small enough to broadcast. Shards of the features are counted side by side, each over all
+examples, and one learner then goes through what they keep. The model is the same for any number of
+shards.
 """
 
 from __future__ import annotations
 
 import math
 import string
+import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -19,7 +23,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordkin.llm.batches import Words, hash_strings, owners_of, scramble, text_slices
+from wordkin.llm.batches import (
+    Words,
+    flat,
+    hash_strings,
+    list_lengths,
+    offsets_of,
+    owners_of,
+    scramble,
+    text_slices,
+    to_lists,
+)
 from wordkin.llm.documents import whole_text
 from wordkin.llm.sampling import labelled_sample
 from wordkin.operators.lookup import BROADCAST_SETTING, Lookup, broadcast_budget
@@ -38,6 +52,9 @@ SLICE_BYTES = 1 << 20
 SHARD_BYTES = 16 << 20
 SIEVE_SIZE = 1 << 20
 
+DEALT_SCHEMA = "example long, label int, shard long, features array<int>"
+TELLING_SCHEMA = f"{DEALT_SCHEMA}, values array<double>"
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -128,22 +145,64 @@ def feature_values(per_text: list[np.ndarray], labels: np.ndarray) -> tuple[np.n
     return features[values > 0], values[values > 0]
 
 
-def fit_shard(examples: pa.Table, learner: Ftrl) -> pa.Table:
-    """The non-zero weights that ``learner`` finds for ``(text, label)``."""
-    examples = examples.sort_by([("text", "ascending"), ("label", "ascending")])
-    labels, per_text = examples["label"].to_numpy(), []
-    for piece in text_slices(examples.to_batches(), SLICE_BYTES):
+def _deal_features(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """A row for every example and shard, with the example's features in that shard's range."""
+    for piece in text_slices(batches, SLICE_BYTES):
         rows, features = _distinct(hashed_grams(piece["text"]))
-        per_text += np.split(features, np.searchsorted(rows, np.arange(1, len(piece))))
-    features, values = feature_values(per_text, labels)
-    known, values = np.append(INTERCEPT, features), np.append(1.0, values)
-
-    def coordinates(own: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(known, own, side="right") - 1
-        return np.append(0, places[known[places] == own])
-
-    weights = values * learner.fit(list(map(coordinates, per_text)), labels, values)
-    return pa.table({"feature": known[weights != 0], "weight": weights[weights != 0]})
+        cells = rows * n_shards + (features.astype(np.int64) * n_shards >> FEATURE_BITS)
+        lengths = np.bincount(cells, minlength=len(piece) * n_shards)
+        owners, shards = np.divmod(np.arange(len(lengths)), n_shards)
+        yield pa.record_batch(
+            {
+                "example": piece["example"].take(owners),
+                "label": piece["label"].take(owners),
+                "shard": shards,
+                "features": to_lists(features.view(np.int32), lengths),
+            }
+        )
+
+
+def _keep_telling(shard: pa.Table) -> pa.Table:
+    """A shard's rows with only the features that have a value, and one more row with the values."""
+    found, lengths = flat(shard["features"]).view(np.uint32), list_lengths(shard["features"])
+    offsets = offsets_of(lengths)
+    features, values = feature_values(np.split(found, offsets[1:-1]), shard["label"].to_numpy())
+    is_kept = np.isin(found, features)
+    kept = to_lists(found[is_kept].view(np.int32), np.diff(offsets_of(is_kept)[offsets]))
+    own = {"shard": shard["shard"][:1], "features": [features.view(np.int32)], "values": [values]}
+    rows = shard.drop_columns("features").append_column("features", kept), pa.table(own)
+    return pa.concat_tables(rows, promote_options="default")
+
+
+def _fit(batches: Iterator[pa.RecordBatch], learner: Ftrl) -> Iterator[pa.RecordBatch]:
+    """The non-zero weights for all rows of :func:`_keep_telling`, sorted by example and shard.
+
+    The examples wait in a temporary file between the epochs, so they need not fit in memory.
+    """
+    known, values, labels, starts, size = [[INTERCEPT]], [[1.0]], [], [], 0
+    with tempfile.TemporaryFile() as file:
+        for batch in batches:
+            valued = batch.filter(batch["example"].is_null())
+            known.append(flat(valued["features"]).view(np.uint32))
+            values.append(flat(valued["values"]))
+
+            parts = batch.filter(batch["example"].is_valid())
+            is_first = parts["shard"].to_numpy() == 0
+            firsts = offsets_of(list_lengths(parts["features"]))[:-1][is_first]
+            labels.append(parts["label"].to_numpy()[is_first])
+            starts.append(size + firsts + np.arange(len(firsts)))
+            with_intercepts = np.insert(flat(parts["features"]), firsts, 0)
+            file.write(with_intercepts.tobytes())
+            size += len(with_intercepts)
+        if not size:
+            return
+        file.flush()
+        known, values, labels, starts = map(np.concatenate, (known, values, labels, starts))
+        rows = np.split(np.asarray(np.memmap(file, np.uint32)), starts[1:])
+        for row in rows:
+            row[1:] = np.searchsorted(known, row[1:])
+        weights = values * learner.fit(rows, labels, values)
+    yield pa.record_batch({"feature": known[weights != 0], "weight": weights[weights != 0]})
 
 
 @dataclass(frozen=True)
@@ -185,21 +244,29 @@ def learn(
 
     Copies of a text count once per label. Without examples every text scores 0.5.
     """
+    # Numbered in the order of their texts, examples are learned alike under any partitioning.
+    # Spark collects sample keys to choose the ranges, so only the texts' beginnings serve as those.
+    ordered = (
+        labelled_sample(docs, labels, max_examples)
+        .distinct()
+        .repartitionByRange(F.substring("text", 1, 100))
+        .sortWithinPartitions("text", "label")
+    )
     examples, measured = checkpoint_and_measure(
-        labelled_sample(docs, labels, max_examples).distinct(),
+        ordered.withColumn("example", F.monotonically_increasing_id()),
         n_bytes="coalesce(sum(octet_length(text)), 0)",
     )
     n_shards = measured["n_bytes"] // SHARD_BYTES + 1
-    averaged = Lookup.of(
-        examples.withColumn("shard", F.pmod(F.xxhash64("text"), n_shards))
+    fitted = Lookup.of(
+        examples.mapInArrow(partial(_deal_features, n_shards=n_shards), DEALT_SCHEMA)
         .groupBy("shard")
-        .applyInArrow(lambda shard: fit_shard(shard, learner), "feature long, weight double")
-        .groupBy("feature")
-        # Decimals add up to the same in any order.
-        .agg(F.expr(f"double(sum(cast(weight AS decimal(24, 12)))) / {n_shards} AS weight"))
+        .applyInArrow(_keep_telling, TELLING_SCHEMA)
+        .repartition(1)
+        .sortWithinPartitions("example", "shard")
+        .mapInArrow(partial(_fit, learner=learner), "feature long, weight double")
     )
-    if averaged.n_bytes > broadcast_budget(docs.sparkSession):
-        raise ValueError(f"{averaged.n_rows} weights are too many; raise l1 or {BROADCAST_SETTING}")
-    weights = dict(sorted(averaged.table.collect()))
+    if fitted.n_bytes > broadcast_budget(docs.sparkSession):
+        raise ValueError(f"{fitted.n_rows} weights are too many; raise l1 or {BROADCAST_SETTING}")
+    weights = dict(sorted(fitted.table.collect()))
     intercept = weights.pop(INTERCEPT, 0.0)
     return ToxicityModel(intercept, np.array([*weights], np.int64), np.array([*weights.values()]))
