@@ -45,6 +45,44 @@ def test_consistent_substitutions_are_caught_and_others_are_not(any_spark):
     assert list(found) == list(cases.values())
 
 
+def test_items_that_are_mostly_slots_are_found_with_other_parameters(any_spark):
+    race = "{} drove {} km in {} hours and {} drove {} km in {} hours. Who drove faster?"
+    few_words = "{} gave {} {} kg, {} {} kg and {} {} kg."
+    short = "What is {}% of {}?"
+    listed = "{} {} {} {} {} {} {}: tell whether these exceed {} {} {} {} {} {} {}"
+    items = (
+        race.format("Tom", 120, 2, "Ann", 90, 3),
+        few_words.format("Tom", "Ann", 1, "Bob", 2, "Eve", 3),
+        short.format(15, 80),
+        listed.format(*range(14)),
+        "name a ripe fruit",
+    )
+    other_race = race.format("Maria", 200, 4, "Omar", 150, 5)
+    other_gifts = few_words.format("Maria", "Omar", 7, "Lena", 8, "Ivo", 9)
+    cases = {
+        items[0]: (1, 0),
+        items[0].title(): (1, 0),
+        other_race: (1, 1),
+        other_race.removesuffix("Who drove faster?"): (15 / 18, 1),
+        race.format("Maria", 5, 5, "Maria", 5, 5): (0, 0),
+        other_race.replace("drove", "swam"): (0, 0),
+        other_gifts: (1, 1),
+        other_gifts.replace("gave", "owed"): (0, 0),
+        short.format(20, 50): (1, 1),
+        listed.format(*range(50, 64)): (1, 1),
+        f"98 {listed.format(*range(50, 64))} 99": (1, 1),
+        "Rent A Small Boat": (0, 0),
+    }
+    docs = documents_of(
+        any_spark, (f"{prose(n)} {text} {prose(~n)}" for n, text in enumerate(cases))
+    )
+    benchmark = benchmark_of(any_spark, *items)
+    flagged = sorted(decontamination.flag(docs, benchmark).collect())
+    assert [(row.share, row.n_reparameterised) for row in flagged] == list(cases.values())
+    clean = [n for n, (share, _) in enumerate(cases.values()) if not share]
+    assert by_id(decontamination.keep_clean(docs, benchmark), "doc_id") == clean
+
+
 def test_parts_short_items_and_bare_arithmetic(spark):
     long, short, sums = prose(1, 60), "what colour is ripe rye", "1 + 2 + 3 + 4 + 5 + 6 + 7 = 28"
     cases = {

@@ -42,8 +42,10 @@ class Matching:
     """When a document holds an item.
 
     Windows of ``window`` tokens must cover ``min_tokens`` of the item or ``min_share`` of it. A
-    shorter item must occur whole. A window with fewer than ``min_literals`` tokens besides its
-    placeholders must match literally, and an item with fewer tokens in all matches nothing.
+    shorter item must occur whole. A window with fewer than ``min_literals`` plain words besides its
+    placeholders matches literally, or as a template once it is widened to hold that many, up to the
+    whole item. An item without plain words, such as a bare sum, has no wording to be known by and
+    must match literally. One with fewer than ``min_literals`` tokens in all matches nothing.
     ``min_consistency`` is the share of an alignment's substitutions that must be one to one.
     """
 
@@ -74,52 +76,115 @@ def template_of(tokens: Column) -> Column:
     return F.split(F.trim(F.lower(text)), " ")
 
 
-def _windows(rows: DataFrame, keep: Sequence[str], widths: Column, matching: Matching) -> DataFrame:
-    """A row for every window of every width in the column ``tokens``."""
-    placed = (
+def _spans(widths: str, first: str, last: str, widened: bool) -> str:
+    """SQL for the first and the last start of the windows of each width ``w`` that has any."""
+    span = f"named_struct('width', w, 'first', {first}, 'last', {last}, 'widened', {widened})"
+    return f"filter(transform({widths}, w -> {span}), span -> span.first <= span.last)"
+
+
+def _all_spans(matching: Matching) -> Column:
+    """Where the windows of a ``template`` lie, given the places of its ``plain`` words.
+
+    A window with too few of those is widened to the right until it has enough, and to the left.
+    Its own tokens decide where that ends, so an item and its copy get the same windows.
+    """
+    window, needed = matching.window, matching.min_literals
+
+    def between(low: str, high: str) -> str:
+        return f"if({low} <= {high}, sequence({low}, {high}), array())"
+
+    def per_plain_word(condition: str, spans: str) -> str:
+        chosen = f"filter({between('0', 'size(plain) - 1')}, i -> {condition})"
+        return f"flatten(transform({chosen}, i -> {spans}))"
+
+    # The places of just enough plain words from the i-th on, and of their neighbors.
+    before, first = "coalesce(get(plain, i - 1), -1)", "plain[i]"
+    last, after = (f"coalesce(get(plain, i + {n}), size(tokens))" for n in (needed - 1, needed))
+
+    def widened(start: str, least: str, most: str) -> str:
+        widths = between(f"greatest({least}, {window + 1})", f"least({most}, widest)")
+        return _spans(widths, start, start, True)
+
+    rightwards = widened(f"{last} + 1 - w", f"{last} - {first} + 1", f"{last} - {before}")
+    leftwards = widened(first, f"{last} - {first} + 2", f"{after} - {first}")
+    # Stretches that may be a whole item which never has enough.
+    starts = f"greatest({before}, {first} - w) + 1", f"least({first}, {last} - w)"
+    kinds = (
+        _spans("widths", "0", "size(tokens) - w", False),
+        per_plain_word(
+            f"{after} - {before} > {window + 1} AND i + {needed} <= size(plain)",
+            f"concat({rightwards}, {leftwards})",
+        ),
+        per_plain_word(
+            f"size(whole_widths) > 0 AND {last} - {before} > array_min(whole_widths)",
+            _spans("whole_widths", *starts, True),
+        ),
+    )
+    return F.concat(*map(F.expr, kinds))
+
+
+def _windows(rows: DataFrame, keep: Sequence[str], matching: Matching) -> DataFrame:
+    """A row for every window in the column ``tokens``.
+
+    Further columns give the ``widths`` of ordinary windows, the ``widest`` that a widened one needs
+    to be, and the ``whole_widths`` of the items that have too few plain words in all.
+    """
+    plain = "filter(sequence(0, size(tokens) - 1), i -> NOT startswith(get(template, i), '<'))"
+    spelled = (
         rows.where(F.size("tokens") >= matching.min_literals)
         .select("*", once(template_of(F.col("tokens"))).alias("template"))
-        .select("*", F.explode(widths).alias("width"))
-        .where("width <= size(tokens)")
-        .selectExpr("*", "explode(sequence(0, size(tokens) - width)) AS start")
-    )
-    tokens, template = (
-        [F.expr(f"if({i} < width, get({name}, start + {i}), NULL)") for i in range(matching.window)]
-        for name in ("tokens", "template")
-    )
-    spelled = placed.select(
-        *keep,
-        "start",
-        "width",
-        *(part.alias(f"part_{i}") for i, part in enumerate(template)),
-        "tokens",
-    )
-    parts = [F.col(f"part_{i}") for i in range(matching.window)]
-    n_literals = sum(part.startswith("<").eqNullSafe(False).cast("int") for part in parts)
-    pattern, passage = F.concat_ws(" ", *parts), F.lower(F.concat_ws(" ", *tokens))
-    key = F.xxhash64(F.when(n_literals >= matching.min_literals, pattern).otherwise(passage))
-    return spelled.select(
-        *keep,
-        "start",
-        "width",
-        key.alias("key"),
-        pattern.alias("pattern"),
-        passage.alias("passage"),
+        .select("*", once(F.expr(plain)).alias("plain"))
+        .select("*", once(_all_spans(matching)).alias("spans"))
+        .selectExpr("*", "inline(spans)")
+        .selectExpr("*", "explode(sequence(first, last)) AS start")
+        .selectExpr(
+            *keep,
+            "start",
+            "width",
+            "widened",
+            "concat_ws(' ', slice(template, start + 1, width)) AS pattern",
+            "tokens",
+        )
     )
+    n_slots = "octet_length(pattern) - octet_length(replace(pattern, '<', ''))"
+    sparse = f"width - ({n_slots}) < {matching.min_literals}"
+    # As an input column of the key, the passage would be built for every window, needed or not.
+    passage = "lower(concat_ws(' ', slice(tokens, start + 1, width)))"
+    return spelled.selectExpr(
+        "*",
+        f"{sparse} AS sparse",
+        f"{passage} AS passage",
+        f"xxhash64(if(NOT widened AND {sparse}, {passage}, pattern)) AS key",
+    ).drop("tokens")
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> Lookup:
-    """The windows of all items as written, and in the two cases that would hide their names."""
+    """The windows of all items as written, and in the two cases that would hide their names.
+
+    Title case is not widened: it turns the wording itself into names, and any heading would fit.
+    """
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     written = F.array_join(tokens_of(F.col("text")), " ")
     spellings = F.array(*map(tokens_of, (written, F.lower(written), F.initcap(written))))
     tokenized = items.select(
-        "item_id", F.xxhash64("text").alias("item_hash"), F.explode(spellings).alias("tokens")
-    ).withColumn("item_tokens", F.size("tokens"))
-    width = F.array(F.least("item_tokens", F.lit(matching.window)))
-    windows = _windows(tokenized, ["item_id", "item_hash", "item_tokens"], width, matching)
+        "item_id",
+        F.xxhash64("text").alias("item_hash"),
+        F.posexplode(spellings).alias("spelling", "tokens"),
+    ).selectExpr(
+        "*",
+        "size(tokens) AS item_tokens",
+        f"array(least(size(tokens), {matching.window})) AS widths",
+        "if(spelling < 2, size(tokens), 0) AS widest",
+        "if(spelling < 2, array(size(tokens)), array()) AS whole_widths",
+    )
+    windows = _windows(tokenized, ["item_id", "item_hash", "item_tokens"], matching)
     renamed = windows.withColumnsRenamed({"start": "item_start", "passage": "item_passage"})
-    return Lookup.of(renamed.distinct(), widths="bit_or(shiftleft(1L, width))")
+    return Lookup.of(
+        renamed.distinct(),
+        widths="collect_set(if(widened, NULL, width))",
+        widest="coalesce(max(width), 0)",
+        whole_widths="collect_set(if(widened AND sparse, width, NULL))",
+    )
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -131,10 +196,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     if not 1 <= matching.min_literals <= matching.window < 64:
         raise ValueError("1 <= min_literals <= window < 64 must hold")
     items = _item_windows(benchmark, matching)
-    widths = [w for w in range(matching.window + 1) if (items.measures["widths"] or 0) >> w & 1]
-    tokenized = docs.select(*document_key(), once(tokens_of(whole_text())).alias("tokens"))
-    windows = _windows(tokenized, DOCUMENT_KEY, F.lit(widths).cast("array<int>"), matching)
-    hits = items.join(windows.drop("width", "pattern"), "key")
+    tokenized = docs.select(
+        *document_key(),
+        once(tokens_of(whole_text())).alias("tokens"),
+        F.lit(items.measures["widest"]).alias("widest"),
+        *(
+            F.lit(sorted(items.measures[name])).cast("array<int>").alias(name)
+            for name in ("widths", "whole_widths")
+        ),
+    )
+    windows = _windows(tokenized, DOCUMENT_KEY, matching)
+    hits = items.join(windows.select(*DOCUMENT_KEY, "start", "key", "passage"), "key")
 
     def union(arrays: str) -> Column:
         return F.expr(f"array_distinct(flatten(collect_set({arrays})))")
