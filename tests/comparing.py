@@ -59,6 +59,25 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(result: DataFrame, measure: str = "Records") -> int:
+    """Compute ``result``, and return the ``Records`` or ``Bytes`` that its shuffles wrote."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        total = sum(below(node.children().apply(n)) for n in range(node.children().size()))
+        if kind == "ShuffleExchangeExec":
+            total += node.metrics().apply(f"shuffle{measure}Written").value()
+        return total
+
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    return below(execution.executedPlan())
+
+
 def lines_of(folder: Path) -> list[str]:
     """The sorted lines of a text dataset."""
     return sorted(line for part in folder.glob("part-*") for line in part.read_text().splitlines())

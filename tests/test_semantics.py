@@ -57,6 +57,28 @@ def test_the_share_of_pairs_examined_falls_as_the_vocabulary_grows(spark, monkey
     assert shares[1] < shares[0] / 2 < 0.2
 
 
+def test_few_pairs_leave_the_tasks_even_if_all_vectors_are_alike(spark, monkeypatch):
+    candidate_pairs, counts = neighbors.candidate_pairs, []
+
+    def counted(members, floors):
+        pairs = candidate_pairs(members, floors)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(neighbors, "candidate_pairs", counted)
+    monkeypatch.setattr(neighbors, "CELLS_PER_BLOCK", 3000, raising=False)
+    dice = np.random.default_rng(0)
+    shares = np.where(np.arange(200) < 20, 1, 0.03)
+    matrix = dice.random((400, 200)) * (dice.random((400, 200)) < shares)
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    best = np.argsort(-unit @ unit.T)[:, 1:4]
+
+    result = nearest_neighbors(vectors_of(spark, matrix), "name", k=3, shard_size=100)
+    found = rows(result.select("name", "rank", "neighbor"))
+    assert [int(neighbor) for _, _, neighbor in found] == best.ravel().tolist()
+    assert counts[0] <= 400 * 4 * 4
+
+
 def test_word_vectors_that_have_not_settled_are_an_error(spark, small_dir, monkeypatch):
     monkeypatch.setattr(projection, "MAX_STEPS", 2)
     with pytest.raises(RuntimeError, match="did not settle"):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,17 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def runs(values: np.ndarray) -> list[slice]:
+    """The stretches of equal values."""
+    starts = np.flatnonzero(np.diff(values, prepend=values[:1] - 1)).tolist()
+    return [slice(start, stop) for start, stop in pairwise([*starts, len(values)])]
+
+
+def portions(costs: np.ndarray, limit: int) -> list[slice]:
+    """Stretches that each cost less than ``limit``, apart from their last element."""
+    return runs((costs.cumsum(dtype=np.int64) - costs) // limit)
+
+
 def sum_arrays(rows: DataFrame, summands: Summands, size: int) -> np.ndarray:
     """Add up the flat arrays of length ``size`` that ``summands`` makes of each task's rows.
 

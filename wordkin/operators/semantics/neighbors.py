@@ -1,49 +1,55 @@
 """Exact nearest neighbors by cosine among sparse vectors with positive weights.
 
-Joining the matrix with itself on the feature would pair all the items that share a common feature.
-Instead, every vector first learns how good a neighbor has to be, and looks only for such:
+Joining the matrix with itself on the feature would shuffle a row for every two items that share a
+feature. Instead, it is multiplied with itself block by block, and only the best pairs leave a task:
 
 1. Items with the same vector are searched for once.
 2. A vector is compared with the *champions* of its strongest features, the few vectors in which
-   those weigh most. Its last result among them is a floor that others must reach.
-3. With features ordered from rare to common, its *prefix* ends where the rest of the vector is
-   shorter than the floor. A better neighbor must share a feature of the prefix, with a similar
-   weight, and be long enough from there on (Anastasiu and Karypis, "L2AP", 2014).
-4. The pairs that pass these tests are measured on their whole vectors. For that, vectors are put
-   in *shards* of bounded size, and each travels once to every shard that holds any of its pairs.
+   those weigh most. That gives a floor which its neighbors must reach.
+3. Vectors are put in *shards* of bounded size, and every two shards meet in a task. Features that
+   many of their vectors hold are multiplied as dense matrices, the others entry by entry.
+
+What is shuffled depends on the number of entries and shards, not on how alike the vectors are. The
+arithmetic is quadratic in the number of distinct vectors.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from wordkin.operators.arrays import portions
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.ranking import top_per_group
 from wordkin.operators.semantics.matrix import UnitVectors
-from wordkin.runtime.scratch import checkpoint
+from wordkin.runtime.scratch import checkpoint, checkpoint_and_measure
 from wordkin.runtime.session import cores, task_count
 
 # A shard has this many places. A vector takes one, and one more for every so many entries.
-PLACES_PER_SHARD = 4096
+PLACES_PER_SHARD = 16_384
 ENTRIES_PER_PLACE = 128
 N_PLACES = f"1 + n_entries DIV {ENTRIES_PER_PLACE}"
+MEETINGS_PER_TASK = 2
 
 # Floors come from this many features of a vector, with so many champions per wanted neighbor.
 SEED_FEATURES = 8
 CHAMPIONS_PER_NEIGHBOR = 2
 
-# The entries of a feature are indexed by weight, in bands of about this many.
-ENTRIES_PER_BAND = 64
+# A feature is dense if this share of the pairs has it in common, as far as so many cells allow.
+DENSE_SHARE = 1 / 256
+MAX_DENSE_CELLS = 8_000_000
 
-# A task verifies candidates against one shard until it has this many entries to look up.
-LOOKUPS_PER_TASK = 2_000_000
+# A task holds about this many cosines and single products at a time.
+CELLS_PER_BLOCK = 2_000_000
 
 # Cosines are compared at nine decimals, so that the order of summation cannot decide a tie.
 PRECISION = 1e9
-# Floors are lowered by more than that, and more than the square roots in the bounds can be off.
+# Floors are lowered by more than that.
 FLOOR_SLACK = 1e-7
 
 MATCHES = "slot bigint, match bigint, cosine double"
@@ -53,104 +59,108 @@ def _best_first(name: str) -> list[Column | str]:
     return [F.rint(F.col("cosine") * PRECISION).desc(), name]
 
 
-def _seed_pairs(members: DataFrame, k: int) -> DataFrame:
-    """``(slot, match, target)``: each vector with the champions of its strongest features."""
+def _floors(members: DataFrame, k: int) -> DataFrame:
+    """``(slot, floor, wanted)``: a cosine that each vector's ``k`` best matches are sure to reach.
+
+    Weights are positive, so the products of a few features never add up to more than the cosine.
+    """
 
     def strongest(per: str, n: int) -> DataFrame:
         return top_per_group(members, [per], [F.desc("weight"), "slot", "feature"], n)
 
     champions = strongest("feature", CHAMPIONS_PER_NEIGHBOR * k)
-    offers = checkpoint(champions.selectExpr("feature", "slot AS match", "shard AS target"))
-    asking = strongest("slot", SEED_FEATURES)
-    return asking.join(offers, "feature").select("slot", "match", "target")
-
-
-def candidate_pairs(members: DataFrame, floors: DataFrame) -> DataFrame:
-    """``(slot, match, target)``: the vectors that might reach a floor, with their shards."""
-    holders = Lookup.of(members.groupBy("feature").agg(F.expr("count(*) AS n")), load="n")
-    from_here = "sum(weight * weight) OVER (PARTITION BY slot ORDER BY n DESC, feature)"
-    rest = f"sqrt(greatest({from_here} - weight * weight, 0)) AS rest"
-    entries = checkpoint(holders.join(members, "feature").selectExpr("*", rest))
-
-    # Two vectors' angles to a feature's axis differ by no more than the angle between the two.
-    def band(leeway: str) -> str:
-        angle = f"least(greatest(acos(least(weight, 1)) + {leeway}, 0), pi() / 2)"
-        return f"floor({angle} * n / {ENTRIES_PER_BAND})"
-
-    postings = entries.selectExpr(
-        "feature",
-        f"{band('0')} AS band",
-        *(f"{name} AS held_{name}" for name in ("slot", "shard", "weight", "rest", "n")),
-    )
-    bands = f"sequence({band('-acos(floor)')}, {band('acos(floor)')})"
-    prefixes = (
-        entries.join(floors, "slot")
-        .where("hypot(weight, rest) >= floor")
-        .selectExpr("*", f"explode({bands}) AS band")
-    )
-    return (
-        Lookup.of(postings, load="held_n")
-        .join(prefixes, ["feature", "band"])
-        .where("weight * held_weight + rest * held_rest >= floor")
-        .selectExpr("slot", "held_slot AS match", "held_shard AS target")
+    offers = checkpoint(champions.selectExpr("feature", "slot AS match", "weight AS offered"))
+    seeded = (
+        strongest("slot", SEED_FEATURES)
+        .join(offers, "feature")
+        .groupBy("slot", "match")
+        .agg(F.expr("sum(weight * offered) AS at_least"))
     )
+    floor = f"greatest(if(count(*) = {k}, min(at_least), 0) - {FLOOR_SLACK}, 0) AS floor"
+    best = top_per_group(seeded, ["slot"], [F.desc("at_least")], k)
+    return best.groupBy("slot").agg(F.expr(floor)).withColumn("wanted", F.lit(k))
+
+
+def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the feature and the weight of every entry, row by row."""
+    features, weights = (vectors[name].combine_chunks() for name in ("features", "weights"))
+    rows = features.value_parent_indices()
+    return rows.to_numpy(), features.flatten().to_numpy(), weights.flatten().to_numpy()
+
+
+def _cosines(visitors: pa.Table, hosts: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+    """Blocks of visitors, each with the matrix of their cosines to all hosts."""
+    rows, features, weights = _entries(visitors)
+    holders, held, held_weights = _entries(hosts)
+    known = np.union1d(features, held)
+    features, held = np.searchsorted(known, features), np.searchsorted(known, held)
+    n_holders = np.bincount(held, minlength=len(known))
+
+    shared = n_holders * np.bincount(features, minlength=len(known))
+    dense = np.argsort(-shared)[: MAX_DENSE_CELLS // len(hosts)]
+    dense = dense[shared[dense] >= DENSE_SHARE * len(visitors) * len(hosts)]
+    # The other features all fall into one spare column, which is cut off.
+    columns = np.full(len(known), len(dense))
+    columns[dense] = np.arange(len(dense))
+
+    def dense_part(n: int, row: np.ndarray, feature: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        matrix = np.zeros((n, len(dense) + 1))
+        matrix[row, columns[feature]] = weight
+        return matrix[:, :-1]
+
+    dense_hosts = dense_part(len(hosts), holders, held, held_weights).T
+    by_feature = np.argsort(held, kind="stable")
+    holders, held_weights, ends = holders[by_feature], held_weights[by_feature], n_holders.cumsum()
+    n_holders[dense] = 0
+
+    costs = np.bincount(rows, n_holders[features]).astype(np.int64) + len(hosts) + len(dense)
+    for block in portions(costs, CELLS_PER_BLOCK):
+        own = slice(*np.searchsorted(rows, [block.start, block.stop]))
+        row, feature, weight = rows[own] - block.start, features[own], weights[own]
+        cosines = dense_part(block.stop - block.start, row, feature, weight) @ dense_hosts
+        n = n_holders[feature]
+        met = np.arange(n.sum()) + np.repeat(ends[feature] - n.cumsum(), n)
+        cells = np.repeat(row * len(hosts), n) + holders[met]
+        rest = np.bincount(cells, np.repeat(weight, n) * held_weights[met], cosines.size)
+        yield block, cosines + rest.reshape(cosines.shape)
+
+
+def _search(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+    """Each visitor's ``wanted`` best matches among the hosts, as far as they reach its floor."""
+    hosts = hosts.sort_by("slot")
+    matches = hosts["slot"].to_numpy()
+    slots, floors, wanted = (visitors[name].to_numpy() for name in ("slot", "floor", "wanted"))
+    found = [pa.table({"slot": slots[:0], "match": matches[:0], "cosine": floors[:0]})]
+    for block, cosines in _cosines(visitors, hosts) if len(visitors) and len(hosts) else ():
+        last = -min(wanted.max(), len(hosts))
+        bars = np.maximum(floors[block], np.partition(cosines, last)[:, last] - FLOOR_SLACK)
+        asking, held = np.nonzero((cosines >= bars[:, None]) & (cosines > 0))
+        reached = cosines[asking, held]
+        order = np.lexsort((held, -np.rint(reached * PRECISION), asking))
+        ranks = np.arange(len(asking)) - np.searchsorted(asking, asking)
+        pairs = {"slot": slots[block][asking], "match": matches[held], "cosine": reached}
+        found.append(pa.table(pairs).take(order[ranks < wanted[block][asking]]))
+    return pa.concat_tables(found)
 
 
-def _verify(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-    """The cosines between visitors and their ``matches`` among the hosts that reach the floor."""
-    hosts = hosts.sort_by("slot")
-    vectors = pa.concat_arrays([*visitors["vector"].chunks, *hosts["vector"].chunks])
-    sizes = vectors.value_lengths().to_numpy().astype(np.int64)
-    features, weights = (column.to_numpy() for column in vectors.flatten().flatten())
-    features = np.unique(features, return_inverse=True)[1]
-    keys = np.repeat(np.arange(len(sizes)), sizes) * len(features) + features
-
-    matches = visitors["matches"].combine_chunks()
-    asking = matches.value_parent_indices().to_numpy()
-    held = len(visitors) + np.searchsorted(hosts["slot"].to_numpy(), matches.flatten().to_numpy())
-    # The entries of the shorter vector are looked up in the longer.
-    shorter = np.where(sizes[asking] < sizes[held], asking, held)
-    n = sizes[shorter]
-    own = np.arange(n.sum()) + np.repeat(sizes.cumsum()[shorter] - n.cumsum(), n)
-    wanted = np.repeat(asking + held - shorter, n) * len(features) + features[own]
-    found = np.searchsorted(keys, wanted, side="right") - 1
-    products = weights[own] * weights[found] * (keys[found] == wanted)
-    cosines = np.add.reduceat(products, n.cumsum() - n)
-    pairs = {"slot": visitors["slot"].take(asking), "match": matches.flatten(), "cosine": cosines}
-    return pa.table(pairs).filter(cosines >= visitors["floor"].to_numpy()[asking])
-
-
-def _measure(pairs: DataFrame, vectors: DataFrame, floors: DataFrame, n_tasks: int) -> DataFrame:
-    """``(slot, match, cosine)`` for those of the ``pairs`` that reach their floor."""
-
-    def groups(rows: DataFrame) -> GroupedData:
-        by = "target", "party"
-        return rows.toDF(*rows.columns).repartition(n_tasks, *by).groupBy(*by)
-
-    visits = checkpoint(pairs.groupBy("slot", "target").agg(F.expr("collect_set(match) matches")))
-    visitors = visits.join(vectors, "slot")
-    n_parties = f"ceil(sum(bigint(size(matches)) * size(vector)) / {LOOKUPS_PER_TASK}) AS n_parties"
-    parties = Lookup.of(visitors.groupBy("target").agg(F.expr(n_parties)), load="n_parties")
-    dealt = parties.join(visitors.join(floors, "slot"), "target", spread_by=["slot"]).selectExpr(
-        "*", "pmod(xxhash64(slot), n_parties) AS party"
-    )
-    hosts = parties.join(vectors.withColumnRenamed("shard", "target"), "target").selectExpr(
-        "*", "explode(sequence(0L, n_parties - 1)) AS party"
+def candidate_pairs(members: DataFrame, floors: DataFrame) -> DataFrame:
+    """``(slot, match, cosine)``: each vector's best matches in every shard that reach its floor."""
+    vector = F.expr("sort_array(collect_list(struct(feature, weight))) AS vector")
+    arrays = "vector.feature AS features", "vector.weight AS weights"
+    gathered = members.groupBy("slot", "shard").agg(vector).selectExpr("slot", "shard", *arrays)
+    vectors, measured = checkpoint_and_measure(
+        gathered.join(floors, "slot"), n_shards="coalesce(max(shard), 0) + 1"
     )
-    return groups(dealt).cogroup(groups(hosts)).applyInArrow(_verify, MATCHES)
+    n_tasks = task_count(members.sparkSession, measured["n_shards"] ** 2, MEETINGS_PER_TASK)
 
+    def meetings(own: str, other: str) -> GroupedData:
+        everywhere = f"explode(sequence(0, {measured['n_shards'] - 1})) AS {other}"
+        sent = vectors.selectExpr("*", f"shard AS {own}", everywhere)
+        by = "source", "target"
+        return sent.toDF(*sent.columns).repartition(n_tasks, *by).groupBy(*by)
 
-def _candidates(members: DataFrame, n_shards: int, k: int) -> DataFrame:
-    """``(slot, match, cosine)`` rows that include each vector's ``k`` best, itself among them."""
-    n_tasks = task_count(members.sparkSession, n_shards, 1)
-    vector = F.expr("sort_array(collect_list(struct(feature, weight))) AS vector")
-    vectors = checkpoint(members.groupBy("slot", "shard").agg(vector))
-    no_floors = vectors.selectExpr("slot", "0D AS floor")
-    seeded = _measure(_seed_pairs(members, k), vectors, no_floors, n_tasks)
-    floor = f"greatest(if(count(*) = {k}, min(cosine), 0) - {FLOOR_SLACK}, 0) AS floor"
-    best = top_per_group(seeded, ["slot"], [F.desc("cosine")], k)
-    floors = checkpoint(best.groupBy("slot").agg(F.expr(floor)))
-    return _measure(candidate_pairs(members, floors), vectors, floors, n_tasks)
+    visitors, hosts = meetings("source", "target"), meetings("target", "source")
+    return visitors.cogroup(hosts).applyInArrow(_search, MATCHES)
 
 
 def _with_shapes(vectors: UnitVectors) -> DataFrame:
@@ -189,10 +199,12 @@ def nearest_neighbors(
         top_per_group(items, ["shape"], ["name"], k + 1),
         n_places=f"coalesce(sum(if(rank = 1, {N_PLACES}, 0)), 0)",
     )
-    n_shards = max(cores(items.sparkSession), first_names.measures["n_places"] // shard_size)
+    fewest = math.sqrt(MEETINGS_PER_TASK * cores(items.sparkSession))
+    n_shards = math.ceil(max(fewest, first_names.measures["n_places"] / shard_size))
     slots = _place(first_names.table.where("rank = 1"), n_shards)
-    members = slots.select("item", "shard", "slot").join(vectors.entries, "item").drop("item")
-    candidates = _candidates(checkpoint(members), n_shards, k + 1)
+    placed = slots.select("item", "shard", "slot").join(vectors.entries, "item")
+    members = checkpoint(placed.drop("item"))
+    candidates = candidate_pairs(members, _floors(members, k + 1))
 
     matched = slots.select("slot AS match", "shape", "name").join(candidates, "match")
     best_shapes = top_per_group(matched, ["slot"], _best_first("name"), k + 1)
