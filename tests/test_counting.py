@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import TWO_BLOGS, corpus_of, word_sets_of
-from tests.comparing import assert_same_rows, rows
+from tests.comparing import assert_same_rows, rows, shuffled
 from wordkin.functions.scores import PAIR_SCORES
-from wordkin.operators.words import frequent_sets, pairing, reports, scoring, units
+from wordkin.operators.words import frequent_sets, index, pairing, reports, scoring, units
 from wordkin.operators.words.counts import Counts
 from wordkin.operators.words.index import WordIndex
 from wordkin.sources.tables import local_table
@@ -29,6 +29,12 @@ def skewed_sets(seed: int, n: int) -> list[set[str]]:
     ]
 
 
+def even_sets(n: int, length: int, n_words: int) -> list[set[str]]:
+    """Word sets of one length in which all words are about equally common."""
+    dice = random.Random(n)
+    return [{f"w{word}" for word in dice.sample(range(n_words), length)} for _ in range(n)]
+
+
 def plain_counts(sets: list[set[str]], size: int) -> Counter:
     return Counter(found for words in sets for found in combinations(sorted(words), size))
 
@@ -189,3 +195,11 @@ def test_only_the_posts_of_large_files_are_shuffled_and_all_tasks_share_them(spa
     assert_same_rows(posts, units.extract_posts(corpus))
     loads = posts.groupBy("file_name", F.spark_partition_id()).count().select("file_name", "count")
     assert rows(loads) == [*4 * [("hot", 100)], ("one.xml", 2), ("two.xml", 2)]
+
+
+def test_blogger_support_shuffles_no_more_when_it_takes_more_tasks(spark, monkeypatch):
+    posts = enumerate(map(list, even_sets(400, 30, 400)))
+    word_sets = local_table(spark, posts, "blog_id bigint, words array<string>")
+    with_few_tasks = shuffled(reports.blogger_support(word_sets, 2))
+    monkeypatch.setattr(index, "PAIRS_COUNTED_PER_TASK", 5000)
+    assert shuffled(reports.blogger_support(word_sets, 2)) < 1.1 * with_few_tasks

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.words import pairing
 from wordkin.runtime.scratch import checkpoint_and_measure
-from wordkin.runtime.session import task_count
+from wordkin.runtime.session import cores, task_count
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,8 @@ PAIRS_OF_UNIT = "(bigint(size(words)) * (size(words) - 1) DIV 2)"
 PAIRS_FORMED_PER_TASK = 16_000_000
 PAIRS_COUNTED_PER_TASK = 1_000_000
 
-# A word is common once it holds about this share of one task's stripes.
+# A word is common once it holds about this share of one core's stripes. A share of one task's would
+# make ever more words common as the corpus grows, though their pairs seldom repeat within a task.
 COMMON_SHARE = 1 / 32
 
 # An id is the bit length of the word's count, followed by this many bits of serial number.
@@ -143,7 +144,8 @@ class WordIndex:
         to two disjoint sets of pairs, so it must treat every pair on its own.
         """
         n_tasks = self._n_tasks(PAIRS_COUNTED_PER_TASK)
-        common_count = int(COMMON_SHARE * self.units.n_entries / n_tasks)
+        n_cores = cores(self.units.rows.sparkSession)
+        common_count = int(COMMON_SHARE * self.units.n_entries / n_cores)
         is_common = F.expr(f"shiftright(id_a, {SERIAL_BITS}) > {common_count.bit_length()}")
 
         stripes = self._stripes(*columns)
