@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.building import TWO_BLOGS, corpus_of, word_sets_of
 from tests.comparing import assert_same_rows, rows, shuffled
 from wordkin.functions.scores import PAIR_SCORES
-from wordkin.operators.words import frequent_sets, index, pairing, reports, scoring, units
+from wordkin.operators.words import frequent_sets, index, pairing, reports, scoring, tally, units
 from wordkin.operators.words.counts import Counts
 from wordkin.operators.words.index import WordIndex
 from wordkin.sources.tables import local_table
@@ -203,3 +203,21 @@ def test_blogger_support_shuffles_no_more_when_it_takes_more_tasks(spark, monkey
     with_few_tasks = shuffled(reports.blogger_support(word_sets, 2))
     monkeypatch.setattr(index, "PAIRS_COUNTED_PER_TASK", 5000)
     assert shuffled(reports.blogger_support(word_sets, 2)) < 1.1 * with_few_tasks
+
+
+def test_counting_shuffles_less_than_a_byte_per_occurrence_of_a_pair(spark):
+    sentences = [(n % 2, list(words)) for n, words in enumerate(even_sets(1000, 80, 400))]
+    word_sets = local_table(spark, sentences, "lang int, words array<string>")
+    counts = WordIndex.of(word_sets, by=["lang"]).pair_counts()
+    assert shuffled(counts, "Bytes") < 1000 * math.comb(80, 2)
+
+
+def test_counts_add_up_over_many_chunks_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr(tally, "PAIRS_PER_CHUNK", 50)
+    monkeypatch.setattr(tally, "PAIRS_PER_BUCKET", 2000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    sets = skewed_sets(3, 800)
+    found = WordIndex.of(word_sets_of(session, sets), min_count=3).marginals()
+    expected = [(a, b, n) for (a, b), n in plain_counts(sets, 2).items() if n >= 3]
+    assert rows(found.select("word_a", "word_b", "n_ab")) == sorted(expected)

@@ -1,11 +1,13 @@
 """Exact co-occurrence counting, on which every score in the package rests.
 
 Words are replaced by integer ids that sort from rare to common, and each pair belongs to its rarer
-word. That splits the pairs in two, and each part is counted in the way that suits it:
+word. Plain counts are combined in each task and then added up (:mod:`.tally`).
+
+Other aggregates split the pairs in two, and treat each part in the way that suits it:
 
 * Most pairs belong to an ordinary word. They seldom repeat within a task, so combining them before
   the shuffle would gain little. They travel as stripes, a word with an array of partners, and are
-  unfolded only where they are counted. No ordinary word is frequent enough to overload a task.
+  unfolded only where they are counted. No ordinary word is frequent enough to overload a core.
 * The pairs of a common word are pairs of two common words. There are few of them and they repeat
   all the time, so they are combined before the shuffle, which removes their skew.
 
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.operators.lookup import Lookup
-from wordkin.operators.words import pairing
+from wordkin.operators.words import pairing, tally
 from wordkin.runtime.scratch import checkpoint_and_measure
 from wordkin.runtime.session import cores, task_count
 
@@ -100,9 +102,11 @@ class WordIndex:
 
         frequent = units.word_counts(*by).where(f"n_word >= {min_count}")
         wanted = frequent if only is None else frequent.join(only, "word", "left_semi")
+        # Words that are used most get neighboring ids, which compress well.
+        ordered = wanted.orderBy(*by, F.desc("n_word"), "word")
         magnitude = f"shiftleft(bigint(length(bin(n_word))), {SERIAL_BITS})"
         self.vocabulary = Lookup.of(
-            wanted.selectExpr("*", f"{magnitude} + monotonically_increasing_id() AS word_id"),
+            ordered.selectExpr("*", f"{magnitude} + monotonically_increasing_id() AS word_id"),
             load="n_word",
         )
 
@@ -159,7 +163,7 @@ class WordIndex:
 
     def pair_counts(self) -> DataFrame:
         """``(id_a, id_b, n_ab)`` with id_a < id_b, for pairs in at least ``min_count`` units."""
-        return self.reduce_pairs(self._count)
+        return tally.count_stripes(self._stripes(), self.units.n_pair_occurrences, self.min_count)
 
     def pair_counts_among(self, wanted: Lookup) -> DataFrame:
         """:meth:`pair_counts` for the pairs in a table of ``(id_a, id_b)``.
