@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import TWO_BLOGS, corpus_of, word_sets_of
-from tests.comparing import assert_same_rows, rows, shuffled
+from tests.comparing import assert_same_rows, physical_plan, rows, shuffled
 from wordkin.functions.scores import PAIR_SCORES
 from wordkin.operators.words import frequent_sets, index, pairing, reports, scoring, tally, units
 from wordkin.operators.words.counts import Counts
@@ -221,3 +221,9 @@ def test_counts_add_up_over_many_chunks_and_buckets(spark, monkeypatch):
     found = WordIndex.of(word_sets_of(session, sets), min_count=3).marginals()
     expected = [(a, b, n) for (a, b), n in plain_counts(sets, 2).items() if n >= 3]
     assert rows(found.select("word_a", "word_b", "n_ab")) == sorted(expected)
+
+
+def test_counting_short_units_takes_one_shuffle_of_words_and_one_of_counts(spark):
+    plan = physical_plan(WordIndex.of(word_sets_of(spark, skewed_sets(4, 100))).pair_counts())
+    assert plan.count("- Exchange") == 2
+    assert "collect_list" not in plan.split("- Exchange")[-1]

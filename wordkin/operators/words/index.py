@@ -20,7 +20,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -121,12 +121,18 @@ class WordIndex:
         """Index ``word_sets``, saving only the columns ``by`` and ``keep`` beside the words."""
         return cls(SavedUnits.of(word_sets.select(*by, *keep, "words")), by, min_count)
 
-    def encoded_units(self, *columns: str) -> DataFrame:
-        """The sorted ``word_ids`` of every unit that has any, with the named columns."""
-        entries = self.units.entries(*self.by, *columns, "unit_id")
+    def encoded_units(self, *columns: str, where: str = "true") -> DataFrame:
+        """The sorted ``word_ids`` of every unit that has any, with the named columns.
+
+        ``where`` is a SQL condition on the units. Their ids are gathered only after they have been
+        dealt out, because Spark sorts for that and the tasks that read the units may be large.
+        """
+        chosen = replace(self.units, rows=self.units.rows.where(where))
+        entries = chosen.entries(*self.by, *columns, "unit_id")
         ids = self.vocabulary.select(*self.by, "word", "word_id")
         return (
             ids.join_stored(entries, [*self.by, "word"], match_nulls=self.by)
+            .repartition(self._n_tasks(PAIRS_FORMED_PER_TASK), "unit_id")
             .groupBy("unit_id", *columns)
             .agg(F.expr("sort_array(collect_list(word_id)) AS word_ids"))
             .drop("unit_id")
@@ -137,8 +143,13 @@ class WordIndex:
         return task_count(spark, self.units.n_pair_occurrences, pairs_per_task)
 
     def _stripes(self, *columns: str) -> DataFrame:
-        n_tasks = self._n_tasks(PAIRS_FORMED_PER_TASK)
-        tiles = pairing.tiles(self.encoded_units(*columns), "word_ids", n_tasks)
+        """A unit of one tile is paired where it was encoded. Only longer ones are dealt again."""
+        is_short = f"size(words) <= {pairing.TILE_SIDE}"
+        tiles = pairing.cut_tiles(self.encoded_units(*columns, where=is_short), "word_ids")
+        if self.units.max_words > pairing.TILE_SIDE:
+            long_units = self.encoded_units(*columns, where=f"NOT {is_short}")
+            n_tasks = self._n_tasks(PAIRS_FORMED_PER_TASK)
+            tiles = tiles.union(pairing.tiles(long_units, "word_ids", n_tasks))
         return pairing.stripes(tiles, "id_a")
 
     def reduce_pairs(self, reduce: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:

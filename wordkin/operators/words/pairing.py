@@ -26,8 +26,8 @@ def _others(rows: DataFrame, *names: str) -> list[str]:
     return [name for name in rows.columns if name not in names]
 
 
-def tiles(units: DataFrame, items: str, n_tasks: int | None = None) -> DataFrame:
-    """Cut the array ``items`` into tiles of ``owners`` by ``partners``, dealt out evenly.
+def cut_tiles(units: DataFrame, items: str) -> DataFrame:
+    """Cut the array ``items`` into tiles of ``owners`` by ``partners``.
 
     A tile on the diagonal, which is all that a short unit has, pairs its owners with each other and
     has null partners.
@@ -47,10 +47,14 @@ def tiles(units: DataFrame, items: str, n_tasks: int | None = None) -> DataFrame
             f"{block('_row')} AS owners",
             f"if(_column > _row, {block('_column')}, NULL) AS partners",
         )
-        .repartition(n_tasks or shuffle_width(units.sparkSession))
     )
 
 
+def tiles(units: DataFrame, items: str, n_tasks: int | None = None) -> DataFrame:
+    """:func:`cut_tiles`, dealt out evenly."""
+    return cut_tiles(units, items).repartition(n_tasks or shuffle_width(units.sparkSession))
+
+
 def stripes(tiled: DataFrame, owner: str) -> DataFrame:
     """One row per ``owner`` in each tile, with the ``partners`` that follow it."""
     kept = _others(tiled, "owners", "partners")
