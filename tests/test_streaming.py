@@ -12,12 +12,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests.building import all_distances, matrix_of
-from tests.comparing import assert_matches_sql, assert_same_rows, rows
+from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, rows, shuffled
 from tests.odd_tables import MONDAY
+from wordkin.jobs.tables import SummedTable
 from wordkin.operators.clustering.centers import Centers
 from wordkin.plans import catalog, inputs, sql, streams
 from wordkin.runtime.paths import HadoopPath
-from wordkin.sources.tables import local_table, read_table
+from wordkin.sources.tables import SCHEMAS, local_table, read_table
 from wordkin.sources.versioned import VersionedStore
 from wordkin.streaming.base import StreamJob
 from wordkin.streaming.points import KMeansStream, LabelStream
@@ -72,6 +73,24 @@ def test_late_and_undated_posts_are_set_aside_once(spark, odd_dir, tmp_path):
     assert_matches_sql(job.daily_pairs(min_count=2), streams.STREAM_DAILY_PAIRS_SQL, odd_dir)
 
 
+def test_daily_pairs_are_stored_without_shuffling_a_row_for_each(spark, tmp_path, monkeypatch):
+    add, records = SummedTable.add, {}
+
+    def measured(table, snapshot, change):
+        records[table.name] = shuffled(change)
+        return add(table, snapshot, change)
+
+    monkeypatch.setattr(SummedTable, "add", measured)
+    body = " ".join(f"w{n}" for n in range(100))
+    posts = [(n, 1, *2 * [MONDAY + timedelta(days=n % 2)], body) for n in range(5)]
+    job = DailyPairStream(spark, str(tmp_path), max_delay_hours=48)
+    deliver(job, local_table(spark, posts, SCHEMAS["post_feed"]))
+    assert records[job.PAIRS.name] < 4950 / 5
+    pairs = job.daily_pairs()
+    assert rows(pairs.groupBy("n_ab", "n_posts").count()) == [(2, 2, 4950), (3, 3, 4950)]
+    assert "partial_sum" not in physical_plan(pairs).split("- Exchange")[1]
+
+
 def test_every_point_is_labelled_or_in_quarantine(spark, odd_dir, tmp_path):
     job = LabelStream(spark, str(tmp_path), inputs.start_centers(spark, odd_dir), width=12)
     points = inputs.raw_feature_points(spark, odd_dir)

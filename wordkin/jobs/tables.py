@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.words.counts import Counts
+from wordkin.runtime.session import task_count
 from wordkin.sources.versioned import Snapshot, Write
 
 MAX_LAYERS = 16
 # A layer is merged once the newer ones add up to this share of its size.
 MERGE_SHARE = 0.5
+# Stored counts take some thirty times their size in memory while they are added up.
+STORED_BYTES_PER_TASK = 4 << 20
 
 
 def _due_layers(snapshot: Snapshot, layers: list[str], max_layers: int) -> list[str]:
@@ -62,8 +65,15 @@ class SummedTable:
         return rows.groupBy(*self.keys).agg(*sums).where(f"{self.count} != 0")
 
     def read(self, snapshot: Snapshot) -> DataFrame:
-        rows = snapshot.read(self.name)
-        return self._merge(rows) if len(snapshot.folders(self.name)) > 1 else rows
+        """The sum of all layers.
+
+        No key repeats within a layer, so adding up before the shuffle would only spill the rows.
+        """
+        rows, layers = snapshot.read(self.name), snapshot.folders(self.name)
+        if len(layers) < 2:
+            return rows
+        n_tasks = task_count(snapshot.spark, sum(map(snapshot.size, layers)), STORED_BYTES_PER_TASK)
+        return self._merge(rows.repartition(n_tasks, *self.keys))
 
     def _due(self, snapshot: Snapshot, change: DataFrame) -> list[str]:
         if self.partition is None:

@@ -172,9 +172,14 @@ class WordIndex:
         counts = pairs.groupBy(*PAIR_IDS).agg(F.expr("count(*) AS n_ab"))
         return counts.where(f"n_ab >= {self.min_count}")
 
-    def pair_counts(self) -> DataFrame:
-        """``(id_a, id_b, n_ab)`` with id_a < id_b, for pairs in at least ``min_count`` units."""
-        return tally.count_stripes(self._stripes(), self.units.n_pair_occurrences, self.min_count)
+    def pair_counts(self, *per: str) -> DataFrame:
+        """``(id_a, id_b, n_ab)`` with id_a < id_b, for pairs in at least ``min_count`` units.
+
+        ``per`` names bigint columns of the units, without nulls, whose values are counted apart.
+        Unlike groups, they share one vocabulary.
+        """
+        stripes = self._stripes(*per)
+        return tally.count_stripes(stripes, self.units.n_pair_occurrences, self.min_count)
 
     def pair_counts_among(self, wanted: Lookup) -> DataFrame:
         """:meth:`pair_counts` for the pairs in a table of ``(id_a, id_b)``.

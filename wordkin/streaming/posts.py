@@ -21,8 +21,7 @@ from wordkin.jobs.tables import (
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.words import units
 from wordkin.operators.words.counts import Counts
-from wordkin.operators.words.index import SavedUnits
-from wordkin.operators.words.pairing import count_pairs
+from wordkin.operators.words.index import SavedUnits, WordIndex
 from wordkin.operators.words.scoring import similarities
 from wordkin.runtime.scratch import checkpoint
 from wordkin.sources.versioned import Snapshot
@@ -74,6 +73,15 @@ class PairCountStream(MergingJob):
         return similarities(stored_counts(self.store.latest()).marginals())
 
 
+def _count_daily_pairs(word_sets: DataFrame) -> DataFrame:
+    """``n_ab``, the number of units with each pair word_a < word_b, per ``post_day``."""
+    numbered = word_sets.withColumn("day", F.expr("bigint(unix_date(post_day))"))
+    index = WordIndex.of(numbered, keep=["day"])
+    return index.describe(index.pair_counts("day")).selectExpr(
+        "date_from_unix_date(day) AS post_day", "word_a", "word_b", "n_ab"
+    )
+
+
 class DailyPairStream(MergingJob):
     """Counts posts and pairs per UTC day of writing, and sets late and undated posts aside.
 
@@ -104,7 +112,7 @@ class DailyPairStream(MergingJob):
         timely = posts.where("reason IS NULL").withColumn("post_day", utc_day("posted_at"))
         snapshot.commit(
             self.DAYS.add(snapshot, timely.groupBy("post_day").agg(F.expr("count(*) AS n_posts"))),
-            self.PAIRS.add(snapshot, count_pairs(units.word_sets(timely), by=["post_day"])),
+            self.PAIRS.add(snapshot, _count_daily_pairs(units.word_sets(timely))),
             append(snapshot, self.SET_ASIDE, posts.where("reason IS NOT NULL")),
         )
 
