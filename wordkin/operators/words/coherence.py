@@ -1,40 +1,116 @@
-"""Judging new units by the word associations of an archive."""
+"""Judging new units by the word associations of an archive.
+
+The pairs of the new units are never unfolded into rows. Their stripes meet the archive's scores in
+buckets by owner, and each stripe comes back as one count and one sum.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wordkin.operators.lookup import Lookup
 from wordkin.operators.words import pairing
-from wordkin.operators.words.index import PAIR_IDS, PAIRS_OF_UNIT, SavedUnits, WordIndex
+from wordkin.operators.words.index import PAIRS_OF_UNIT, SavedUnits, WordIndex
 from wordkin.runtime.scratch import checkpoint
+from wordkin.runtime.session import task_count
+
+PAIRS_PER_BUCKET = 2_000_000
+BUCKETS_PER_TASK = 8
 
+# A word in more new units than this is spread over several buckets, which each get its scores.
+USES_PER_BUCKET = 16_000
 
-def _known_words(new: SavedUnits, uses: DataFrame, index: WordIndex) -> DataFrame:
+
+def _known_words(new: SavedUnits, words: Lookup) -> DataFrame:
     """``(unit_id, word_ids)``: the archive's sorted ids for the words of each new unit."""
-    ids = Lookup.of(index.vocabulary.join(uses, "word", "left"), load="n_uses")
     return checkpoint(
-        ids.select("word", "word_id")
+        words.select("word", "word_id")
         .join_stored(new.entries("unit_id"), "word")
         .groupBy("unit_id")
         .agg(F.expr("sort_array(collect_list(word_id)) AS word_ids"))
     )
 
 
-def _associations(pairs: DataFrame, index: WordIndex) -> Lookup:
-    """The ``pmi`` of each distinct pair among ``pairs``; null if the archive never saw it.
+def _associations(index: WordIndex) -> DataFrame:
+    """Each ``id_a`` with its count ``n_a``, its ``partners`` in the archive and their ``ratios``.
 
-    Unseen pairs stay in the table so that they, too, are split if very many new units hold them.
+    A pair's pointwise mutual information is the logarithm of its ratio over ``n_a``.
     """
-    uses = Lookup.of(pairs.groupBy(*PAIR_IDS).agg(F.expr("count(*) AS n_uses")))
-    seen = index.marginals(index.pair_counts_among(uses.select(*PAIR_IDS))).selectExpr(
-        "least(id_a, id_b) AS id_a",
-        "greatest(id_a, id_b) AS id_b",
-        "ln(double(n_ab) * n_units / (double(n_a) * n_b)) AS pmi",
+
+    def with_count(rows: DataFrame, side: str) -> DataFrame:
+        counts = index.vocabulary.select(f"word_id AS id_{side}", f"n_word AS n_{side}")
+        return counts.join_stored(counts.stored(rows), f"id_{side}")
+
+    ratio = f"double(n_ab) * {index.units.n_units}L / n_b AS ratio"
+    owners = (
+        with_count(index.pair_counts(), "b")
+        .groupBy("id_a")
+        .agg(F.expr(f"collect_list(struct(id_b, {ratio})) AS seen"))
+        .selectExpr("id_a", "seen.id_b AS partners", "seen.ratio AS ratios")
+    )
+    return with_count(owners, "a")
+
+
+def _look_up(stripes: pa.Table, associations: pa.Table) -> pa.Table:
+    """Per stripe, the number ``n_seen`` of its pairs in the archive, and their ``total`` score."""
+    owners = associations["id_a"].combine_chunks()
+    partners = pc.unique(pc.list_flatten(associations["partners"]))
+
+    def numbered(table: pa.Table) -> tuple[np.ndarray, pa.Array]:
+        """The row and a number of each pair. Ids that the archive lacks share a spare place."""
+        lists = table["partners"].combine_chunks()
+        rows = lists.value_parent_indices().to_numpy()
+        first, second = (
+            pc.index_in(ids, known).fill_null(len(known)).to_numpy().astype(np.int64)
+            for ids, known in ((table["id_a"], owners), (lists.flatten(), partners))
+        )
+        return rows, pa.array(first[rows] * (len(partners) + 1) + second)
+
+    rows, asked = numbered(stripes)
+    holders, held = numbered(associations)
+    places = pc.index_in(asked, held).fill_null(-1).to_numpy()
+    seen = rows[places >= 0]
+    ratios = pc.list_flatten(associations["ratios"]).to_numpy()
+    pmi = np.log(ratios / associations["n_a"].to_numpy()[holders])[places[places >= 0]]
+    n_seen = np.bincount(seen, minlength=len(stripes))
+    totals = np.bincount(seen, pmi, len(stripes)).astype(np.float64)
+    return pa.table({"unit_id": stripes["unit_id"], "n_seen": n_seen, "total": totals})
+
+
+def _scores(new: SavedUnits, known: DataFrame, words: Lookup, index: WordIndex) -> DataFrame:
+    """``(unit_id, n_seen, coherence)`` for the new units with at least two known words."""
+    n_pairs = new.n_pair_occurrences + index.units.n_pair_occurrences
+    n_tasks = task_count(known.sparkSession, n_pairs, BUCKETS_PER_TASK * PAIRS_PER_BUCKET)
+    n_buckets = max(BUCKETS_PER_TASK * n_tasks, math.ceil(n_pairs / PAIRS_PER_BUCKET))
+    popular = Lookup.of(words.table.where(f"n_uses > {USES_PER_BUCKET}"), load="n_uses").select(
+        "word_id AS id_a", f"least(ceil(n_uses / {USES_PER_BUCKET}), {n_buckets}) AS n_parts"
+    )
+
+    def in_buckets(rows: DataFrame, part: str) -> GroupedData:
+        return (
+            popular.join(rows, "id_a", "left")
+            .fillna({"n_parts": 1})
+            .selectExpr("*", f"{part} AS part")
+            .selectExpr(*rows.columns, f"pmod(hash(id_a) + part, {n_buckets}) AS bucket")
+            .repartition(n_tasks, "bucket")
+            .groupBy("bucket")
+        )
+
+    stripes = pairing.stripes(pairing.tiles(known, "word_ids", n_tasks), "id_a")
+    return (
+        in_buckets(stripes, "pmod(xxhash64(unit_id), n_parts)")
+        .cogroup(in_buckets(_associations(index), "explode(sequence(0L, n_parts - 1))"))
+        .applyInArrow(_look_up, "unit_id bigint, n_seen bigint, total double")
+        .groupBy("unit_id")
+        .agg(F.expr("sum(n_seen) AS n_seen"), F.expr("sum(total) AS total"))
+        .selectExpr("unit_id", "n_seen", "total / nullif(n_seen, 0) AS coherence")
     )
-    scored = Lookup.of(uses.table.join(seen, list(PAIR_IDS), "left"), load="n_uses")
-    return scored.select(*PAIR_IDS, "pmi")
 
 
 def score_units(archive_sets: DataFrame, new_sets: DataFrame) -> DataFrame:
@@ -44,21 +120,16 @@ def score_units(archive_sets: DataFrame, new_sets: DataFrame) -> DataFrame:
     their unordered pairs and ``n_seen`` those that share an archive unit. ``coherence`` is the mean
     pointwise mutual information of the seen pairs, or null if there are none.
 
-    Only the words and pairs of the new units are counted in the archive. New units never enter the
-    counts, so they do not affect each other.
+    Only the words of the new units are paired in the archive. New units never enter the counts, so
+    they do not affect each other.
     """
     new = SavedUnits.of(new_sets)
     uses = checkpoint(new.word_counts().withColumnRenamed("n_word", "n_uses"))
     index = WordIndex(SavedUnits.of(archive_sets.select("words")), only=uses)
-    known = _known_words(new, uses, index)
+    words = Lookup.of(index.vocabulary.join(uses, "word", "left"), load="n_uses")
+    known = _known_words(new, words)
+    scores = _scores(new, known, words, index)
 
-    pairs = pairing.pairs_within(known, "word_ids", *PAIR_IDS)
-    scores = (
-        _associations(pairs, index)
-        .join_stored(pairs, PAIR_IDS)
-        .groupBy("unit_id")
-        .agg(F.expr("count(pmi) AS n_seen"), F.expr("avg(pmi) AS coherence"))
-    )
     kept = [name for name in new_sets.columns if name != "words"]
     sizes = "bigint(size(words)) AS n_words", f"{PAIRS_OF_UNIT} AS n_pairs"
     return (
