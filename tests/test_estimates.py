@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
 
 from tests.building import texts_of, word_sets_of
-from tests.comparing import rows, run_sql
+from tests.comparing import physical_plan, rows, run_sql
 from wordkin.operators.words import sketches
 from wordkin.plans import association, corpus, estimates, runs, sql
 
@@ -68,6 +69,17 @@ def test_partner_counts(spark, data_dir):
     assert within(both.approx_partners, both.n, 0.1, 2).all()
 
 
+def test_more_units_are_merged_by_more_tasks_however_they_were_read(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "BYTES_MERGED_PER_TASK", 1 << 20, raising=False)
+    n_tasks = []
+    for n_units in (40, 400):
+        sets = word_sets_of(spark, n_units * [[f"w{n}" for n in range(100)]]).coalesce(1)
+        found = sketches.estimate_partner_counts(sets)
+        n_tasks += map(int, re.findall(r"partitioning\(unit_id#\w+, (\d+)\)", physical_plan(found)))
+        assert {row[1:] for row in rows(found)} == {(n_units, 99)}
+    assert n_tasks[1] >= 8 * n_tasks[0]
+
+
 def test_requested_counts(spark, data_dir):
     exact = run_sql(association.REQUESTED_PAIR_SCORES_SQL, data_dir).to_pandas()
     summary = run_sql(corpus.CORPUS_SUMMARY_SQL, data_dir).to_pandas().set_index("unit")

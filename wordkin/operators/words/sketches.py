@@ -23,6 +23,11 @@ from wordkin.runtime.session import task_count
 TOTAL_PRECISION = 14
 PER_WORD_PRECISION = 12
 
+# A unit's sketch takes about this much per word, until it has a byte for every register.
+SKETCH_BYTES_PER_WORD = 8
+BYTES_PER_ENTRY = 100
+BYTES_MERGED_PER_TASK = 192 << 20
+
 # A cell's excess averages one 524,288th of all pair occurrences. By Markov's inequality, all three
 # cells of a pair exceed one 100,000th of them with a probability below 0.7%.
 COUNT_MIN_DEPTH = 3
@@ -83,14 +88,26 @@ def estimate_summary(posts: DataFrame, sampling_error: float = 0.005) -> DataFra
     return gather_figures("unit", unit_kinds(posts), sizes, kinds.table.drop("bits"), pairs)
 
 
+def _dealt_for_merging(saved: SavedUnits) -> DataFrame:
+    """The units in enough tasks for Spark to sort a copy of their sketch per word in memory."""
+    copies = min(
+        2 * saved.n_pair_occurrences * SKETCH_BYTES_PER_WORD, saved.n_entries << PER_WORD_PRECISION
+    )
+    n_bytes = copies + saved.n_entries * BYTES_PER_ENTRY
+    if n_bytes <= BYTES_MERGED_PER_TASK:
+        return saved.rows
+    n_tasks = task_count(saved.rows.sparkSession, n_bytes, BYTES_MERGED_PER_TASK)
+    return saved.rows.repartition(n_tasks, "unit_id")
+
+
 def estimate_partner_counts(word_sets: DataFrame) -> DataFrame:
     """Per word, its exact ``n_units`` and an estimate of how many other words it meets.
 
     No pairs are formed: each unit is sketched once, and a word merges the sketches of its units.
     """
     sketched = (
-        SavedUnits.of(word_sets.select("words"))
-        .entries("unit_id")
+        _dealt_for_merging(SavedUnits.of(word_sets.select("words")))
+        .selectExpr("unit_id", "explode(words) AS word")
         .groupBy("unit_id")
         .agg(
             F.collect_list("word").alias("words"),
