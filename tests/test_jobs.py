@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.building import TWO_BLOGS, corpus_of, points_of
 from tests.comparing import assert_same_rows, lines_of, physical_plan, rows
@@ -21,7 +22,8 @@ from wordkin.operators.words import units
 from wordkin.operators.words.counts import Counts
 from wordkin.plans import catalog, clustering, inputs, runs, streams, vectors
 from wordkin.runtime.paths import HadoopPath
-from wordkin.sources.result_files import DATASETS, ResultFolder
+from wordkin.sources import single_file
+from wordkin.sources.result_files import DATASETS, WORDS, ResultFolder
 from wordkin.sources.sequence_file import read_corpus, write_corpus
 from wordkin.sources.tables import read_table
 
@@ -73,6 +75,25 @@ def test_single_files_hold_the_same_lines_as_the_returned_scores(spark, finished
     assert_same_rows(written, report.result.scores)
 
 
+def test_no_task_handles_all_lines_of_a_single_file(spark, tmp_path, monkeypatch):
+    write, n_tasks = DataFrameWriter.text, []
+
+    def counted(writer, path):
+        n_tasks.append(writer._df.rdd.getNumPartitions())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "text", counted)
+    monkeypatch.setattr(single_file, "STRETCH_BYTES", 1000)
+    words = spark.range(3000, numPartitions=5).selectExpr("concat('é', id) word", "id n_word")
+    folder = ResultFolder(spark, str(tmp_path))
+    folder.write(WORDS, words, single_file=True)
+    assert n_tasks == [5]
+    assert len(list((tmp_path / WORDS.name).glob("[!_.]*"))) == 1
+    assert_same_rows(folder.read(WORDS), words)
+    with pytest.raises(FileExistsError):
+        folder.write(WORDS, words, single_file=True)
+
+
 def test_bad_runs_fail_and_write_nothing(spark, finished, tmp_path, capsys):
     before = stamps(finished)
     assert run(spark, "sim", finished / "corpus", finished / "results", "sentence") == 1

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from wordkin.functions.evaluation import once
 from wordkin.runtime.paths import HadoopPath
+from wordkin.runtime.scratch import scratch_folder, shared_root
+from wordkin.sources.single_file import is_mounted, join_parts
 
 FINISHED_MARKER = "_SUCCESS"
 ORIGIN_FILE = "_run.json"
@@ -81,9 +83,24 @@ class Origin:
                 raise ValueError(f"the run's {name} is {recorded}, not {claimed}")
 
 
+def _write_parts(lines: DataFrame, folder: HadoopPath) -> None:
+    lines.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").text(str(folder))
+
+
 def _write_lines(lines: DataFrame, path: str, single_file: bool) -> None:
-    writer = (lines.repartition(1) if single_file else lines).write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").text(path)
+    spark = lines.sparkSession
+    folder = HadoopPath(spark, path)
+    if not single_file:
+        _write_parts(lines, folder)
+    elif is_mounted(folder) and is_mounted(HadoopPath(spark, shared_root(spark))):
+        if folder.exists():
+            raise FileExistsError(f"{folder} already exists")
+        parts = HadoopPath(spark, scratch_folder(spark, "lines")) / "parts"
+        _write_parts(lines, parts)
+        join_parts(spark, parts, folder)
+        (folder / FINISHED_MARKER).publish_text("")
+    else:
+        _write_parts(lines.repartition(1), folder)
 
 
 class ResultFolder:
@@ -115,7 +132,8 @@ class ResultFolder:
     def write(self, dataset: Dataset, rows: DataFrame, single_file: bool = False) -> None:
         """Write a new dataset.
 
-        With ``single_file``, the lines are still computed in parallel; one task only copies them.
+        With ``single_file``, the lines are still computed in parallel. On a mounted file system,
+        they are also copied in parallel. Other stores let only one task write to a file.
         """
         _write_lines(dataset.format(rows), str(self._folder(dataset)), single_file)
 
