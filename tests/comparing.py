@@ -59,8 +59,11 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled(result: DataFrame, measure: str = "Records") -> int:
-    """Compute ``result``, and return the ``Records`` or ``Bytes`` that its shuffles wrote."""
+def shuffled(result: DataFrame, measure: str = "Records", by: str = "") -> int:
+    """Compute ``result``, and return the ``Records`` or ``Bytes`` that its shuffles wrote.
+
+    ``by`` names a column, to count only the shuffles that are keyed by it.
+    """
 
     def below(node) -> int:
         kind = node.getClass().getSimpleName()
@@ -69,7 +72,7 @@ def shuffled(result: DataFrame, measure: str = "Records") -> int:
         if kind.endswith("QueryStageExec"):
             return below(node.plan())
         total = sum(below(node.children().apply(n)) for n in range(node.children().size()))
-        if kind == "ShuffleExchangeExec":
+        if kind == "ShuffleExchangeExec" and by in node.outputPartitioning().toString():
             total += node.metrics().apply(f"shuffle{measure}Written").value()
         return total
 

@@ -16,6 +16,7 @@ from wordkin.functions.scores import PAIR_SCORES
 from wordkin.operators.words import frequent_sets, index, pairing, reports, scoring, tally, units
 from wordkin.operators.words.counts import Counts
 from wordkin.operators.words.index import WordIndex
+from wordkin.runtime.session import cores
 from wordkin.sources.tables import local_table
 
 COUNT_COLUMNS = "n_units bigint, n_a bigint, n_b bigint, n_ab bigint"
@@ -213,6 +214,8 @@ def test_counting_shuffles_less_than_a_byte_per_occurrence_of_a_pair(spark):
 
 
 def test_counts_add_up_over_many_chunks_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr(tally, "IDS_PER_CHUNK", 50)
+    monkeypatch.setattr(tally, "PAIRS_PER_PORTION", 10)
     monkeypatch.setattr(tally, "PAIRS_PER_CHUNK", 50)
     monkeypatch.setattr(tally, "PAIRS_PER_BUCKET", 2000)
     session = spark.newSession()
@@ -227,3 +230,28 @@ def test_counting_short_units_takes_one_shuffle_of_words_and_one_of_counts(spark
     plan = physical_plan(WordIndex.of(word_sets_of(spark, skewed_sets(4, 100))).pair_counts())
     assert plan.count("- Exchange") == 2
     assert "collect_list" not in plan.split("- Exchange")[-1]
+
+
+def test_a_pair_is_sent_once_by_a_task_with_more_pairs_than_it_unfolds_at_a_time(spark):
+    def sent(n_units: int) -> int:
+        counts = WordIndex.of(word_sets_of(spark, even_sets(n_units, 200, 600))).pair_counts()
+        return shuffled(counts, "Bytes", by="bucket")
+
+    n_units = cores(spark) * 3_500_000 // math.comb(200, 2)
+    assert sent(2 * n_units) < 1.3 * sent(n_units)
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped_spark", "shuffling_spark"])
+def test_odd_units_and_groups_are_counted_like_any_other(request, session):
+    long_unit = {f"w{n}" for n in range(pairing.TILE_SIDE + 2)}
+    groups = {None: [*skewed_sets(5, 300), long_unit], "": 3 * [{"w1", "a"}], "xx": [set(), {"a"}]}
+    given = [(lang, list(words)) for lang, sets in groups.items() for words in sets]
+    word_sets = local_table(
+        request.getfixturevalue(session), [*given, ("xx", None)], "lang string, words array<string>"
+    )
+    found = WordIndex.of(word_sets, by=["lang"]).marginals()
+    assert Counter(rows(found.select("lang", "word_a", "word_b", "n_ab", "n_units"))) == Counter(
+        (lang, *pair, n, len(sets))
+        for lang, sets in groups.items()
+        for pair, n in plain_counts(sets, 2).items()
+    )

@@ -142,7 +142,7 @@ class WordIndex:
         spark = self.units.rows.sparkSession
         return task_count(spark, self.units.n_pair_occurrences, pairs_per_task)
 
-    def _stripes(self, *columns: str) -> DataFrame:
+    def _stripes(self, *columns: str, nest: bool = False) -> DataFrame:
         """A unit of one tile is paired where it was encoded. Only longer ones are dealt again."""
         is_short = f"size(words) <= {pairing.TILE_SIDE}"
         tiles = pairing.cut_tiles(self.encoded_units(*columns, where=is_short), "word_ids")
@@ -150,7 +150,7 @@ class WordIndex:
             long_units = self.encoded_units(*columns, where=f"NOT {is_short}")
             n_tasks = self._n_tasks(PAIRS_FORMED_PER_TASK)
             tiles = tiles.union(pairing.tiles(long_units, "word_ids", n_tasks))
-        return pairing.stripes(tiles, "id_a")
+        return pairing.stripes(tiles, "id_a", nest)
 
     def reduce_pairs(self, reduce: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
         """Aggregate the occurrences of each unordered pair.
@@ -178,7 +178,7 @@ class WordIndex:
         ``per`` names bigint columns of the units, without nulls, whose values are counted apart.
         Unlike groups, they share one vocabulary.
         """
-        stripes = self._stripes(*per)
+        stripes = self._stripes(*per, nest=True)
         return tally.count_stripes(stripes, self.units.n_pair_occurrences, self.min_count)
 
     def pair_counts_among(self, wanted: Lookup) -> DataFrame:

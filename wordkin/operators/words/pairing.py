@@ -55,11 +55,18 @@ def tiles(units: DataFrame, items: str, n_tasks: int | None = None) -> DataFrame
     return cut_tiles(units, items).repartition(n_tasks or shuffle_width(units.sparkSession))
 
 
-def stripes(tiled: DataFrame, owner: str) -> DataFrame:
-    """One row per ``owner`` in each tile, with the ``partners`` that follow it."""
-    kept = _others(tiled, "owners", "partners")
+def stripes(tiled: DataFrame, owner: str, nest: bool = False) -> DataFrame:
+    """One row per ``owner`` in each tile, with the ``partners`` that follow it.
+
+    With ``nest``, a tile on the diagonal gives only its first stripe, marked as ``nested``. That
+    one holds all the others, since each of its partners is in turn the owner of those after it.
+    """
+    kept, owners = _others(tiled, "owners", "partners"), "owners"
+    if nest:
+        kept.append("partners IS NULL AS nested")
+        owners = "if(partners IS NULL, slice(owners, 1, 1), owners)"
     return (
-        tiled.selectExpr("*", f"posexplode_outer(owners) AS (_position, {owner})")
+        tiled.selectExpr("*", f"posexplode_outer({owners}) AS (_position, {owner})")
         .where("partners IS NOT NULL OR _position + 1 < size(owners)")
         .selectExpr(
             *kept,

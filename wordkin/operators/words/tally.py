@@ -3,6 +3,9 @@
 Each task counts its stripes a chunk at a time, which merges repeated pairs and so removes their
 skew. The partial counts are grouped into buckets by owner, and each bucket is added up on its own.
 They travel sorted and compressed, because a row per pair would be many times their size.
+
+The more pairs a chunk has, the more of them merge. A chunk is therefore held as nested stripes,
+which take an id per word rather than per pair, and is unfolded only a few buckets at a time.
 """
 
 from __future__ import annotations
@@ -19,22 +22,56 @@ from wordkin.operators.arrays import portions, runs
 from wordkin.runtime.session import task_count
 
 # These bound what a task holds in memory, before and after the shuffle.
+IDS_PER_CHUNK = 4_000_000
+PAIRS_PER_PORTION = 500_000
 PAIRS_PER_CHUNK = 4_000_000
 PAIRS_PER_BUCKET = 6_000_000
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, n_pairs = [], 0
+    held, n_ids = [], 0
     for batch in batches:
         held.append(batch)
-        n_pairs += len(batch["partners"].flatten())
-        if n_pairs >= PAIRS_PER_CHUNK:
+        n_ids += len(batch["ids"].flatten())
+        if n_ids >= IDS_PER_CHUNK:
             yield pa.Table.from_batches(held)
-            held, n_pairs = [], 0
-    if n_pairs:
+            held, n_ids = [], 0
+    if n_ids:
         yield pa.Table.from_batches(held)
 
 
+def _unnest(chunk: pa.Table) -> Iterator[pa.Table]:
+    """The plain stripes in a chunk, in portions that keep those of a bucket together.
+
+    A row has the ``ids`` of an owner and its partners, their ``buckets``, and ``nested``.
+    """
+    lists = chunk["ids"].combine_chunks()
+    ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    rows = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(offsets))
+    is_owner = chunk["nested"].to_numpy()[rows]
+    is_owner[offsets[:-1]] = True
+    n_partners = is_owner * (offsets[rows + 1] - np.arange(1, len(ids) + 1, dtype=np.int32))
+    buckets = pc.list_flatten(chunk["buckets"]).to_numpy()
+    others = chunk.drop_columns(["ids", "buckets", "nested"])
+
+    def stripes_at(places: np.ndarray) -> pa.Table:
+        lengths = n_partners[places]
+        starts = np.concatenate([[0], lengths.cumsum()])
+        partners = ids[np.repeat(places + 1 - starts[:-1], lengths) + np.arange(starts[-1])]
+        heads = {name: others[name].take(rows[places]) for name in others.column_names}
+        unfolded = pa.ListArray.from_arrays(starts, partners)
+        return pa.table(
+            {"bucket": buckets[places], "id_a": ids[places], **heads, "partners": unfolded}
+        )
+
+    for some in portions(np.bincount(buckets, n_partners), PAIRS_PER_PORTION):
+        places = np.flatnonzero((some.start <= buckets) & (buckets < some.stop) & (n_partners > 0))
+        # A bucket with very many pairs is cut in parts, by owner so that repeats still meet.
+        places = places[np.argsort(ids[places])]
+        for part in portions(n_partners[places], 2 * PAIRS_PER_PORTION):
+            yield stripes_at(places[part])
+
+
 def _compress(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """Sorted keys differ by little, so the higher bytes of their differences are nearly all 0."""
     numbers = np.vstack([np.diff(keys, prepend=0), counts]).ravel()
@@ -76,16 +113,18 @@ def _partial_counts(stripes: pa.Table) -> pa.RecordBatch:
 def count_stripes(stripes: DataFrame, n_occurrences: int, min_count: int) -> DataFrame:
     """Count each of the ``partners`` as ``id_b``, per ``id_a`` and any further bigint columns.
 
-    Pairs whose count ``n_ab`` is below ``min_count`` are left out. ``n_occurrences`` is at least
-    the number of partners in all stripes, none of which may be empty.
+    A stripe that is ``nested`` also counts the pairs among its partners. Pairs whose count ``n_ab``
+    is below ``min_count`` are left out. ``n_occurrences`` is at least the number of pairs in all
+    stripes, none of which may be empty.
     """
-    heads = ["id_a", *(name for name in stripes.columns if name not in ("id_a", "partners"))]
-    keys = [*heads, "id_b"]
+    per = [name for name in stripes.columns if name not in ("id_a", "partners", "nested")]
+    keys = ["id_a", *per, "id_b"]
     n_tasks = task_count(stripes.sparkSession, n_occurrences, PAIRS_PER_BUCKET)
     n_buckets = max(n_tasks, math.ceil(n_occurrences / PAIRS_PER_BUCKET))
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(_partial_counts, _chunks(batches))
+        for chunk in _chunks(batches):
+            yield from map(_partial_counts, _unnest(chunk))
 
     def add_up(partials: pa.Table) -> pa.Table:
         tables = []
@@ -97,9 +136,10 @@ def count_stripes(stripes: DataFrame, n_occurrences: int, min_count: int) -> Dat
             tables = [sums.rename_columns([*keys, "n_ab"])]
         return tables[0].filter(pc.greater_equal(tables[0]["n_ab"], min_count))
 
+    lists = stripes.selectExpr(*per, "nested", "concat(array(id_a), partners) AS ids")
+    lists = lists.selectExpr("*", f"transform(ids, id -> pmod(hash(id), {n_buckets})) AS buckets")
     return (
-        stripes.selectExpr(f"pmod(hash(id_a), {n_buckets}) AS bucket", *heads, "partners")
-        .mapInArrow(combine, "bucket int, n_pairs bigint, counts binary")
+        lists.mapInArrow(combine, "bucket int, n_pairs bigint, counts binary")
         .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(add_up, ", ".join(f"{name} bigint" for name in (*keys, "n_ab")))
