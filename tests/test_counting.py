@@ -255,3 +255,26 @@ def test_odd_units_and_groups_are_counted_like_any_other(request, session):
         for lang, sets in groups.items()
         for pair, n in plain_counts(sets, 2).items()
     )
+
+
+def test_a_unit_is_dealt_out_as_one_row(spark):
+    sentences = [(n % 2, list(words)) for n, words in enumerate(even_sets(400, 20, 100))]
+    word_sets = local_table(spark, sentences, "lang int, words array<string>")
+    assert shuffled(WordIndex.of(word_sets, by=["lang"]).encoded_units()) == len(sentences)
+
+
+def test_only_the_rare_words_of_a_large_vocabulary_are_dealt_out_singly(cramped_spark):
+    sets = [{*"abcdefghij", f"w{n}"} for n in range(300)]
+    found = WordIndex.of(word_sets_of(cramped_spark, sets))
+    assert not found.vocabulary.is_small
+    assert shuffled(found.encoded_units(), by="unit_id") <= 2 * len(sets)
+
+
+def test_a_unit_that_spans_batches_comes_out_whole_with_its_columns(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    given = [(None, list("abcde")), (None, list("abcde")), (7, list("abcd")), (7, []), (8, None)]
+    word_sets = local_table(session, given, "blog_id bigint, words array<string>")
+    encoded = WordIndex.of(word_sets, keep=["blog_id"]).encoded_units("blog_id")
+    found = encoded.selectExpr("blog_id", "size(word_ids)", "word_ids = sort_array(word_ids)")
+    assert rows(found) == [(None, 5, True), (None, 5, True), (7, 4, True)]

folded_pair_mutual_info: shuffle a sentence's word ids as one row

Symptom: Putting sentences together again after the vocabulary lookup shuffled twice the size of the documents read.
Evidence: Every word travelled as a row of its own with its sentence's id: 23.2 million rows and 198 MB on 0.10 GB. The run hit its disk limit at 386 MB written, with 11 counting tasks done.
Fix: Gather the ids that the size-limited broadcast supplies into one array per sentence, a batch at a time and without a sort. Rare words of a large vocabulary still join them after the shuffle, and nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1800 -> 1392 s, shuffle 7.13 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 222 -> 222 MB; at 6 GB of input CPU 11518 -> 8374 s, shuffle 41.90 -> 34.58 GB, spill 9.78 -> 0.00 GB, read 5.87 -> 5.87 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 875 -> 438 MB; with hot keys, at 1 GB of input CPU 504 -> 446 s, shuffle 1.16 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,6 +95,25 @@ class Lookup:
         """Whether the table will be broadcast."""
         return self.n_bytes <= broadcast_limit(self._rows.sparkSession)
 
+    @property
+    def broadcasts_most(self) -> bool:
+        """Whether :meth:`join_stored` leaves most facts where they are, in their order."""
+        return self.is_small or self._head_and_tail is not None
+
+    @cached_property
+    def _head_and_tail(self) -> tuple[Lookup, Lookup] | None:
+        """The most used rows and the others, if the former are small and match most facts."""
+        limit = broadcast_limit(self._rows.sparkSession)
+        if limit <= 0:
+            return None
+        # Rows above this load would fill half the limit at most, if they are of average size.
+        is_head = F.col("_load") > self.total_load / (self.n_rows * limit / self.n_bytes / 2)
+        head = Lookup.of(self._rows.where(is_head), load="_load")
+        if not head.is_small or head.total_load < self.total_load / 2:
+            return None
+        tail_load = self.total_load - head.total_load
+        return head, replace(self, _rows=self._rows.where(~is_head), total_load=tail_load)
+
     def select(self, *columns: Column | str) -> Lookup:
         """Rename, drop or recompute columns. The rows must not become wider."""
         expressions = (F.expr(column) if isinstance(column, str) else column for column in columns)
@@ -136,17 +156,9 @@ class Lookup:
         If the table is too large to broadcast but its most used rows match most facts, as the top
         of a vocabulary does, those rows are broadcast and only the other facts are shuffled.
         """
-        limit = broadcast_limit(facts.sparkSession)
-        if self.is_small or limit <= 0:
+        if self.is_small or self._head_and_tail is None:
             return self.join(facts, on, how, match_nulls)
-        # Rows above this load would fill half the limit at most, if they are of average size.
-        is_head = F.col("_load") > self.total_load / (self.n_rows * limit / self.n_bytes / 2)
-        head = Lookup.of(self._rows.where(is_head), load="_load")
-        if not head.is_small or head.total_load < self.total_load / 2:
-            return self.join(facts, on, how, match_nulls)
-
-        tail_load = self.total_load - head.total_load
-        tail = replace(self, _rows=self._rows.where(~is_head), total_load=tail_load)
+        head, tail = self._head_and_tail
         others = head.join(facts, on, "left_anti", match_nulls)
         matched = head.join(facts, on, "inner", match_nulls)
         return matched.unionByName(tail.join(others, on, how, match_nulls))

@@ -19,9 +19,10 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +79,24 @@ class SavedUnits:
         return self.entries(*by).groupBy(*by, "word").agg(F.expr("count(*) AS n_word"))
 
 
+def _gather_ids(entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge the entries with equal ``keys`` in each batch of rows into one row of ``word_ids``.
+
+    This is a partial ``collect_list``. Spark's own would sort all rows of the task.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
+            lists = groups.aggregate([("word_id", "list")]).select([*keys, "word_id_list"])
+            yield from lists.rename_columns([*keys, "word_ids"]).to_batches()
+
+    schema = entries.selectExpr(*keys, "array(word_id) AS word_ids").schema
+    gathered = entries.select(*keys, "word_id").mapInArrow(gather, schema)
+    # Sorted ids compress better.
+    return gathered.withColumn("word_ids", F.sort_array("word_ids"))
+
+
 class WordIndex:
     """The vocabulary of some units, and the means to count the pairs in them.
 
@@ -124,17 +143,20 @@ class WordIndex:
     def encoded_units(self, *columns: str, where: str = "true") -> DataFrame:
         """The sorted ``word_ids`` of every unit that has any, with the named columns.
 
-        ``where`` is a SQL condition on the units. Their ids are gathered only after they have been
-        dealt out, because Spark sorts for that and the tasks that read the units may be large.
+        ``where`` is a SQL condition on the units. The ids that a broadcast supplies still lie side
+        by side, and travel as one row per unit. Any others join them once they are dealt out.
         """
         chosen = replace(self.units, rows=self.units.rows.where(where))
         entries = chosen.entries(*self.by, *columns, "unit_id")
         ids = self.vocabulary.select(*self.by, "word", "word_id")
+        encoded = ids.join_stored(entries, [*self.by, "word"], match_nulls=self.by)
+        keys, all_ids = ["unit_id", *columns], F.collect_list("word_id")
+        if ids.broadcasts_most:
+            encoded, all_ids = _gather_ids(encoded, keys), F.flatten(F.collect_list("word_ids"))
         return (
-            ids.join_stored(entries, [*self.by, "word"], match_nulls=self.by)
-            .repartition(self._n_tasks(PAIRS_FORMED_PER_TASK), "unit_id")
-            .groupBy("unit_id", *columns)
-            .agg(F.expr("sort_array(collect_list(word_id)) AS word_ids"))
+            encoded.repartition(self._n_tasks(PAIRS_FORMED_PER_TASK), "unit_id")
+            .groupBy(keys)
+            .agg(F.sort_array(all_ids).alias("word_ids"))
             .drop("unit_id")
         )
 
