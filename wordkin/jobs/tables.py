stream_daily_pairs: add up the stored days by word ids

Symptom: Reading the daily table shuffled every stored pair as a row of two words, some sixty times the size of the feed.
Evidence: On a feed of 13 MB, adding up the layers shuffled 34.9 million rows and 773 MB of the job's 900 MB, and its tasks peaked at 235 MB.
Fix: Keep word counts beside the pairs, broadcast ids for the 100,000 most used words at most, and send their pairs through the existing combiner, in buckets that are slices of a day. All other pairs, and stores without word counts, are added up as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1367 -> 1408 s, shuffle 5.93 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.78 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 286 -> 286 MB; at 6 GB of input CPU 4758 -> 4909 s, shuffle 24.33 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 7.81 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 1318 -> 1584 s, shuffle 5.93 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.78 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 286 -> 286 MB.

@@ -8,7 +8,8 @@ rewritten a logarithmic number of times and small changes leave a large base alo
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.operators.lookup import Lookup
+from wordkin.operators.words import tally
 from wordkin.operators.words.counts import Counts
 from wordkin.runtime.session import task_count
 from wordkin.sources.versioned import Snapshot, Write
@@ -26,6 +28,8 @@ MAX_LAYERS = 16
 MERGE_SHARE = 0.5
 # Stored counts take some thirty times their size in memory while they are added up.
 STORED_BYTES_PER_TASK = 4 << 20
+# The most words that get an id while daily pairs are added up, however large the vocabulary is.
+MAX_NUMBERED_WORDS = 100_000
 
 
 def _due_layers(snapshot: Snapshot, layers: list[str], max_layers: int) -> list[str]:
@@ -39,6 +43,10 @@ def _due_layers(snapshot: Snapshot, layers: list[str], max_layers: int) -> list[
     return due
 
 
+def _partition_of(layer: str) -> str:
+    return layer.rpartition("=")[2]
+
+
 def append(snapshot: Snapshot, table: str, rows: DataFrame, max_layers: int = MAX_LAYERS) -> Write:
     """The write that adds ``rows`` to a plain table."""
     due = _due_layers(snapshot, snapshot.folders(table), max_layers)
@@ -72,7 +80,10 @@ class SummedTable:
         rows, layers = snapshot.read(self.name), snapshot.folders(self.name)
         if len(layers) < 2:
             return rows
-        n_tasks = task_count(snapshot.spark, sum(map(snapshot.size, layers)), STORED_BYTES_PER_TASK)
+        return self._add_up(snapshot, rows, {layer: snapshot.size(layer) for layer in layers})
+
+    def _add_up(self, snapshot: Snapshot, rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
+        n_tasks = task_count(snapshot.spark, sum(sizes.values()), STORED_BYTES_PER_TASK)
         return self._merge(rows.repartition(n_tasks, *self.keys))
 
     def _due(self, snapshot: Snapshot, change: DataFrame) -> list[str]:
@@ -80,7 +91,7 @@ class SummedTable:
             return _due_layers(snapshot, snapshot.folders(self.name), self.max_layers)
         layers = defaultdict(list)
         for folder in snapshot.folders(self.name):
-            layers[folder.rpartition("=")[2]].append(folder)
+            layers[_partition_of(folder)].append(folder)
         if all(len(own) < self.max_layers for own in layers.values()):
             return []
         touched = change.selectExpr(f"string({self.partition})").distinct().collect()
@@ -133,6 +144,69 @@ WORD_COUNTS = SummedTable("word_counts", ("word",), "n_word")
 PAIR_COUNTS = SummedTable("pair_counts", ("word_a", "word_b"), "n_ab")
 
 
+@dataclass(frozen=True)
+class DailyPairTable(SummedTable):
+    """Positive counts ``n_ab`` per ``post_day`` and pair word_a < word_b, in layers per day.
+
+    Nearly every stored row has to be shuffled to add up the layers. Pairs of the most used words in
+    the store's :data:`WORD_COUNTS` travel as sorted ids, at a fraction of the size of their rows.
+    All other pairs travel as they are, so the sums do not depend on what those counts hold.
+    """
+
+    keys: tuple[str, ...] = ("post_day", "word_a", "word_b")
+    count: str = "n_ab"
+    partition: str | None = "post_day"
+
+    def _add_up(self, snapshot: Snapshot, rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
+        words = _numbered_words(snapshot)
+        if words is None:
+            return super()._add_up(snapshot, rows, sizes)
+        a, b = (words.select(f"word AS word_{side}", f"word_id AS id_{side}") for side in "ab")
+        marked = b.join(a.join(rows, "word_a", "left"), "word_b", "left")
+        has_ids = F.expr("id_a IS NOT NULL AND id_b IS NOT NULL AND post_day IS NOT NULL")
+
+        sums = _sum_daily_ids(marked.where(has_ids), sizes)
+        named = b.join(a.join(sums, "id_a"), "id_b").selectExpr(
+            "date_from_unix_date(day) AS post_day",
+            "least(word_a, word_b) AS word_a",
+            "greatest(word_a, word_b) AS word_b",
+            "n_ab",
+        )
+        others = marked.where(~has_ids).select(rows.columns)
+        return super()._add_up(snapshot, others, sizes).unionByName(named)
+
+
+def _numbered_words(snapshot: Snapshot) -> Lookup | None:
+    """The most used words with a rising ``word_id``, if the store has any that can be broadcast."""
+    if WORD_COUNTS.name not in snapshot.tables:
+        return None
+    top = WORD_COUNTS.read(snapshot).orderBy(F.desc("n_word"), "word").limit(MAX_NUMBERED_WORDS)
+    words = Lookup.of(top.selectExpr("word", "monotonically_increasing_id() AS word_id"))
+    return words if words.is_small else None
+
+
+def _sum_daily_ids(pairs: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """``(day, id_a, id_b, n_ab)`` for pairs from layers of the given sizes, the rarer word first.
+
+    A bucket is a slice of one day, so a task that reads a layer has few buckets to fill. Days are
+    cut into as many slices as the largest needs.
+    """
+    day_sizes = Counter()
+    for layer, size in sizes.items():
+        day_sizes[_partition_of(layer)] += size
+    n_slices = math.ceil(max(day_sizes.values()) / STORED_BYTES_PER_TASK)
+    n_tasks = task_count(pairs.sparkSession, day_sizes.total(), STORED_BYTES_PER_TASK)
+
+    turned = pairs.selectExpr(
+        "bigint(unix_date(post_day)) AS day",
+        "greatest(id_a, id_b) AS id_a",
+        "least(id_a, id_b) AS id_b",
+        "n_ab",
+    )
+    bucket = F.expr(f"int(pmod(day * {n_slices} + id_a % {n_slices}, {2**31}))")
+    return tally.sum_counts(turned.withColumn("bucket", bucket), ["day", "id_a", "id_b"], n_tasks)
+
+
 def stored_total(snapshot: Snapshot) -> int:
     """The number of units counted so far, which is kept in the store's notes."""
     return snapshot.notes.get("n_units", 0)

@@ -11,7 +11,7 @@ which take an id per word rather than per pair, and is unfolded only a few bucke
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +27,20 @@ PAIRS_PER_PORTION = 500_000
 PAIRS_PER_CHUNK = 4_000_000
 PAIRS_PER_BUCKET = 6_000_000
 
+PARTIALS = "bucket int, n_pairs bigint, counts binary"
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, n_ids = [], 0
+
+def _chunks(
+    batches: Iterator[pa.RecordBatch], size: Callable[[pa.RecordBatch], int], limit: int
+) -> Iterator[pa.Table]:
+    held, total = [], 0
     for batch in batches:
         held.append(batch)
-        n_ids += len(batch["ids"].flatten())
-        if n_ids >= IDS_PER_CHUNK:
+        total += size(batch)
+        if total >= limit:
             yield pa.Table.from_batches(held)
-            held, n_ids = [], 0
-    if n_ids:
+            held, total = [], 0
+    if total:
         yield pa.Table.from_batches(held)
 
 
@@ -106,6 +110,10 @@ def _partial_counts(stripes: pa.Table) -> pa.RecordBatch:
         head, partner = np.divmod(pairs[own], len(ids))
         data = _compress(np.vstack([heads[1:, head], ids[partner]]), counts[own])
         found.append({"bucket": heads[0, bucket.start], "n_pairs": len(head), "counts": data})
+    return _as_partials(found)
+
+
+def _as_partials(found: list[dict]) -> pa.RecordBatch:
     schema = pa.schema({"bucket": pa.int32(), "n_pairs": pa.int64(), "counts": pa.binary()})
     return pa.RecordBatch.from_pylist(found, schema)
 
@@ -123,9 +131,36 @@ def count_stripes(stripes: DataFrame, n_occurrences: int, min_count: int) -> Dat
     n_buckets = max(n_tasks, math.ceil(n_occurrences / PAIRS_PER_BUCKET))
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
+        for chunk in _chunks(batches, lambda batch: len(batch["ids"].flatten()), IDS_PER_CHUNK):
             yield from map(_partial_counts, _unnest(chunk))
 
+    lists = stripes.selectExpr(*per, "nested", "concat(array(id_a), partners) AS ids")
+    lists = lists.selectExpr("*", f"transform(ids, id -> pmod(hash(id), {n_buckets})) AS buckets")
+    return _add_up(lists.mapInArrow(combine, PARTIALS), keys, n_tasks, min_count)
+
+
+def sum_counts(counts: DataFrame, keys: list[str], n_tasks: int) -> DataFrame:
+    """Add up the positive counts ``n_ab`` by bigint ``keys``, none of which may be null.
+
+    Rows with equal keys must have the same int ``bucket``, and a bucket's sums must fit in memory.
+    """
+
+    def sort_into_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, len, PAIRS_PER_PORTION):
+            ordered = chunk.sort_by([(name, "ascending") for name in ("bucket", *keys)])
+            buckets, *ids, n_ab = (column.to_numpy() for column in ordered.columns)
+            found = []
+            for own in runs(buckets):
+                data = _compress(np.vstack([column[own] for column in ids]), n_ab[own])
+                n_pairs = own.stop - own.start
+                found.append({"bucket": buckets[own.start], "n_pairs": n_pairs, "counts": data})
+            yield _as_partials(found)
+
+    partials = counts.select("bucket", *keys, "n_ab").mapInArrow(sort_into_buckets, PARTIALS)
+    return _add_up(partials, keys, n_tasks, min_count=1)
+
+
+def _add_up(sent: DataFrame, keys: list[str], n_tasks: int, min_count: int) -> DataFrame:
     def add_up(partials: pa.Table) -> pa.Table:
         tables = []
         for portion in portions(partials["n_pairs"].to_numpy(), PAIRS_PER_CHUNK):
@@ -136,11 +171,8 @@ def count_stripes(stripes: DataFrame, n_occurrences: int, min_count: int) -> Dat
             tables = [sums.rename_columns([*keys, "n_ab"])]
         return tables[0].filter(pc.greater_equal(tables[0]["n_ab"], min_count))
 
-    lists = stripes.selectExpr(*per, "nested", "concat(array(id_a), partners) AS ids")
-    lists = lists.selectExpr("*", f"transform(ids, id -> pmod(hash(id), {n_buckets})) AS buckets")
     return (
-        lists.mapInArrow(combine, "bucket int, n_pairs bigint, counts binary")
-        .repartitionById(n_tasks, "bucket")
+        sent.repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(add_up, ", ".join(f"{name} bigint" for name in (*keys, "n_ab")))
     )

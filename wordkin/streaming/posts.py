@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wordkin.functions.dates import utc_day
 from wordkin.jobs.tables import (
     WORD_COUNTS,
+    DailyPairTable,
     SummedTable,
     append,
     commit_counts,
@@ -73,13 +74,14 @@ class PairCountStream(MergingJob):
         return similarities(stored_counts(self.store.latest()).marginals())
 
 
-def _count_daily_pairs(word_sets: DataFrame) -> DataFrame:
-    """``n_ab``, the number of units with each pair word_a < word_b, per ``post_day``."""
+def _count_daily_pairs(word_sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The units with each word (``n_word``), and per ``post_day`` with each pair (``n_ab``)."""
     numbered = word_sets.withColumn("day", F.expr("bigint(unix_date(post_day))"))
     index = WordIndex.of(numbered, keep=["day"])
-    return index.describe(index.pair_counts("day")).selectExpr(
+    pairs = index.describe(index.pair_counts("day")).selectExpr(
         "date_from_unix_date(day) AS post_day", "word_a", "word_b", "n_ab"
     )
+    return index.vocabulary.table.select("word", "n_word"), pairs
 
 
 class DailyPairStream(MergingJob):
@@ -90,9 +92,7 @@ class DailyPairStream(MergingJob):
     """
 
     DAYS = SummedTable("days", ("post_day",), "n_posts")
-    PAIRS = SummedTable(
-        "daily_pairs", ("post_day", "word_a", "word_b"), "n_ab", partition="post_day"
-    )
+    PAIRS = DailyPairTable("daily_pairs")
     SET_ASIDE = "set_aside"
 
     def __init__(self, spark: SparkSession, folder: str, max_delay_hours: int):
@@ -110,9 +110,11 @@ class DailyPairStream(MergingJob):
     def merge(self, batch: DataFrame, snapshot: Snapshot) -> None:
         posts = checkpoint(batch)
         timely = posts.where("reason IS NULL").withColumn("post_day", utc_day("posted_at"))
+        words, pairs = _count_daily_pairs(units.word_sets(timely))
         snapshot.commit(
             self.DAYS.add(snapshot, timely.groupBy("post_day").agg(F.expr("count(*) AS n_posts"))),
-            self.PAIRS.add(snapshot, _count_daily_pairs(units.word_sets(timely))),
+            self.PAIRS.add(snapshot, pairs),
+            WORD_COUNTS.add(snapshot, words),
             append(snapshot, self.SET_ASIDE, posts.where("reason IS NOT NULL")),
         )
 
